@@ -71,9 +71,9 @@ def with_partial_autocorrelation(correlations: DataFrame, keys: Sequence[str] =
 
 
 def _pooled(labelled: DataFrame, orders: DataFrame, keys: Sequence[str], max_lag: int) -> DataFrame:
-    block = range_blocks(orders, _POOLED_ORDER)
+    blocks = range_blocks(orders, _POOLED_ORDER)
     names = lag_names(max_lag)
-    lagged = with_lags(labelled, "tip", names, keys=keys, order=_POOLED_ORDER, block=block)
+    lagged = with_lags(labelled, "tip", names, keys=keys, order=_POOLED_ORDER, blocks=blocks)
     return _correlate(lagged, keys, max_lag)
 
 

@@ -5,9 +5,9 @@ account, one department or one campaign hour may hold a third of all rows, so ne
 the key and a calendar period make a safe partition. Blocks are ranges of the sort order instead,
 cut at sampled quantiles, and so are equally full however the rows are distributed.
 
-A block number is an ordinary column expression with the cuts written into it. It gives the same
-answer whenever a lost task is recomputed, and it holds for any frame derived from the sampled one.
-The sample only balances the work: results are the same wherever the cuts fall.
+The cuts are written into the plan as constants. A row therefore falls in the same block whenever a
+lost task is recomputed, and the blocks hold for any frame derived from the sampled one. The sample
+only balances the work: results are the same wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import groupby
 from typing import Any
 
@@ -22,11 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-# The block number of sequences that are not cut. Blocks of the others are numbered from 1.
-WHOLE = 0
+BLOCK = "_block"
 
 BLOCK_ROWS_SETTING = "spark.tipsight.minBlockRows"
-DEFAULT_BLOCK_ROWS = 16_384
+DEFAULT_BLOCK_ROWS = 8_192
 BLOCKS_PER_PARTITION = 4
 MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 32
@@ -34,39 +34,76 @@ SAMPLES_PER_BLOCK = 32
 Cut = dict[str, Any]
 
 
-def range_blocks(frame: DataFrame, order: Sequence[str]) -> Column:
-    """A block number that rises with `order` (nulls last) and cuts `frame` into even ranges."""
-    return _block_number(frame, order, _sample_cuts(frame, order))
+@dataclass(frozen=True)
+class Blocks:
+    """Ascending `cuts` in a sort `order` (nulls last). Without any, all rows are in one block.
 
-
-def hot_key_blocks(frame: DataFrame, key: str, order: Sequence[str]) -> Column:
-    """A block number that cuts only the keys with more than a block's worth of rows.
-
-    Without such a key it is a constant, and the optimizer drops all work across blocks.
+    If there are `hot_keys`, only the rows that have one of them in the first column are cut.
     """
-    columns = [key, *order]
-    cuts = _sample_cuts(frame, columns)
+
+    order: Sequence[str] = ()
+    cuts: Sequence[Cut] = ()
+    hot_keys: Sequence[Any] = ()
+
+    def is_cut(self) -> Column:
+        """True for the rows whose sequence may span several blocks."""
+        if self.hot_keys:
+            return F.col(self.order[0]).isin(*self.hot_keys)
+        return F.lit(bool(self.cuts))
+
+    def assign(self, frame: DataFrame) -> DataFrame:
+        """Add `BLOCK`, the number of cuts at or before each row, unless it is there already."""
+        if BLOCK in frame.columns:
+            return frame
+        numbered = frame.withColumn(BLOCK, F.lit(0))
+        if not self.cuts:
+            return numbered
+        numbered = numbered.withColumn("_position", F.when(self.is_cut(), _position(self.order)))
+        cut_type = ArrayType(numbered.schema["_position"].dataType)
+        cuts, passed = F.from_json(F.lit(json.dumps(self.cuts)), cut_type), F.col(BLOCK)
+        # A binary search with one projection per step, which keeps it in generated code.
+        for power in reversed(range(len(self.cuts).bit_length())):
+            reached = F.get(cuts, passed + (2**power - 1)) <= F.col("_position")
+            numbered = numbered.withColumn(BLOCK, passed + F.when(reached, 2**power).otherwise(0))
+        return numbered.drop("_position")
+
+    def distribute(self, numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Bring the rows of each key and block together, in evenly filled partitions."""
+        if self.hot_keys:
+            return numbered.repartition(*keys, BLOCK)
+        if self.cuts or not keys:
+            return numbered.repartitionById(len(self.cuts) + 1, BLOCK)
+        return numbered.repartition(*keys)
+
+
+def range_blocks(frame: DataFrame, order: Sequence[str]) -> Blocks:
+    """Blocks that cut `frame` into even ranges of `order`."""
+    return Blocks(order, _sample_cuts(frame, order))
+
+
+def hot_key_blocks(frame: DataFrame, key: str, order: Sequence[str] = ()) -> Blocks:
+    """Blocks that cut only the keys with more than a block's worth of rows, if there are any."""
+    cuts = _sample_cuts(frame, [key, *order])
     cuts_per_key = Counter(cut[key] for cut in cuts if key in cut)
     hot_keys = {value for value, count in cuts_per_key.items() if count > 1}
-    if not hot_keys:
-        return F.lit(WHOLE)
-    number = _block_number(frame, columns, [cut for cut in cuts if cut.get(key) in hot_keys])
-    return F.when(F.col(key).isin(sorted(hot_keys)), number).otherwise(WHOLE)
+    hot_cuts = [cut for cut in cuts if cut.get(key) in hot_keys]
+    return Blocks([key, *order], hot_cuts, sorted(hot_keys))
 
 
-def tie_blocks(frame: DataFrame, moment: str, row_id: str) -> Column:
+def tie_blocks(frame: DataFrame, moment: str, row_id: str) -> Blocks:
     """Range blocks in which a moment that spans several blocks shares none with other moments."""
     order = [moment, row_id]
     cuts: list[Cut] = []
     for _, group in groupby(_sample_cuts(frame, order), key=lambda cut: cut.get(moment)):
-        tied = list(group)
+        first, *others = group
         # A null flag sorts before every id, and a raised one after every id.
-        cuts += [{**tied[0], _flag(row_id): None}, *tied, {**tied[0], _flag(row_id): True}]
-    return _block_number(frame, order, cuts)
+        before, after = ({**first, _flag(row_id): flag} for flag in (None, True))
+        cuts += [before, first, *others, after] if others else [before]
+    return Blocks(order, cuts)
 
 
 def _sample_cuts(frame: DataFrame, order: Sequence[str]) -> list[Cut]:
-    """Evenly spaced positions in the sort order; their number does not grow with the frame."""
+    """Evenly spaced positions in the sort order. The sample's size has a fixed upper limit."""
     settings = frame.sparkSession.conf
     row_count = frame.count()
     blocks = min(
@@ -77,29 +114,13 @@ def _sample_cuts(frame: DataFrame, order: Sequence[str]) -> list[Cut]:
     if blocks < 2:
         return []
     stride = min(SAMPLES_PER_BLOCK, row_count // blocks)
-    sample = frame.select(_position(order).alias("at")).sample(blocks * stride / row_count, seed=0)
-    in_order = F.sort_array(F.collect_list("at"))
+    sample = frame.sample(blocks * stride / row_count, seed=0)
+    in_order = F.sort_array(F.collect_list(_position(order)))
     cuts = F.filter(in_order, lambda _, index: (index + 1) % stride == 0)
     to_microseconds = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     return json.loads(sample.agg(F.to_json(cuts, to_microseconds)).first()[0])
 
 
-def _block_number(frame: DataFrame, order: Sequence[str], cuts: list[Cut]) -> Column:
-    """One more than the number of cuts at or before a row, found by binary search."""
-    if not cuts:
-        return F.lit(WHOLE)
-    position = _position(order)
-    cut_type = ArrayType(frame.select(position).schema[0].dataType)
-    cut_array = F.from_json(F.lit(json.dumps(cuts)), cut_type)
-    steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.get(cut_array, passed + step - 1) <= position
-        return F.when(reached, passed + step).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance) + 1
-
-
 def _position(order: Sequence[str]) -> Column:
     """A struct that compares like the sort order, with nulls last."""
     pairs = ((F.col(name).isNull().alias(_flag(name)), F.col(name)) for name in order)

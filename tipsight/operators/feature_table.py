@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipsight.concurrency import side_by_side
 from tipsight.operators.baskets import ALCOHOL, basket_columns, calendar_columns
-from tipsight.operators.blocks import range_blocks
+from tipsight.operators.blocks import BLOCK
 from tipsight.operators.frames import join_large, named
 from tipsight.operators.gaps import gap_hours, median_gap, with_gap_micros
 from tipsight.operators.labels import DEFAULT_TIP_RATE, with_tips
-from tipsight.operators.line_history import Scope, mean_rate, rated_line_groups
-from tipsight.operators.tip_history import TIME_ORDER, user_blocks
+from tipsight.operators.line_history import (
+    category_history,
+    counted_lines,
+    product_history,
+    time_blocks,
+)
+from tipsight.operators.tip_history import user_blocks
 from tipsight.operators.users import habit_aggregates, purchase_columns
 from tipsight.sources.storage import materialize
 
@@ -50,11 +55,7 @@ FEATURES = (
 )
 FEATURE_TABLE_COLUMNS = ("order_id", "user_id", *FEATURES, "tip")
 
-RATE_FEATURES = {
-    "order_dept_tip_rate": Scope.DEPARTMENT,
-    "order_aisle_tip_rate": Scope.AISLE,
-    "user_product_tip_prob": Scope.USER_PRODUCT,
-}
+RATE_FEATURES = ("order_dept_tip_rate", "order_aisle_tip_rate", "user_product_tip_prob")
 
 
 def feature_table(
@@ -67,19 +68,29 @@ def feature_table(
 ) -> DataFrame:
     """Every order with its basket, calendar, user and tip-history features and its label.
 
-    The lines, by far the largest input, go through a single pass that reduces them to one stored
-    row per order. Everything about users is then derived from those rows.
+    The lines, by far the largest input, are reduced to one stored row per order. Everything about
+    users is then derived from those rows.
     """
-    block = user_blocks(orders)
-    per_order, median_hours = side_by_side(
-        orders.sparkSession,
-        lambda: materialize(_reduce_lines(orders, lines, tips, block, default_rate, alcohol)),
-        lambda: median_gap(orders, block).first().median_hours,
+    spark = orders.sparkSession
+    by_user, by_time, counted = side_by_side(
+        spark,
+        lambda: user_blocks(orders),
+        lambda: time_blocks(orders),
+        lambda: counted_lines(lines),
     )
-    per_order = per_order.withColumn("block", block)
-    joined = with_gap_micros(per_order, F.col("block")).join(
-        _users_by_block(per_order, median_hours), ["user_id", "block"]
+    tipped_orders = with_tips(orders, tips)
+    categories = category_history(tipped_orders, counted, by_time, default_rate, alcohol)
+    products = product_history(tipped_orders, counted, by_user, default_rate).drop("n_rated")
+    baskets = join_large(categories, products, "order_id")
+    per_order, median_hours = side_by_side(
+        spark,
+        lambda: materialize(join_large(tipped_orders, baskets, "order_id", "left")),
+        lambda: median_gap(orders, by_user).first().median_hours,
     )
+
+    per_order = by_user.assign(per_order)
+    users = _users_by_block(per_order, median_hours)
+    joined = join_large(with_gap_micros(per_order, by_user), users, ["user_id", BLOCK])
     counts = map(F.col, ("n_lines", "n_alcohol", "n_departments", "n_aisles"))
     order_features = {
         **basket_columns(*counts),
@@ -90,39 +101,12 @@ def feature_table(
     return joined.withColumns(order_features).select(*FEATURE_TABLE_COLUMNS)
 
 
-def _reduce_lines(
-    orders: DataFrame,
-    lines: DataFrame,
-    tips: DataFrame,
-    user_block: Column,
-    default_rate: float,
-    alcohol: str,
-) -> DataFrame:
-    """Every order with its tip rates and the counts of its lines, which are null without any."""
-    tipped_orders = with_tips(orders, tips)
-    groups = rated_line_groups(
-        tipped_orders, lines, time_block=range_blocks(orders, TIME_ORDER), user_block=user_block
-    )
-    is_alcohol = Scope.DEPARTMENT.only("item") == alcohol
-    summary = {
-        "n_lines": F.sum(Scope.DEPARTMENT.only("n_lines")),
-        "n_alcohol": F.sum(F.when(is_alcohol, F.col("n_lines"))),
-        "n_departments": F.count(Scope.DEPARTMENT.only("item")),
-        "n_aisles": F.count(Scope.AISLE.only("item")),
-        # Each of a user's products is new exactly once, so these add up to a distinct count.
-        "n_new_products": F.count_if(Scope.USER_PRODUCT.only("lines_before") == 0),
-        **{name: mean_rate(scope, default_rate) for name, scope in RATE_FEATURES.items()},
-    }
-    per_order = groups.groupBy("order_id").agg(*named(summary))
-    return join_large(tipped_orders, per_order, "order_id", "left")
-
-
 def _users_by_block(per_order: DataFrame, median_hours: float | None) -> DataFrame:
     """The user features, once for each of a user's blocks, which spreads the join back."""
+    # Each of a user's products is new exactly once, so the new ones add up to a distinct count.
     features = {
         **purchase_columns(F.sum("n_lines"), F.sum("n_alcohol"), F.sum("n_new_products")),
         **habit_aggregates(median_hours),
-        "block": F.sequence(F.min("block"), F.max("block")),
+        BLOCK: F.sequence(F.min(BLOCK), F.max(BLOCK)),
     }
-    per_user = per_order.groupBy("user_id").agg(*named(features))
-    return per_user.withColumn("block", F.explode("block"))
+    return per_order.groupBy("user_id").agg(*named(features)).withColumn(BLOCK, F.explode(BLOCK))

@@ -41,7 +41,9 @@ def literal_rows(
     return spark.range(1, numPartitions=1).select(one_row_each(records))
 
 
-def join_large(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_large(
+    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join two tables that both grow with the orders.
 
     Id columns compress so well that file sizes tempt Spark into broadcasting millions of rows. A

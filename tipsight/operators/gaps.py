@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsight.functions.calendar import MICROS_PER_HOUR, micros_between
+from tipsight.operators.blocks import Blocks
 from tipsight.operators.median import exact_median
 from tipsight.operators.sequences import with_lags
 from tipsight.operators.tip_history import TIME_ORDER, user_blocks
@@ -14,10 +15,10 @@ from tipsight.operators.tip_history import TIME_ORDER, user_blocks
 FALLBACK_GAP_HOURS = 24.0
 
 
-def with_gap_micros(orders: DataFrame, block: Column) -> DataFrame:
+def with_gap_micros(orders: DataFrame, blocks: Blocks) -> DataFrame:
     """Add `gap_micros` since the user's previous order; null for first and undated orders."""
     lagged = with_lags(
-        orders, "order_date", ["previous_date"], keys=["user_id"], order=TIME_ORDER, block=block
+        orders, "order_date", ["previous_date"], keys=["user_id"], order=TIME_ORDER, blocks=blocks
     )
     gap = micros_between(F.col("previous_date"), F.col("order_date"))
     return lagged.withColumn("gap_micros", gap).drop("previous_date")
@@ -28,10 +29,10 @@ def gap_hours(default_hours: float | None) -> Column:
     return F.coalesce(F.col("gap_micros") / MICROS_PER_HOUR, F.lit(default_hours))
 
 
-def median_gap(orders: DataFrame, block: Column | None = None) -> DataFrame:
+def median_gap(orders: DataFrame, blocks: Blocks | None = None) -> DataFrame:
     """One row with `n_gaps` and their exact `median_hours`, over all users."""
-    block = user_blocks(orders) if block is None else block
-    return _in_hours(exact_median(with_gap_micros(orders, block), "gap_micros"), orders)
+    blocks = user_blocks(orders) if blocks is None else blocks
+    return _in_hours(exact_median(with_gap_micros(orders, blocks), "gap_micros"), orders)
 
 
 def approximate_median_gap(orders: DataFrame, rank_error: float = 1e-4) -> DataFrame:
@@ -45,9 +46,9 @@ def approximate_median_gap(orders: DataFrame, rank_error: float = 1e-4) -> DataF
 
 def order_gaps(orders: DataFrame) -> DataFrame:
     """Each order's hours since the user's previous one, or the median gap where `is_default`."""
-    block = user_blocks(orders)
-    median_hours = median_gap(orders, block).first().median_hours
-    return with_gap_micros(orders, block).select(
+    blocks = user_blocks(orders)
+    median_hours = median_gap(orders, blocks).first().median_hours
+    return with_gap_micros(orders, blocks).select(
         "order_id",
         "user_id",
         gap_hours(median_hours).alias("order_time_since_last_hours"),

@@ -1,161 +1,154 @@
 """How earlier purchases of the same kind were tipped.
 
-A line's rate is the mean tip of all earlier lines in its scope, with unlabelled orders counting as
-untipped. Lines of one order follow each other, so the later ones see their own order's tip and the
-rates flatter a model trained on them. `prior_order_rates` is the variant without that leak.
+A line's rate is the mean tip of all earlier lines of its department, of its aisle, or of its user
+and product, with unlabelled orders counting as untipped. Lines of one order follow each other, so
+the later ones see their own order's tip, and the rates flatter a model that is trained on them.
+`prior_order_rates` is the variant without that leak.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from enum import Enum
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tipsight.functions.calendar import epoch_micros
-from tipsight.functions.numeric import reciprocal_sum
-from tipsight.operators.blocks import range_blocks, tie_blocks
+from tipsight.functions.numeric import ratio_or_zero, reciprocal_sum
+from tipsight.operators.baskets import ALCOHOL
+from tipsight.operators.blocks import BLOCK, Blocks, hot_key_blocks, range_blocks, tie_blocks
 from tipsight.operators.frames import join_large, one_row_each
-from tipsight.operators.labels import DEFAULT_TIP_RATE, dated, with_tips
-from tipsight.operators.sequences import with_running_totals, with_totals_before_moment
-from tipsight.operators.tip_history import TIME_ORDER, user_blocks
+from tipsight.operators.labels import DEFAULT_TIP_RATE, with_tips
+from tipsight.operators.sequences import with_running_totals_per_item, with_totals_before_moment
+from tipsight.operators.tip_history import TIME_ORDER
 
 
-class Scope(Enum):
-    """Which earlier lines count as being of the same kind."""
+def counted_lines(lines: DataFrame) -> DataFrame:
+    """The lines in a form whose orders each fit one task. A row stands for `n_lines` lines.
 
-    DEPARTMENT = 1, "department"
-    AISLE = 2, "aisle"
-    USER_PRODUCT = 3, "product_id"
-
-    def __init__(self, code: int, column: str):
-        self.code = code
-        self.column = column
-
-    def only(self, name: str) -> Column:
-        """A column's value in the rows of this scope, and null in the others."""
-        return F.when(F.col("scope") == self.code, F.col(name))
+    Only in an outsized order are equal lines merged, which leaves it no more rows than the
+    catalogue has entries. Without such an order this costs no shuffle.
+    """
+    lines = lines.select("order_id", "product_id", "department", "aisle")
+    is_outsized = hot_key_blocks(lines, "order_id").is_cut()
+    ordinary = lines.where(~is_outsized).withColumn("n_lines", F.lit(1).cast("bigint"))
+    merged = lines.where(is_outsized).groupBy(lines.columns).agg(F.count("*").alias("n_lines"))
+    return ordinary.unionByName(merged)
 
 
-CATEGORIES = (Scope.DEPARTMENT, Scope.AISLE)
+def time_blocks(orders: DataFrame) -> Blocks:
+    """Blocks that cut all orders into equally full spans of time."""
+    return range_blocks(orders, TIME_ORDER)
 
 
-def rated_line_groups(
+def category_history(
     tipped_orders: DataFrame,
-    lines: DataFrame,
-    *,
-    time_block: Column | None = None,
-    user_block: Column | None = None,
+    counted: DataFrame,
+    blocks: Blocks,
+    default_rate: float = DEFAULT_TIP_RATE,
+    alcohol: str = ALCOHOL,
 ) -> DataFrame:
-    """One row per order, `scope` and `item`, with the history of the order's lines for that item.
+    """The mean department and aisle rate of each order, from `counted_lines` and `time_blocks`.
 
-    `time_block` asks for the department and aisle scopes and `user_block` for the user's own
-    products; all of them share one shuffle and one sort. `n_lines` counts the group's lines and
-    `lines_before` those of earlier orders. `n_rated` lines have a rate, adding up to `rate_sum`.
+    The counts of its lines, alcohol lines, departments and aisles come from the same pass.
     """
-    scopes = [] if time_block is None else [*CATEGORIES]
-    scopes += [] if user_block is None else [Scope.USER_PRODUCT]
-    placed = tipped_orders.fillna({"tip": 0}).withColumns(
-        {"time_block": F.lit(time_block), "user_block": F.lit(user_block)}
-    )
-    groups = join_large(_line_groups(lines, scopes), placed, "order_id")
-    history = with_running_totals(
-        groups.withColumn("buyer", Scope.USER_PRODUCT.only("user_id")),
-        {"lines_before": F.col("n_lines"), "tips_before": F.col("n_lines") * F.col("tip")},
-        keys=["item", "scope", "buyer"],
-        order=TIME_ORDER,
-        block=F.coalesce(Scope.USER_PRODUCT.only("user_block"), "time_block"),
-    )
-    return history.withColumns(_rates_of_group()).select(
-        "order_id", "scope", "item", "n_lines", "lines_before", "n_rated", "rate_sum"
-    )
-
-
-def mean_rate(scope: Scope, default_rate: float = DEFAULT_TIP_RATE) -> Column:
-    """An order's mean line rate in one scope, as an aggregate of `rated_line_groups`."""
-    mean = F.try_divide(F.sum(scope.only("rate_sum")), F.sum(scope.only("n_rated")))
-    return F.coalesce(mean, F.lit(default_rate))
 
+    def count_distinct(item: str) -> Column:
+        return F.count_if(F.col(item).isNotNull() & ~F.col(f"{item}_repeated"))
 
-def category_rates(
-    orders: DataFrame, lines: DataFrame, tips: DataFrame, default_rate: float = DEFAULT_TIP_RATE
-) -> DataFrame:
-    """The running tip rates of the departments and aisles of every order with lines."""
-    block = range_blocks(orders, TIME_ORDER)
-    groups = rated_line_groups(with_tips(orders, tips), lines, time_block=block)
-    return groups.groupBy("order_id").agg(
-        mean_rate(Scope.DEPARTMENT, default_rate).alias("order_dept_tip_rate"),
-        mean_rate(Scope.AISLE, default_rate).alias("order_aisle_tip_rate"),
+    per_order = _history_by_order(tipped_orders, counted, ["department", "aisle"], [], blocks).agg(
+        _mean_rate("department", default_rate).alias("order_dept_tip_rate"),
+        _mean_rate("aisle", default_rate).alias("order_aisle_tip_rate"),
+        F.sum("n_lines").alias("n_lines"),
+        F.sum(F.when(F.col("department") == alcohol, F.col("n_lines"))).alias("n_alcohol"),
+        count_distinct("department").alias("n_departments"),
+        count_distinct("aisle").alias("n_aisles"),
     )
+    return per_order.drop(BLOCK)
 
 
-def user_product_rates(
-    orders: DataFrame, lines: DataFrame, tips: DataFrame, default_rate: float = DEFAULT_TIP_RATE
+def product_history(
+    tipped_orders: DataFrame,
+    counted: DataFrame,
+    blocks: Blocks,
+    default_rate: float = DEFAULT_TIP_RATE,
 ) -> DataFrame:
-    """For every order with lines, how its user tipped when buying the same products before."""
-    groups = rated_line_groups(with_tips(orders, tips), lines, user_block=user_blocks(orders))
-    return groups.groupBy("order_id").agg(
-        F.sum("n_rated").alias("n_rated"),
-        mean_rate(Scope.USER_PRODUCT, default_rate).alias("user_product_tip_prob"),
+    """The user's mean rate for the products of each order, from `counted_lines` and `user_blocks`.
+
+    `n_rated` counts the lines behind that mean, and `n_new_products` the first purchases.
+    """
+    per_order = _history_by_order(tipped_orders, counted, ["product_id"], ["user_id"], blocks).agg(
+        _rated_lines("product_id").alias("n_rated"),
+        _mean_rate("product_id", default_rate).alias("user_product_tip_prob"),
+        F.count_if(F.col("product_id_lines") == 0).alias("n_new_products"),
     )
+    return per_order.drop("user_id", BLOCK)
 
 
 def prior_order_rates(
     orders: DataFrame, lines: DataFrame, tips: DataFrame, default_rate: float = DEFAULT_TIP_RATE
 ) -> DataFrame:
     """Department and aisle tip rates of every order, from strictly earlier orders, each once."""
-    placed = dated(with_tips(orders, tips)).select(
-        "order_id",
-        F.coalesce("tip", F.lit(0)).alias("tip"),
-        epoch_micros(F.col("order_date")).alias("moment"),
-        tie_blocks(orders, "order_date", "order_id").alias("block"),
+    rates = {"department": "prior_dept_tip_rate", "aisle": "prior_aisle_tip_rate"}
+    names = lines.groupBy("order_id").agg(*(F.collect_set(kind).alias(kind) for kind in rates))
+    blocks = tie_blocks(orders, *TIME_ORDER)
+    placed = blocks.assign(with_tips(orders, tips).fillna({"tip": 0}))
+    is_dated = F.col("order_date").isNotNull()
+    kinds = ({"kind": k, "names": F.when(is_dated, F.col(kind))} for k, kind in enumerate(rates))
+    memberships = (
+        join_large(placed, names, "order_id", "left")
+        .withColumn("moment", epoch_micros(F.col("order_date")))
+        .select("order_id", "moment", "tip", BLOCK, one_row_each(kinds))
+        .withColumn("name", F.explode_outer("names"))
     )
     history = with_totals_before_moment(
-        join_large(_line_groups(lines, CATEGORIES).dropna(subset="item"), placed, "order_id"),
+        memberships,
         {"orders_before": F.lit(1), "tips_before": F.col("tip")},
-        keys=["item", "scope"],
+        keys=["name", "kind"],
         moment="moment",
-        block=F.col("block"),
+        blocks=blocks,
     )
-    names = {Scope.DEPARTMENT: "prior_dept_tip_rate", Scope.AISLE: "prior_aisle_tip_rate"}
-    rates = (
-        history.withColumn("rate", F.try_divide("tips_before", "orders_before"))
-        .groupBy("order_id")
-        .agg(*(F.avg(scope.only("rate")).alias(name) for scope, name in names.items()))
+    rate = F.when(F.col("name").isNotNull(), F.try_divide("tips_before", "orders_before"))
+    means = (
+        F.coalesce(F.avg(F.when(F.col("kind") == k, rate)), F.lit(default_rate)).alias(name)
+        for k, name in enumerate(rates.values())
     )
-    every_order = join_large(orders.select("order_id"), rates, "order_id", "left")
-    return every_order.fillna(default_rate, list(names.values()))
+    return history.groupBy(BLOCK, "order_id").agg(*means).drop(BLOCK)
 
 
-def _line_groups(lines: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
-    """An order's number of lines per scope and item, partitioned by order.
+def _history_by_order(
+    tipped_orders: DataFrame,
+    counted: DataFrame,
+    items: Sequence[str],
+    keys: Sequence[str],
+    blocks: Blocks,
+) -> GroupedData:
+    """The lines with their items' earlier lines and tips, grouped by order without a shuffle."""
+    history = with_running_totals_per_item(
+        join_large(counted, blocks.assign(tipped_orders.fillna({"tip": 0})), "order_id"),
+        {"lines": F.col("n_lines"), "tips": F.col("n_lines") * F.col("tip")},
+        items,
+        keys=keys,
+        order=TIME_ORDER,
+        blocks=blocks,
+    )
+    return history.groupBy(*keys, BLOCK, "order_id")
 
-    Copies are counted before the shuffle by order, so even an order with a large share of all
-    lines brings no more rows to one task than the catalogue has entries.
-    """
-    columns = [scope.column for scope in scopes]
-    counted = lines.groupBy("order_id", *columns).agg(F.count("*").alias("n_lines"))
-    items = ({"scope": scope.code, "item": F.col(scope.column).cast("string")} for scope in scopes)
-    groups = counted.repartition("order_id").select("order_id", one_row_each(items), "n_lines")
-    if len(scopes) == 1:
-        return groups
-    return groups.groupBy("order_id", "scope", "item").agg(F.sum("n_lines").alias("n_lines"))
+
+def _rated_lines(item: str) -> Column:
+    """All lines with an item have a rate, except its very first."""
+    rated = F.col("n_lines") - (F.col(f"{item}_lines") == 0).cast("int")
+    return F.sum(F.when(F.col(item).isNotNull(), rated))
 
 
-def _rates_of_group() -> Mapping[str, Column]:
-    """The number and the sum of a group's line rates, without visiting each line.
+def _mean_rate(item: str, default_rate: float) -> Column:
+    """The mean of an order's line rates, without visiting each of the lines that a row stands for.
 
-    After `before` lines with `tips` tips, the line with j predecessors in its own order has the
-    rate (tips + j * tip) / (before + j), which equals tip + (tips - before * tip) / (before + j).
+    After `lines` lines with `tips` tips, a row's j-th further line has the rate
+    (tips + j * tip) / (lines + j), which equals tip + (tips - lines * tip) / (lines + j).
     """
-    size, tip, before, tips = map(F.col, ("n_lines", "tip", "lines_before", "tips_before"))
-    later_lines = (size - 1) * tip + (tips - before * tip) * reciprocal_sum(
-        before + 1, before + size
-    )
-    first_line = F.when(before > 0, tips / before).otherwise(0.0)
-    has_item = F.col("item").isNotNull()
-    return {
-        "n_rated": F.when(has_item, size - (before == 0).cast("int")),
-        "rate_sum": F.when(has_item, first_line + F.when(size > 1, later_lines).otherwise(0.0)),
-    }
+    size, tip, lines, tips = map(F.col, ("n_lines", "tip", f"{item}_lines", f"{item}_tips"))
+    further = (size - 1) * tip + (tips - lines * tip) * reciprocal_sum(lines + 1, lines + size)
+    rates = ratio_or_zero(tips, lines) + F.when(size > 1, further).otherwise(0.0)
+    mean = F.try_divide(F.sum(F.when(F.col(item).isNotNull(), rates)), _rated_lines(item))
+    return F.coalesce(mean, F.lit(default_rate))

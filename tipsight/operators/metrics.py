@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsight.functions.numeric import ratio_or_zero
-from tipsight.operators.blocks import WHOLE, range_blocks
+from tipsight.operators.blocks import Blocks, range_blocks
 from tipsight.operators.frames import named, one_row_each
 from tipsight.operators.sequences import with_running_totals
 from tipsight.sources.storage import materialize
@@ -98,12 +98,12 @@ def roc_auc(
         _total(F.col("tip") == 1, weight).alias("tipped"),
         _total(F.col("tip") == 0, weight).alias("untipped"),
     )
-    block = F.lit(WHOLE)
+    blocks = Blocks()
     if not few_scores:
         per_score = materialize(per_score)
-        block = range_blocks(per_score, ["score"])
+        blocks = range_blocks(per_score, ["score"])
     ranked = with_running_totals(
-        per_score, {"lower": F.col("untipped")}, keys=keys, order=["score"], block=block
+        per_score, {"lower": F.col("untipped")}, keys=keys, order=["score"], blocks=blocks
     )
     wins = F.sum(F.col("tipped") * (F.col("lower") + F.col("untipped") / 2))
     pairs = F.sum("tipped").cast("double") * F.sum("untipped")

@@ -1,21 +1,23 @@
 """Lags and running totals over ordered sequences of any length.
 
-Each operator works inside the blocks of `tipsight.operators.blocks`. What a block needs to know
-about its predecessors is summarised separately and put in front of it as a few extra rows, so one
-window over (keys, block) gives the same result as a window over the keys alone.
+Each operator works inside `Blocks`. What a block needs to know about its predecessors is summarised
+separately and put in front of it as a few extra rows, so one window over (keys, block) gives the
+same result as a window over the keys alone.
+
+A frame that comes with its `BLOCK` column keeps it, and can then be grouped by the keys and that
+column without another shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tipsight.operators.blocks import WHOLE
+from tipsight.operators.blocks import BLOCK, Blocks
 from tipsight.operators.frames import named
 
-BLOCK = "_block"
 # Zero for a block's own rows and negative for those carried in, which therefore sort first.
 _CARRIED = "_carried"
 
@@ -27,14 +29,30 @@ def with_lags(
     *,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    blocks: Blocks,
 ) -> DataFrame:
     """Add `value` as it was 1, 2, ... rows earlier in the sequence, under the given names."""
-    rows = frame.withColumn(BLOCK, block)
-    carried = _values_before_block(_cut_sequences(rows), value, len(names), keys, order)
+    depth = len(names)
+
+    def values_before_block(rows: DataFrame) -> DataFrame:
+        newest_first = F.sort_array(F.collect_list(F.struct("_recency", value)))[value]
+        tails = (
+            last_rows(rows, depth, keys=[BLOCK, *keys], order=order, recency="_recency")
+            .groupBy(BLOCK, *keys)
+            .agg(newest_first.alias("tail"))
+        )
+        # Blocks may be short, but none is empty, so `depth` of them always reach back far enough.
+        preceding = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(-depth, -1)
+        joined_tails = F.flatten(F.reverse(F.collect_list("tail").over(preceding)))
+        return (
+            tails.withColumn("tail", F.slice(joined_tails, 1, depth))
+            .select(*keys, BLOCK, F.posexplode("tail").alias(_CARRIED, value))
+            .withColumn(_CARRIED, -1 - F.col(_CARRIED))
+        )
+
     window = _within_block(keys, order)
     lags = {name: F.lag(value, lag).over(window) for lag, name in enumerate(names, 1)}
-    return _evaluate(rows, carried, lags)
+    return _evaluate(frame, lags, keys, blocks, values_before_block)
 
 
 def with_running_totals(
@@ -43,14 +61,46 @@ def with_running_totals(
     *,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    blocks: Blocks,
 ) -> DataFrame:
     """Add the sums of the given expressions over all earlier rows; 0 for a sequence's first row."""
-    rows = frame.withColumns({BLOCK: block, **totals})
-    per_block = _cut_sequences(rows).groupBy(*keys, BLOCK).agg(*named(_sums(totals)))
-    earlier_blocks = _earlier_rows(Window.partitionBy(*keys).orderBy(BLOCK))
-    carried = per_block.withColumns({_CARRIED: F.lit(-1), **_sums(totals, earlier_blocks)})
-    return _evaluate(rows, carried, _sums(totals, _earlier_rows(_within_block(keys, order))))
+
+    def totals_before_block(rows: DataFrame) -> DataFrame:
+        per_block = rows.groupBy(*keys, BLOCK).agg(*named(_sums(totals)))
+        return _over_earlier_blocks(per_block, totals, keys)
+
+    running = _sums(totals, _earlier_rows(_within_block(keys, order)))
+    return _evaluate(frame.withColumns(totals), running, keys, blocks, totals_before_block)
+
+
+def with_running_totals_per_item(
+    frame: DataFrame,
+    totals: Mapping[str, Column],
+    items: Sequence[str],
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    blocks: Blocks,
+) -> DataFrame:
+    """For each column in `items`, add sums over the earlier rows that have the same item.
+
+    They are named `<item>_<total>`, and `<item>_repeated` tells whether such a row ties with this
+    one in the order. All are meaningless where the item is null. The items share one shuffle.
+    """
+
+    def totals_before_block(rows: DataFrame) -> DataFrame:
+        # A row that is carried for one item has nulls in the others, and so does not affect them.
+        by_item = rows.groupingSets([[*keys, BLOCK, item] for item in items], *keys, BLOCK, *items)
+        return _over_earlier_blocks(by_item.agg(*named(_sums(totals))), totals, [*keys, *items])
+
+    columns = {}
+    for item in items:
+        window = _within_block([item, *keys], order)
+        running = _sums(totals, _earlier_rows(window))
+        columns |= {f"{item}_{name}": total for name, total in running.items()}
+        columns[f"{item}_repeated"] = F.row_number().over(window) > F.rank().over(window)
+    summed = _evaluate(frame.withColumns(totals), columns, keys, blocks, totals_before_block)
+    return summed.drop(*totals)
 
 
 def with_totals_before_moment(
@@ -59,22 +109,24 @@ def with_totals_before_moment(
     *,
     keys: Sequence[str],
     moment: str,
-    block: Column,
+    blocks: Blocks,
 ) -> DataFrame:
     """Add sums over the rows with a strictly smaller integer `moment`, so that ties do not count.
 
-    `block` must come from `tie_blocks`.
+    The blocks must come from `tie_blocks`.
     """
 
     def strictly_earlier(*partition: str) -> WindowSpec:
         by_moment = Window.partitionBy(*partition).orderBy(moment)
         return by_moment.rangeBetween(Window.unboundedPreceding, -1)
 
-    rows = frame.withColumns({BLOCK: block, **totals})
-    summary = {moment: F.min(moment) - 1, **_sums(totals)}
-    per_block = _cut_sequences(rows).groupBy(*keys, BLOCK).agg(*named(summary))
-    carried = per_block.withColumns({_CARRIED: F.lit(-1), **_sums(totals, strictly_earlier(*keys))})
-    return _evaluate(rows, carried, _sums(totals, strictly_earlier(*keys, BLOCK)))
+    def totals_before_block(rows: DataFrame) -> DataFrame:
+        summary = {moment: F.min(moment) - 1, _CARRIED: F.lit(-1), **_sums(totals)}
+        per_block = rows.groupBy(*keys, BLOCK).agg(*named(summary))
+        return per_block.withColumns(_sums(totals, strictly_earlier(*keys)))
+
+    earlier = _sums(totals, strictly_earlier(*keys, BLOCK))
+    return _evaluate(frame.withColumns(totals), earlier, keys, blocks, totals_before_block)
 
 
 def last_rows(
@@ -85,42 +137,31 @@ def last_rows(
     Spark applies the limit before the shuffle as well, so a long sequence never meets in one task.
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_first, order))
-    return frame.withColumn(recency, F.row_number().over(newest_first)).where(
-        F.col(recency) <= count
-    )
+    numbered = frame.withColumn(recency, F.row_number().over(newest_first))
+    return numbered.where(F.col(recency) <= count)
 
 
-def _values_before_block(
-    rows: DataFrame, value: str, depth: int, keys: Sequence[str], order: Sequence[str]
+def _evaluate(
+    frame: DataFrame,
+    columns: Mapping[str, Column],
+    keys: Sequence[str],
+    blocks: Blocks,
+    carry: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Add window columns, with the rows that `carry` derives standing in front of each block."""
+    numbered = blocks.assign(frame)
+    rows = numbered.withColumn(_CARRIED, F.lit(0))
+    if blocks.cuts:
+        rows = rows.unionByName(carry(numbered.where(blocks.is_cut())), allowMissingColumns=True)
+    own_rows = blocks.distribute(rows, keys).withColumns(columns).where(F.col(_CARRIED) == 0)
+    return own_rows.drop(*{_CARRIED, BLOCK}.difference(frame.columns))
+
+
+def _over_earlier_blocks(
+    per_block: DataFrame, totals: Iterable[str], keys: Sequence[str]
 ) -> DataFrame:
-    """For each block, the `depth` values before it, however many short blocks they lie in."""
-    tails = (
-        last_rows(rows, depth, keys=[*keys, BLOCK], order=order, recency="_recency")
-        .groupBy(*keys, BLOCK)
-        .agg(F.sort_array(F.collect_list(F.struct("_recency", value)))[value].alias("tail"))
-    )
-    # No block is empty, so `depth` blocks always reach back far enough.
-    preceding = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(-depth, -1)
-    newest_first = F.flatten(F.reverse(F.collect_list("tail").over(preceding)))
-    return (
-        tails.withColumn("tail", F.slice(newest_first, 1, depth))
-        .select(*keys, BLOCK, F.posexplode("tail").alias(_CARRIED, value))
-        .withColumn(_CARRIED, -1 - F.col(_CARRIED))
-    )
-
-
-def _evaluate(rows: DataFrame, carried: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    return (
-        rows.withColumn(_CARRIED, F.lit(0))
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumns(columns)
-        .where(F.col(_CARRIED) == 0)
-        .drop(_CARRIED, BLOCK)
-    )
-
-
-def _cut_sequences(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(BLOCK) != WHOLE)
+    earlier_blocks = _earlier_rows(Window.partitionBy(*keys).orderBy(BLOCK))
+    return per_block.withColumns({_CARRIED: F.lit(-1), **_sums(totals, earlier_blocks)})
 
 
 def _within_block(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -131,7 +172,7 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sums(names: Mapping[str, Column], window: WindowSpec | None = None) -> dict[str, Column]:
+def _sums(names: Iterable[str], window: WindowSpec | None = None) -> dict[str, Column]:
     if window is None:
         return {name: F.sum(name) for name in names}
     return {name: F.coalesce(F.sum(name).over(window), F.lit(0)) for name in names}

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipsight.errors import NotEnoughData
-from tipsight.operators.blocks import hot_key_blocks
+from tipsight.operators.blocks import Blocks, hot_key_blocks
 from tipsight.operators.frames import one_row_each
 from tipsight.operators.labels import (
     DEFAULT_TIP_RATE,
@@ -24,7 +24,7 @@ from tipsight.operators.sequences import last_rows, with_lags, with_running_tota
 TIME_ORDER = ("order_date", "order_id")
 
 
-def user_blocks(orders: DataFrame) -> Column:
+def user_blocks(orders: DataFrame) -> Blocks:
     """Blocks that cut the histories of very active users; valid for any subset of `orders`."""
     return hot_key_blocks(orders, "user_id", TIME_ORDER)
 
@@ -34,9 +34,9 @@ def lag_names(count: int, prefix: str = "tip_") -> list[str]:
     return [f"{prefix}{lag}" for lag in range(1, count + 1)]
 
 
-def with_previous_tips(tipped_orders: DataFrame, names: Sequence[str], block: Column) -> DataFrame:
+def with_previous_tips(tipped_orders: DataFrame, names: Sequence[str], blocks: Blocks) -> DataFrame:
     """Add the tips of the user's previous rows, null before the history starts."""
-    return with_lags(tipped_orders, "tip", names, keys=["user_id"], order=TIME_ORDER, block=block)
+    return with_lags(tipped_orders, "tip", names, keys=["user_id"], order=TIME_ORDER, blocks=blocks)
 
 
 def tip_lags(orders: DataFrame, tips: DataFrame, lags: int = 30) -> DataFrame:
@@ -106,7 +106,7 @@ def history_scores(
         {"orders_before": F.lit(1), "tips_before": F.col("tip")},
         keys=["user_id"],
         order=TIME_ORDER,
-        block=user_blocks(orders),
+        blocks=user_blocks(orders),
     )
     score = F.coalesce(F.try_divide("tips_before", "orders_before"), F.lit(default_rate))
     scored = earlier.withColumns({"score": score, "predicted": predicted_tip(score)})

@@ -97,8 +97,13 @@ class Inputs:
             return _with_numeric_tip(materialize(read_csv(self.spark, path.uri, columns)))
         stored = self.spark.read.parquet(path.uri)
         require_columns(stored, columns, path.uri)
-        typed = [F.col(column).cast(kind).alias(column) for column, kind in columns.items()]
-        return _with_numeric_tip(stored.select(typed))
+        # Casts that change nothing would keep Spark from recognising and reusing equal shuffles.
+        casts = {
+            column: F.col(column).cast(kind)
+            for column, kind in columns.items()
+            if (column, kind) not in stored.dtypes
+        }
+        return _with_numeric_tip(stored.withColumns(casts).select(*columns))
 
 
 def _holds_csv(path: SharedPath) -> bool:
