@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tipsight.functions.calendar import DAY_NAMES, DAYS_PER_WEEK, MONTH_NAMES, add_hours
+from tipsight.functions.calendar import DAYS_PER_WEEK, DAY_NAMES, MONTH_NAMES, add_hours
 
 _MONTHS_IN = {"M": 1, "Q": 3, "Y": 12, "A": 12}
 _DAY_SUFFIXES = [name[:3].upper() for name in DAY_NAMES]

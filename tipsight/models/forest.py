@@ -57,8 +57,14 @@ class Forest:
             maxDepth=settings.depth,
             seed=settings.seed,
             featureSubsetStrategy="sqrt",
+            # Remember each order's node between levels, instead of walking down every tree again.
+            cacheNodeIds=True,
         )
-        return cls(classifier.fit(training).setRawPredictionCol("").setPredictionCol(""))
+        laid_out.persist()
+        try:
+            return cls(classifier.fit(training).setRawPredictionCol("").setPredictionCol(""))
+        finally:
+            laid_out.unpersist()
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add `tip_proba`, the probability of a tip, and the `predicted` tip."""

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsight.functions.calendar import HOURS_PER_DAY, MONTHS_PER_YEAR, cyclic, is_weekend
-from tipsight.operators.frames import join_large, named
+from tipsight.operators.frames import named
+from tipsight.operators.joins import join_large
 
 # The department that has features of its own. The name is compared exactly.
 ALCOHOL = "alcohol"

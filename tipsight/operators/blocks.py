@@ -55,17 +55,24 @@ class Blocks:
         """Add `BLOCK`, the number of cuts at or before each row, unless it is there already."""
         if BLOCK in frame.columns:
             return frame
-        numbered = frame.withColumn(BLOCK, F.lit(0))
         if not self.cuts:
-            return numbered
-        numbered = numbered.withColumn("_position", F.when(self.is_cut(), _position(self.order)))
-        cut_type = ArrayType(numbered.schema["_position"].dataType)
-        cuts, passed = F.from_json(F.lit(json.dumps(self.cuts)), cut_type), F.col(BLOCK)
-        # A binary search with one projection per step, which keeps it in generated code.
-        for power in reversed(range(len(self.cuts).bit_length())):
-            reached = F.get(cuts, passed + (2**power - 1)) <= F.col("_position")
-            numbered = numbered.withColumn(BLOCK, passed + F.when(reached, 2**power).otherwise(0))
-        return numbered.drop("_position")
+            return frame.withColumn(BLOCK, F.lit(0))
+        kind = frame.select(_position(self.order)).schema.toNullable()[0].dataType
+        cuts = F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(kind))
+        position = F.col("_position")
+
+        def advance(passed: Column, step: Column) -> Column:
+            reached = F.get(cuts, passed + step - 1) <= position
+            return F.when(reached, passed + step).otherwise(passed)
+
+        # A binary search whose expression stays the same size however many cuts there are.
+        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
+        number = F.aggregate(F.lit(steps), F.lit(0), advance)
+        return (
+            frame.withColumn("_position", F.when(self.is_cut(), _position(self.order).cast(kind)))
+            .withColumn(BLOCK, F.when(position.isNull(), 0).otherwise(number))
+            .drop("_position")
+        )
 
     def distribute(self, numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Bring the rows of each key and block together, in evenly filled partitions."""

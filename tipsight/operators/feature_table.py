@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tipsight.concurrency import side_by_side
 from tipsight.operators.baskets import ALCOHOL, basket_columns, calendar_columns
 from tipsight.operators.blocks import BLOCK
-from tipsight.operators.frames import join_large, named
+from tipsight.operators.frames import named
 from tipsight.operators.gaps import gap_hours, median_gap, with_gap_micros
+from tipsight.operators.joins import join_large
 from tipsight.operators.labels import DEFAULT_TIP_RATE, with_tips
 from tipsight.operators.line_history import (
     category_history,

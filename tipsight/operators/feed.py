@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipsight.operators.frames import join_large, named
+from tipsight.operators.frames import named
+from tipsight.operators.joins import join_large
 
 ORDER_VALUES = {"user_id": "bigint", "order_date": "timestamp_ntz", "tip": "int"}
 

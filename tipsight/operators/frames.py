@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import add
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 64 << 20
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name."""
@@ -39,27 +36,3 @@ def literal_rows(
     if not records:
         return literal_rows(spark, [[None] * len(columns)], columns).limit(0)
     return spark.range(1, numPartitions=1).select(one_row_each(records))
-
-
-def join_large(
-    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
-) -> DataFrame:
-    """Join two tables that both grow with the orders.
-
-    Id columns compress so well that file sizes tempt Spark into broadcasting millions of rows. A
-    merge join needs no estimate, spills when it must, and is split adaptively under skew.
-    """
-    return left.join(right.hint("merge"), on, how)
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure a lookup table and mark it for broadcast if it fits, which spares hot keys a shuffle.
-
-    A larger table is left to an ordinary join.
-    """
-    sizes = (
-        F.coalesce(F.octet_length(name), F.lit(0)) + 16 if kind == "string" else F.lit(8)
-        for name, kind in lookup.dtypes
-    )
-    size = lookup.agg(F.sum(reduce(add, sizes))).first()[0] or 0
-    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup

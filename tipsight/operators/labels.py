@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipsight.operators.frames import join_large
+from tipsight.operators.joins import join_large
 from tipsight.sources.schemas import ORDERS, TIPS, require_columns
 
 # The tip rate assumed where there is no history to go by.
@@ -15,6 +15,7 @@ HOLDOUT_SHARE = 0.2
 SEED = 42
 
 _HASH_RANGE = 1 << 30
+_SHELF_COLUMNS = ("department_id", "department", "aisle_id", "aisle")
 
 
 def with_tips(orders: DataFrame, tips: DataFrame) -> DataFrame:
@@ -34,6 +35,10 @@ def dated(orders: DataFrame) -> DataFrame:
 
 def once_per(orders: DataFrame, lines: DataFrame, category: str) -> DataFrame:
     """Each order once for every distinct non-null value of `category` among its lines."""
+    if category in _SHELF_COLUMNS:
+        # An order has few of these, and gathering them also partitions the rows for the join.
+        held = lines.groupBy("order_id").agg(F.collect_set(category).alias(category))
+        return join_large(held, orders, "order_id").withColumn(category, F.explode(category))
     memberships = lines.select("order_id", category).dropna().distinct()
     return join_large(memberships, orders, "order_id")
 

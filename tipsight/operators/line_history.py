@@ -17,7 +17,8 @@ from tipsight.functions.calendar import epoch_micros
 from tipsight.functions.numeric import ratio_or_zero, reciprocal_sum
 from tipsight.operators.baskets import ALCOHOL
 from tipsight.operators.blocks import BLOCK, Blocks, hot_key_blocks, range_blocks, tie_blocks
-from tipsight.operators.frames import join_large, one_row_each
+from tipsight.operators.frames import one_row_each
+from tipsight.operators.joins import join_large
 from tipsight.operators.labels import DEFAULT_TIP_RATE, with_tips
 from tipsight.operators.sequences import with_running_totals_per_item, with_totals_before_moment
 from tipsight.operators.tip_history import TIME_ORDER

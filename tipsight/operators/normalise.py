@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipsight.operators.frames import broadcast_if_small, join_large, named, one_row_each
+from tipsight.operators.frames import named, one_row_each
+from tipsight.operators.joins import broadcast_if_small, join_many_to_one
 from tipsight.operators.labels import with_tips
 from tipsight.sources.storage import materialize
 from tipsight.sources.warehouse import TableDefinition
@@ -135,7 +136,7 @@ def denormalise(
     """Every invoice row with its order and its catalogue names; a missing link gives nulls."""
     catalogue = product.join(aisle, "aisle_id", "left").join(department, "department_id", "left")
     return (
-        join_large(invoice, orders, "order_id", "left")
+        join_many_to_one(invoice, orders, "order_id", "left")
         .join(broadcast_if_small(catalogue), "product_id", "left")
         .select(
             *invoice.columns,

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tipsight.errors import CheckFailed
 from tipsight.operators.autocorrelation import usable_lags
-from tipsight.operators.frames import join_large, one_row_each, union_all
+from tipsight.operators.frames import one_row_each, union_all
+from tipsight.operators.joins import join_large
 from tipsight.operators.labels import labelled_orders
 from tipsight.reporting import describe
 from tipsight.sources.schemas import require_columns

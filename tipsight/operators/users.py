@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tipsight.functions.calendar import HOURS_PER_DAY, MONTHS_PER_YEAR, cyclic, hours_between
 from tipsight.functions.numeric import clip
 from tipsight.operators.baskets import ALCOHOL
-from tipsight.operators.frames import join_large, named, one_row_each
+from tipsight.operators.frames import named, one_row_each
 from tipsight.operators.gaps import median_gap
+from tipsight.operators.joins import join_large, join_many_to_one
 from tipsight.operators.labels import with_tips
 
 # Habits assumed for a user without dated orders: noon, Monday, January.
@@ -29,7 +30,7 @@ HISTORY_LENGTHS = (1, 4, 5, 10, 20, 40, 100)
 
 def purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that have an order, with its `user_id`."""
-    return join_large(lines, orders.select("order_id", "user_id"), "order_id")
+    return join_many_to_one(lines, orders.select("order_id", "user_id"), "order_id")
 
 
 def product_purchase_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tipsight.functions.calendar import is_weekend
 from tipsight.functions.periods import period_start_date
-from tipsight.operators.frames import broadcast_if_small, one_row_each
+from tipsight.operators.frames import one_row_each
+from tipsight.operators.joins import broadcast_if_small
 from tipsight.operators.labels import dated
 from tipsight.reporting import report
 from tipsight.sources.storage import materialize

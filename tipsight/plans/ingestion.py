@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipsight.operators.frames import join_large
 from tipsight.operators.ingest import ACCEPTED, parse_line_records
+from tipsight.operators.joins import join_large, join_many_to_one
 from tipsight.plans.checks import require_usable
 from tipsight.sources.inputs import Inputs
 from tipsight.sources.storage import child, materialize, store
@@ -25,8 +25,8 @@ class IngestedLines:
 def load_flat_lines(inputs: Inputs) -> DataFrame:
     """Check the three core inputs and return every line with its order and its tip, if known."""
     require_usable(inputs)
-    with_order = join_large(inputs.lines, inputs.orders, "order_id", "left")
-    return join_large(with_order, inputs.tips, "order_id", "left")
+    known = join_large(inputs.orders, inputs.tips, "order_id", "full")
+    return join_many_to_one(inputs.lines, known, "order_id", "left")
 
 
 def ingest_line_records(inputs: Inputs, output: str) -> IngestedLines:

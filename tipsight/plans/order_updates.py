@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tipsight.operators import feed
-from tipsight.operators.frames import join_large
+from tipsight.operators.joins import join_large
 from tipsight.operators.labels import with_tips
 from tipsight.reporting import warn_about
 from tipsight.sources.change_log import ChangeLog

@@ -11,7 +11,8 @@ from tipsight.concurrency import side_by_side
 from tipsight.models.autoregression import TipFiller
 from tipsight.models.forest import Forest, ForestSettings
 from tipsight.operators.feature_table import feature_table
-from tipsight.operators.frames import join_large, one_row_each
+from tipsight.operators.frames import one_row_each
+from tipsight.operators.joins import join_large, join_many_to_one
 from tipsight.operators.labels import with_subset, with_tips
 from tipsight.operators.metrics import classification_report, confusion_counts
 from tipsight.operators.tip_history import latest_tips
@@ -80,7 +81,7 @@ def predict_template(
     """
     template = inputs.template
     run = train_and_evaluate(build_features(inputs, output), forest)
-    filled = materialize(join_large(template, run.predictions(), "order_id", "left"))
+    filled = materialize(join_many_to_one(template, run.predictions(), "order_id", "left"))
     if filled.dropna(subset="tip").isEmpty():
         log.warning("The template names no unlabelled order, so it is saved without predictions")
     _save_in_template_order(filled, output)
@@ -104,7 +105,7 @@ def submit_predictions(
 
     saved = read_csv(spark, location, {"order_id": "bigint", "tip": "int"})
     # The rows must be safe elsewhere before the file that they come from is replaced.
-    wanted = materialize(join_large(template, saved, "order_id"))
+    wanted = materialize(join_many_to_one(template, saved, "order_id"))
     _save_in_template_order(wanted, output)
     return Submission(wanted.select("row_index", "order_id", "tip"), save_forecast(inputs, output))
 

@@ -28,3 +28,12 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def mute_single_window_warnings(spark: SparkSession) -> None:
+    """Stop Spark from warning about windows without a partition.
+
+    This library uses them only on aggregates whose length is bounded by the calendar or a constant.
+    """
+    levels = spark._jvm.org.apache.logging.log4j.core.config.Configurator
+    levels.setLevel("org.apache.spark.sql.execution.window.WindowExec", "ERROR")

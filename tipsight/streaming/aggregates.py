@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipsight.operators.baskets import summarise_baskets
-from tipsight.operators.frames import join_large
+from tipsight.operators.joins import join_large
 from tipsight.operators.labels import with_tips
 from tipsight.operators.rates import COUNTS, period_counts, tip_counts
 from tipsight.operators.tip_history import lag_names, latest_tips
