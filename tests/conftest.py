@@ -48,6 +48,12 @@ def awkward_folder(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(params=["medium_folder", "awkward_folder"])
+def folder(request) -> str:
+    """The sample tables and the awkward ones, in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tiny_blocks(spark):
     """Cut even a few rows into many blocks, as happens to large tables."""

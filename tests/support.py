@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -44,6 +45,19 @@ def write_inputs(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def series_frame(
+    spark: SparkSession, series: Mapping[str, Iterable[float]], step: timedelta = timedelta(1)
+) -> DataFrame:
+    """Named series of tip percentages, which run through a change to daylight saving."""
+    rows = [
+        (name, datetime(2024, 3, 7) + place * step, float(value))
+        for name, values in series.items()
+        for place, value in enumerate(values)
+    ]
+    schema = "name string, period_start timestamp_ntz, tip_percentage double"
+    return spark.createDataFrame(rows[::-1], schema)
+
+
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the inputs in a folder."""
     with duckdb.connect() as database:

@@ -14,7 +14,7 @@ from tipsight.operators.feature_table import feature_table
 from tipsight.operators.frames import one_row_each
 from tipsight.operators.joins import join_large, join_many_to_one
 from tipsight.operators.labels import with_subset, with_tips
-from tipsight.operators.metrics import classification_report, confusion_counts
+from tipsight.operators.metrics import accuracy, classification_report, confusion_counts
 from tipsight.operators.tip_history import latest_tips
 from tipsight.plans.features import build_features
 from tipsight.plans.forecasts import save_forecast
@@ -64,12 +64,12 @@ def train_and_evaluate(features: DataFrame, forest: ForestSettings = ForestSetti
     require_columns(features, ["order_id", "tip"], "the feature table")
     features = with_subset(features, seed=forest.seed)
     trained = Forest.train(features.where(F.col("subset") == "train"), forest)
-    outcomes = confusion_counts(trained.score(features.where(F.col("subset") == "test")))
-    rows = {row.row_name: row for row in report("Holdout", classification_report(outcomes))}
-    # Recall weighted by support is the share of all orders that were predicted right.
-    accuracy = rows["weighted"].class_recall if rows["weighted"].support else None
-    log.info("Holdout accuracy: %s", accuracy)
-    return ForestRun(trained, features, accuracy)
+    held_out = trained.score(features.where(F.col("subset") == "test"))
+    outcomes = materialize(confusion_counts(held_out))
+    holdout_accuracy = outcomes.select(accuracy()).first()[0]
+    log.info("Holdout accuracy: %s", holdout_accuracy)
+    report("Holdout", classification_report(outcomes))
+    return ForestRun(trained, features, holdout_accuracy)
 
 
 def predict_template(

@@ -40,7 +40,7 @@ class ChangeLog:
     ):
         self._spark = spark
         self._root = SharedPath(spark, location)
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema).toNullable()
         self._merge = merge
 
     def exists(self) -> bool:
@@ -61,7 +61,7 @@ class ChangeLog:
         """Make `rows` the whole table. Readers see the old contents until the write is complete."""
         number = max(self._generations(), default=0) + 1
         folder = self._root / f"{_GENERATION}{number}"
-        self._by_name(rows).write.parquet(folder.uri)
+        rows.to(self._schema).write.parquet(folder.uri)
         (folder / _COMPLETE).write_note(str(_read_cost(folder)))
 
     def append(self, changes: DataFrame) -> None:
@@ -70,7 +70,7 @@ class ChangeLog:
         if folder is None:
             self.replace(changes)
             return
-        self._by_name(changes).write.parquet(folder.uri, mode="append")
+        changes.to(self._schema).write.parquet(folder.uri, mode="append")
         snapshot_cost = int((folder / _COMPLETE).read_note() or 0)
         if _read_cost(folder) > 2 * snapshot_cost + _SMALLEST_COMPACTION:
             self.compact()
@@ -79,9 +79,6 @@ class ChangeLog:
         """Fold the changes into a new snapshot."""
         self.replace(self.read())
 
-    def _by_name(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self._schema))
-
     def _generations(self) -> list[int]:
         names = (name for name in self._root.child_names() if name.startswith(_GENERATION))
         return sorted((int(name.removeprefix(_GENERATION)) for name in names), reverse=True)

@@ -38,8 +38,8 @@ def read_csv(spark: SparkSession, location: str, columns: Mapping[str, str]) ->
     """Read the given columns, with the given types, by header name.
 
     Other columns are dropped, and an unnamed index goes by `row_index`. Only an empty field is
-    null. A value that does not fit its type fails the read, as does a file whose header differs
-    from the others.
+    null. A malformed record or a value that does not fit its type fails the read, as does a file
+    whose header differs from the others.
     """
     # Only text can hold line breaks. Without any, large files can be split among tasks.
     options = {**_DIALECT, "multiLine": "string" in columns.values()}
@@ -51,8 +51,9 @@ def read_csv(spark: SparkSession, location: str, columns: Mapping[str, str]) ->
     require_columns(names, columns, location)
 
     as_text = StructType([StructField(heading, StringType()) for heading in headings])
-    reader = spark.read.schema(as_text).options(**options, header=True, enforceSchema=False)
-    fields = reader.csv(location).toDF(*(f"field_{place}" for place in range(len(names))))
+    reader = spark.read.schema(as_text).options(**options, enforceSchema=False, mode="FAILFAST")
+    records = reader.csv(location, header=True)
+    fields = records.toDF(*(f"field_{place}" for place in range(len(names))))
     typed = [_convert(fields[names.index(name)], name, kind) for name, kind in columns.items()]
     return fields.select(typed)
 
