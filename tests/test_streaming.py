@@ -106,6 +106,7 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward_folde
         (query,) = running.queries
         query.processAllAvailable()
         assert query.isActive
+        assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
         expected = run_sql(awkward_folder, streams.STREAM_BASKET_FEATURES_SQL)
         assert_same_table(running.read().toArrow(), expected)
     finally:

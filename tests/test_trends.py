@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import rate_series
-from tests.support import rows_of, series_frame
-from tipsight.operators.trends import CURVES, curve_value, fit_trends
+from tests.support import rows_of, series_frame, write_inputs
+from tipsight.operators.trends import CURVES, SEARCHED, curve_value, fit_trends
 from tipsight.queries import trends
 
 FORMULAS = {
@@ -69,15 +71,31 @@ def test_degenerate_series_stop_nothing(spark):
     level = fits.where("name IN ('flat', 'zero')").collect()
     assert len(level) == 2 * len(CURVES)
     assert all(fit.converged and fit.r_squared == 0 and fit.rmse < 1e-6 for fit in level)
-    assert rows_of(fits.where("params IS NULL"), "name", "trend_type", "converged", "rmse") == [
-        (name, curve, False, None)
-        for name in ("early spike", "late spike")
-        for curve in ("exponential", "power")
-    ]
+    spikes = fits.where("name LIKE '%spike' AND trend_type IN ('exponential', 'power')")
+    assert rows_of(spikes, "converged", "r_squared") == [(False, pytest.approx(1))] * 4
     shortest = fits.where("name LIKE '%point%'").select("name", F.size("params"))
     assert rows_of(shortest) == [("two points", 2)] * 5
 
 
+def test_a_growth_curve_without_a_minimum_has_no_parameters(spark, tmp_path):
+    week_of = {number: number // 10 for number in range(60)}
+    folder = write_inputs(
+        tmp_path,
+        orders=[(n, 1, datetime(2024, 1, 1) + timedelta(7 * week)) for n, week in week_of.items()],
+        lines=[(n, 1, 1, "milk", 1, "dairy", 1, "chilled") for n in week_of],
+        tips=[(n, week == 5) for n, week in week_of.items()],
+    )
+    assert rows_of(trends.aisle_trend_growth(spark, folder)) == [
+        (1, curve, 6, False, None, None, None, None) for curve in ("exponential", "power")
+    ]
+
+
+def test_a_series_that_cannot_be_fitted_has_nulls(spark):
+    frame = series_frame(spark, {"broken": [1, 2, np.inf, 4], "sound": [1, 2, 3, 4]})
+    fits = fit_trends(frame, list(SEARCHED), ["name"])
+    assert set(rows_of(fits.select("name", F.isnull("params")))) == {("broken", 1), ("sound", 0)}
+
+
 def test_an_unknown_curve_is_rejected(spark):
     with pytest.raises(ValueError, match="spline"):
         fit_trends(series_frame(spark, {"any": [1, 2]}), ["linear", "spline"])

@@ -13,21 +13,18 @@ import numpy as np
 
 from tipsight.models.least_squares import minimise, squared_error
 
-# Exponents stay below this, well inside the range of a double.
-_MAX_EXPONENT = 300.0
+# Exponents stay below this, and so inside the range of a double.
+_MAX_EXPONENT = 680.0
 
 
 class CurveFit(NamedTuple):
-    """Parameters in the order of the curve's formula; both they and the error may be missing."""
+    """The best parameters found, in the order of the formula, and whether they are a minimum."""
 
-    params: list[float] | None
+    params: list[float]
     squared_error: float
     converged: bool
 
 
-NO_FIT = CurveFit(None, np.nan, False)
-
-
 def fit_exponential(y: np.ndarray) -> CurveFit:
     """a * exp(b * x)."""
     return _fit_growth(np.arange(len(y), dtype=float), y)
@@ -51,10 +48,11 @@ def fit_sigmoid(y: np.ndarray) -> CurveFit:
     midpoints = between_points[np.unique(np.linspace(0, len(y) - 2, 12).astype(int))]
     starts = [(slope, -slope * midpoint) for slope in slopes for midpoint in midpoints]
     # Far from its midpoint a sigmoid is an exponential, so the best of those is a start as well.
-    growth = _search_growth(scaled_x, y)[0]
+    growth = _search_growth(scaled_x + 1, y)[0]
     starts.append((-growth, abs(growth) + 12))
 
-    (slope, offset), (a,), settled = _search(design, y, starts, -_MAX_EXPONENT, _MAX_EXPONENT)
+    limit = _MAX_EXPONENT / 2
+    (slope, offset), (a,), settled = _search(design, y, starts, -limit, limit)
     b = (slope or 1e-12) / half_span
     c = offset / b - half_span - 1
     fitted = a / (1 + np.exp(b * (np.arange(len(y)) + 1 + c)))
@@ -90,19 +88,19 @@ def _fit_growth(t: np.ndarray, y: np.ndarray) -> CurveFit:
     # As b runs off to either side, the curve tends to a spike on the last or the first point.
     error_of_spike = min(squared_error(y[1:]), squared_error(y[:-1]))
     has_minimum = error < error_of_spike * (1 - 1e-12) or not y.any()
-    return CurveFit([a, b], error, True) if settled and has_minimum else NO_FIT
+    return CurveFit([a, b], error, settled and has_minimum)
 
 
 def _search_growth(t: np.ndarray, y: np.ndarray) -> tuple[float, float, bool]:
-    """The rate b and factor a of the best a * exp(b * t), and whether the search settled."""
-    reach = np.abs(t).max()
+    """The rate b and factor a of the best a * exp(b * t) for t from 0, and whether it settled."""
+    reach = t[-1]
 
     def design(shape: np.ndarray) -> np.ndarray:
         return np.exp(shape[0] * t / reach)[:, None]
 
     steps = np.linspace(0, np.arcsinh(_MAX_EXPONENT), 40)
     starts = [(sign * np.sinh(step),) for step in steps for sign in (1, -1)]
-    (rate,), (factor,), settled = _search(design, y, starts, -_MAX_EXPONENT, _MAX_EXPONENT)
+    (rate,), (factor,), settled = _search(design, y, starts, -np.inf, _MAX_EXPONENT)
     return rate / reach, factor, settled
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tipsight.errors import NotEnoughData
 from tipsight.operators.feature_table import FEATURES, RATE_FEATURES
 from tipsight.operators.labels import DEFAULT_TIP_RATE, SEED, predicted_tip
+from tipsight.session import shuffle_partitions
 from tipsight.sources.schemas import require_columns
 
 # Fewer orders than this are not worth a task, which has to report statistics for every tree node.
@@ -41,12 +42,10 @@ class Forest:
         row_count = labelled.count()
         if not row_count:
             raise NotEnoughData("There is no labelled order to train the forest on")
-        most_tasks = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(row_count // _MIN_ROWS_PER_TASK + 1, shuffle_partitions(features.sparkSession))
         # Bootstrap samples are drawn by position, so a fixed layout makes training repeatable,
         # also when a lost partition is recomputed.
-        laid_out = labelled.repartition(
-            min(row_count // _MIN_ROWS_PER_TASK + 1, most_tasks), "order_id"
-        ).sortWithinPartitions("order_id")
+        laid_out = labelled.repartition(tasks, "order_id").sortWithinPartitions("order_id")
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         training = laid_out.select(
             _feature_vector().alias("features"),

@@ -16,6 +16,7 @@ import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import groupby
 from typing import Any
 
@@ -23,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tipsight.session import shuffle_partitions
+
 BLOCK = "_block"
 
 BLOCK_ROWS_SETTING = "spark.tipsight.minBlockRows"
@@ -85,12 +88,12 @@ class Blocks:
 
 def range_blocks(frame: DataFrame, order: Sequence[str]) -> Blocks:
     """Blocks that cut `frame` into even ranges of `order`."""
-    return Blocks(order, _sample_cuts(frame, order))
+    return Blocks(order, _cuts(frame, order))
 
 
 def hot_key_blocks(frame: DataFrame, key: str, order: Sequence[str] = ()) -> Blocks:
     """Blocks that cut only the keys with more than a block's worth of rows, if there are any."""
-    cuts = _sample_cuts(frame, [key, *order])
+    cuts = _cuts(frame, [key, *order])
     cuts_per_key = Counter(cut[key] for cut in cuts if key in cut)
     hot_keys = {value for value, count in cuts_per_key.items() if count > 1}
     hot_cuts = [cut for cut in cuts if cut.get(key) in hot_keys]
@@ -101,7 +104,7 @@ def tie_blocks(frame: DataFrame, moment: str, row_id: str) -> Blocks:
     """Range blocks in which a moment that spans several blocks shares none with other moments."""
     order = [moment, row_id]
     cuts: list[Cut] = []
-    for _, group in groupby(_sample_cuts(frame, order), key=lambda cut: cut.get(moment)):
+    for _, group in groupby(_cuts(frame, order), key=lambda cut: cut.get(moment)):
         first, *others = group
         # A null flag sorts before every id, and a raised one after every id.
         before, after = ({**first, _flag(row_id): flag} for flag in (None, True))
@@ -109,15 +112,23 @@ def tie_blocks(frame: DataFrame, moment: str, row_id: str) -> Blocks:
     return Blocks(order, cuts)
 
 
-def _sample_cuts(frame: DataFrame, order: Sequence[str]) -> list[Cut]:
-    """Evenly spaced positions in the sort order. The sample's size has a fixed upper limit."""
+def _cuts(frame: DataFrame, order: Sequence[str]) -> Sequence[Cut]:
     settings = frame.sparkSession.conf
+    min_rows = int(settings.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    wanted = BLOCKS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+    return _sample_cuts(frame, tuple(order), min_rows, min(wanted, MAX_BLOCKS))
+
+
+@lru_cache(maxsize=8)
+def _sample_cuts(
+    frame: DataFrame, order: tuple[str, ...], min_rows: int, most_blocks: int
+) -> Sequence[Cut]:
+    """Evenly spaced positions in the sort order, from a sample of bounded size.
+
+    The steps of a job often cut the same frame the same way, so the latest results are remembered.
+    """
     row_count = frame.count()
-    blocks = min(
-        row_count // int(settings.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))),
-        BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
-        MAX_BLOCKS,
-    )
+    blocks = min(row_count // min_rows, most_blocks)
     if blocks < 2:
         return []
     stride = min(SAMPLES_PER_BLOCK, row_count // blocks)

@@ -86,7 +86,7 @@ def feature_table(
     per_order, median_hours = side_by_side(
         spark,
         lambda: materialize(join_large(tipped_orders, baskets, "order_id", "left")),
-        lambda: median_gap(orders, by_user).first().median_hours,
+        lambda: median_gap(orders).first().median_hours,
     )
 
     per_order = by_user.assign(per_order)

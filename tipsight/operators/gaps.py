@@ -29,10 +29,10 @@ def gap_hours(default_hours: float | None) -> Column:
     return F.coalesce(F.col("gap_micros") / MICROS_PER_HOUR, F.lit(default_hours))
 
 
-def median_gap(orders: DataFrame, blocks: Blocks | None = None) -> DataFrame:
+def median_gap(orders: DataFrame) -> DataFrame:
     """One row with `n_gaps` and their exact `median_hours`, over all users."""
-    blocks = user_blocks(orders) if blocks is None else blocks
-    return _in_hours(exact_median(with_gap_micros(orders, blocks), "gap_micros"), orders)
+    gaps = with_gap_micros(orders, user_blocks(orders))
+    return _in_hours(exact_median(gaps, "gap_micros"), orders)
 
 
 def approximate_median_gap(orders: DataFrame, rank_error: float = 1e-4) -> DataFrame:
@@ -46,9 +46,8 @@ def approximate_median_gap(orders: DataFrame, rank_error: float = 1e-4) -> DataF
 
 def order_gaps(orders: DataFrame) -> DataFrame:
     """Each order's hours since the user's previous one, or the median gap where `is_default`."""
-    blocks = user_blocks(orders)
-    median_hours = median_gap(orders, blocks).first().median_hours
-    return with_gap_micros(orders, blocks).select(
+    median_hours = median_gap(orders).first().median_hours
+    return with_gap_micros(orders, user_blocks(orders)).select(
         "order_id",
         "user_id",
         gap_hours(median_hours).alias("order_time_since_last_hours"),

@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 import tipsight
+from tipsight.session import shuffle_partitions
 from tipsight.sources.schemas import ddl
 
 # Send the few functions that tasks call along with the tasks, so executors need no installation.
@@ -33,6 +34,5 @@ def map_series(
 
     if keys:
         # Series are tiny but slow to fit. A fixed count keeps them from being merged by size.
-        partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        frame = frame.repartition(partitions, *keys)
+        frame = frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
     return frame.groupBy(*keys).applyInPandas(with_keys, ddl({**key_types, **columns}))

@@ -26,25 +26,27 @@ class Expectation(NamedTuple):
     rows: DataFrame
     columns: Sequence[str]
     filled: Sequence[str]
+    allow_empty: bool = False
 
 
 def check_columns(tables: Mapping[str, Expectation], strict: bool = False) -> DataFrame:
     """`row_count`, `null_count` and `passed` per table and column. Missing columns always fail."""
 
+    def finding(name: str, table: Expectation, column: str) -> dict[str, Column | str]:
+        rows, nulls = F.count("*"), F.count_if(F.col(column).isNull())
+        has_rows = (rows > 0) | F.lit(table.allow_empty)
+        is_filled = (nulls == 0) | F.lit(column not in table.filled)
+        return {
+            "table_name": name,
+            "column_name": column,
+            "row_count": rows,
+            "null_count": nulls,
+            "passed": has_rows & is_filled,
+        }
+
     def check(name: str, table: Expectation) -> DataFrame:
         require_columns(table.rows, table.columns, name)
-        findings = []
-        for column in table.columns:
-            rows, nulls = F.count("*"), F.count_if(F.col(column).isNull())
-            findings.append(
-                {
-                    "table_name": name,
-                    "column_name": column,
-                    "row_count": rows,
-                    "null_count": nulls,
-                    "passed": (rows > 0) & (nulls == 0) if column in table.filled else rows > 0,
-                }
-            )
+        findings = (finding(name, table, column) for column in table.columns)
         return table.rows.select(one_row_each(findings))
 
     checks = union_all(check(name, table) for name, table in tables.items())

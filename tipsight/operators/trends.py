@@ -62,7 +62,8 @@ def fit_trends(
     """Per series and `trend_type`: `n_points`, `converged`, `params`, `rmse` and `r_squared`.
 
     A curve is left out where the series has fewer points than `min_points` or than the curve has
-    parameters. A fit that fails has nulls and stops no other. A flat series has an R² of 0.
+    parameters. Unless a fit has `converged` it is only the best curve found, or has nulls if there
+    was none; either way it stops no other. A flat series has an R² of 0.
     """
     _check_curves(curves, CURVES)
     points = (
@@ -212,13 +213,14 @@ def _search(points: DataFrame, curves: Sequence[str], keys: Sequence[str]) -> Da
 
 
 def _search_one(curve: str, y: np.ndarray) -> tuple:
+    failed = curve, len(y), False, None, None, None
     try:
         with np.errstate(all="ignore"):
-            fit = SEARCHED[curve](y) if np.isfinite(y).all() else searches.NO_FIT
+            fit = SEARCHED[curve](y)
     except np.linalg.LinAlgError:
-        fit = searches.NO_FIT
-    if fit.params is None or not np.isfinite([*fit.params, fit.squared_error]).all():
-        return curve, len(y), False, None, None, None
+        return failed
+    if not np.isfinite([*fit.params, fit.squared_error]).all():
+        return failed
     mean_square = fit.squared_error / len(y)
     r_squared = 1 - mean_square / y.var() if y.min() < y.max() else 0.0
     return curve, len(y), fit.converged, fit.params, np.sqrt(mean_square), r_squared

@@ -24,7 +24,7 @@ class IngestedLines:
 
 def load_flat_lines(inputs: Inputs) -> DataFrame:
     """Check the three core inputs and return every line with its order and its tip, if known."""
-    require_usable(inputs)
+    require_usable(inputs, allow_empty=True)
     known = join_large(inputs.orders, inputs.tips, "order_id", "full")
     return join_many_to_one(inputs.lines, known, "order_id", "left")
 

@@ -13,7 +13,7 @@ from tipsight.concurrency import side_by_side
 from tipsight.errors import CheckFailed
 from tipsight.operators.frames import literal_rows, one_row_each, union_all
 from tipsight.operators.normalise import DIMENSIONS, TABLES, denormalise, normalise
-from tipsight.operators.quality import key_summary
+from tipsight.operators.quality import audit_foreign_keys, key_summary
 from tipsight.reporting import describe, log
 from tipsight.sources.inputs import Inputs
 from tipsight.sources.warehouse import TableDefinition, Warehouse
@@ -91,6 +91,15 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
     return union_all(columns_of(table.name) for table in TABLES)
 
 
+def audit_links(warehouse: Warehouse) -> DataFrame:
+    """The stored rows without a parent, for every foreign key that the tables declare."""
+    return union_all(
+        audit_foreign_keys(warehouse.table(parent), {table.name: warehouse.table(table.name)}, key)
+        for table in TABLES
+        for key, parent in warehouse.definition(table.name).foreign_keys.items()
+    )
+
+
 def _replace(
     inputs: Inputs,
     output: str,

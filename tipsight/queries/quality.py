@@ -11,7 +11,7 @@ from tipsight.operators.normalise import TABLES, tables_from_lines
 from tipsight.operators.quality import duplicate_keys, max_text_lengths, trainability
 from tipsight.plans import checks
 from tipsight.plans.ingestion import ingest_line_records
-from tipsight.queries.sql_parts import NORMALISED_TABLES, ORDERS_WITH_TIPS
+from tipsight.queries.sql_parts import NORMALISED_TABLES, ORDERS_WITH_TIPS, link_audit
 from tipsight.sources.inputs import Inputs
 from tipsight.sources.schemas import LINES
 from tipsight.sources.storage import scratch_folder
@@ -70,13 +70,7 @@ def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FOREIGN_KEY_AUDIT_SQL = " UNION ALL ".join(
-    f"""
-SELECT '{table}' AS child_table, '{key}' AS child_column, count(*) AS child_rows,
-    count(*) - count({key}) AS null_rows, count({key}) FILTER (orphan) AS orphan_rows,
-    count(DISTINCT {key}) FILTER (orphan) AS orphan_keys,
-    (SELECT count(*) FROM (SELECT {key} FROM grocery_orders EXCEPT SELECT {key} FROM {table}))
-        AS unused_parent_keys
-FROM (SELECT {key}, {key} NOT IN (SELECT {key} FROM grocery_orders) AS orphan FROM {table})"""
+    link_audit(table, table, "grocery_orders", key)
     for table, key in [*((name, "order_id") for name in _ORDER_CHILDREN), ("order_feed", "user_id")]
 )
 

@@ -1,4 +1,4 @@
-"""Common table expressions that the SQL statements of several queries share."""
+"""Pieces that the SQL statements of several queries share."""
 
 from __future__ import annotations
 
@@ -54,6 +54,17 @@ members AS (
 )"""
 
 
+def link_audit(name: str, child: str, parent: str, key: str) -> str:
+    """One row on how well the `key` of a child table matches that of its parent."""
+    return f"""
+SELECT '{name}' AS child_table, '{key}' AS child_column, count(*) AS child_rows,
+    count(*) - count({key}) AS null_rows, count({key}) FILTER (orphan) AS orphan_rows,
+    count(DISTINCT {key}) FILTER (orphan) AS orphan_keys,
+    (SELECT count(*) FROM (SELECT {key} FROM {parent} EXCEPT SELECT {key} FROM {child}))
+        AS unused_parent_keys
+FROM (SELECT {key}, {key} NOT IN (SELECT {key} FROM {parent}) AS orphan FROM {child})"""
+
+
 def decomposed(series: str, key: str, cycle: int) -> str:
     """`decomposed`: the rows (key, ts, y) of a series with their trend and seasonal term."""
     half = cycle // 2

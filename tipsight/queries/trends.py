@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tipsight.operators.trends import (
     CURVES,
@@ -127,10 +128,11 @@ def _fit_stable_weeks(inputs: Inputs, category: str, curves: Sequence[str]) -> D
 
 
 def aisle_trend_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Exponential and power curves through every aisle's weekly tip rate."""
+    """Exponential and power curves through every aisle's weekly tip rate, where a best exists."""
     fits = _fit_stable_weeks(Inputs(spark, folder), "aisle_id", ["exponential", "power"])
-    described = ["aisle_id", "trend_type", "n_points", "converged"]
-    return fits.select(*described, *parameter_columns("ab"), "rmse", "r_squared")
+    minima = {name: F.when(fits.converged, fits[name]) for name in ("params", "rmse", "r_squared")}
+    described = ["aisle_id", "trend_type", "n_points", "converged", *parameter_columns("ab")]
+    return fits.withColumns(minima).select(*described, "rmse", "r_squared")
 
 
 def aisle_trend_sigmoid_sine(spark: SparkSession, folder: str) -> DataFrame:

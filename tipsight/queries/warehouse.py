@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tipsight.operators.normalise import catalogue_dimensions
 from tipsight.plans import order_updates, warehouse
-from tipsight.queries.sql_parts import NORMALISED_TABLES, ORDERS_WITH_TIPS
+from tipsight.queries.sql_parts import NORMALISED_TABLES, ORDERS_WITH_TIPS, link_audit
 from tipsight.sources.inputs import Inputs
 from tipsight.sources.storage import scratch_folder
 from tipsight.sources.warehouse import Warehouse
@@ -73,11 +73,15 @@ LEFT JOIN {_first_line("department_id", "department", "0")} d ON d.entry = a.par
 """
 
 
-def warehouse_describe(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the six tables, and list their stored columns, types, keys and filled values."""
+def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     output = scratch_folder(spark, "warehouse")
     warehouse.resume(Inputs(spark, folder), output)
-    return warehouse.describe_tables(Warehouse(spark, output))
+    return Warehouse(spark, output)
+
+
+def warehouse_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the six tables, and list their stored columns, types, keys and filled values."""
+    return warehouse.describe_tables(_loaded_warehouse(spark, folder))
 
 
 WAREHOUSE_DESCRIBE_SQL = f"WITH {NORMALISED_TABLES}" + " UNION ALL ".join(
@@ -107,6 +111,23 @@ FROM stored_{table}"""
 )
 
 
+def warehouse_link_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the six tables, and check the foreign keys that they declare but cannot enforce."""
+    return warehouse.audit_links(_loaded_warehouse(spark, folder))
+
+
+WAREHOUSE_LINK_AUDIT_SQL = f"WITH {NORMALISED_TABLES}" + " UNION ALL ".join(
+    link_audit(child, f"stored_{child}", f"stored_{parent}", key)
+    for child, key, parent in [
+        ("orders", "user_id", "user"),
+        ("aisle", "department_id", "department"),
+        ("product", "aisle_id", "aisle"),
+        ("invoice", "order_id", "orders"),
+        ("invoice", "product_id", "product"),
+    ]
+)
+
+
 def orders_append(spark: SparkSession, folder: str) -> DataFrame:
     """The stored orders after adding those of the feed that they did not have."""
     stored = order_updates.append_orders(Inputs(spark, folder), scratch_folder(spark, "orders"))

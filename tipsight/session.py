@@ -30,6 +30,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, which stands for the size of the cluster."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def mute_single_window_warnings(spark: SparkSession) -> None:
     """Stop Spark from warning about windows without a partition.
 

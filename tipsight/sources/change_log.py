@@ -53,9 +53,10 @@ class ChangeLog:
             return self._spark.createDataFrame([], self._schema)
         return self._spark.read.schema(self._schema).parquet(folder.uri)
 
-    def read(self) -> DataFrame:
-        """One row per key."""
-        return self._merge(self.entries())
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """One row per key, for all keys or `only` those in the given frame."""
+        entries = self.entries()
+        return self._merge(entries if only is None else entries.join(only, only.columns, "semi"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Readers see the old contents until the write is complete."""

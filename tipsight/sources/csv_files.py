@@ -41,8 +41,7 @@ def read_csv(spark: SparkSession, location: str, columns: Mapping[str, str]) ->
     null. A malformed record or a value that does not fit its type fails the read, as does a file
     whose header differs from the others.
     """
-    # Only text can hold line breaks. Without any, large files can be split among tasks.
-    options = {**_DIALECT, "multiLine": "string" in columns.values()}
+    options = {**_DIALECT, "multiLine": _has_quoted_line_breaks(spark, location)}
     header = spark.read.options(**options).csv(location).first()
     if header is None:
         raise InputError(f"No header in {location}")
@@ -58,6 +57,12 @@ def read_csv(spark: SparkSession, location: str, columns: Mapping[str, str]) ->
     return fields.select(typed)
 
 
+def _has_quoted_line_breaks(spark: SparkSession, location: str) -> bool:
+    """Files that have them are read by one task each; all others can be split among many."""
+    ends_inside_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not spark.read.text(location).where(ends_inside_quotes).isEmpty()
+
+
 def _convert(text: Column, name: str, kind: str) -> Column:
     value = text.try_cast(kind)
     if kind == "bigint":

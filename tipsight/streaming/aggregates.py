@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipsight.operators.baskets import summarise_baskets
-from tipsight.operators.joins import join_large
+from tipsight.operators.joins import broadcast_if_small, join_large
 from tipsight.operators.labels import with_tips
 from tipsight.operators.rates import COUNTS, period_counts, tip_counts
 from tipsight.operators.tip_history import lag_names, latest_tips
@@ -60,7 +60,8 @@ def track_users(inputs: Inputs, output: str, pace: Pace = Pace()) -> RunningStre
     def add_batch(orders: DataFrame, batch_id: int) -> None:
         news = _summarise_users(with_tips(orders, tips))
         if log.exists():
-            news = _added_to_stored(news, log.read(), batch_id)
+            users = broadcast_if_small(orders.select("user_id"))
+            news = _added_to_stored(news, log.read(only=users), batch_id)
         log.append(news.withColumn(BATCH_COLUMN, F.lit(batch_id)))
 
     def read() -> DataFrame:
@@ -80,10 +81,9 @@ def _summarise_users(tipped_orders: DataFrame) -> DataFrame:
 
 def _added_to_stored(news: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
     """The new state of a batch's users. Those whose row already holds this batch are left out."""
-    touched = join_large(stored, news, "user_id", "left_semi")
     newest_first = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
     return (
-        news.unionByName(touched, allowMissingColumns=True)
+        news.unionByName(stored, allowMissingColumns=True)
         .groupBy("user_id")
         .agg(
             *(F.sum(name).alias(name) for name in COUNTS),

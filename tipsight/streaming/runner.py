@@ -5,13 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tipsight.sources.change_log import BATCH_COLUMN, ChangeLog, latest_batch_wins
 from tipsight.sources.storage import child
 
+# State never expires here, so unless the session says otherwise it is kept on disk, not the heap.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -49,7 +58,8 @@ class RunningStream:
 def append_to_table(rows: DataFrame, output: str, table: str, pace: Pace) -> RunningStream:
     """Append a stream to a Parquet table, exactly once."""
     location = child(output, table)
-    query = _start(rows.writeStream.format("parquet").option("path", location), output, table, pace)
+    writer = rows.writeStream.format("parquet").option("path", location)
+    query = _start(rows.sparkSession, writer, output, table, pace)
     reader = rows.sparkSession.read.schema(rows.schema)
     return RunningStream([query], lambda: reader.parquet(location))
 
@@ -72,10 +82,21 @@ def for_each_batch(
     rows: DataFrame, action: Callable[[DataFrame, int], None], output: str, table: str, pace: Pace
 ) -> StreamingQuery:
     """Pass each batch of new or changed rows to `action`, which must tolerate a replay."""
-    return _start(rows.writeStream.outputMode("update").foreachBatch(action), output, table, pace)
+    writer = rows.writeStream.outputMode("update").foreachBatch(action)
+    return _start(rows.sparkSession, writer, output, table, pace)
 
 
-def _start(writer: DataStreamWriter, output: str, table: str, pace: Pace) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, output: str, table: str, pace: Pace
+) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     checkpoint = child(output, f"checkpoints/{table}")
-    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    # A query copies the session's settings when it starts, so they are needed only until then.
+    unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
