@@ -41,7 +41,11 @@ def write_inputs(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write all inputs to a folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in INPUT_TABLES:
-        pq.write_table(input_table(name, tables.get(name, [])), input_path(folder, name))
+        table = input_table(name, tables.get(name, []))
+        if name == "tips":
+            # Exports of tips carry an index, which no job may let through.
+            table = table.append_column("row_index", pa.array(np.arange(table.num_rows)))
+        pq.write_table(table, input_path(folder, name))
     return str(folder)
 
 
