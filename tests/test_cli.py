@@ -37,6 +37,13 @@ def test_streams_and_queries_show_their_table(capsys, small_folder, output):
     assert "last_order_date" in shown and "weekday_rate" in shown
 
 
+def test_typed_orders_are_stored(spark, awkward_folder, output, job_log):
+    main(["ingest-orders", "--data", awkward_folder, "--output", output])
+    stored = spark.read.parquet(f"{output}/typed_orders")
+    assert stored.count() == 200
+    assert f"Records with failed values: {stored.where('n_failed > 0').count()} " in job_log.text
+
+
 def test_a_refusal_ends_the_command_with_its_reason(awkward_folder):
     with pytest.raises(SystemExit, match="tipsight: Checks not passed.*labelled_orders"):
         main(["check-inputs", "--data", awkward_folder, "--strict"])

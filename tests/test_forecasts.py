@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -47,6 +47,13 @@ def test_test_days_never_reach_the_coefficients(spark):
     assert short == ("short", None, None)
 
 
+def test_placeholder_dates_pass_through_a_backtest(spark):
+    days = [datetime.min, datetime(2024, 1, 1), datetime(9999, 12, 31)]
+    schema = "period_start timestamp_ntz, tip_percentage double"
+    result = backtest(spark.createDataFrame([(day, 50.0) for day in days], schema))
+    assert rows_of(result, "period_start", "is_test") == list(zip(days, [False, False, True]))
+
+
 def test_the_overall_forecast(spark, medium_folder):
     result = forecasts.tip_forecast_job(spark, medium_folder).toPandas().sort_values("ts")
     history, future = result[~result.is_forecast], result[result.is_forecast]

@@ -112,7 +112,8 @@ def test_filters_and_column_choices_reach_the_parquet_scan(spark, small_folder):
 def test_bad_records_are_quarantined_with_their_text(make_inputs, spark, output):
     inputs = make_inputs(line_records=[(1, "1,2,3,milk,4,dairy,5,chilled"), (2, "1,2"), (3, None)])
     ingest_line_records(inputs, output)
-    lines, quarantine = (spark.read.parquet(f"{output}/{name}") for name in ("lines", "quarantine"))
+    lines = spark.read.parquet(f"{output}/typed_lines")
+    quarantine = spark.read.parquet(f"{output}/quarantined_lines")
     assert rows_of(lines) == [(1, 1, 2, 3, "milk", 4, "dairy", 5, "chilled")]
     assert rows_of(quarantine) == [(2, "1,2", "bad_shape"), (3, None, "blank")]
 

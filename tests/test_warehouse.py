@@ -29,7 +29,7 @@ def loaded_tables(run):
 
 def forget_catalog(spark, output):
     """Leave only the files, as a new session with an in-memory catalog finds them."""
-    database = Warehouse(spark, output).database
+    database = warehouse.open_warehouse(spark, output).database
     for table in TABLES:
         spark.sql(f"DROP TABLE {database}.`{table.name}`")
 
@@ -42,9 +42,9 @@ def test_rows_are_stored_by_column_name_with_their_keys(spark, inputs, tmp_path)
         (2, None, None, 70),
         (3, NOON, None, 80),
     ]
-    stored = Warehouse(spark, output, "named_by_test")
+    stored = warehouse.open_warehouse(spark, output, "named_by_test")
     assert tuple(stored.definition(table.name) for table in TABLES) == TABLES
-    assert list(Path(output, "orders").glob("*.parquet"))
+    assert list(Path(output, "warehouse", "orders").glob("*.parquet"))
 
 
 @pytest.mark.parametrize("new_session", [False, True])
@@ -82,15 +82,15 @@ def test_a_half_written_table_is_loaded_again(spark, inputs, output, monkeypatch
         warehouse.resume(inputs, output)
     if new_session:
         forget_catalog(spark, output)
-    untouched = sorted(Path(output, "invoice").iterdir())
+    untouched = sorted(Path(output, "warehouse", "invoice").iterdir())
 
     assert loaded_tables(warehouse.resume(inputs, output)) == {"orders"}
     assert loaded_tables(warehouse.resume(inputs, output)) == set()
-    assert sorted(Path(output, "invoice").iterdir()) == untouched
+    assert sorted(Path(output, "warehouse", "invoice").iterdir()) == untouched
 
 
 def test_a_table_that_someone_else_filled_is_left_alone(spark, inputs, output):
-    stored = Warehouse(spark, output)
+    stored = warehouse.open_warehouse(spark, output)
     stored.create_missing(TABLES[:2])
     stored.append("user", spark.range(2).toDF("user_id"))
     assert loaded_tables(warehouse.resume(inputs, output)) == set(SIZES) - {"user"}
@@ -99,7 +99,7 @@ def test_a_table_that_someone_else_filled_is_left_alone(spark, inputs, output):
 
 def test_the_keyed_load_declares_no_invoice_key(spark, inputs, output, job_log):
     warehouse.load_by_key(inputs, output)
-    assert Warehouse(spark, output).definition("invoice").primary_key == ()
+    assert warehouse.open_warehouse(spark, output).definition("invoice").primary_key == ()
     assert "'order_id': 'orders', 'product_id': 'product'" in job_log.text
 
 

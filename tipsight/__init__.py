@@ -1,7 +1,14 @@
 """Features, models and forecasts of tipping on grocery orders, built on Spark DataFrames."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from tipsight.errors import CheckFailed, InputError, NotEnoughData
 from tipsight.session import build_session
 from tipsight.sources.inputs import Inputs
 
 __all__ = ["CheckFailed", "InputError", "Inputs", "NotEnoughData", "build_session"]
+
+# Send the few functions that tasks call along with the tasks, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

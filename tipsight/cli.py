@@ -39,6 +39,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "check-inputs": checks.check_inputs,
     "check-joins": checks.check_joins,
     "check-links": checks.check_links,
+    "ingest-orders": ingestion.ingest_order_texts,
     "ingest-lines": ingestion.ingest_line_records,
     "features": features.build_features,
     "predict": prediction.predict_template,

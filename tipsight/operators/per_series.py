@@ -5,16 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-import tipsight
 from tipsight.session import shuffle_partitions
 from tipsight.sources.schemas import ddl
 
-# Send the few functions that tasks call along with the tasks, so executors need no installation.
-cloudpickle.register_pickle_by_value(tipsight)
-
 
 def map_series(
     frame: DataFrame,
@@ -28,11 +26,16 @@ def map_series(
     its length depends on the calendar or the model and not on the number of orders.
     """
     key_types = {key: frame.schema[key].dataType.simpleString() for key in keys}
+    schema = StructType.fromDDL(ddl({**key_types, **columns}))
+    arrow_schema = to_arrow_schema(schema)
 
-    def with_keys(key_values, series):
-        return function(series).assign(**dict(zip(keys, key_values)))
+    # `applyInPandas` would turn times into nanoseconds, which cannot hold a date like 9999-12-31.
+    def apply(key_values, series):
+        key_columns = {key: value.as_py() for key, value in zip(keys, key_values)}
+        result = function(series.to_pandas()).assign(**key_columns)
+        return pa.Table.from_pandas(result, arrow_schema, preserve_index=False)
 
     if keys:
         # Series are tiny but slow to fit. A fixed count keeps them from being merged by size.
         frame = frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
-    return frame.groupBy(*keys).applyInPandas(with_keys, ddl({**key_types, **columns}))
+    return frame.groupBy(*keys).applyInArrow(apply, schema)

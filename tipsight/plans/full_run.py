@@ -15,9 +15,7 @@ from tipsight.plans.prediction import PREDICTIONS_FILE, train_and_evaluate
 from tipsight.reporting import log
 from tipsight.sources.csv_files import write_csv
 from tipsight.sources.inputs import Inputs
-from tipsight.sources.storage import child, materialize
-
-WAREHOUSE_FOLDER = "warehouse"
+from tipsight.sources.storage import child
 
 
 def run_everything(
@@ -34,7 +32,7 @@ def run_everything(
     features = build_features(inputs, output)
 
     def save_predictions() -> DataFrame:
-        predictions = materialize(train_and_evaluate(features, forest).predictions())
+        predictions = train_and_evaluate(features, forest).predictions()
         if predictions.isEmpty():
             log.warning("Every order is labelled, so there are no predictions to save")
         else:
@@ -43,7 +41,7 @@ def run_everything(
 
     tables, predictions, forecast = side_by_side(
         inputs.spark,
-        lambda: warehouse.resume(inputs, child(output, WAREHOUSE_FOLDER), database),
+        lambda: warehouse.resume(inputs, output, database),
         save_predictions,
         lambda: save_forecast(inputs, output),
     )

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipsight.operators.ingest import ACCEPTED, parse_line_records
+from tipsight.operators.ingest import ACCEPTED, parse_line_records, type_order_texts
 from tipsight.operators.joins import join_large, join_many_to_one
 from tipsight.plans.checks import require_usable
+from tipsight.reporting import warn_about
 from tipsight.sources.inputs import Inputs
 from tipsight.sources.storage import child, materialize, store
 
@@ -29,14 +30,21 @@ def load_flat_lines(inputs: Inputs) -> DataFrame:
     return join_many_to_one(inputs.lines, known, "order_id", "left")
 
 
+def ingest_order_texts(inputs: Inputs, output: str, strict: bool = False) -> DataFrame:
+    """Store text orders as `typed_orders`. Values that fail are null, or an error if `strict`."""
+    typed = store(type_order_texts(inputs.order_texts, strict), child(output, "typed_orders"))
+    warn_about("Records with failed values", typed.where("n_failed > 0").select("record_id"))
+    return typed
+
+
 def ingest_line_records(inputs: Inputs, output: str) -> IngestedLines:
-    """Parse raw CSV records into the table `lines`, setting bad ones aside in `quarantine`."""
+    """Parse raw CSV records into `typed_lines`, setting bad ones aside in `quarantined_lines`."""
     is_good = F.col("verdict") == ACCEPTED
     parsed = parse_line_records(inputs.line_records)
     parsed = materialize(parsed.withColumn("csv_text", F.when(~is_good, F.col("csv_text"))))
     good = parsed.where(is_good).drop("csv_text", "verdict")
     bad = parsed.where(~is_good).select("record_id", "csv_text", "verdict")
     return IngestedLines(
-        lines=store(good, child(output, "lines")),
-        quarantine=store(bad, child(output, "quarantine")),
+        lines=store(good, child(output, "typed_lines")),
+        quarantine=store(bad, child(output, "quarantined_lines")),
     )

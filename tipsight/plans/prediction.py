@@ -29,22 +29,23 @@ PREDICTIONS_FILE = "predictions.csv"
 
 @dataclass(frozen=True)
 class ForestRun:
-    """A forest trained on four fifths of the labels, and its accuracy on the last fifth."""
+    """A forest, the features of its `training` orders, and its scores of the `unseen` ones."""
 
     forest: Forest
-    features: DataFrame
+    training: DataFrame
+    unseen: DataFrame
     holdout_accuracy: float | None
 
     def scores(self) -> DataFrame:
         """The labelled orders with `is_test`, `tip_proba` and the `predicted` tip."""
-        scored = self.forest.score(self.features.where(F.col("subset") != "score"))
-        is_test = (F.col("subset") == "test").alias("is_test")
-        return scored.select("order_id", "tip", is_test, "tip_proba", "predicted")
+        is_test = F.col("subset") == "test"
+        scored = _score(self.forest, self.training).unionByName(self.unseen.where(is_test))
+        return scored.select("order_id", "tip", is_test.alias("is_test"), "tip_proba", "predicted")
 
     def predictions(self) -> DataFrame:
         """The predicted `tip` of every unlabelled order."""
-        scored = self.forest.score(self.features.where(F.col("subset") == "score"))
-        return scored.select("order_id", F.col("predicted").alias("tip"))
+        unlabelled = self.unseen.where(F.col("subset") == "score")
+        return unlabelled.select("order_id", F.col("predicted").alias("tip"))
 
 
 @dataclass(frozen=True)
@@ -63,13 +64,15 @@ def train_and_evaluate(features: DataFrame, forest: ForestSettings = ForestSetti
     """
     require_columns(features, ["order_id", "tip"], "the feature table")
     features = with_subset(features, seed=forest.seed)
-    trained = Forest.train(features.where(F.col("subset") == "train"), forest)
-    held_out = trained.score(features.where(F.col("subset") == "test"))
-    outcomes = materialize(confusion_counts(held_out))
+    training = features.where(F.col("subset") == "train")
+    trained = Forest.train(training, forest)
+    unseen = materialize(_score(trained, features.where(F.col("subset") != "train")))
+
+    outcomes = confusion_counts(unseen.where(F.col("subset") == "test"))
     holdout_accuracy = outcomes.select(accuracy()).first()[0]
     log.info("Holdout accuracy: %s", holdout_accuracy)
     report("Holdout", classification_report(outcomes))
-    return ForestRun(trained, features, holdout_accuracy)
+    return ForestRun(trained, training, unseen, holdout_accuracy)
 
 
 def predict_template(
@@ -148,6 +151,10 @@ def compare_on_latest_orders(
     return _count_correct(hidden)
 
 
+def _score(forest: Forest, features: DataFrame) -> DataFrame:
+    return forest.score(features).select("order_id", "tip", "subset", "tip_proba", "predicted")
+
+
 def _count_correct(predicted: DataFrame) -> DataFrame:
     models = (
         {

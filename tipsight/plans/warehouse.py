@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipsight.concurrency import side_by_side
@@ -16,8 +16,16 @@ from tipsight.operators.normalise import DIMENSIONS, TABLES, denormalise, normal
 from tipsight.operators.quality import audit_foreign_keys, key_summary
 from tipsight.reporting import describe, log
 from tipsight.sources.inputs import Inputs
+from tipsight.sources.storage import child
 from tipsight.sources.warehouse import TableDefinition, Warehouse
 
+WAREHOUSE_FOLDER = "warehouse"
+
+
+def open_warehouse(spark: SparkSession, output: str, database: str | None = None) -> Warehouse:
+    """The tables that these jobs keep under an output location."""
+    return Warehouse(spark, child(output, WAREHOUSE_FOLDER), database)
+
 
 def rebuild(
     inputs: Inputs, output: str, database: str | None = None, strict_keys: bool = False
@@ -40,7 +48,7 @@ def resume(
     Returns, for each table, whether this run `loaded` it and its `row_count` afterwards.
     """
     spark = inputs.spark
-    warehouse = Warehouse(spark, output, database)
+    warehouse = open_warehouse(spark, output, database)
     warehouse.create_missing(TABLES)
     pending = [table for table in TABLES if warehouse.needs_load(table.name)]
     if pending:
@@ -109,7 +117,7 @@ def _replace(
     strict_keys: bool,
 ) -> Warehouse:
     _check_keys(tables, rows, strict_keys)
-    warehouse = Warehouse(inputs.spark, output, database)
+    warehouse = open_warehouse(inputs.spark, output, database)
     warehouse.recreate(tables)
     side_by_side(inputs.spark, *(partial(warehouse.load, t.name, rows[t.name]) for t in tables))
     return warehouse

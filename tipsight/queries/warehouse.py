@@ -76,7 +76,7 @@ LEFT JOIN {_first_line("department_id", "department", "0")} d ON d.entry = a.par
 def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     output = scratch_folder(spark, "warehouse")
     warehouse.resume(Inputs(spark, folder), output)
-    return Warehouse(spark, output)
+    return warehouse.open_warehouse(spark, output)
 
 
 def warehouse_describe(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
 from tipsight.operators.feed import is_accepted
 from tipsight.operators.labels import labelled_orders
 from tipsight.plans.order_updates import ORDERS_TABLE, OrderStore
@@ -18,7 +23,8 @@ def pair_orders_with_tips(inputs: Inputs, output: str, pace: Pace = Pace()) -> R
 def land_deliveries(inputs: Inputs, output: str, pace: Pace = Pace()) -> RunningStream:
     """Append each delivery once to `deliveries`, and rows without ids to `rejected_deliveries`."""
     feed = inputs.stream("feed", pace.files_per_batch)
-    distinct = feed.where(is_accepted()).dropDuplicates(["delivery_id"])
+    thinned = feed.where(is_accepted()).mapInArrow(_without_nearby_copies, feed.schema)
+    distinct = thinned.dropDuplicates(["delivery_id"])
     accepted = append_to_table(distinct, output, "deliveries", pace)
     rejected = append_to_table(feed.where(~is_accepted()), output, "rejected_deliveries", pace)
     return RunningStream([*accepted.queries, *rejected.queries], accepted.read)
@@ -30,3 +36,10 @@ def merge_deliveries(inputs: Inputs, output: str, pace: Pace = Pace()) -> Runnin
     feed = inputs.stream("feed", pace.files_per_batch)
     query = for_each_batch(feed, lambda batch, _: store.merge(batch), output, ORDERS_TABLE, pace)
     return RunningStream([query], store.read)
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streams de-duplicate only after the shuffle, where a flood of copies would fill one task."""
+    for batch in batches:
+        _, first_rows = np.unique(batch["delivery_id"], return_index=True)
+        yield batch.take(first_rows)
