@@ -94,6 +94,18 @@ def test_a_key_with_a_third_of_the_rows_at_one_moment_is_spread_evenly(spark):
     assert largest < 2 * 600_000 / 32
 
 
+def test_a_key_with_few_rows_but_a_third_of_the_children_is_cut(spark):
+    orders = spark.range(100_000).withColumn("key", F.floor(F.col("id") / 100))
+    in_bulk = F.col("id") % 3 == 0
+    parent = F.when(in_bulk, F.col("id") % 100).otherwise(F.col("id") % 100_000)
+    lines = spark.range(600_000).select(parent.alias("id"))
+    assert not hot_key_blocks(orders, "key", ["id"]).cuts
+
+    blocks = hot_key_blocks(orders, "key", ["id"], children=lines)
+    sizes = lines.join(blocks.assign(orders), "id").groupBy("key", BLOCK).count()
+    assert sizes.agg(F.max("count")).first()[0] < 2 * 600_000 / 32
+
+
 def test_the_most_blocks_that_a_cluster_can_ask_for(spark, tiny_blocks):
     numbers = spark.range(200_000)
     with settings(spark, {"spark.sql.shuffle.partitions": "100000"}):

@@ -86,14 +86,21 @@ class Blocks:
         return numbered.repartition(*keys)
 
 
-def range_blocks(frame: DataFrame, order: Sequence[str]) -> Blocks:
-    """Blocks that cut `frame` into even ranges of `order`."""
-    return Blocks(order, _cuts(frame, order))
+def range_blocks(
+    frame: DataFrame, order: Sequence[str], children: DataFrame | None = None
+) -> Blocks:
+    """Blocks that cut `frame` into even ranges of `order`.
+
+    If `children` refer to the frame by the order's last column, it is they that are spread evenly.
+    """
+    return Blocks(order, _cuts(frame, order, children))
 
 
-def hot_key_blocks(frame: DataFrame, key: str, order: Sequence[str] = ()) -> Blocks:
-    """Blocks that cut only the keys with more than a block's worth of rows, if there are any."""
-    cuts = _cuts(frame, [key, *order])
+def hot_key_blocks(
+    frame: DataFrame, key: str, order: Sequence[str] = (), children: DataFrame | None = None
+) -> Blocks:
+    """Like `range_blocks`, but only keys with more than a block's worth of rows are cut."""
+    cuts = _cuts(frame, [key, *order], children)
     cuts_per_key = Counter(cut[key] for cut in cuts if key in cut)
     hot_keys = {value for value, count in cuts_per_key.items() if count > 1}
     hot_cuts = [cut for cut in cuts if cut.get(key) in hot_keys]
@@ -112,27 +119,36 @@ def tie_blocks(frame: DataFrame, moment: str, row_id: str) -> Blocks:
     return Blocks(order, cuts)
 
 
-def _cuts(frame: DataFrame, order: Sequence[str]) -> Sequence[Cut]:
-    settings = frame.sparkSession.conf
-    min_rows = int(settings.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    wanted = BLOCKS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-    return _sample_cuts(frame, tuple(order), min_rows, min(wanted, MAX_BLOCKS))
+def _cuts(
+    frame: DataFrame, order: Sequence[str], children: DataFrame | None = None
+) -> Sequence[Cut]:
+    spark = frame.sparkSession
+    min_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    most_blocks = min(BLOCKS_PER_PARTITION * shuffle_partitions(spark), MAX_BLOCKS)
+    return _sample_cuts(frame, tuple(order), children, min_rows, most_blocks)
 
 
 @lru_cache(maxsize=8)
 def _sample_cuts(
-    frame: DataFrame, order: tuple[str, ...], min_rows: int, most_blocks: int
+    frame: DataFrame,
+    order: tuple[str, ...],
+    children: DataFrame | None,
+    min_rows: int,
+    most_blocks: int,
 ) -> Sequence[Cut]:
-    """Evenly spaced positions in the sort order, from a sample of bounded size.
+    """Evenly spaced positions in the sort order, from about `SAMPLES_PER_BLOCK` rows per block.
 
     The steps of a job often cut the same frame the same way, so the latest results are remembered.
     """
-    row_count = frame.count()
+    population = frame if children is None else children.select(order[-1])
+    row_count = population.count()
     blocks = min(row_count // min_rows, most_blocks)
     if blocks < 2:
         return []
     stride = min(SAMPLES_PER_BLOCK, row_count // blocks)
-    sample = frame.sample(blocks * stride / row_count, seed=0)
+    sample = population.sample(blocks * stride / row_count, seed=0)
+    if children is not None:
+        sample = frame.join(F.broadcast(sample), order[-1])
     in_order = F.sort_array(F.collect_list(_position(order)))
     cuts = F.filter(in_order, lambda _, index: (index + 1) % stride == 0)
     to_microseconds = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}

@@ -12,12 +12,7 @@ from tipsight.operators.frames import named
 from tipsight.operators.gaps import gap_hours, median_gap, with_gap_micros
 from tipsight.operators.joins import join_large
 from tipsight.operators.labels import DEFAULT_TIP_RATE, with_tips
-from tipsight.operators.line_history import (
-    category_history,
-    counted_lines,
-    product_history,
-    time_blocks,
-)
+from tipsight.operators.line_history import category_history, product_history
 from tipsight.operators.tip_history import user_blocks
 from tipsight.operators.users import habit_aggregates, purchase_columns
 from tipsight.sources.storage import materialize
@@ -73,25 +68,23 @@ def feature_table(
     users is then derived from those rows.
     """
     spark = orders.sparkSession
-    by_user, by_time, counted = side_by_side(
-        spark,
-        lambda: user_blocks(orders),
-        lambda: time_blocks(orders),
-        lambda: counted_lines(lines),
-    )
-    tipped_orders = with_tips(orders, tips)
-    categories = category_history(tipped_orders, counted, by_time, default_rate, alcohol)
-    products = product_history(tipped_orders, counted, by_user, default_rate).drop("n_rated")
-    baskets = join_large(categories, products, "order_id")
+
+    def reduce_lines() -> DataFrame:
+        categories, products = side_by_side(
+            spark,
+            lambda: category_history(orders, lines, tips, default_rate, alcohol),
+            lambda: product_history(orders, lines, tips, default_rate).drop("n_rated"),
+        )
+        baskets = join_large(categories, products, "order_id")
+        return materialize(join_large(with_tips(orders, tips), baskets, "order_id", "left"))
+
     per_order, median_hours = side_by_side(
-        spark,
-        lambda: materialize(join_large(tipped_orders, baskets, "order_id", "left")),
-        lambda: median_gap(orders).first().median_hours,
+        spark, reduce_lines, lambda: median_gap(orders).first().median_hours
     )
-
-    per_order = by_user.assign(per_order)
+    blocks = user_blocks(orders)
+    per_order = blocks.assign(per_order)
     users = _users_by_block(per_order, median_hours)
-    joined = join_large(with_gap_micros(per_order, by_user), users, ["user_id", BLOCK])
+    joined = join_large(with_gap_micros(per_order, blocks), users, ["user_id", BLOCK])
     counts = map(F.col, ("n_lines", "n_alcohol", "n_departments", "n_aisles"))
     order_features = {
         **basket_columns(*counts),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsight.functions.calendar import epoch_micros
@@ -24,32 +24,14 @@ from tipsight.operators.sequences import with_running_totals_per_item, with_tota
 from tipsight.operators.tip_history import TIME_ORDER
 
 
-def counted_lines(lines: DataFrame) -> DataFrame:
-    """The lines in a form whose orders each fit one task. A row stands for `n_lines` lines.
-
-    Only in an outsized order are equal lines merged, which leaves it no more rows than the
-    catalogue has entries. Without such an order this costs no shuffle.
-    """
-    lines = lines.select("order_id", "product_id", "department", "aisle")
-    is_outsized = hot_key_blocks(lines, "order_id").is_cut()
-    ordinary = lines.where(~is_outsized).withColumn("n_lines", F.lit(1).cast("bigint"))
-    merged = lines.where(is_outsized).groupBy(lines.columns).agg(F.count("*").alias("n_lines"))
-    return ordinary.unionByName(merged)
-
-
-def time_blocks(orders: DataFrame) -> Blocks:
-    """Blocks that cut all orders into equally full spans of time."""
-    return range_blocks(orders, TIME_ORDER)
-
-
 def category_history(
-    tipped_orders: DataFrame,
-    counted: DataFrame,
-    blocks: Blocks,
+    orders: DataFrame,
+    lines: DataFrame,
+    tips: DataFrame,
     default_rate: float = DEFAULT_TIP_RATE,
     alcohol: str = ALCOHOL,
 ) -> DataFrame:
-    """The mean department and aisle rate of each order, from `counted_lines` and `time_blocks`.
+    """The mean department rate and aisle rate of each order with lines.
 
     The counts of its lines, alcohol lines, departments and aisles come from the same pass.
     """
@@ -57,7 +39,9 @@ def category_history(
     def count_distinct(item: str) -> Column:
         return F.count_if(F.col(item).isNotNull() & ~F.col(f"{item}_repeated"))
 
-    per_order = _history_by_order(tipped_orders, counted, ["department", "aisle"], [], blocks).agg(
+    blocks = range_blocks(orders, TIME_ORDER, children=lines)
+    history = _history(with_tips(orders, tips), lines, ["department", "aisle"], [], blocks)
+    per_order = history.groupBy(BLOCK, "order_id").agg(
         _mean_rate("department", default_rate).alias("order_dept_tip_rate"),
         _mean_rate("aisle", default_rate).alias("order_aisle_tip_rate"),
         F.sum("n_lines").alias("n_lines"),
@@ -69,16 +53,15 @@ def category_history(
 
 
 def product_history(
-    tipped_orders: DataFrame,
-    counted: DataFrame,
-    blocks: Blocks,
-    default_rate: float = DEFAULT_TIP_RATE,
+    orders: DataFrame, lines: DataFrame, tips: DataFrame, default_rate: float = DEFAULT_TIP_RATE
 ) -> DataFrame:
-    """The user's mean rate for the products of each order, from `counted_lines` and `user_blocks`.
+    """For each order with lines, its user's mean rate for its products.
 
     `n_rated` counts the lines behind that mean, and `n_new_products` the first purchases.
     """
-    per_order = _history_by_order(tipped_orders, counted, ["product_id"], ["user_id"], blocks).agg(
+    blocks = hot_key_blocks(orders, "user_id", TIME_ORDER, children=lines)
+    history = _history(with_tips(orders, tips), lines, ["product_id"], ["user_id"], blocks)
+    per_order = history.groupBy("user_id", BLOCK, "order_id").agg(
         _rated_lines("product_id").alias("n_rated"),
         _mean_rate("product_id", default_rate).alias("user_product_tip_prob"),
         F.count_if(F.col("product_id_lines") == 0).alias("n_new_products"),
@@ -117,23 +100,36 @@ def prior_order_rates(
     return history.groupBy(BLOCK, "order_id").agg(*means).drop(BLOCK)
 
 
-def _history_by_order(
+def _history(
     tipped_orders: DataFrame,
-    counted: DataFrame,
+    lines: DataFrame,
     items: Sequence[str],
     keys: Sequence[str],
     blocks: Blocks,
-) -> GroupedData:
-    """The lines with their items' earlier lines and tips, grouped by order without a shuffle."""
-    history = with_running_totals_per_item(
-        join_large(counted, blocks.assign(tipped_orders.fillna({"tip": 0})), "order_id"),
+) -> DataFrame:
+    """The lines with their items' earlier lines and tips. Each order stays in one partition."""
+    placed = blocks.assign(tipped_orders.fillna({"tip": 0}))
+    return with_running_totals_per_item(
+        join_large(_counted(lines), placed, "order_id"),
         {"lines": F.col("n_lines"), "tips": F.col("n_lines") * F.col("tip")},
         items,
         keys=keys,
         order=TIME_ORDER,
         blocks=blocks,
     )
-    return history.groupBy(*keys, BLOCK, "order_id")
+
+
+def _counted(lines: DataFrame) -> DataFrame:
+    """The lines in a form whose orders each fit one task. A row stands for `n_lines` lines.
+
+    Only in an outsized order are equal lines merged, which leaves it no more rows than the
+    catalogue has entries. Without such an order this costs no shuffle.
+    """
+    is_outsized = hot_key_blocks(lines, "order_id").is_cut()
+    lines = lines.select("order_id", "product_id", "department", "aisle")
+    ordinary = lines.where(~is_outsized).withColumn("n_lines", F.lit(1).cast("bigint"))
+    merged = lines.where(is_outsized).groupBy(lines.columns).agg(F.count("*").alias("n_lines"))
+    return ordinary.unionByName(merged)
 
 
 def _rated_lines(item: str) -> Column:

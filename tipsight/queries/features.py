@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tipsight.functions import calendar
 from tipsight.operators import baskets, gaps, line_history, users
 from tipsight.operators.frames import named
-from tipsight.operators.labels import with_tips
-from tipsight.operators.tip_history import user_blocks
 from tipsight.plans.checks import count_orphan_lines, warn_of_orphan_lines
 from tipsight.plans.features import build_features
 from tipsight.queries.sql_parts import EARLIER_ROWS, GAPS, ORDERS_WITH_TIPS
@@ -150,11 +148,7 @@ FROM habits
 def order_category_tip_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How all earlier lines from each order's departments and aisles were tipped."""
     inputs = Inputs(spark, folder)
-    history = line_history.category_history(
-        with_tips(inputs.orders, inputs.tips),
-        line_history.counted_lines(inputs.lines),
-        line_history.time_blocks(inputs.orders),
-    )
+    history = line_history.category_history(inputs.orders, inputs.lines, inputs.tips)
     return history.select("order_id", "order_dept_tip_rate", "order_aisle_tip_rate")
 
 
@@ -180,11 +174,7 @@ def user_product_tip_probability(spark: SparkSession, folder: str) -> DataFrame:
     """How each order's user tipped when buying its products before."""
     inputs = Inputs(spark, folder)
     warn_of_orphan_lines(count_orphan_lines(inputs))
-    history = line_history.product_history(
-        with_tips(inputs.orders, inputs.tips),
-        line_history.counted_lines(inputs.lines),
-        user_blocks(inputs.orders),
-    )
+    history = line_history.product_history(inputs.orders, inputs.lines, inputs.tips)
     return history.select("order_id", "n_rated", "user_product_tip_prob")
 
 
