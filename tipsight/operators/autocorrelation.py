@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipsight.operators.blocks import range_blocks
+from tipsight.operators.blocks import Blocks, range_blocks
 from tipsight.operators.labels import labelled_orders, once_per
 from tipsight.operators.per_series import map_series
 from tipsight.operators.sequences import with_lags
@@ -35,15 +35,16 @@ def usable_lags(n_tips: Column, max_lag: int = MAX_LAG) -> Column:
 
 def pooled_autocorrelation(orders: DataFrame, tips: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
     """`n_tips`, and `n_pairs` and `acf` per `lag_no`, of all tips as one sequence."""
-    return _pooled(labelled_orders(orders, tips), orders, [], max_lag)
+    return _pooled(labelled_orders(orders, tips), range_blocks(orders, _POOLED_ORDER), [], max_lag)
 
 
 def autocorrelation_per(
     orders: DataFrame, lines: DataFrame, tips: DataFrame, category: str, max_lag: int = MAX_LAG
 ) -> DataFrame:
     """The pooled autocorrelation among the orders of each value of a line column."""
-    members = once_per(labelled_orders(orders, tips), lines, category)
-    return _pooled(members, orders, [category], max_lag)
+    blocks = range_blocks(orders, _POOLED_ORDER)
+    members = once_per(blocks.assign(labelled_orders(orders, tips)), lines, category)
+    return _pooled(members, blocks, [category], max_lag)
 
 
 def autocorrelation_within_user(
@@ -70,8 +71,7 @@ def with_partial_autocorrelation(correlations: DataFrame, keys: Sequence[str] =
     return map_series(correlations.dropna(subset="acf"), keys, _solve_yule_walker, columns)
 
 
-def _pooled(labelled: DataFrame, orders: DataFrame, keys: Sequence[str], max_lag: int) -> DataFrame:
-    blocks = range_blocks(orders, _POOLED_ORDER)
+def _pooled(labelled: DataFrame, blocks: Blocks, keys: Sequence[str], max_lag: int) -> DataFrame:
     names = lag_names(max_lag)
     lagged = with_lags(labelled, "tip", names, keys=keys, order=_POOLED_ORDER, blocks=blocks)
     return _correlate(lagged, keys, max_lag)

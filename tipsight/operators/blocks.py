@@ -29,11 +29,12 @@ from tipsight.session import shuffle_partitions
 BLOCK = "_block"
 
 BLOCK_ROWS_SETTING = "spark.tipsight.minBlockRows"
-DEFAULT_BLOCK_ROWS = 8_192
+DEFAULT_BLOCK_ROWS = 16_384
 BLOCKS_PER_PARTITION = 4
 MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 32
 
+# A place in a sort order, by column name. Absent columns are null.
 Cut = dict[str, Any]
 
 
@@ -60,22 +61,31 @@ class Blocks:
             return frame
         if not self.cuts:
             return frame.withColumn(BLOCK, F.lit(0))
-        kind = frame.select(_position(self.order)).schema.toNullable()[0].dataType
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(kind))
-        position = F.col("_position")
+        # As JSON, thousands of cuts reach the JVM in one call, and are folded into a constant.
+        cut_values = {
+            name: F.from_json(
+                F.lit(json.dumps([cut.get(name) for cut in self.cuts])),
+                ArrayType(frame.schema[name].dataType),
+            )
+            for name in self.order
+        }
 
         def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(cuts, passed + step - 1) <= position
+            index = passed + step - 1
+            reached = index < len(self.cuts)
+            for name in reversed(self.order):
+                cut, value = F.get(cut_values[name], index), F.col(name)
+                reached = (
+                    F.when(cut < value, True)
+                    .when(cut.eqNullSafe(value), reached)
+                    .otherwise(value.isNull())
+                )
             return F.when(reached, passed + step).otherwise(passed)
 
         # A binary search whose expression stays the same size however many cuts there are.
         steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
         number = F.aggregate(F.lit(steps), F.lit(0), advance)
-        return (
-            frame.withColumn("_position", F.when(self.is_cut(), _position(self.order).cast(kind)))
-            .withColumn(BLOCK, F.when(position.isNull(), 0).otherwise(number))
-            .drop("_position")
-        )
+        return frame.withColumn(BLOCK, F.when(self.is_cut(), number).otherwise(0))
 
     def distribute(self, numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Bring the rows of each key and block together, in evenly filled partitions."""
@@ -108,14 +118,18 @@ def hot_key_blocks(
 
 
 def tie_blocks(frame: DataFrame, moment: str, row_id: str) -> Blocks:
-    """Range blocks in which a moment that spans several blocks shares none with other moments."""
+    """Range blocks in which an integer moment that spans several shares none with other moments."""
     order = [moment, row_id]
     cuts: list[Cut] = []
-    for _, group in groupby(_cuts(frame, order), key=lambda cut: cut.get(moment)):
-        first, *others = group
-        # A null flag sorts before every id, and a raised one after every id.
-        before, after = ({**first, _flag(row_id): flag} for flag in (None, True))
-        cuts += [before, first, *others, after] if others else [before]
+    for value, group in groupby(_cuts(frame, order), key=lambda cut: cut.get(moment)):
+        tied = list(group)
+        # A cut without an id lies just behind all rows of its moment.
+        if value is None:
+            cuts += tied
+        elif len(tied) == 1:
+            cuts += [{moment: value}]
+        else:
+            cuts += [{moment: value - 1}, *tied, {moment: value}]
     return Blocks(order, cuts)
 
 
@@ -157,9 +171,5 @@ def _sample_cuts(
 
 def _position(order: Sequence[str]) -> Column:
     """A struct that compares like the sort order, with nulls last."""
-    pairs = ((F.col(name).isNull().alias(_flag(name)), F.col(name)) for name in order)
+    pairs = ((F.col(name).isNull(), F.col(name)) for name in order)
     return F.struct(*(part for pair in pairs for part in pair))
-
-
-def _flag(name: str) -> str:
-    return f"{name}_is_null"

@@ -75,13 +75,13 @@ def prior_order_rates(
     """Department and aisle tip rates of every order, from strictly earlier orders, each once."""
     rates = {"department": "prior_dept_tip_rate", "aisle": "prior_aisle_tip_rate"}
     names = lines.groupBy("order_id").agg(*(F.collect_set(kind).alias(kind) for kind in rates))
-    blocks = tie_blocks(orders, *TIME_ORDER)
-    placed = blocks.assign(with_tips(orders, tips).fillna({"tip": 0}))
-    is_dated = F.col("order_date").isNotNull()
+    timed = orders.withColumn("moment", epoch_micros(F.col("order_date")))
+    blocks = tie_blocks(timed, "moment", "order_id")
+    placed = blocks.assign(with_tips(timed, tips).fillna({"tip": 0}))
+    is_dated = F.col("moment").isNotNull()
     kinds = ({"kind": k, "names": F.when(is_dated, F.col(kind))} for k, kind in enumerate(rates))
     memberships = (
         join_large(placed, names, "order_id", "left")
-        .withColumn("moment", epoch_micros(F.col("order_date")))
         .select("order_id", "moment", "tip", BLOCK, one_row_each(kinds))
         .withColumn("name", F.explode_outer("names"))
     )
