@@ -47,11 +47,14 @@ def test_test_days_never_reach_the_coefficients(spark):
     assert short == ("short", None, None)
 
 
-def test_placeholder_dates_pass_through_a_backtest(spark):
+def test_placeholder_dates_do_no_harm(spark):
     days = [datetime.min, datetime(2024, 1, 1), datetime(9999, 12, 31)]
     schema = "period_start timestamp_ntz, tip_percentage double"
-    result = backtest(spark.createDataFrame([(day, 50.0) for day in days], schema))
-    assert rows_of(result, "period_start", "is_test") == list(zip(days, [False, False, True]))
+    series = spark.createDataFrame([(day, 50.0) for day in days], schema)
+    tested = backtest(series)
+    assert rows_of(tested, "period_start", "is_test") == list(zip(days, [False, False, True]))
+    extended = forecast_hours(series, 1, value="tip_percentage")
+    assert rows_of(extended, "period_start") == [(days[-1] + HOUR,)]
 
 
 def test_the_overall_forecast(spark, medium_folder):

@@ -42,7 +42,7 @@ def forecast_hours(
         long_enough = len(series) >= FORECAST_SEASONS * HOURS_PER_DAY
         history = series[value].to_numpy(float) if long_enough else None
         path, coefficients, status = _predict(history, HOURS_PER_DAY, horizon, bounded=False)
-        hours = pd.date_range(series.period_start.iloc[-1], periods=horizon + 1, freq="h")[1:]
+        hours = series.period_start.to_numpy()[-1] + np.arange(1, horizon + 1).astype("m8[h]")
         return pd.DataFrame({"period_start": hours, "forecast": path}).assign(
             n_hours=len(series), coefficients=[coefficients] * horizon, status=status
         )
