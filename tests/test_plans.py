@@ -6,7 +6,9 @@ import re
 
 import pytest
 
-from tests.support import physical_plan, settings
+from tests.support import physical_plan, rows_of, settings
+from tipsight import Inputs
+from tipsight.operators.labels import labelled_orders, once_per
 from tipsight.queries import all_queries
 
 QUERIES = all_queries()
@@ -76,3 +78,30 @@ def test_the_lines_are_scanned_once_and_pruned(plan_of, tiny_blocks, name, colum
 )
 def test_work_on_single_orders_needs_no_shuffle(plan_of, name):
     assert shuffles(plan_of(name)) == []
+
+
+def test_inputs_bucketed_by_order_are_joined_without_a_shuffle(spark, awkward_folder):
+    def aisles_of_labelled_orders(inputs):
+        return once_per(labelled_orders(inputs.orders, inputs.tips), inputs.lines, "aisle_id")
+
+    files, tables = Inputs(spark, awkward_folder), {}
+    for name in ("orders", "lines", "tips"):
+        getattr(files, name).write.bucketBy(4, "order_id").saveAsTable(f"bucketed_{name}")
+        tables[name] = spark.table(f"bucketed_{name}")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = aisles_of_labelled_orders(Inputs(spark, **tables))
+        assert shuffles(physical_plan(joined)) == []
+        assert rows_of(joined) == rows_of(aisles_of_labelled_orders(files))
+
+
+@pytest.mark.parametrize("name", ["order_gap_hours", "tip_lags", "history_roc_auc"])
+def test_a_result_can_be_recomputed_after_losing_the_executor(
+    spark, awkward_folder, tiny_blocks, name
+):
+    result = QUERIES[name](spark, awkward_folder)
+    before = rows_of(result)
+    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        runtime.blockManager().master().removeRdd(cached, True)
+    assert rows_of(result) == before

@@ -89,6 +89,14 @@ def test_rejected_deliveries_are_quarantined(spark, awkward_folder, output):
     assert expected and rows_of(spark.read.parquet(f"{output}/rejected_deliveries")) == expected
 
 
+def test_a_stream_may_come_from_any_source(spark, awkward_folder, tmp_path, output):
+    feed = Inputs(spark, awkward_folder).feed
+    feed.write.orc(str(tmp_path / "feed"))
+    arriving = spark.readStream.schema(feed.schema).orc(str(tmp_path / "feed"))
+    table = orders.land_deliveries(Inputs(spark, feed=arriving), output).finish()
+    assert_same_table(table.toArrow(), run_sql(awkward_folder, streams.STREAM_FEED_DEDUP_SQL))
+
+
 def test_a_restarted_scorer_keeps_its_model(spark, awkward_folder, small_folder, tmp_path, output):
     arrivals = Arrivals(spark, awkward_folder, tmp_path, ["template"])
     arrivals.deliver(0, 1)

@@ -93,25 +93,23 @@ def catalogue_dimensions(lines: DataFrame) -> DataFrame:
     return versions.join(counts, ["dimension", "entry_id"])
 
 
-def normalise(
-    orders: DataFrame, lines: DataFrame, tips: DataFrame, first_version_of: Collection[str] = ()
-) -> dict[str, DataFrame]:
-    """The rows of each table in `TABLES`.
-
-    Dimensions keep all versions of an entry, except those in `first_version_of`, which keep the
-    one on the entry's first line and so have a true primary key.
-    """
+def order_tables(orders: DataFrame, lines: DataFrame, tips: DataFrame) -> dict[str, DataFrame]:
+    """The rows of `user`, `orders` and `invoice`, which keeps every line."""
     return {
         "user": orders.select("user_id").distinct(),
         "orders": with_tips(orders, tips).withColumnRenamed("order_date", "date"),
-        **tables_from_lines(lines, first_version_of),
+        "invoice": lines.select("order_id", "product_id", "add_to_cart_order"),
     }
 
 
-def tables_from_lines(
+def dimension_tables(
     lines: DataFrame, first_version_of: Collection[str] = ()
 ) -> dict[str, DataFrame]:
-    """The three dimensions and the invoice, which keeps every line."""
+    """The rows of `department`, `aisle` and `product`, from one pass over the lines.
+
+    They keep all versions of an entry, except those in `first_version_of`, which keep the one on
+    the entry's first line and so have a true primary key.
+    """
     versions = catalogue_versions(lines)
     versions = materialize(versions if first_version_of else versions.select(*_VERSION))
     tables = {}
@@ -123,7 +121,7 @@ def tables_from_lines(
         if level.parent:
             columns[level.parent] = F.col("parent_id")
         tables[dimension] = entries.select(named(columns))
-    return {**tables, "invoice": lines.select("order_id", "product_id", "add_to_cart_order")}
+    return tables
 
 
 def denormalise(

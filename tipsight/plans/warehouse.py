@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from tipsight.concurrency import side_by_side
 from tipsight.errors import CheckFailed
 from tipsight.operators.frames import literal_rows, one_row_each, union_all
-from tipsight.operators.normalise import DIMENSIONS, TABLES, denormalise, normalise
+from tipsight.operators.normalise import (
+    DIMENSIONS,
+    TABLES,
+    denormalise,
+    dimension_tables,
+    order_tables,
+)
 from tipsight.operators.quality import audit_foreign_keys, key_summary
 from tipsight.reporting import describe, log
 from tipsight.sources.inputs import Inputs
@@ -35,7 +41,7 @@ def rebuild(
     Departments and aisles keep one row per id. With `strict_keys`, a duplicate key fails the job
     before anything is dropped; otherwise it is reported.
     """
-    rows = normalise(inputs.orders, inputs.lines, inputs.tips, ["department", "aisle"])
+    rows = _rows(inputs, TABLES, first_version_of=["department", "aisle"])
     warehouse = _replace(inputs, output, database, TABLES, rows, strict_keys)
     return _key_summaries(TABLES, {table.name: warehouse.table(table.name) for table in TABLES})
 
@@ -52,7 +58,7 @@ def resume(
     warehouse.create_missing(TABLES)
     pending = [table for table in TABLES if warehouse.needs_load(table.name)]
     if pending:
-        rows = normalise(inputs.orders, inputs.lines, inputs.tips)
+        rows = _rows(inputs, pending)
         _check_keys(pending, rows, strict_keys)
         side_by_side(spark, *(partial(warehouse.load, t.name, rows[t.name]) for t in pending))
     counts = side_by_side(spark, *(warehouse.table(table.name).count for table in TABLES))
@@ -69,7 +75,7 @@ def load_by_key(inputs: Inputs, output: str, database: str | None = None) -> Dat
     The invoice keeps repeated lines and therefore declares no primary key.
     """
     tables = [replace(t, primary_key=()) if t.name == "invoice" else t for t in TABLES]
-    rows = normalise(inputs.orders, inputs.lines, inputs.tips, DIMENSIONS)
+    rows = _rows(inputs, tables, first_version_of=DIMENSIONS)
     warehouse = _replace(inputs, output, database, tables, rows, strict_keys=True)
     log.info("Stored %s", warehouse.definition("invoice"))
     needed = ("invoice", "orders", *DIMENSIONS)
@@ -108,6 +114,16 @@ def audit_links(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _rows(
+    inputs: Inputs, tables: Sequence[TableDefinition], first_version_of: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """The rows for the tables. The catalogue is extracted only if one of them needs it."""
+    rows = order_tables(inputs.orders, inputs.lines, inputs.tips)
+    if any(table.name in DIMENSIONS for table in tables):
+        rows |= dimension_tables(inputs.lines, first_version_of)
+    return rows
+
+
 def _replace(
     inputs: Inputs,
     output: str,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tipsight.operators.frames import union_all
 from tipsight.operators.ingest import ACCEPTED, type_order_texts
-from tipsight.operators.normalise import TABLES, tables_from_lines
+from tipsight.operators.normalise import TABLES, dimension_tables
 from tipsight.operators.quality import duplicate_keys, max_text_lengths, trainability
 from tipsight.plans import checks
 from tipsight.plans.ingestion import ingest_line_records
@@ -77,7 +77,8 @@ FOREIGN_KEY_AUDIT_SQL = " UNION ALL ".join(
 
 def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The key values that several rows would share in the tables made from the lines."""
-    rows = tables_from_lines(Inputs(spark, folder).lines)
+    lines = Inputs(spark, folder).lines
+    rows = {**dimension_tables(lines), "invoice": lines}
     return union_all(
         duplicate_keys(rows[table.name], table.primary_key).select(
             F.lit(table.name).alias("table_name"), "*"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +17,19 @@ from tipsight.sources.storage import SharedPath, child, materialize
 class Inputs:
     """Where the inputs lie, and their typed DataFrames. Each is opened when first used.
 
-    An input is either given its own location, as in `Inputs(spark, orders=..., tips=...)`, or
-    looked up in `folder` under its usual name. Tips are presented as 1, 0 or null.
+    An input is looked up in `folder` under its usual name, unless it is given by keyword, as in
+    `Inputs(spark, orders=..., tips=...)`. That may be a location or, for a catalog table or a
+    cohort of users, a DataFrame. Tips are presented as 1, 0 or null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **locations: str):
-        unknown = sorted(locations.keys() - INPUT_TABLES.keys())
+    def __init__(self, spark: SparkSession, folder: str | None = None, **given: str | DataFrame):
+        unknown = sorted(given.keys() - INPUT_TABLES.keys())
         if unknown:
             raise TypeError(f"Unknown inputs: {', '.join(unknown)}")
         self.spark = spark
         self._folder = folder
-        self._locations = locations
+        self._frames = {name: rows for name, rows in given.items() if isinstance(rows, DataFrame)}
+        self._locations = {name: given[name] for name in given.keys() - self._frames.keys()}
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -64,7 +67,9 @@ class Inputs:
         return self._read("line_records")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read an input as a stream of the Parquet files that arrive at its location."""
+        """An input as a stream: the given one, or the Parquet files arriving at its location."""
+        if name in self._frames:
+            return self._read(name)
         path = self.locate(name)
         reader = self.spark.readStream.schema(INPUT_TABLES[name].ddl)
         if files_per_batch is not None:
@@ -91,19 +96,24 @@ class Inputs:
 
     def _read(self, name: str) -> DataFrame:
         columns = INPUT_TABLES[name].columns
+        if name in self._frames:
+            return _conform(self._frames[name], columns, f"the {name} input")
         path = self.locate(name)
         if _holds_csv(path):
             # Jobs scan an input several times, so text is parsed once and kept in columnar form.
             return _with_numeric_tip(materialize(read_csv(self.spark, path.uri, columns)))
-        stored = self.spark.read.parquet(path.uri)
-        require_columns(stored, columns, path.uri)
-        # Casts that change nothing would keep Spark from recognising and reusing equal shuffles.
-        casts = {
-            column: F.col(column).cast(kind)
-            for column, kind in columns.items()
-            if (column, kind) not in stored.dtypes
-        }
-        return _with_numeric_tip(stored.withColumns(casts).select(*columns))
+        return _conform(self.spark.read.parquet(path.uri), columns, path.uri)
+
+
+def _conform(rows: DataFrame, columns: Mapping[str, str], origin: str) -> DataFrame:
+    require_columns(rows, columns, origin)
+    # Casts that change nothing would keep Spark from recognising and reusing equal shuffles.
+    casts = {
+        name: F.col(name).cast(kind)
+        for name, kind in columns.items()
+        if (name, kind) not in rows.dtypes
+    }
+    return _with_numeric_tip(rows.withColumns(casts).select(*columns))
 
 
 def _holds_csv(path: SharedPath) -> bool:

@@ -47,6 +47,10 @@ class SharedPath:
         summary = files.getContentSummary(path)
         return summary.getFileCount(), summary.getLength()
 
+    def make_folder(self) -> None:
+        files, path = self._hadoop()
+        files.mkdirs(path)
+
     def write_note(self, text: str) -> None:
         """Keep a short text here, in place of any earlier one."""
         files, path = self._hadoop()

@@ -65,9 +65,11 @@ class Warehouse:
     def create_missing(self, tables: Iterable[TableDefinition]) -> None:
         """Create the tables that the catalog lacks, and leave the others alone."""
         for table in tables:
+            folder = self._root / table.name
+            folder.make_folder()
             self._spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._qualified(table.name)} ({ddl(table.columns)}) "
-                f"USING parquet LOCATION {_literal((self._root / table.name).uri)} TBLPROPERTIES ("
+                f"USING parquet LOCATION {_literal(folder.uri)} TBLPROPERTIES ("
                 f"'{_PRIMARY_KEY}' = {_literal(json.dumps(table.primary_key))}, "
                 f"'{_FOREIGN_KEYS}' = {_literal(json.dumps(dict(table.foreign_keys)))})"
             )
