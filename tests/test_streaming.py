@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, input_path, rows_of, run_sql
+from tests.support import assert_same_table, input_path, rows_of, run_sql, settings
 from tipsight import Inputs
 from tipsight.queries import streams
 from tipsight.sources.change_log import ChangeLog
@@ -108,6 +108,18 @@ def test_a_restarted_scorer_keeps_its_model(spark, awkward_folder, small_folder,
     assert_same_table(answers.toArrow(), in_one_go.toArrow())
 
 
+def test_a_small_batch_does_not_shuffle_the_stored_tips(
+    spark, small_folder, tables_root, output, capsys
+):
+    inputs = Inputs(spark, small_folder, tips=str(input_path(tables_root / "sf0.1", "tips")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        running = aggregates.track_hourly_shares(inputs, output)
+    running.finish()
+    running.queries[0].explain()
+    plan = capsys.readouterr().out
+    assert "BuildLeft" in plan and "hashpartitioning(order_id" not in plan
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward_folder, output):
     running = aggregates.track_baskets(Inputs(spark, awkward_folder), output, Pace("1 second"))
     try:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipsight.functions.calendar import (
@@ -27,12 +27,6 @@ from tipsight.operators.labels import dated, labelled_orders
 COUNTS = ("n_orders", "n_labelled", "n_tips")
 
 
-def tip_counts() -> list[Column]:
-    """The aggregates behind `COUNTS`: all orders, the labelled ones and the tipped ones."""
-    counts = F.count("*"), F.count("tip"), F.count_if(F.col("tip") == 1)
-    return [count.alias(name) for count, name in zip(counts, COUNTS)]
-
-
 def period_counts(
     tipped_orders: DataFrame, period: str, keys: Sequence[str] = (), keep_undated: bool = False
 ) -> DataFrame:
@@ -42,7 +36,11 @@ def period_counts(
     """
     orders = tipped_orders if keep_undated else dated(tipped_orders)
     start = period_start("order_date", period).alias("period_start")
-    return orders.groupBy(*keys, start).agg(*tip_counts())
+    return orders.groupBy(*keys, start).agg(
+        F.count("*").alias("n_orders"),
+        F.count("tip").alias("n_labelled"),
+        F.count_if(F.col("tip") == 1).alias("n_tips"),
+    )
 
 
 def roll_up(counts: DataFrame, period: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipsight.functions.periods import period_start
 from tipsight.operators.baskets import summarise_baskets
 from tipsight.operators.joins import broadcast_if_small, join_large
-from tipsight.operators.labels import with_tips
-from tipsight.operators.rates import COUNTS, period_counts, tip_counts
+from tipsight.operators.labels import dated, labelled_orders
+from tipsight.operators.rates import COUNTS
 from tipsight.operators.tip_history import lag_names, latest_tips
 from tipsight.plans.forecasts import HOURLY_FLOOR
 from tipsight.sources.change_log import BATCH_COLUMN, ChangeLog, latest_batch_wins
@@ -31,9 +32,10 @@ def track_hourly_shares(
     inputs: Inputs, output: str, pace: Pace = Pace(), min_orders: int = HOURLY_FLOOR
 ) -> RunningStream:
     """Keep the table `hourly_tip_share` current from a stream of orders and the stored tips."""
-    orders = with_tips(inputs.stream("orders", pace.files_per_batch), inputs.tips)
-    hours = period_counts(orders, "H").select(
-        F.col("period_start").alias("ts"),
+    orders = dated(inputs.stream("orders", pace.files_per_batch))
+    by_hour = _events(orders, inputs.tips).groupBy(period_start("order_date", "H").alias("ts"))
+    hours = by_hour.agg(*_event_counts()).select(
+        "ts",
         F.col("n_orders").alias("num_orders"),
         (F.col("n_tips") / F.col("n_orders")).alias("tip_share"),
         (F.col("n_orders") >= min_orders).alias("is_stable"),
@@ -58,7 +60,7 @@ def track_users(inputs: Inputs, output: str, pace: Pace = Pace()) -> RunningStre
     tips = inputs.tips
 
     def add_batch(orders: DataFrame, batch_id: int) -> None:
-        news = _summarise_users(with_tips(orders, tips))
+        news = _summarise_users(_events(orders, tips))
         if log.exists():
             users = broadcast_if_small(orders.select("user_id"))
             news = _added_to_stored(news, log.read(only=users), batch_id)
@@ -73,10 +75,27 @@ def track_users(inputs: Inputs, output: str, pace: Pace = Pace()) -> RunningStre
     return RunningStream([for_each_batch(orders, add_batch, output, _USER_STATE_TABLE, pace)], read)
 
 
-def _summarise_users(tipped_orders: DataFrame) -> DataFrame:
+def _events(orders: DataFrame, tips: DataFrame) -> DataFrame:
+    """Each order once without a tip, and each labelled order once more with it.
+
+    A left join would shuffle all stored tips for every batch. For this inner join Spark can
+    broadcast the batch instead, whenever its files are small enough.
+    """
+    return orders.unionByName(labelled_orders(orders, tips), allowMissingColumns=True)
+
+
+def _event_counts() -> list[Column]:
+    return [
+        F.count_if(F.col("tip").isNull()).alias("n_orders"),
+        F.count("tip").alias("n_labelled"),
+        F.count_if(F.col("tip") == 1).alias("n_tips"),
+    ]
+
+
+def _summarise_users(events: DataFrame) -> DataFrame:
     last_date = F.max("order_date").alias("last_order_date")
-    totals = tipped_orders.groupBy("user_id").agg(*tip_counts(), last_date)
-    return join_large(totals, latest_tips(tipped_orders, REMEMBERED_TIPS), "user_id", "left")
+    totals = events.groupBy("user_id").agg(*_event_counts(), last_date)
+    return join_large(totals, latest_tips(events, REMEMBERED_TIPS), "user_id", "left")
 
 
 def _added_to_stored(news: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
