@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import rate_series
 from tests.support import rows_of, series_frame, write_inputs
+from tipsight.models.curves import fit_exponential, fit_power
 from tipsight.operators.trends import CURVES, SEARCHED, curve_value, fit_trends
 from tipsight.queries import trends
 
@@ -77,6 +78,15 @@ def test_degenerate_series_stop_nothing(spark):
     assert rows_of(shortest) == [("two points", 2)] * 5
 
 
+@pytest.mark.parametrize("length, place", [(20, 10), (12, 2), (6, 1)])
+def test_growth_curves_settle_even_where_they_fit_badly(length, place):
+    x = np.arange(length)
+    y = 30.0 * (x == place)
+    for fit, exponent in [(fit_exponential(y), x), (fit_power(y), np.log1p(x))]:
+        assert fit.converged
+        assert np.sqrt(fit.squared_error / length) <= best_growth_error(exponent, y) + 1e-9
+
+
 def test_a_growth_curve_without_a_minimum_has_no_parameters(spark, tmp_path):
     week_of = {number: number // 10 for number in range(60)}
     folder = write_inputs(

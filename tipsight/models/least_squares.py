@@ -51,7 +51,11 @@ def minimise(
             damping *= 10
             if damping > _MAX_DAMPING:
                 return point, True
-        point, errors, damping = trial, trial_errors, max(damping / 5, 1e-12)
-        if error - squared_error(errors) <= _RELATIVE_GAIN * error:
+        gain = error - squared_error(trial_errors)
+        promised = error - squared_error(errors + (trial - point) @ slopes)
+        # A step that gains much less than promised has overshot; undamped, the next would too.
+        damping = damping * 3 if gain < promised / 2 else max(damping / 5, 1e-12)
+        point, errors = trial, trial_errors
+        if gain <= _RELATIVE_GAIN * error:
             return point, True
     return point, False

@@ -37,7 +37,10 @@ def fit(values: np.ndarray, season: int, bounded: bool) -> np.ndarray:
     def loss(coefficients: np.ndarray) -> float:
         return squared_error(errors(coefficients))
 
-    best = min((minimise(errors, start, -limit, limit)[0] for start in _STARTS), key=loss)
+    # Models within the bounds do not explode, so they are left only where the best is at a bound.
+    best = min((minimise(errors, start, -1.0, 1.0)[0] for start in _STARTS), key=loss)
+    if not bounded:
+        best = minimise(errors, best)[0]
     # Short series have narrow local minima, so look around and go on from any better point.
     probes = _PROBE_STEP * np.vstack([np.eye(4), -np.eye(4)])
     for _ in range(_MAX_RESTARTS):
