@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, settings
 from tipsight import InputError, Inputs
 from tipsight.plans.ingestion import ingest_line_records, load_flat_lines
 from tipsight.sources import change_log
@@ -17,7 +17,7 @@ from tipsight.sources.csv_files import read_csv, write_csv
 from tipsight.sources.storage import SHARED_FOLDER_SETTING, materialize, scratch_folder
 
 # Made up for the test: the pieces of text that CSV readers tend to get wrong.
-PIECES = [*'",\\\n\r \t#\0\ufeffé🍓', "\r\n", "NA", "null"]
+PIECES = [*'",\\ \t#\0\ufeff\u2028é🍓', "NA", "null"]
 
 
 @pytest.fixture
@@ -30,15 +30,24 @@ def text_file(tmp_path):
     return write
 
 
-def test_any_text_survives_a_csv_round_trip(spark, output):
+@pytest.mark.parametrize("line_breaks", [[], ["\r"], ["\n", "\r", "\r\n"]])
+def test_any_text_survives_a_csv_round_trip(spark, output, line_breaks):
     dice = random.Random(3)
-    texts = ["".join(dice.choices(PIECES, k=dice.randrange(5))) for _ in range(6000)]
+    texts = ["".join(dice.choices(PIECES + line_breaks, k=dice.randrange(5))) for _ in range(6000)]
     rows = list(zip(texts[::2], range(3000), texts[1::2]))
     write_csv(spark.createDataFrame(rows, "first string, id int, last string"), output)
     read = read_csv(spark, output, {"id": "int", "first": "string", "last": "string"})
     assert rows_of(read) == [(number, first or None, last or None) for first, number, last in rows]
 
 
+def test_a_large_file_without_quoted_line_breaks_is_split(spark, text_file):
+    location = text_file("large.csv", "id,name\n" + '1,"a ""b"", c"\n' * 5000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        read = read_csv(spark, location, {"id": "int", "name": "string"})
+        assert read.select(F.spark_partition_id()).distinct().count() > 8
+        assert rows_of(read) == [(1, 'a "b", c')] * 5000
+
+
 @pytest.mark.parametrize("index_header", ["", "Unnamed: 0"])
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
 def test_exports_are_bound_by_header_name(spark, text_file, job_log, index_header, newline):
