@@ -19,6 +19,12 @@ def test_every_command_has_help(capsys, command):
     assert "--data" in capsys.readouterr().out
 
 
+def test_the_queries_are_listed_with_their_purpose(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "daily_order_counts\n    Orders per day" in capsys.readouterr().out
+
+
 def test_options_reach_the_job_and_its_result_is_saved(spark, small_folder, output):
     main(["forecast", "--data", small_folder, "--output", output, "--horizon", "5"])
     assert spark.read.parquet(f"{output}/result").where("is_forecast").count() == 5

@@ -103,8 +103,14 @@ def _parser() -> argparse.ArgumentParser:
         for table in INPUT_TABLES:
             command.add_argument(_flag(table), metavar="PATH", help="if it is not in --data")
         _add_options(command, job)
-    query = commands.add_parser("query", help="Run one of the ready-made queries.")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
+    queries = all_queries()
+    query = commands.add_parser(
+        "query",
+        help="Run one of the ready-made queries.",
+        epilog="\n".join(f"{name}\n    {inspect.getdoc(one)}" for name, one in queries.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of those listed below")
     query.add_argument("--data", required=True, help="folder with the inputs")
     query.add_argument("--output", help="folder for the result")
     return parser

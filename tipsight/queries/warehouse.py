@@ -1,4 +1,8 @@
-"""The normalised tables and the stored orders table."""
+"""The normalised tables and the stored orders table.
+
+Each load here registers a new `tipsight_*` database. A lasting metastore keeps its entry after the
+scratch files are gone, so use the jobs in `tipsight.plans.warehouse` there.
+"""
 
 from __future__ import annotations
 
