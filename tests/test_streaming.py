@@ -120,6 +120,15 @@ def test_a_small_batch_does_not_shuffle_the_stored_tips(
     assert "BuildLeft" in plan and "hashpartitioning(order_id" not in plan
 
 
+def test_the_sessions_choice_of_state_store_is_respected(spark, awkward_folder, output):
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": on_heap}):
+        running = orders.pair_orders_with_tips(Inputs(spark, awkward_folder), output)
+    expected = run_sql(awkward_folder, streams.STREAM_ORDER_TIP_JOIN_SQL)
+    assert_same_table(running.finish().toArrow(), expected)
+    assert "rocksdbGetCount" not in running.queries[0].lastProgress.stateOperators[0].customMetrics
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward_folder, output):
     running = aggregates.track_baskets(Inputs(spark, awkward_folder), output, Pace("1 second"))
     try:

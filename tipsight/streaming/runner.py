@@ -12,13 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tipsight.sources.change_log import BATCH_COLUMN, ChangeLog, latest_batch_wins
 from tipsight.sources.storage import child
 
-# State never expires here, so unless the session says otherwise it is kept on disk, not the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# State never expires here, so unless the session names a store it is kept on disk, not the heap.
 _STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join then holds one store per partition open instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -92,10 +93,11 @@ def _start(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     checkpoint = child(output, f"checkpoints/{table}")
     # A query copies the session's settings when it starts, so they are needed only until then.
-    unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = _STATE_STORE_DEFAULTS if spark.conf.get(_STATE_STORE, None) is None else {}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
+            spark.conf.set(name, defaults[name])
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
     finally:
         for name in unset:
