@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,10 +94,33 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into a Parquet table in the shared folder, and read it from there.
 
     Unlike a cache the table outlives lost executors, and each reader prunes it to its own columns.
+    It lasts as long as the application. Tables that a job needs for a while go in a `Workspace`.
     """
     return store(frame, child(scratch_folder(frame.sparkSession, "table"), "rows"))
 
 
+class Workspace:
+    """A new folder for a job's intermediate tables, removed when its `with` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = SharedPath(spark, scratch_folder(spark, "work"))
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.close()
+
+    def materialize(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once. The result can be read until the workspace is closed."""
+        return store(frame, (self._folder / uuid.uuid4().hex).uri)
+
+    def close(self) -> None:
+        files, path = self._folder._hadoop()
+        files.delete(path, True)
+        files.cancelDeleteOnExit(path)
+
+
 def store(frame: DataFrame, location: str) -> DataFrame:
     """Save a frame as the Parquet table at `location`, and read it from there."""
     frame.write.parquet(location, mode="overwrite")
@@ -110,5 +134,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tipsight-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='tipsight-')}"
