@@ -38,8 +38,8 @@ def unit_hash(*values: Any) -> Column:
 def row_hash(frame: DataFrame, *salt: Any) -> Column:
     """A 64-bit hash of everything in a row, which also tells which of its values are null."""
     parts = [F.lit(value) for value in salt]
-    for place, (_, kind) in enumerate(frame.dtypes):
-        column = frame[place]
+    for name, kind in frame.dtypes:
+        column = F.col(f"`{name.replace('`', '``')}`")
         hashable = "map<" not in kind and "variant" not in kind
         parts += [column.isNull(), column if hashable else F.to_json(column)]
     return F.xxhash64(*parts)
