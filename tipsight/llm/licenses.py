@@ -230,9 +230,12 @@ def _words(text: str) -> list[str]:
 
 
 def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
-    """A thorough compressor whose tables are just large enough for a block."""
+    """At a negative level literals are stored as they are, so only matched wording saves bytes.
+
+    Entropy coding would come and go with a short block's length, and drown a short notice.
+    """
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    effort = zstandard.ZstdCompressionParameters.from_level(9, source_size=4096, min_match=4)
+    effort = zstandard.ZstdCompressionParameters.from_level(-1, source_size=4096, min_match=4)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=effort)
 
 
