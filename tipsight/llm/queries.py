@@ -118,14 +118,14 @@ WITH texts AS (
     SELECT row_number() OVER () AS row_id, doc_id, coalesce(text, '') AS body,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
            list_filter(string_split(coalesce(text, ''), chr(10)),
-                       line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
-    SELECT row_id, unnest(range(1, len(words) - 1)) AS start,
-           unnest(list_transform(range(1, len(words) - 1), i -> words[i:i + 2])) AS phrase
-    FROM texts
+    SELECT row_id, start, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS phrase
+    FROM (SELECT row_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts)
+    WINDOW w AS (PARTITION BY row_id ORDER BY start)
 ), repeated AS (
-    SELECT row_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY row_id, phrase) > 1
+    SELECT row_id, start FROM windows QUALIFY count(phrase) OVER (PARTITION BY row_id, phrase) > 1
 ), covered AS (
     SELECT row_id, count(DISTINCT place) AS words_covered
     FROM (SELECT row_id, unnest([start, start + 1, start + 2]) AS place FROM repeated)
