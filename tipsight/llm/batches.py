@@ -19,7 +19,10 @@ Model = TypeVar("Model")
 
 
 def map_slices(
-    column: Column, function: Callable[[pa.Array], pa.Array], returns: pa.DataType
+    column: Column,
+    function: Callable[[pa.Array], pa.Array],
+    returns: pa.DataType,
+    max_rows: int = 1 << 16,
 ) -> Column:
     """Apply a function to a column about a megabyte at a time. Values are never cut.
 
@@ -29,7 +32,7 @@ def map_slices(
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
+            rows = max(1, min(len(batch) * SLICE_BYTES // max(batch.nbytes, 1), max_rows))
             for start in range(0, len(batch), rows):
                 yield function(batch.slice(start, rows))
 

@@ -25,7 +25,7 @@ from tipsight.llm.batches import map_slices, share
 from tipsight.llm.columns import unit_hash
 from tipsight.operators.joins import broadcast_if_small
 from tipsight.reporting import log
-from tipsight.sources.storage import materialize
+from tipsight.sources.storage import Workspace, materialize
 
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _VISITS = pa.list_(pa.struct({"shard": pa.int64(), "cells": pa.list_(pa.int32())}))
@@ -117,18 +117,16 @@ def usable_vectors(
 
 def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> MultiIndex:
     """Index the result of `usable_vectors`. An empty index finds nothing."""
-    rows, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    dimensions = max(longest or 0, 2)
-    sample = _sample(vectors, rows, settings.sample_rows, settings.seed)
-    centroids = min(math.isqrt(rows // settings.cell_rows) + 1, settings.max_centroids)
-    codebooks = Codebooks.fit(_matrix(sample["vector"], dimensions), centroids, settings.seed)
-    shared = share(vectors.sparkSession, codebooks)
+    with Workspace(vectors.sparkSession) as work:
+        vectors = work.materialize(vectors)
+        codebooks = _fit_codebooks(vectors, settings)
+        shared, dimensions = share(vectors.sparkSession, codebooks), codebooks.dimensions
 
-    def quantise(batch: pa.Array) -> pa.Array:
-        return pa.array(shared.value.cells_of(_matrix(batch, dimensions)), pa.int32())
+        def quantise(batch: pa.Array) -> pa.Array:
+            return pa.array(shared.value.cells_of(_matrix(batch, dimensions)), pa.int32())
 
-    cells = map_slices(F.col("vector"), quantise, pa.int32())
-    entries = materialize(vectors.withColumn("cell", cells))
+        cells = map_slices(F.col("vector"), quantise, pa.int32())
+        entries = materialize(vectors.withColumn("cell", cells))
     counts = entries.groupBy("cell").count().toArrow()
     cell_sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
     cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
@@ -140,7 +138,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, depth: int | None = No
 
     `queries` come from `usable_vectors`. A query never finds its own id, gets all other entries if
     there are fewer than `k`, and breaks ties in favour of the smaller id. Every entry of its
-    `depth` nearest occupied cells is scored, however full they are; see `calibrate` for the default.
+    `depth` nearest occupied cells is scored, however full they are. `calibrate` is the default.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -187,7 +185,7 @@ def calibrate(index: MultiIndex, queries: DataFrame, k: int) -> int:
         return 1
     depth = int(np.quantile(depths, settings.target_recall, method="higher"))
     recall = np.mean(np.array(depths) <= depth)
-    log.info("Recall of %d queries against brute force: %.3f at depth %d", len(probes), recall, depth)
+    log.info("Recall against brute force on %d queries: %.3f, depth %d", len(probes), recall, depth)
     return depth
 
 
@@ -202,6 +200,13 @@ def exact_search(index: MultiIndex, queries: pa.Table, k: int) -> DataFrame:
     return _top(index.entries.mapInArrow(scan, from_arrow_schema(_MATCHES)), k)
 
 
+def _fit_codebooks(vectors: DataFrame, settings: IndexSettings) -> Codebooks:
+    rows, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    sample = _sample(vectors, rows, settings.sample_rows, settings.seed)
+    centroids = min(math.isqrt(rows // settings.cell_rows) + 1, settings.max_centroids)
+    return Codebooks.fit(_matrix(sample["vector"], max(longest or 0, 2)), centroids, settings.seed)
+
+
 def _sample(vectors: DataFrame, rows: int, limit: int, seed: int) -> pa.Table:
     """At most `limit` of the `rows` vectors, the same ones however they are partitioned."""
     draw = unit_hash(seed, F.col("id"))
@@ -210,11 +215,12 @@ def _sample(vectors: DataFrame, rows: int, limit: int, seed: int) -> pa.Table:
 
 def _sharded_entries(index: MultiIndex) -> DataFrame:
     """Lay the cells end to end and cut them into shards. A crowded cell spans several, by hash."""
-    spark, sizes, shard_rows = index.entries.sparkSession, index.cell_sizes, index.settings.shard_rows
+    spark, sizes = index.entries.sparkSession, index.cell_sizes
     extents = {"cell": np.arange(len(sizes)), "start": np.cumsum(sizes) - sizes, "size": sizes}
     placed = index.entries.join(F.broadcast(spark.createDataFrame(pa.table(extents))), "cell")
     position = F.col("start") + F.pmod(F.xxhash64("id"), "size")
-    return placed.select("id", "vector", "cell", F.floor(position / shard_rows).alias("shard"))
+    shard = F.floor(position / index.settings.shard_rows)
+    return placed.select("id", "vector", "cell", shard.alias("shard"))
 
 
 def _visits(index: MultiIndex, queries: DataFrame, k: int, depth: int) -> DataFrame:
@@ -240,14 +246,14 @@ def _visits(index: MultiIndex, queries: DataFrame, k: int, depth: int) -> DataFr
         vectors = _matrix(batch, shared.value[0].dimensions)
         return pa.concat_arrays([pa.array([route(vector)], _VISITS) for vector in vectors])
 
-    routes = map_slices(F.col("vector"), route_all, _VISITS)
+    routes = map_slices(F.col("vector"), route_all, _VISITS, max_rows=_BLOCK_SCORES // depth)
     return queries.select("id", "vector", F.inline(routes))
 
 
 def _best_matches(
     queries: pa.Table, entries: pa.Table, dimensions: int, k: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's `k` best entries: among those in its `cells`, if the queries have that column."""
+    """Each query's `k` best entries: among those in its `cells`, if it has that column."""
     if not entries.num_rows:
         return
     ids, vectors = entries["id"].to_numpy(), _matrix(entries["vector"], dimensions)
