@@ -32,7 +32,8 @@ def with_clashes(frame: DataFrame, *names: str) -> DataFrame:
 def prose(seed: int, words: int = 120) -> str:
     chance = random.Random(seed)
     made = ("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3))) for _ in range(words))
-    return "".join(word + chance.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0] for word in made)
+    gaps, weights = [" ", ", ", ". ", ".\n"], [30, 2, 2, 1]
+    return "".join(word + chance.choices(gaps, weights)[0] for word in made)
 
 
 def junk(seed: int, words: int = 120) -> str:
@@ -49,7 +50,7 @@ def odd_documents() -> list[tuple]:
         (5, "Two WORDS", "de", "web"),
         (6, "two words", "de", "books"),
         (7, "a b c a b c a b c d\nsame line\n\n \nsame line\nsame line\r\n", "en", "books"),
-        (8, "ÉCOLE école 😀 \x00 \x1c\x85 ▁ <s> </s> 語 #*$%&|<>  x   y ", "fr", "Éditions"),
+        (8, "ÉCOLE\u00a0école\u2003😀 \x00 \x1c\x85 ▁ <s> </s> 語 #*$%&|<>  x   y ", "fr", "Éditions"),
         (9, prose(9, 40_000), "en", "books"),
         (10, "x" * 70_000, "en", "web"),
         (11, "la " * 200, "fr", "web"),

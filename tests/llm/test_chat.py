@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from hashlib import sha256
-from itertools import product
+from itertools import cycle, product
 
 import pytest
 
@@ -23,20 +23,23 @@ def digests(conv_id, turns: list[tuple[str, str]]) -> tuple:
 
 
 def test_each_reply_is_an_example_with_its_prefix_and_alone_trainable(spark):
-    said = [("user", "Hi 😀"), ("assistant", "Yo"), ("user", "2+2?"), ("assistant", "4"), ("user", "k")]
+    said = zip(cycle(["user", "assistant"]), ["Hi 😀", "Yo", "2+2?", "4", "k"])
     turns = frame_of(spark, [(1, n, *turn) for n, turn in enumerate(said)][::-1], TURNS)
     first = "<turn>user<text>Hi 😀</turn><turn>assistant<text>Yo</turn>"
     second = first + "<turn>user<text>2+2?</turn><turn>assistant<text>4</turn>"
 
     def examples(**options) -> list[tuple]:
-        rows = expand_examples(turns, **options).collect()
-        return sorted((r.n_turns, r.text, r.text[r.loss_start : r.loss_end], r.complete) for r in rows)
+        rows = expand_examples(turns, **options).orderBy("n_turns").collect()
+        return [(r.n_turns, r.text, r.text[r.loss_start : r.loss_end], r.complete) for r in rows]
 
     assert examples() == [(2, first, "Yo", False), (4, second, "4", False)]
-    assert examples(keep_unanswered=True)[2:] == [(5, second + "<turn>user<text>k</turn>", "", True)]
+    whole = second + "<turn>user<text>k</turn>"
+    assert examples(keep_unanswered=True)[2:] == [(5, whole, "", True)]
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|go|>", "<|is|>", "<|end|>\n")])
+@pytest.mark.parametrize(
+    "template", [ChatTemplate(), ChatTemplate("<|go|>", "<|is|>", "<|end|>\n")]
+)
 def test_any_mix_of_markers_and_backslashes_survives(spark, template):
     end = template.turn_end
     atoms = [template.turn_start, template.text_start, end, end[1:], "<", "\\", "$1", "\n", ""]
@@ -80,7 +83,9 @@ def test_no_turns_give_no_examples(spark):
     assert audit_examples(expand_examples(frame_of(spark, [], TURNS))).collect() == []
 
 
-@pytest.mark.parametrize("markers", [("<a>", "<b>", "[c]"), ("<a<", "<b>", "<c>"), ("<a", "<ab", "<c")])
+@pytest.mark.parametrize(
+    "markers", [("<a>", "<b>", "[c]"), ("<a<", "<b>", "<c>"), ("<a", "<ab", "<c")]
+)
 def test_markers_that_could_be_confused_are_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(*markers)

@@ -35,7 +35,8 @@ def test_the_right_template_saves_the_most():
 def test_a_short_notice_is_found_among_words_that_other_templates_use():
     echo = "In, of the inanin. Thonst aonthrein thedtiou anon. Of a ndanea, edwhing. " * 2
     for tail in [echo, "to the and the of the", "of this " * 40]:
-        assert verdicts(f"All rights reserved.\n{tail}") == [("LicenseRef-All-Rights-Reserved", "exact")]
+        found = verdicts(f"All rights reserved.\n{tail}")
+        assert found == [("LicenseRef-All-Rights-Reserved", "exact")]
 
 
 # These notices are made up for the test, some with deliberately altered terms.
@@ -57,7 +58,8 @@ def test_wording_differences_decide(text, expected):
 
 
 def test_an_unknown_licence_name_confirms_nothing():
-    assert {verdict for _, verdict in verdicts("Released under the Zlib License")} <= {"conflicting"}
+    found = verdicts("Released under the Zlib License")
+    assert {verdict for _, verdict in found} <= {"conflicting"}
 
 
 def test_changed_words_are_reported():

@@ -15,6 +15,9 @@ from tipsight import CheckFailed
 from tipsight.llm import queries
 from tipsight.llm.pieces import DEFAULT_MODEL, PieceTokenizer, decode_ids, encode_texts
 
+# The unknown, start and end ids, the bytes of a blank and of "é", and pieces of blanks alone.
+TRICKY_IDS = [0, 1, 2, 35, 198, 172, 259, 28705]
+
 
 @pytest.fixture(scope="module")
 def model_path() -> str:
@@ -39,7 +42,7 @@ def test_any_text_encodes_like_the_library(tokenizer, library, texts):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 2, 35, 198, 172, 259, 28705]) | st.integers(0, 300))))
+@given(st.lists(st.lists(st.sampled_from(TRICKY_IDS) | st.integers(0, 300))))
 def test_any_ids_decode_like_the_library(tokenizer, library, rows):
     decoded = tokenizer.decode(pa.array(rows, pa.list_(pa.int32())))
     assert decoded.to_pylist() == [library.decode(ids) if ids else "" for ids in rows]
@@ -76,6 +79,7 @@ def test_odd_rows_round_trip_like_the_library(odd_docs, odd_rows, no_docs, libra
 def test_encoding_and_decoding_also_work_apart(spark, tokenizer):
     texts = [("  two  spaces\n",), ("ünïcode 🦜",)]
     encoded = encode_texts(frame_of(spark, texts, "text string"), tokenizer, add_bos=True)
-    unusable = frame_of(spark, [(None,), ([5, None],), ([32000],), ([-1],), ([],)], "ids array<int>")
+    odd_ids = [None, [5, None], [32000], [-1], []]
+    unusable = frame_of(spark, list(zip(odd_ids)), "ids array<int>")
     decoded = decode_ids(encoded.select("ids").union(unusable), tokenizer)
     assert rows_of(decoded, "decoded") == [(None,)] * 4 + [("",), *texts]

@@ -22,7 +22,11 @@ def run_on(spark, tmp_path, sample_table, monkeypatch):
         given = []
 
         def watched(stage):
-            return lambda spark, docs, folder: given.append(docs.toArrow()) or stage(spark, docs, folder)
+            def run_stage(spark, docs, folder):
+                given.append(docs.toArrow())
+                return stage(spark, docs, folder)
+
+            return run_stage
 
         stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
         monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
@@ -47,7 +51,8 @@ def test_every_stage_takes_effect(run_on, odd_rows):
     assert texts.keys() - ruled.keys() == symbols.keys() and not ruled.keys() & {1, 2, 3, 10, 11}
     assert ruled.keys() - classified.keys() == shouting.keys()
     assert classified.keys() - unique.keys() == copies.keys()
-    assert mixed.keys() < unique.keys() and max(mixed[i] for i in clean) in (2, 3)
+    only_news_item = odd_rows[-1][0]
+    assert mixed.keys() < unique.keys() and mixed[only_news_item] == 3
     assert Counter(tokens["doc_id"].to_pylist()) == mixed
     assert {ids[-1] for ids in tokens["ids"].to_pylist()} == {2}
 

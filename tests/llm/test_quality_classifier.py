@@ -81,7 +81,9 @@ def test_odd_rows_are_scored_by_their_text_alone(odd_docs, odd_rows, no_docs, mo
     assert score_quality(no_docs, model).collect() == []
 
 
-def test_training_without_examples_or_on_odd_rows_of_one_class(spark, docs, labels, odd_docs, no_docs):
+def test_training_without_examples_or_on_odd_rows_of_one_class(
+    spark, docs, labels, odd_docs, no_docs
+):
     untrained = train_classifier(no_docs, labels, QUICK)
     assert set(rows_of(score_quality(docs, untrained), "score")) == {(0.5,)}
     all_good = frame_of(spark, [(i, 1) for i in (1, 2, 3, 8, 12)], LABELS)

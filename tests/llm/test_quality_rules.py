@@ -45,7 +45,7 @@ def test_counts_match_their_sql_on_odd_and_repetitive_texts(spark, odd_rows):
 
 
 def test_the_binomial_bound_is_exact(spark):
-    cases = [(0, 0.05, 0.05), (58, 0.05, 0.05), (59, 0.05, 0.05), (500, 0.03, 0.001), (2000, 0.4, 0.01)]
+    cases = [(n, 0.05, 0.05) for n in (0, 58, 59)] + [(500, 0.03, 0.001), (2000, 0.4, 0.01)]
     frame = frame_of(spark, cases, "trials long, risk double, level double")
     allowed = frame.withColumn("allowed", allowed_errors(*map(F.col, frame.columns)))
     assert rows_of(allowed) == [(*case, exact_allowed(*case)) for case in cases]

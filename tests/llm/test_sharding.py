@@ -84,5 +84,6 @@ def test_the_sample_documents_fill_forty_shards(spark, medium_folder, sample_tab
     placed = queries.shuffled_shards(spark, medium_folder)
     rows, docs = placed.collect(), sample_table("documents").to_pylist()
     assert sorted((row.shard, row.slot) for row in rows) == all_places(len(docs), 40)
-    assert {r.doc_id: r.size for r in rows} == {d["doc_id"]: len(d["text"].encode()) + 16 for d in docs}
+    sizes = {doc["doc_id"]: len(doc["text"].encode()) + 16 for doc in docs}
+    assert {row.doc_id: row.size for row in rows} == sizes
     assert "Python" not in physical_plan(placed)

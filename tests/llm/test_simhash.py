@@ -55,7 +55,7 @@ def awkward_points(seed: int, count: int) -> np.ndarray:
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.text("abAÉé \t\n\x0b\x1c 😀") | st.just("tie " * 40_000 + "break " * 40_000))
+@given(st.text("abAÉé \t\n\x0b\x1c\u00a0😀") | st.just("tie " * 40_000 + "break " * 40_000))
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint(text.encode(), 3) == plain_fingerprint(text)
 
@@ -67,12 +67,13 @@ def test_shards_and_trees_find_exactly_the_close_pairs(radius):
     shards = list(ShardTrees(points[::5], 200, radius).deal(points))
     blocks = [pairs for shard, own in shards for pairs in close_pairs(own, shard % 2, radius)]
     assert len(shards) > 6 and max(len(own) for _, own in shards) < len(points) / 2
-    assert set(zip(*np.hstack(blocks).tolist())) == set(zip(points[one].tolist(), points[other].tolist()))
+    assert set(zip(*np.hstack(blocks))) == set(zip(points[one], points[other]))
 
 
 def test_small_shards_and_tiles_give_the_groups_of_brute_force(spark):
     points = awkward_points(0, 200)
-    rows = frame_of(spark, list(enumerate(points.view(np.int64).tolist())), "member long, fingerprint long")
+    numbered = list(enumerate(points.view(np.int64).tolist()))
+    rows = frame_of(spark, numbered, "member long, fingerprint long")
     with Workspace(spark) as work:
         roots = [r for _, r in rows_of(group_fingerprints(rows, 3, work, 24), "member", "root")]
     assert [roots.index(root) for root in roots] == brute_force_groups(points.tolist(), 3)
@@ -89,7 +90,8 @@ def test_a_long_chain_and_a_hub_find_their_roots(spark):
 def test_sample_documents_and_edited_copies_match_brute_force(spark, tmp_path, sample_table):
     texts = sample_table("documents")["text"].to_pylist()
     texts += [f"{text} postscript" for text in texts[:100]]
-    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    documents = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(documents, tmp_path / "documents.parquet")
     prints = [plain_fingerprint(text) for text in texts]
     groups = brute_force_groups(prints, 3)
     assert len(set(groups)) < len(set(prints)) < len(texts)

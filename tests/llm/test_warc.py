@@ -25,6 +25,10 @@ def sha1(html: str) -> str:
     return base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
 
 
+def sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
 def archives(folder) -> dict[str, bytes]:
     return {path.name: path.read_bytes() for path in sorted(Path(folder).glob("*.warc.gz"))}
 
@@ -46,7 +50,7 @@ def test_files_roll_by_size_in_sorted_order_and_match_the_manifest(spark, writte
     files = archives(written)
     assert len(files) > 8 and max(map(len, files.values())) <= SMALL_FILES.file_bytes
     assert {name[:11] for name in files} == {f"pages-0000{number}" for number in range(4)}
-    described = [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()]
+    described = [(name, len(data), sha256(data)) for name, data in files.items()]
     assert rows_of(read_manifest(spark, written), "file", "bytes", "sha256") == described
     assert not list(Path(written).glob(".*.open"))
     keys = [row[1:] for row in rows_of(read_archives(spark, written), "file", "url", "page_id")]
@@ -72,13 +76,16 @@ def test_revisits_point_at_the_response_with_the_largest_id(spark, written):
         html = prose(page_id if page_id % 3 else 0)
         assert (row.payload_bytes, row.payload_digest) == (len(html), sha1(html))
         if page_id % 3 or page_id == 147:
-            assert (row.record_type, row.refers_to, row.payload) == ("response", None, html.encode())
+            assert (row.record_type, row.refers_to) == ("response", None)
+            assert row.payload == html.encode()
         else:
             assert (row.record_type, row.refers_to, row.payload) == ("revisit", 147, None)
             assert row.refers_to_record == records[147].record_id
 
 
-def test_a_broken_off_run_is_unreadable_and_its_rerun_gives_the_same_bytes(spark, pages, written, tmp_path):
+def test_a_broken_off_run_is_unreadable_and_its_rerun_gives_the_same_bytes(
+    spark, pages, written, tmp_path
+):
     (tmp_path / "pages-00000-00000.warc.gz").write_bytes(b"left by a run that was stopped")
     with pytest.raises(InputError, match="no committed"):
         read_archives(spark, str(tmp_path))
@@ -95,8 +102,8 @@ def test_damage_is_noticed(spark, written, tmp_path, damage):
     victim = min(folder.glob("*.warc.gz"))
     plain = gzip.decompress(victim.read_bytes())
     # The archive is deliberately corrupted for the test.
-    spoilt = plain.replace(b"200 OK", b"200 KO") if damage == "flip" else plain[: plain.rindex(b"WARC/1.1")]
-    victim.write_bytes(gzip.compress(spoilt))
+    flipped, cut = plain.replace(b"200 OK", b"200 KO"), plain[: plain.rindex(b"WARC/1.1")]
+    victim.write_bytes(gzip.compress(flipped if damage == "flip" else cut))
     with pytest.raises(Exception, match="damaged"):
         read_archives(spark, str(folder)).collect()
 
@@ -133,13 +140,15 @@ def test_odd_pages(spark, output):
     ]
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert len({r.record_id for r in records}) == len(rows)
-    assert {"about:blank", "https://example.org/a%20b%0D%0AWARC-Type:%20%C3%A9"} < {r.url for r in records}
+    escaped = "https://example.org/a%20b%0D%0AWARC-Type:%20%C3%A9"
+    assert {"about:blank", escaped} < {r.url for r in records}
 
 
 def test_small_payloads_can_be_stored_every_time(spark, output):
     rows = [(1, "a", "x"), (1, "a", "x"), (2, "b", "x"), (3, "c", "xy"), (4, "d", "xy")]
     write_archives(frame_of(spark, rows, PAGES), output, ArchiveSettings(min_revisit_bytes=2))
-    assert rows_of(read_archives(spark, output).where("record_type = 'revisit'"), "page_id") == [(3,)]
+    revisits = read_archives(spark, output).where("record_type = 'revisit'")
+    assert rows_of(revisits, "page_id") == [(3,)]
 
 
 def test_no_pages_give_an_empty_manifest(spark, output):

@@ -78,7 +78,7 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
 def keeping_columns(
     frame: DataFrame, inputs: Sequence[str], choose: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The rows that `choose` picks by looking at `inputs`, untouched by the columns that it adds."""
+    """The rows that `choose` picks by looking at `inputs`, untouched by the columns it adds."""
     row = spare_name(frame, "row")
     return choose(frame.select(*inputs, F.struct("*").alias(row))).select(f"{row}.*")
 

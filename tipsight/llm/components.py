@@ -17,7 +17,7 @@ def component_roots(links: DataFrame, work: Workspace) -> DataFrame:
     left. The links never become more, and a chain takes passes logarithmic in its length.
     """
     one, other = map(F.col, links.columns)
-    downward = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    downward = links.select(F.greatest(one, other), F.least(one, other)).toDF("node", "parent")
     edges = work.materialize(downward.where("node > parent").distinct())
     node, parent, least = F.col("node"), F.col("parent"), F.col("root")
     while True:

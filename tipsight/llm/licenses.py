@@ -209,8 +209,8 @@ def scan_licenses(
     """Add the `findings` in each whole text, and the sorted `licenses` that they confirm.
 
     A finding names a `license`, its `start` and `end` in code points from 0, the `saved_bytes`, and
-    the `missing_words` and `added_words` against the template. Its `verdict` is `exact`, `reworded`,
-    or `conflicting` if a name, version or negation differs, in which case it confirms nothing.
+    the `missing_words` and `added_words` against the template. Its `verdict` is `exact`,
+    `reworded` or, if a name, version or negation differs, `conflicting`, which confirms nothing.
 
     Findings do not overlap: the closest wording wins, then the greater saving, then the earlier
     template. A null or empty text has none. Each row is scanned by itself, where it lies.

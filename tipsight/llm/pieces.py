@@ -92,7 +92,8 @@ class PieceTokenizer:
         segments, firsts = self._segments([self._library.normalize(t).encode() for t in texts])
         distinct = segments.dictionary_encode()
         packed = pa.array(self._recall(distinct.dictionary.to_numpy(False).tolist()), pa.binary())
-        bodies = pc.binary_join(pa.ListArray.from_arrays(firsts, packed.take(distinct.indices)), b"")
+        per_text = pa.ListArray.from_arrays(firsts, packed.take(distinct.indices))
+        bodies = pc.binary_join(per_text, b"")
         start = array("i", [self._library.bos_id()] * add_bos).tobytes()
         end = array("i", [self._library.eos_id()] * add_eos).tobytes()
         ids = [np.frombuffer(start + body + end, np.int32) for body in bodies.to_pylist()]
@@ -158,7 +159,7 @@ class PieceTokenizer:
         is_cut[1:-1] = ~self._may_join.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
-        segments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        segments = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         return segments, np.searchsorted(cuts, borders).astype(np.int32)
 
     def _recall(self, segments: list[str]) -> list[bytes]:
@@ -248,4 +249,4 @@ def _lenient_utf8(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _STRAY_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))

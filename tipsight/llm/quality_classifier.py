@@ -51,7 +51,7 @@ class ClassifierSettings:
     def _hashes(self, words: list[bytes]) -> Iterator[np.ndarray]:
         singles = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
         yield singles
-        # Hashed as a difference, all pairs of a word with itself share a vector that learns stutter.
+        # As differences, all pairs of a word with itself share one vector, which learns stutter.
         yield singles[1:] - singles[:-1]
         if not words:
             return
@@ -119,7 +119,7 @@ def train_classifier(
     texts = docs.select(F.col(id_col).alias("id"), utf8_of(text_col).alias("text"))
     draw = [F.xxhash64(F.lit(settings.seed), "id"), "id"]
     chosen = (
-        labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
+        labels.select(F.col(id_col).alias("id"), F.col(label_col).try_cast("double").alias("label"))
         .where(F.col("label").isin(0, 1))
         .groupBy("id")
         .agg(F.avg("label").alias("label"))

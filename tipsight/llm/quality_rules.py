@@ -228,7 +228,7 @@ def _holdout(
 ) -> DataFrame:
     """The signals of each labelled document that passes the base rules."""
     verdicts = (
-        labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
+        labels.select(F.col(id_col).alias("id"), F.col(label_col).try_cast("double").alias("label"))
         .where(F.col("label").isin(0, 1))
         .groupBy("id")
         .agg((F.max("label") == 1).alias("good"))
@@ -263,10 +263,10 @@ def _repeated_words(words: Column) -> Column:
 def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items that share their key with another. Items must sort by that key first."""
 
-    def beside_a_twin(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
-        )
+    def has_twin(ordered: Column, item: Column, at: Column) -> Column:
+        return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-    return let(F.sort_array(items), beside_a_twin)
+    return let(
+        F.sort_array(items),
+        lambda ordered: F.filter(ordered, lambda item, at: has_twin(ordered, item, at)),
+    )

@@ -91,7 +91,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive all pages, storing equal payloads once, and list the records as they are read back."""
+    """Archive all pages, storing equal payloads once, and list the records as read back."""
     folder = scratch_folder(spark, "warc")
     write_archives(read_table(spark, sf_dir, "pages"), folder)
     records = read_archives(spark, folder, with_payload=False)
@@ -142,9 +142,10 @@ FROM texts LEFT JOIN covered USING (row_id)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The words taken from each document for a mix in which the sources weigh 5, 2 and 1 in turn."""
+    """The words taken from each document for a mix whose sources weigh 5, 2 and 1 in turn."""
     docs = read_table(spark, sf_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
     planned = plan_mix(sized, cyclic_weights(sized, SOURCE_WEIGHTS))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return planned.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+    explanation = ["source", "rate", "copies"]
+    return planned.select("doc_id", "size", "source_size", "target", taken, *explanation)

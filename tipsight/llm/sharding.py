@@ -179,5 +179,5 @@ def _draw_from_stock(stock: Column, pool: Column, wanted: Column, *seed: Any) ->
 def _routes(matrix: DataFrame) -> DataFrame:
     """For each source, the ranks at which its runs for target 0, 1 and so on end."""
     end = F.sum("rows").over(Window.partitionBy("source").orderBy("target"))
-    ends = matrix.select("source", end.alias("end"))
-    return materialize(ends.groupBy("source").agg(F.sort_array(F.collect_list("end")).alias("ends")))
+    by_source = matrix.select("source", end.alias("end")).groupBy("source")
+    return materialize(by_source.agg(F.sort_array(F.collect_list("end")).alias("ends")))

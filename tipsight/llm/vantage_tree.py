@@ -2,9 +2,9 @@
 
 A node sends the points farther than its threshold from its vantage point to the outer branch, and
 those within threshold plus radius to the inner one. By the triangle inequality the distances of two
-close points differ by the radius at most, so they stay together in a branch, and points in different
-branches need no comparison. The top of a tree cuts the corpus into overlapping shards, and each
-task grows the rest below its own shard.
+close points differ by the radius at most, so they stay together in a branch, and points in
+different branches need no comparison. The top of a tree cuts the corpus into overlapping shards,
+and each task grows the rest below its own shard.
 
 Distances between hashes crowd around their mean, so a wide overlap would hold most points. Two
 trees are therefore grown, one measuring on each half of the bits: a close pair is within half the
@@ -48,7 +48,8 @@ class Split:
 
     def branches(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         distances = np.bitwise_count((points ^ self.vantage) & self.mask)
-        return points[distances <= self.threshold + self.overlap], points[distances > self.threshold]
+        is_inner, is_outer = distances <= self.threshold + self.overlap, distances > self.threshold
+        return points[is_inner], points[is_outer]
 
 
 def best_split(points: np.ndarray, half: int, radius: int) -> Split | None:

@@ -177,8 +177,9 @@ def _range_cuts(listing: DataFrame, settings: ArchiveSettings) -> list[tuple[str
     weight = F.col("size").cast("long") + 512
     total = listing.agg(F.sum(weight)).first()[0] or 1
     ranges = max(settings.min_ranges, -(-total // settings.range_bytes))
-    drawn = unit_hash(F.col("url"), F.col("page_id")) < weight * (ranges * _SAMPLES_PER_RANGE / total)
-    sample = sorted(tuple(row[0]) for row in listing.where(drawn).select(_sort_key()).distinct().collect())
+    chance = weight * (ranges * _SAMPLES_PER_RANGE / total)
+    drawn = listing.where(unit_hash(F.col("url"), F.col("page_id")) < chance)
+    sample = sorted(tuple(key) for (key,) in drawn.select(_sort_key()).distinct().collect())
     return sorted({sample[cut * len(sample) // ranges] for cut in range(1, ranges) if sample})
 
 
@@ -196,8 +197,8 @@ def _revisit_notes(listing: DataFrame, settings: ArchiveSettings) -> DataFrame:
     """The `original` of every page whose payload is stored with another page."""
     page = F.struct("page_id", "url")
     sizeable = listing.where(F.col("size") >= settings.min_revisit_bytes).drop("size")
-    payloads = sizeable.groupBy("content").agg(F.max(page).alias("original"), F.count("*").alias("n"))
-    originals = payloads.where(F.col("n") > 1).drop("n")
+    of_several = F.when(F.count("*") > 1, F.max(page)).alias("original")
+    originals = sizeable.groupBy("content").agg(of_several).dropna()
     return join_many_to_one(sizeable, originals, "content").where(page != F.col("original"))
 
 
