@@ -10,6 +10,7 @@ from tests.awkward_data import awkward_tables
 from tests.support import settings, write_inputs
 from tipsight import Inputs, build_session
 from tipsight.operators.blocks import BLOCK_ROWS_SETTING
+from tipsight.sources.storage import SHARED_FOLDER_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +22,10 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
+            # Tests look for the names of files in plans.
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -30,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tables_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -76,3 +82,16 @@ def output(tmp_path) -> str:
 def job_log(caplog):
     caplog.set_level(logging.INFO, "tipsight")
     return caplog
+
+
+@pytest.fixture
+def shared_tables(spark):
+    """List what lies in the shared folder."""
+    return lambda: set(Path(spark.conf.get(SHARED_FOLDER_SETTING)).iterdir())
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan as for a cluster's tables, none of which Spark finds small enough to broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

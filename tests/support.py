@@ -49,6 +49,14 @@ def write_inputs(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+def write_as(folder: str, target: Path, time_type: pa.DataType) -> str:
+    """Copy the orders of a folder with their dates stored as another type."""
+    orders = pq.read_table(input_path(folder, "orders"))
+    retyped = orders.set_column(2, "order_date", orders["order_date"].cast(time_type))
+    pq.write_table(retyped, target / "retyped.parquet")
+    return str(target / "retyped.parquet")
+
+
 def series_frame(
     spark: SparkSession, series: Mapping[str, Iterable[float]], step: timedelta = timedelta(1)
 ) -> DataFrame:

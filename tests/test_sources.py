@@ -5,19 +5,23 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.event_log import recording
 from tests.support import physical_plan, rows_of, settings
 from tipsight import InputError, Inputs
 from tipsight.plans.ingestion import ingest_line_records, load_flat_lines
 from tipsight.sources import change_log
 from tipsight.sources.change_log import ChangeLog, latest_batch_wins
 from tipsight.sources.csv_files import read_csv, write_csv
-from tipsight.sources.storage import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from tipsight.sources.storage import SHARED_FOLDER_SETTING, Workspace, materialize, scratch_folder
 
 # Made up for the test: the pieces of text that CSV readers tend to get wrong.
 PIECES = [*'",\\ \t#\0\ufeff\u2028é🍓', "NA", "null"]
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8k"}
 
 
 @pytest.fixture
@@ -30,22 +34,63 @@ def text_file(tmp_path):
     return write
 
 
+@pytest.mark.parametrize("splits", [{}, SMALL_SPLITS])
 @pytest.mark.parametrize("line_breaks", [[], ["\r"], ["\n", "\r", "\r\n"]])
-def test_any_text_survives_a_csv_round_trip(spark, output, line_breaks):
+def test_any_text_survives_a_csv_round_trip(spark, output, line_breaks, splits):
     dice = random.Random(3)
     texts = ["".join(dice.choices(PIECES + line_breaks, k=dice.randrange(5))) for _ in range(6000)]
     rows = list(zip(texts[::2], range(3000), texts[1::2]))
-    write_csv(spark.createDataFrame(rows, "first string, id int, last string"), output)
-    read = read_csv(spark, output, {"id": "int", "first": "string", "last": "string"})
+    write_csv(spark.createDataFrame(rows, "first string, id int, last string").coalesce(2), output)
+    with settings(spark, splits):
+        read = read_csv(spark, output, {"id": "int", "first": "string", "last": "string"})
     assert rows_of(read) == [(number, first or None, last or None) for first, number, last in rows]
 
 
-def test_a_large_file_without_quoted_line_breaks_is_split(spark, text_file):
-    location = text_file("large.csv", "id,name\n" + '1,"a ""b"", c"\n' * 5000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+@pytest.mark.parametrize("name", ['a "b", c', 'a "b",\n\n"c"\r\n'])
+def test_one_large_file_is_parsed_by_many_tasks(spark, text_file, name):
+    quoted = name.replace('"', '""')
+    location = text_file("large +1%.csv", "id,name\r\n" + f'1,"{quoted}"\r\n' * 5000 + "\r\n")
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, SMALL_SPLITS | unmerged), recording(spark) as run:
         read = read_csv(spark, location, {"id": "int", "name": "string"})
-        assert read.select(F.spark_partition_id()).distinct().count() > 8
-        assert rows_of(read) == [(1, 'a "b", c')] * 5000
+    rows_per_task = rows_of(read.groupBy(F.input_file_name()).count(), "count")
+    assert len(rows_per_task) >= 8 and rows_per_task[-1][0] < 1000
+    assert rows_of(read) == [(1, name)] * 5000
+    assert (run.shuffled_rows > 0) == ("\n" in name)
+
+
+def test_a_record_may_span_many_splits_and_each_file_is_judged_alone(spark, text_file, tmp_path):
+    poem = "a line, and another\n" * 2000
+    text_file("all/long.csv", f'id,name\n1,"{poem}"\n2,short')
+    text_file("all/stray.csv", "id,name\n" + '3,5" nail\n' * 2000)
+    text_file("all/small.csv", 'id,name\n4,"x\ny"\n')
+    with settings(spark, SMALL_SPLITS):
+        read = read_csv(spark, str(tmp_path / "all"), {"id": "int", "name": "string"})
+        assert rows_of(read) == [(1, poem), (2, "short"), *[(3, '5" nail')] * 2000, (4, "x\ny")]
+        text_file("all/swapped.csv", f'name,id\n"{poem}",5')
+        with pytest.raises(Exception, match="header does not conform"):
+            read_csv(spark, str(tmp_path / "all"), {"id": "string", "name": "string"})
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York"])
+def test_times_in_any_unit_keep_their_wall_clock(spark, tmp_path, session_zone):
+    in_the_gap = 1_710_037_800_000_001
+    for number, (unit, zone) in enumerate([("ns", None), ("ns", "UTC"), ("us", "UTC")]):
+        ticks = [in_the_gap * 1000 + 999, -1, None] if unit == "ns" else [in_the_gap, -1, None]
+        dates = pa.array(ticks, pa.timestamp(unit, zone))
+        orders = pa.table({"order_id": [1, 2, 3], "user_id": [7] * 3, "order_date": dates})
+        pq.write_table(orders, tmp_path / f"{unit}{number}.parquet")
+    just_before_1970 = datetime(1969, 12, 31, 23, 59, 59, 999_999)
+    expected = [None, just_before_1970, datetime(2024, 3, 10, 2, 30, 0, 1)]
+
+    def dates_in(pattern, **options):
+        orders = Inputs(spark, orders=str(tmp_path / pattern), **options).orders
+        return [moment for (moment,) in rows_of(orders, "order_date")]
+
+    with settings(spark, {"spark.sql.session.timeZone": session_zone}):
+        assert dates_in("ns*.parquet") == [moment for moment in expected for _ in range(2)]
+        assert dates_in("us2.parquet") == expected
+        assert dates_in("ns1.parquet", zone="Asia/Tokyo")[2] == datetime(2024, 3, 10, 11, 30, 0, 1)
 
 
 @pytest.mark.parametrize("index_header", ["", "Unnamed: 0"])
@@ -129,8 +174,15 @@ def test_bad_records_are_quarantined_with_their_text(make_inputs, spark, output)
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(5)).inputFiles()
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(shared.removeprefix("file:") in file for file in files)
+    assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
+
+
+def test_workspaces_and_copies_of_csv_inputs_are_released(spark, text_file, shared_tables):
+    before, tips = shared_tables(), text_file("tips.csv", "order_id,tip\n1,0")
+    with Workspace(spark) as work, Inputs(spark, tips=tips) as given:
+        assert rows_of(work.materialize(given.tips)) == [(1, 0)]
+        assert len(shared_tables() - before) == 2
+    assert shared_tables() == before
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -35,6 +35,8 @@ DAYS_PER_WEEK = 7
 MONTHS_PER_YEAR = 12
 MICROS_PER_HOUR = 3_600_000_000
 
+_EPOCH = "timestamp_ntz '1970-01-01 00:00:00'"
+
 
 def is_weekend(moment: Column | str) -> Column:
     """True on Saturday and Sunday."""
@@ -84,7 +86,17 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(moment: Column) -> Column:
     """Microseconds since the wall clock showed 1970-01-01 00:00."""
-    return micros_between(F.expr("timestamp_ntz '1970-01-01 00:00:00'"), moment)
+    return micros_between(F.expr(_EPOCH), moment)
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of `epoch_micros`."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
+def wall_clock(instant: Column, zone: str) -> Column:
+    """What the clocks of a zone show at an instant."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), from_epoch_micros(F.unix_micros(instant)))
 
 
 def hours_between(start: Column, end: Column) -> Column:

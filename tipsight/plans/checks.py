@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tipsight.errors import InputError
@@ -32,15 +34,17 @@ def check_inputs(inputs: Inputs, strict: bool = False) -> DataFrame:
     return check_columns(expectations, strict)
 
 
-def require_usable(inputs: Inputs, allow_empty: bool = False) -> dict[str, int]:
-    """Fail on a null id or an empty core input; report and return each one's number of rows.
+def require_usable(
+    inputs: Inputs, allow_empty: bool = False, names: Sequence[str] = CORE_INPUTS
+) -> dict[str, int]:
+    """Fail on a null id or an empty input; report and return each one's number of rows.
 
     Only the id columns are scanned.
     """
     expectations = {
         name: Expectation(getattr(inputs, name), table.ids, table.ids, allow_empty)
         for name, table in INPUT_TABLES.items()
-        if name in CORE_INPUTS
+        if name in names
     }
     checks = require_passed(check_columns(expectations), InputError)
     row_counts = {check.table_name: check.row_count for check in checks}

@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipsight.operators.baskets import calendar_columns
 from tipsight.operators.ingest import ACCEPTED, parse_line_records, type_order_texts
 from tipsight.operators.joins import join_large, join_many_to_one
 from tipsight.plans.checks import require_usable
-from tipsight.reporting import warn_about
+from tipsight.reporting import warn_of_stored
 from tipsight.sources.inputs import Inputs
-from tipsight.sources.storage import child, materialize, store
+from tipsight.sources.storage import Workspace, child, store
 
 
 @dataclass(frozen=True)
@@ -30,10 +31,18 @@ def load_flat_lines(inputs: Inputs) -> DataFrame:
     return join_many_to_one(inputs.lines, known, "order_id", "left")
 
 
+def load_timed_orders(inputs: Inputs) -> DataFrame:
+    """Check the orders and return them with the hour and weekday of their wall-clock time."""
+    require_usable(inputs, allow_empty=True, names=["orders"])
+    timed = inputs.orders.withColumns(calendar_columns())
+    return timed.select(*inputs.orders.columns, "order_placed_hour", "order_placed_dow")
+
+
 def ingest_order_texts(inputs: Inputs, output: str, strict: bool = False) -> DataFrame:
     """Store text orders as `typed_orders`. Values that fail are null, or an error if `strict`."""
-    typed = store(type_order_texts(inputs.order_texts, strict), child(output, "typed_orders"))
-    warn_about("Records with failed values", typed.where("n_failed > 0").select("record_id"))
+    location = child(output, "typed_orders")
+    typed = store(type_order_texts(inputs.order_texts, strict), location)
+    warn_of_stored("Records with failed values", typed.where("n_failed > 0").count(), location)
     return typed
 
 
@@ -41,10 +50,11 @@ def ingest_line_records(inputs: Inputs, output: str) -> IngestedLines:
     """Parse raw CSV records into `typed_lines`, setting bad ones aside in `quarantined_lines`."""
     is_good = F.col("verdict") == ACCEPTED
     parsed = parse_line_records(inputs.line_records)
-    parsed = materialize(parsed.withColumn("csv_text", F.when(~is_good, F.col("csv_text"))))
-    good = parsed.where(is_good).drop("csv_text", "verdict")
-    bad = parsed.where(~is_good).select("record_id", "csv_text", "verdict")
-    return IngestedLines(
-        lines=store(good, child(output, "typed_lines")),
-        quarantine=store(bad, child(output, "quarantined_lines")),
-    )
+    with Workspace(inputs.spark) as work:
+        parsed = work.materialize(parsed.withColumn("csv_text", F.when(~is_good, parsed.csv_text)))
+        good = parsed.where(is_good).drop("csv_text", "verdict")
+        bad = parsed.where(~is_good).select("record_id", "csv_text", "verdict")
+        return IngestedLines(
+            lines=store(good, child(output, "typed_lines")),
+            quarantine=store(bad, child(output, "quarantined_lines")),
+        )

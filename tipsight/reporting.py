@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, Row
 
 log = logging.getLogger("tipsight")
 
-EXAMPLES_IN_WARNING = 20
-
 
 def report(title: str, summary: DataFrame) -> list[Row]:
     """Log and return a summary whose number of rows does not depend on the data."""
@@ -20,14 +18,21 @@ def report(title: str, summary: DataFrame) -> list[Row]:
 
 
 def warn_about(title: str, findings: DataFrame) -> int:
-    """Warn with the number of findings and the first few of them, if there are any."""
-    examples = findings.take(EXAMPLES_IN_WARNING)
-    total = len(examples) if len(examples) < EXAMPLES_IN_WARNING else findings.count()
+    """Warn with the number of series or models that have a finding, and then name every one."""
+    total = findings.count()
     if total:
-        log.warning("%s: %d (%s)", title, total, "; ".join(map(describe, examples)))
+        log.warning("%s: %d", title, total)
+        for row in findings.toLocalIterator():
+            log.warning("%s: %s", title, describe(row))
     return total
 
 
+def warn_of_stored(title: str, count: int, location: str) -> None:
+    """Warn of rows that may be too many for a log, and say where all of them are stored."""
+    if count:
+        log.warning("%s: %d (all are in %s)", title, count, location)
+
+
 def describe(row: Row) -> str:
     """A row as `name=value` pairs."""
     return ", ".join(f"{name}={value}" for name, value in row.asDict().items())

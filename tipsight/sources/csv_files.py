@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tipsight.errors import InputError
 from tipsight.functions.parsing import parse_id, parse_tip
+from tipsight.operators.frames import union_all
+from tipsight.sources import csv_records
 from tipsight.sources.schemas import require_columns
+from tipsight.sources.storage import Keep, SharedPath, Workspace, materialize
 
 INDEX_COLUMN = "row_index"
 # Headers under which exports carry their unnamed index.
@@ -34,33 +37,66 @@ def write_csv(frame: DataFrame, location: str) -> None:
     ).csv(location, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, location: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read the given columns, with the given types, by header name.
+def read_csv(
+    spark: SparkSession, location: str, columns: Mapping[str, str], keep: Keep = materialize
+) -> DataFrame:
+    """Parse the given columns, with the given types and by header name, into a stored table.
 
     Other columns are dropped, and an unnamed index goes by `row_index`. Only an empty field is
     null. A malformed record or a value that does not fit its type fails the read, as does a file
-    whose header differs from the others.
+    whose header differs from the others. Large files are parsed by many tasks, also if they have
+    line breaks inside quotes, but not if they are gzipped or have stray quotes.
     """
-    options = {**_DIALECT, "multiLine": _has_quoted_line_breaks(spark, location)}
-    header = spark.read.options(**options).csv(location).first()
-    if header is None:
+    sizes = {file.uri: size for file, size in SharedPath(spark, location).data_files()}
+    headings = _headings(spark, min(sizes)) if sizes else []
+    if not headings:
         raise InputError(f"No header in {location}")
-    headings = [heading or "" for heading in header]
     names = [INDEX_COLUMN if heading in INDEX_HEADERS else heading for heading in headings]
     require_columns(names, columns, location)
 
-    as_text = StructType([StructField(heading, StringType()) for heading in headings])
-    reader = spark.read.schema(as_text).options(**options, enforceSchema=False, mode="FAILFAST")
-    records = reader.csv(location, header=True)
-    fields = records.toDF(*(f"field_{place}" for place in range(len(names))))
-    typed = [_convert(fields[names.index(name)], name, kind) for name, kind in columns.items()]
-    return fields.select(typed)
-
+    with Workspace(spark) as work:
+        fields = union_all(_parse_files(spark, sizes, headings, work))
+        typed = [_convert(fields[names.index(name)], name, kind) for name, kind in columns.items()]
+        return keep(fields.select(typed))
+
+
+def _headings(spark: SparkSession, file: str) -> list[str]:
+    header = spark.read.options(**_DIALECT, multiLine=True).csv(file).first()
+    return [(heading or "").removeprefix("\ufeff") for heading in header or []]
+
+
+def _parse_files(
+    spark: SparkSession, sizes: Mapping[str, int], headings: Sequence[str], work: Workspace
+) -> list[DataFrame]:
+    """The records as text fields. Each file is read in the cheapest way that is safe for it."""
+    fields = [f"field_{place}" for place in range(len(headings))]
+    settings = spark._jsparkSession.sessionState().conf()
+    least_split = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+    large = [file for file, size in sizes.items() if size > least_split]
+    with_breaks = csv_records.split_files_with_breaks(spark, large) if large else {}
+    by_line = [file for file in large if file not in with_breaks]
+    by_quotes = [file for file, is_split in with_breaks.items() if is_split]
+
+    parsed = []
+    if by_quotes:
+        lines = work.materialize(csv_records.numbered_lines(spark, by_quotes))
+        schema = ", ".join(f"{name} string" for name in fields)
+        as_header = F.struct(*(F.lit(heading or None).cast("string") for heading in headings))
+        is_header = F.from_csv(F.rtrim("text", F.lit("\r")), schema, _DIALECT) == as_header
+        irregular = csv_records.irregular_files(lines, is_header)
+        by_quotes = [file for file in by_quotes if file not in irregular]
+        records = csv_records.data_records(lines.where(~F.col("file").isin(irregular)))
+        values = F.from_csv("text", schema, _DIALECT | {"mode": "FAILFAST"})
+        parsed.append(records.select(F.inline(F.array(values))))
 
-def _has_quoted_line_breaks(spark: SparkSession, location: str) -> bool:
-    """Files that have them are read by one task each; all others can be split among many."""
-    ends_inside_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(location).where(ends_inside_quotes).isEmpty()
+    as_text = StructType([StructField(heading, StringType()) for heading in headings])
+    whole = sorted(sizes.keys() - {*by_line, *by_quotes})
+    for files, multi_line in ((by_line, False), (whole, True)):
+        if files:
+            reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+            records = reader.csv(files, as_text, header=True, multiLine=multi_line)
+            parsed.append(records.toDF(*fields))
+    return parsed
 
 
 def _convert(text: Column, name: str, kind: str) -> Column:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipsight.errors import InputError
+from tipsight.functions.calendar import wall_clock
 from tipsight.sources.csv_files import read_csv
+from tipsight.sources.parquet_files import read_parquet, stream_parquet
 from tipsight.sources.schemas import INPUT_TABLES, require_columns
-from tipsight.sources.storage import SharedPath, child, materialize
+from tipsight.sources.storage import SharedPath, Workspace, child
 
 
 class Inputs:
@@ -19,10 +22,19 @@ class Inputs:
 
     An input is looked up in `folder` under its usual name, unless it is given by keyword, as in
     `Inputs(spark, orders=..., tips=...)`. That may be a location or, for a catalog table or a
-    cohort of users, a DataFrame. Tips are presented as 1, 0 or null.
+    cohort of users, a DataFrame. Tips are presented as 1, 0 or null, and times that are stored as
+    instants become the wall-clock times of `zone`.
+
+    CSV is parsed once into a Parquet copy. Use the inputs in a `with` block to have it removed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **given: str | DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        zone: str = "UTC",
+        **given: str | DataFrame,
+    ):
         unknown = sorted(given.keys() - INPUT_TABLES.keys())
         if unknown:
             raise TypeError(f"Unknown inputs: {', '.join(unknown)}")
@@ -30,6 +42,14 @@ class Inputs:
         self._folder = folder
         self._frames = {name: rows for name, rows in given.items() if isinstance(rows, DataFrame)}
         self._locations = {name: given[name] for name in given.keys() - self._frames.keys()}
+        self._zone = zone
+        self._copies = ExitStack()
+
+    def __enter__(self) -> Inputs:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._copies.close()
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -71,13 +91,10 @@ class Inputs:
         if name in self._frames:
             return self._read(name)
         path = self.locate(name)
-        reader = self.spark.readStream.schema(INPUT_TABLES[name].ddl)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # File streams accept folders and patterns, so a single file is given as a pattern.
-        folder, slash, file_name = path.uri.rpartition("/")
-        source = f"{folder}{slash}{{{file_name}}}" if path.is_file() else path.uri
-        return _with_numeric_tip(reader.parquet(source))
+        if _holds_csv(path):
+            raise InputError(f"Streams read Parquet, but the {name} input is CSV: {path.uri}")
+        columns = INPUT_TABLES[name].columns
+        return _with_numeric_tip(stream_parquet(path, columns, self._zone, files_per_batch))
 
     def locate(self, name: str) -> SharedPath:
         """Where an input lies; fails if it is not there."""
@@ -97,21 +114,22 @@ class Inputs:
     def _read(self, name: str) -> DataFrame:
         columns = INPUT_TABLES[name].columns
         if name in self._frames:
-            return _conform(self._frames[name], columns, f"the {name} input")
+            return _conform(self._frames[name], columns, f"the {name} input", self._zone)
         path = self.locate(name)
         if _holds_csv(path):
-            # Jobs scan an input several times, so text is parsed once and kept in columnar form.
-            return _with_numeric_tip(materialize(read_csv(self.spark, path.uri, columns)))
-        return _conform(self.spark.read.parquet(path.uri), columns, path.uri)
+            work = self._copies.enter_context(Workspace(self.spark))
+            return _with_numeric_tip(read_csv(self.spark, path.uri, columns, work.materialize))
+        return _conform(read_parquet(path, columns, self._zone), columns, path.uri, self._zone)
 
 
-def _conform(rows: DataFrame, columns: Mapping[str, str], origin: str) -> DataFrame:
+def _conform(rows: DataFrame, columns: Mapping[str, str], origin: str, zone: str) -> DataFrame:
     require_columns(rows, columns, origin)
+    given = dict(rows.dtypes)
     # Casts that change nothing would keep Spark from recognising and reusing equal shuffles.
     casts = {
-        name: F.col(name).cast(kind)
+        name: wall_clock(rows[name], zone) if given[name] == "timestamp" else F.col(name).cast(kind)
         for name, kind in columns.items()
-        if (name, kind) not in rows.dtypes
+        if given[name] != kind
     }
     return _with_numeric_tip(rows.withColumns(casts).select(*columns))
 

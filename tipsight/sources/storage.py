@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# How a function stores its result: `materialize`, or that method of a `Workspace`.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class SharedPath:
@@ -42,6 +47,45 @@ class SharedPath:
         entries = files.listStatus(path) if files.exists(path) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def data_files(self) -> Iterator[tuple[SharedPath, int]]:
+        """The files here and below that Spark would read, each with its size in bytes."""
+        files, path = self._hadoop()
+
+        def visit(entry: Any) -> Iterator[tuple[SharedPath, int]]:
+            if entry.isDirectory():
+                for inner in files.listStatus(entry.getPath()):
+                    if not inner.getPath().getName().startswith(("_", ".")):
+                        yield from visit(inner)
+            elif entry.getLen() and not entry.getPath().getName().startswith(("_", ".")):
+                yield SharedPath(self.spark, entry.getPath().toString()), entry.getLen()
+
+        for match in files.globStatus(path) or []:
+            yield from visit(match)
+
+    def parquet_columns(self) -> dict[str, str] | None:
+        """Each column's Parquet type, from this file's footer; None if it is not Parquet."""
+        parquet = self.spark._jvm.org.apache.parquet
+        only_schema = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+        files, path = self._hadoop()
+        try:
+            footer = parquet.hadoop.ParquetFileReader.readFooter(files.getConf(), path, only_schema)
+        except Py4JJavaError as error:
+            if "is not a Parquet file" in str(error):
+                return None
+            raise
+
+        def kind(field: Any) -> str:
+            if not field.isPrimitive():
+                return "GROUP"
+            return (field.getLogicalTypeAnnotation() or field.getPrimitiveTypeName()).toString()
+
+        return {f.getName(): kind(f) for f in footer.getFileMetaData().getSchema().getFields()}
+
+    def rename(self, target: SharedPath) -> None:
+        files, path = self._hadoop()
+        if not files.rename(path, target._hadoop()[1]):
+            raise OSError(f"Cannot rename {self.uri} to {target.uri}")
+
     def usage(self) -> tuple[int, int]:
         """The number of files in this folder and their total size in bytes."""
         files, path = self._hadoop()
