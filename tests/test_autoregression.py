@@ -9,10 +9,12 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import chances, logistic_fit, orders_in_sequence, previous_tips
+from tests.event_log import recording
 from tests.support import read_saved_csv, rows_of, run_sql
-from tipsight import NotEnoughData
+from tipsight import CheckFailed, NotEnoughData
 from tipsight.models.autoregression import choose_order
 from tipsight.operators.autocorrelation import pooled_autocorrelation
+from tipsight.operators.labels import with_tips
 from tipsight.plans import autoregression
 from tipsight.queries import history, models, seasonality, streams
 from tipsight.queries.sql_parts import ORDERS_WITH_TIPS
@@ -46,13 +48,13 @@ def orders_per(folder, category):
 
 def test_lags_cross_users(histories):
     inputs = histories([1] * 6, [0] * 6)
-    first_lag = choose_order(inputs.orders, inputs.tips)[1].where("lag_no = 1").first()
+    first_lag = choose_order(with_tips(inputs.orders, inputs.tips))[1].where("lag_no = 1").first()
     assert (first_lag.acf, first_lag.pacf) == pytest.approx((0.75, 9 / 11))
 
 
 def test_orders_without_a_unique_solution_are_null(histories):
     inputs = histories([0, 1] * 6)
-    order, correlations = choose_order(inputs.orders, inputs.tips)
+    order, correlations = choose_order(with_tips(inputs.orders, inputs.tips))
     assert order == 1
     assert rows_of(correlations, "lag_no", "pacf", "significant") == [
         (1, -1, True),
@@ -81,6 +83,12 @@ def test_training_rows_of_one_class_skip_the_fit(histories, output, job_log):
         autoregression.fill_missing_tips(inputs, output)
 
 
+def test_a_fit_that_runs_out_of_passes_says_so(spark, small_folder, monkeypatch):
+    monkeypatch.setattr("tipsight.models.logistic._MAX_PASSES", 1)
+    with pytest.raises(CheckFailed, match="did not settle"):
+        streams.stream_tip_scoring(spark, small_folder)
+
+
 def test_partial_autocorrelation(spark, folder, tiny_blocks):
     _, partial, order = brute_force.correlations(orders_in_sequence(folder, "labelled").tip.values)
     result = history.tip_partial_autocorrelation(spark, folder).toPandas().sort_values("lag_no")
@@ -148,7 +156,9 @@ def open_order_chances(folder, lags):
 def test_filling_missing_tips(spark, folder, output):
     orders = orders_in_sequence(folder).set_index("order_id")
     expected = open_order_chances(folder, brute_force.correlations(orders.tip.dropna().values)[2])
-    filled = autoregression.fill_missing_tips(Inputs(spark, folder), output).toPandas()
+    with recording(spark) as run:
+        filled = autoregression.fill_missing_tips(Inputs(spark, folder), output).toPandas()
+    assert (run.scans_of("grocery_orders"), run.scans_of("order_tips")) == (1, 1)
     filled = filled.set_index("order_id", verify_integrity=True)
 
     assert filled.tip_proba.dropna().to_dict() == pytest.approx(expected.to_dict(), abs=1e-9)

@@ -1,4 +1,7 @@
-"""Logistic autoregressions: the chance of a tip, given the user's previous tips."""
+"""Logistic autoregressions: the chance of a tip, given the user's previous tips.
+
+Functions that take `tipped` orders make several passes over them, so store `with_tips` first.
+"""
 
 from __future__ import annotations
 
@@ -16,13 +19,14 @@ from tipsight.models.logistic import LogisticModel
 from tipsight.operators import metrics
 from tipsight.operators.autocorrelation import (
     MIN_TIPS,
-    pooled_autocorrelation,
+    tipped_autocorrelation,
     with_partial_autocorrelation,
 )
+from tipsight.operators.blocks import Blocks
 from tipsight.operators.frames import one_row_each
-from tipsight.operators.labels import dated, labelled_orders, once_per, predicted_tip, with_tips
+from tipsight.operators.labels import dated, labelled_orders, once_per, only_labelled, predicted_tip
 from tipsight.operators.tip_history import lag_names, user_blocks, with_previous_tips
-from tipsight.sources.storage import materialize
+from tipsight.sources.storage import Keep, Workspace, materialize
 
 
 @dataclass(frozen=True)
@@ -34,35 +38,34 @@ class Training:
     n_rows: int
 
 
-def choose_order(orders: DataFrame, tips: DataFrame) -> tuple[int | None, DataFrame]:
+def choose_order(tipped: DataFrame) -> tuple[int | None, DataFrame]:
     """The number of lags that the partial autocorrelation suggests, and the correlations per lag.
 
     The number is None if there are too few tips or all are equal.
     """
-    correlations = materialize(with_partial_autocorrelation(pooled_autocorrelation(orders, tips)))
+    correlations = materialize(with_partial_autocorrelation(tipped_autocorrelation(tipped)))
     any_lag = correlations.first()
     return (any_lag.ar_order if any_lag else None), correlations
 
 
-def complete_histories(
-    orders: DataFrame, tips: DataFrame, lags: int, include_undated: bool = False
-) -> DataFrame:
+def complete_histories(labelled: DataFrame, lags: int, blocks: Blocks) -> DataFrame:
     """The labelled orders that have `lags` labelled predecessors, with their tips."""
-    labelled = labelled_orders(orders, tips)
-    usable = labelled if include_undated else dated(labelled)
     names = lag_names(lags)
-    return with_previous_tips(usable, names, user_blocks(orders)).dropna(subset=names[-1])
+    return with_previous_tips(labelled, names, blocks).dropna(subset=names[-1])
 
 
-def train(orders: DataFrame, tips: DataFrame, lags: int, with_calendar: bool = False) -> Training:
+def train(
+    tipped: DataFrame, lags: int, with_calendar: bool = False, keep: Keep = materialize
+) -> Training:
     """Fit one model for all users on their last tips and, optionally, weekday and hour.
 
     The calendar model also learns from undated orders, whose indicators are all 0.
     """
     indicators = calendar_indicators("order_date") if with_calendar else {}
-    rows = complete_histories(orders, tips, lags, with_calendar).withColumns(indicators)
+    usable = only_labelled(tipped if with_calendar else dated(tipped))
+    rows = complete_histories(usable, lags, user_blocks(tipped)).withColumns(indicators)
     features = [*lag_names(lags), *indicators]
-    cells = materialize(logistic.training_cells(rows, features))
+    cells = keep(logistic.indicator_cells(rows, features))
     n_rows, lowest, highest = cells.agg(F.sum("weight"), F.min("tip"), F.max("tip")).first()
     model = logistic.fit(cells, features) if lowest != highest else None
     return Training(model, cells, n_rows or 0)
@@ -133,7 +136,8 @@ def two_lag_models_per(
     `p_10` follows a tipped order that followed an untipped one. All are null with only one class.
     """
     names = lag_names(2)
-    members = once_per(complete_histories(orders, tips, 2), lines, category)
+    histories = complete_histories(dated(labelled_orders(orders, tips)), 2, user_blocks(orders))
+    members = once_per(histories, lines, category)
     cells = logistic.training_cells(members, names, [category])
     intercept, weight_1, weight_2 = (F.first("coefficients")[k] for k in range(3))
     probabilities = (
@@ -152,27 +156,28 @@ class TipFiller:
     mean_tip: float
 
     @classmethod
-    def train(cls, orders: DataFrame, tips: DataFrame, lags: int | None = None) -> TipFiller:
+    def train(cls, tipped: DataFrame, lags: int | None = None) -> TipFiller:
         """Train with the given number of lags, or else with the suggested one."""
-        lags = lags or choose_order(orders, tips)[0]
+        lags = lags or choose_order(tipped)[0]
         if lags is None:
             raise NotEnoughData(f"Choosing the lags needs {MIN_TIPS} labels, not all of them equal")
-        model = train(orders, tips, lags).model
+        with Workspace(tipped.sparkSession) as work:
+            model = train(tipped, lags, keep=work.materialize).model
         if model is None:
             raise NotEnoughData(f"The orders with {lags} earlier tips do not hold both classes")
-        return cls(model, labelled_orders(orders, tips).agg(F.avg("tip")).first()[0])
+        return cls(model, tipped.agg(F.avg("tip")).first()[0])
 
-    def with_features(self, orders: DataFrame, tips: DataFrame) -> DataFrame:
+    def with_features(self, tipped: DataFrame) -> DataFrame:
         """Every order with the model's features, taken from known tips only."""
         names = list(self.model.weights)
-        lagged = with_previous_tips(with_tips(orders, tips), names, user_blocks(orders))
+        lagged = with_previous_tips(tipped, names, user_blocks(tipped))
         return lagged.withColumns({name: F.coalesce(name, F.lit(self.mean_tip)) for name in names})
 
-    def fill(self, orders: DataFrame, tips: DataFrame) -> DataFrame:
+    def fill(self, tipped: DataFrame) -> DataFrame:
         """Every order with a `tip`. Known ones stay; predicted ones come with a `tip_proba`."""
         probability = F.when(F.col("tip").isNull(), self.model.probability())
-        return self.with_features(orders, tips).select(
-            *orders.columns,
+        return self.with_features(tipped).select(
+            *tipped.drop("tip").columns,
             F.coalesce("tip", predicted_tip(probability)).alias("tip"),
             probability.alias("tip_proba"),
         )

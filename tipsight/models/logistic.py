@@ -17,8 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipsight.errors import CheckFailed
 from tipsight.operators.per_series import map_series
 
+_BITS = 63
 _MAX_PASSES = 100
 # Steps shrink quadratically, so after one this small the remaining error is near 1e-12.
 _FINAL_STEP = 1e-6
@@ -49,6 +51,18 @@ def training_cells(rows: DataFrame, features: Sequence[str], keys: Sequence[str]
     return rows.groupBy(*keys, *features, "tip").agg(F.count("*").alias("weight"))
 
 
+def indicator_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """`training_cells` for features that are all 0 or 1, which cross the shuffle as bits."""
+    packed, unpacked = [], []
+    for start in range(0, len(features), _BITS):
+        bits = list(enumerate(features[start : start + _BITS]))
+        terms = " + ".join(f"shiftleft(bigint(`{name}`), {bit})" for bit, name in bits)
+        packed.append(F.expr(terms).alias(f"bits_{start}"))
+        unpacked += (f"int(bit_get(bits_{start}, {bit})) AS `{name}`" for bit, name in bits)
+    merged = rows.groupBy(*packed, "tip").agg(F.count("*").alias("weight"))
+    return merged.selectExpr(*unpacked, "tip", "weight")
+
+
 def fit(cells: DataFrame, features: Sequence[str]) -> LogisticModel:
     """Fit one model to a stored table of any size, with one distributed pass per Newton step."""
     cells = cells.select(*features, "tip", "weight")
@@ -127,5 +141,5 @@ def _newton(statistics: Callable[[np.ndarray], np.ndarray], penalties: np.ndarra
         curvature = hessian.reshape(size, size) + np.diag(penalties)
         step = -np.linalg.solve(curvature, gradient + penalties * accepted)
         if np.abs(step).max() < _FINAL_STEP:
-            break
-    return accepted + step
+            return accepted + step
+    raise CheckFailed(f"The logistic fit did not settle in {_MAX_PASSES} passes")

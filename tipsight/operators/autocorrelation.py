@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsight.operators.blocks import Blocks, range_blocks
-from tipsight.operators.labels import labelled_orders, once_per
+from tipsight.operators.labels import labelled_orders, once_per, only_labelled
 from tipsight.operators.per_series import map_series
 from tipsight.operators.sequences import with_lags
 from tipsight.operators.tip_history import TIME_ORDER, lag_names, user_blocks, with_previous_tips
@@ -38,6 +38,12 @@ def pooled_autocorrelation(orders: DataFrame, tips: DataFrame, max_lag: int = MA
     return _pooled(labelled_orders(orders, tips), range_blocks(orders, _POOLED_ORDER), [], max_lag)
 
 
+def tipped_autocorrelation(tipped_orders: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
+    """`pooled_autocorrelation` for stored orders that carry their `tip` already."""
+    blocks = range_blocks(tipped_orders, _POOLED_ORDER)
+    return _pooled(only_labelled(tipped_orders), blocks, [], max_lag)
+
+
 def autocorrelation_per(
     orders: DataFrame, lines: DataFrame, tips: DataFrame, category: str, max_lag: int = MAX_LAG
 ) -> DataFrame:

@@ -25,7 +25,12 @@ def with_tips(orders: DataFrame, tips: DataFrame) -> DataFrame:
 
 def labelled_orders(orders: DataFrame, tips: DataFrame) -> DataFrame:
     """The orders whose tip is known, with that `tip`."""
-    return _join_tips(orders, tips, "inner").where(F.col("tip").isNotNull())
+    return only_labelled(_join_tips(orders, tips, "inner"))
+
+
+def only_labelled(tipped_orders: DataFrame) -> DataFrame:
+    """Of orders that carry their `tip` already, those where it is known."""
+    return tipped_orders.where(F.col("tip").isNotNull())
 
 
 def dated(orders: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tipsight.models import autoregression
 from tipsight.operators.autocorrelation import MIN_TIPS
 from tipsight.operators.frames import literal_rows
+from tipsight.operators.labels import with_tips
 from tipsight.reporting import log, warn_about
 from tipsight.sources.csv_files import write_csv
 from tipsight.sources.inputs import Inputs
-from tipsight.sources.storage import child, materialize, store
+from tipsight.sources.storage import Workspace, child, materialize, store
 
 FILLED_TABLE = "filled_orders"
 SCORED_FILE = "filled_tips.csv"
@@ -48,22 +49,16 @@ def fit_sized_model(inputs: Inputs, with_calendar: bool = False) -> SizedAutoreg
 
     `with_calendar` adds an indicator for each weekday and hour to the lags.
     """
-    spark = inputs.spark
-    lags, correlations = autoregression.choose_order(inputs.orders, inputs.tips)
-    if lags is None:
-        log.warning("Fit skipped: it needs %d labels, not all of them equal", MIN_TIPS)
-        return SizedAutoregression(literal_rows(spark, [], _QUALITY_COLUMNS), correlations)
-
-    training = autoregression.train(inputs.orders, inputs.tips, lags, with_calendar)
-    if training.model is None:
-        log.warning("Fit skipped: the orders with %d earlier tips lack a class", lags)
-        unfitted = (lags, training.n_rows, None, None, None)
-        return SizedAutoregression(literal_rows(spark, [unfitted], _QUALITY_COLUMNS), correlations)
-
-    quality = autoregression.in_sample_quality(training.model, training.cells).select(
-        F.lit(lags).alias("ar_order"), F.lit(training.n_rows).cast("bigint").alias("n_rows"), "*"
-    )
-    return SizedAutoregression(quality, correlations)
+    with Workspace(inputs.spark) as work:
+        tipped = work.materialize(with_tips(inputs.orders, inputs.tips))
+        lags, correlations = autoregression.choose_order(tipped)
+        if lags is None:
+            log.warning("Fit skipped: it needs %d labels, not all of them equal", MIN_TIPS)
+            quality = []
+        else:
+            training = autoregression.train(tipped, lags, with_calendar, work.materialize)
+            quality = [(lags, training.n_rows, *_measured(training, lags))]
+    return SizedAutoregression(literal_rows(inputs.spark, quality, _QUALITY_COLUMNS), correlations)
 
 
 def fill_missing_tips(inputs: Inputs, output: str) -> DataFrame:
@@ -71,9 +66,18 @@ def fill_missing_tips(inputs: Inputs, output: str) -> DataFrame:
 
     Stores all orders as the table `filled_orders`, and the predictions as `filled_tips.csv`.
     """
-    filler = autoregression.TipFiller.train(inputs.orders, inputs.tips)
-    log.info("Filling tips with %s", filler)
-    filled = store(filler.fill(inputs.orders, inputs.tips), child(output, FILLED_TABLE))
+    with Workspace(inputs.spark) as work:
+        tipped = work.materialize(with_tips(inputs.orders, inputs.tips))
+        filler = autoregression.TipFiller.train(tipped)
+        log.info("Filling tips with %s", filler)
+        filled = store(filler.fill(tipped), child(output, FILLED_TABLE))
     scored = filled.dropna(subset="tip_proba").select("order_id", "tip")
     write_csv(scored, child(output, SCORED_FILE))
     return filled
+
+
+def _measured(training: autoregression.Training, lags: int) -> tuple[float | None, ...]:
+    if training.model is None:
+        log.warning("Fit skipped: the orders with %d earlier tips lack a class", lags)
+        return None, None, None
+    return autoregression.in_sample_quality(training.model, training.cells).first()
