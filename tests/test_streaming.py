@@ -5,11 +5,13 @@ from __future__ import annotations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, input_path, rows_of, run_sql, settings
-from tipsight import Inputs
+from tests.event_log import recording
+from tests.support import assert_same_table, input_path, rows_of, run_sql, settings, write_as
+from tipsight import InputError, Inputs
 from tipsight.queries import streams
 from tipsight.sources.change_log import ChangeLog
 from tipsight.streaming import aggregates, orders, scoring
@@ -28,6 +30,15 @@ UPDATING = {
     aggregates.track_users: (["orders"], streams.STREAM_USER_TIP_STATE_SQL),
     orders.merge_deliveries: (["feed"], streams.STREAM_ORDERS_UPSERT_SQL),
 }
+STREAMED_COLUMNS = [
+    (orders.pair_orders_with_tips, "tips", "tip"),
+    (orders.land_deliveries, "feed", "user_id"),
+    (orders.merge_deliveries, "feed", "received_at"),
+    (aggregates.track_hourly_shares, "orders", "order_date"),
+    (aggregates.track_baskets, "lines", "department"),
+    (aggregates.track_users, "orders", "user_id"),
+    (scoring.score_requests, "template", "row_index"),
+]
 
 
 class Arrivals:
@@ -108,16 +119,74 @@ def test_a_restarted_scorer_keeps_its_model(spark, awkward_folder, small_folder,
     assert_same_table(answers.toArrow(), in_one_go.toArrow())
 
 
-def test_a_small_batch_does_not_shuffle_the_stored_tips(
-    spark, small_folder, tables_root, output, capsys
+@pytest.mark.parametrize(
+    "job, name",
+    [
+        (aggregates.track_hourly_shares, "orders"),
+        (aggregates.track_users, "orders"),
+        (scoring.score_requests, "template"),
+        (orders.merge_deliveries, "feed"),
+    ],
+)
+def test_a_small_batch_shuffles_no_stored_table(
+    spark, medium_folder, tmp_path, output, no_broadcasts, job, name
 ):
-    inputs = Inputs(spark, small_folder, tips=str(input_path(tables_root / "sf0.1", "tips")))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        running = aggregates.track_hourly_shares(inputs, output)
-    running.finish()
-    running.queries[0].explain()
-    plan = capsys.readouterr().out
-    assert "BuildLeft" in plan and "hashpartitioning(order_id" not in plan
+    rows, inbox = pq.read_table(input_path(medium_folder, name)), tmp_path / "inbox"
+    inbox.mkdir()
+    inputs = Inputs(spark, medium_folder, **{name: str(inbox)})
+    pq.write_table(rows[5:], inbox / "most.parquet")
+    job(inputs, output).finish()
+    pq.write_table(rows[:5], inbox / "few.parquet")
+    with recording(spark) as run:
+        running = job(inputs, output)
+        running.queries[0].awaitTermination()
+    assert 0 < run.shuffled_rows < 150 and running.read().count() > 1000
+
+
+@pytest.mark.parametrize("job, name, column", STREAMED_COLUMNS)
+def test_unusable_files_are_refused_before_anything_is_stored(
+    spark, awkward_folder, tmp_path, output, job, name, column
+):
+    arrivals = Arrivals(spark, awkward_folder, tmp_path, [name])
+    arrivals.deliver(0, 2)
+    sound = pq.read_table(input_path(awkward_folder, name))
+    pq.write_table(sound.drop_columns(column), tmp_path / name / "1.parquet")
+    with pytest.raises(InputError, match=f"1.parquet: {column}"):
+        job(arrivals.inputs, output)
+    for file, complaint in [("export.csv", "is CSV"), ("export.txt", "not a Parquet file")]:
+        (tmp_path / file).write_text(",".join(sound.column_names))
+        with pytest.raises(InputError, match=complaint):
+            job(Inputs(spark, awkward_folder, **{name: str(tmp_path / file)}), output)
+    assert not Path(output).exists()
+
+
+@pytest.mark.parametrize(
+    "job, name, column",
+    [
+        (aggregates.track_hourly_shares, "orders", "order_date"),
+        (aggregates.track_baskets, "lines", "department"),
+    ],
+)
+def test_a_file_that_lacks_a_column_stops_a_running_stream(
+    spark, awkward_folder, tmp_path, output, job, name, column
+):
+    arrivals = Arrivals(spark, awkward_folder, tmp_path, [name])
+    running = job(arrivals.inputs, output, Pace("1 second"))
+    late = tmp_path / "late.parquet"
+    pq.write_table(pq.read_table(input_path(awkward_folder, name)).drop_columns(column), late)
+    late.rename(tmp_path / name / late.name)
+    try:
+        with pytest.raises(Exception, match=f"Missing columns in a file .*: {column}"):
+            running.queries[0].awaitTermination(60)
+    finally:
+        running.stop()
+    assert running.read().isEmpty()
+
+
+def test_a_stream_reads_nanoseconds(spark, awkward_folder, tmp_path, output):
+    location = write_as(awkward_folder, tmp_path, pa.timestamp("ns", "UTC"))
+    table = aggregates.track_users(Inputs(spark, awkward_folder, orders=location), output).finish()
+    assert_same_table(table.toArrow(), run_sql(awkward_folder, streams.STREAM_USER_TIP_STATE_SQL))
 
 
 def test_the_sessions_choice_of_state_store_is_respected(spark, awkward_folder, output):

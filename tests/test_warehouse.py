@@ -4,7 +4,9 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.event_log import recording
 from tests.support import rows_of
 from tipsight import CheckFailed, Inputs
 from tipsight.operators.normalise import TABLES
@@ -105,10 +107,26 @@ def test_the_keyed_load_declares_no_invoice_key(spark, inputs, output, job_log):
 
 @pytest.mark.parametrize("update", [order_updates.append_orders, order_updates.upsert_orders])
 def test_applying_a_feed_again_changes_nothing(spark, awkward_folder, output, job_log, update):
-    inputs = Inputs(spark, awkward_folder)
+    feed = Inputs(spark, awkward_folder).feed
+    anonymous = feed.withColumn("user_id", F.when(feed.delivery_id % 5 > 0, feed.user_id))
+    inputs = Inputs(spark, awkward_folder, feed=anonymous)
     first, second = update(inputs, output), update(inputs, output)
     assert rows_of(first.drop("outcome")) == rows_of(second.drop("outcome"))
     assert ("inserted",) in rows_of(first, "outcome")
     assert set(rows_of(second, "outcome")) == {("unchanged",)}
-    rejected = inputs.feed.where("order_id IS NULL OR user_id IS NULL").count()
-    assert f"missing order or user id: {rejected} " in job_log.text
+    rejected = inputs.feed.where("order_id IS NULL OR user_id IS NULL")
+    assert f"missing order or user id: {rejected.count()} " in job_log.text
+    stored = rows_of(spark.read.parquet(f"{output}/{order_updates.REJECTED_TABLE}"))
+    assert len(stored) > 20 and stored == rows_of(rejected.distinct())
+
+
+@pytest.mark.parametrize("update", [order_updates.append_orders, order_updates.upsert_orders])
+def test_a_small_feed_does_not_shuffle_the_stored_orders(
+    spark, medium_folder, make_inputs, output, no_broadcasts, update
+):
+    feed = make_inputs(feed=[(1, NOON, 5, 70, NOON, True), (2, NOON, None, 70, None, None)]).feed
+    inputs = Inputs(spark, medium_folder, feed=feed)
+    order_updates.OrderStore.open(inputs, output)
+    with recording(spark) as run:
+        assert update(inputs, output).toArrow().num_rows > 20_000
+    assert run.shuffled_rows < 100

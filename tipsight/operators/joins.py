@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
-from operator import add
+from operator import add, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsight.operators.blocks import hot_key_blocks
+from tipsight.session import BROADCAST_BYTES
 
-BROADCAST_BYTES = 64 << 20
+_PUSHED_RANGES = 32
 
 
 def join_large(
@@ -50,3 +52,34 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     )
     size = lookup.agg(F.sum(reduce(add, sizes))).first()[0] or 0
     return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """The distinct keys of a batch, for finding their rows in stored tables without moving those.
+
+    The keys are measured and broadcast if they fit. A few ranges that cover them go to the scan,
+    which then skips the row groups that hold none.
+    """
+
+    keys: DataFrame
+    in_range: Column
+
+    @classmethod
+    def of(cls, batch: DataFrame, key: str) -> KeySet:
+        keys = batch.select(key).dropna().distinct()
+        if keys.dtypes[0][1] not in ("int", "bigint"):
+            return cls(broadcast_if_small(keys), F.lit(True))
+        count, least, most = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+        if not count:
+            return cls(keys.limit(0), F.lit(False))
+        part = F.floor(F.col(key) / ((most - least) // _PUSHED_RANGES + 1))
+        ranges = batch.dropna(subset=key).groupBy(part).agg(F.min(key), F.max(key)).collect()
+        in_range = reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges))
+        return cls(F.broadcast(keys) if 8 * count <= BROADCAST_BYTES else keys, in_range)
+
+    def rows_in(self, table: DataFrame) -> DataFrame:
+        return table.where(self.in_range).join(self.keys, self.keys.columns, "left_semi")
+
+    def other_rows_in(self, table: DataFrame) -> DataFrame:
+        return table.join(self.keys, self.keys.columns, "left_anti")

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tipsight.operators import feed
-from tipsight.operators.joins import join_large
+from tipsight.operators.joins import KeySet, join_large
 from tipsight.operators.labels import with_tips
-from tipsight.reporting import warn_about
+from tipsight.reporting import warn_of_stored
 from tipsight.sources.change_log import ChangeLog
 from tipsight.sources.inputs import Inputs
-from tipsight.sources.storage import child
+from tipsight.sources.schemas import FEED, ddl
+from tipsight.sources.storage import SharedPath, child
 
 ORDERS_TABLE = "current_orders"
+REJECTED_TABLE = "rejected_feed"
 
 
 class OrderStore:
-    """The table of orders with their tips, under an output location.
+    """The table of orders with their tips, and the rejected deliveries, under an output location.
 
     An update writes only the orders that it touches, and repeating one changes nothing.
     """
@@ -24,6 +29,7 @@ class OrderStore:
     def __init__(self, spark: SparkSession, output: str):
         location = child(output, ORDERS_TABLE)
         self._log = ChangeLog(spark, location, feed.stamped_schema(), feed.merge_stamped)
+        self._quarantine = SharedPath(spark, output) / REJECTED_TABLE
 
     @classmethod
     def open(cls, inputs: Inputs, output: str) -> OrderStore:
@@ -33,39 +39,55 @@ class OrderStore:
             store._log.replace(feed.stamp_as_original(with_tips(inputs.orders, inputs.tips)))
         return store
 
-    def read(self) -> DataFrame:
+    def read(self, only: KeySet | None = None) -> DataFrame:
         """The orders as they stand now; later updates do not change the returned frame."""
-        return feed.without_stamps(self._log.read())
+        return feed.without_stamps(self._log.read(only))
+
+    def rejected(self) -> DataFrame:
+        """Every delivery that came without an order id or a user id, whole and once."""
+        self._quarantine.make_folder()
+        reader = self._quarantine.spark.read.schema(ddl({**FEED.columns, "tip": "int"}))
+        return reader.parquet(self._quarantine.uri)
 
     def append_new(self, deliveries: DataFrame) -> None:
         """Add the first delivery of each order that is not stored yet."""
-        _report_rejected(deliveries)
-        stored_ids = self._log.entries().select("order_id")
+        self._set_rejected_aside(deliveries)
+        stored_ids = KeySet.of(deliveries, "order_id").rows_in(self._log.entries())
         new = join_large(feed.first_deliveries(deliveries), stored_ids, "order_id", "left_anti")
         self._log.append(feed.stamp_as_original(new))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Take each order's latest non-null values, whenever and however often they arrive."""
-        _report_rejected(deliveries)
+        self._set_rejected_aside(deliveries)
         self._log.append(feed.merge_stamped(feed.stamp_deliveries(deliveries)))
 
+    def _set_rejected_aside(self, deliveries: DataFrame) -> None:
+        stored = self.rejected()
+        rejected = deliveries.where(~feed.is_accepted()).select(stored.columns)
+        if count := rejected.count():
+            known = KeySet.of(rejected, "delivery_id").rows_in(stored)
+            rejected.subtract(known).write.parquet(self._quarantine.uri, mode="append")
+            title = "Feed rows rejected for a missing order or user id"
+            warn_of_stored(title, count, self._quarantine.uri)
+
 
 def append_orders(inputs: Inputs, output: str) -> DataFrame:
     """Append the feed's new orders, and return the stored table with this run's `outcome`."""
-    store = OrderStore.open(inputs, output)
-    before = store.read()
-    store.append_new(inputs.feed)
-    return feed.with_outcome(store.read(), before)
+    return _update(inputs, output, OrderStore.append_new)
 
 
 def upsert_orders(inputs: Inputs, output: str) -> DataFrame:
     """Merge the feed in, and return the stored table with this run's `outcome` for each order."""
-    store = OrderStore.open(inputs, output)
-    before = store.read()
-    store.merge(inputs.feed)
-    return feed.with_outcome(store.read(), before)
+    return _update(inputs, output, OrderStore.merge)
 
 
-def _report_rejected(deliveries: DataFrame) -> None:
-    rejected = deliveries.where(~feed.is_accepted()).select("delivery_id")
-    warn_about("Feed rows rejected for a missing order or user id", rejected)
+def _update(
+    inputs: Inputs, output: str, apply: Callable[[OrderStore, DataFrame], None]
+) -> DataFrame:
+    """Only the orders that the feed names are compared. The others pass through."""
+    touched = KeySet.of(inputs.feed, "order_id")
+    store = OrderStore.open(inputs, output)
+    before = store.read(only=touched)
+    apply(store, inputs.feed)
+    others = touched.other_rows_in(store.read()).withColumn("outcome", F.lit("unchanged"))
+    return feed.with_outcome(store.read(only=touched), before).unionByName(others)

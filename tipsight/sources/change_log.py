@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tipsight.operators.joins import KeySet
 from tipsight.sources.storage import SharedPath
 
 BATCH_COLUMN = "batch_id"
 
 _GENERATION = "generation-"
+_SNAPSHOT = "snapshot"
+_CHANGES = "changes"
 _COMPLETE = "_COMPLETE"
 # Opening a file costs a reader about as much as scanning this many bytes.
 _FILE_COST = 4 << 20
@@ -22,9 +25,10 @@ _SMALLEST_COMPACTION = 256 << 20
 class ChangeLog:
     """A table stored as a snapshot plus the changes appended since.
 
-    `merge` reduces the entries to one row per key. It must not be affected by repeated entries,
-    so that a write that was stopped halfway can simply be made again. An update then costs only
-    as much as the rows it changes, however large the table is.
+    The first column is the key, and each write holds at most one row per key. `merge` reduces
+    entries to one row per key. It must not be affected by repeated entries, so that a write that
+    was stopped halfway can simply be made again. An update then costs only as much as the rows it
+    changes, and a read merges only the keys that have changes, however large the table is.
 
     Once the changes outweigh the snapshot they are folded into a new one, in a new generation
     folder. Earlier generations stay in place for readers that are still running. A table has one
@@ -41,6 +45,7 @@ class ChangeLog:
         self._spark = spark
         self._root = SharedPath(spark, location)
         self._schema = StructType.fromDDL(schema).toNullable()
+        self._key = self._schema.names[0]
         self._merge = merge
 
     def exists(self) -> bool:
@@ -51,19 +56,30 @@ class ChangeLog:
         folder = self._current()
         if folder is None:
             return self._spark.createDataFrame([], self._schema)
-        return self._spark.read.schema(self._schema).parquet(folder.uri)
+        return self._scan(folder / _SNAPSHOT, *_change_files(folder))
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """One row per key, for all keys or `only` those in the given frame."""
-        entries = self.entries()
-        return self._merge(entries if only is None else entries.join(only, only.columns, "semi"))
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        """One row per key, for all keys or `only` the given ones."""
+        folder = self._current()
+        if folder is None:
+            return self.entries()
+        if only is not None:
+            return self._merge(only.rows_in(self.entries()))
+        snapshot, files = self._scan(folder / _SNAPSHOT), _change_files(folder)
+        if not files:
+            return snapshot
+        changes = self._scan(*files)
+        changed = KeySet.of(changes, self._key)
+        merged = self._merge(changed.rows_in(snapshot).unionByName(changes))
+        return changed.other_rows_in(snapshot).unionByName(merged)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Readers see the old contents until the write is complete."""
         number = max(self._generations(), default=0) + 1
         folder = self._root / f"{_GENERATION}{number}"
-        rows.to(self._schema).write.parquet(folder.uri)
-        (folder / _COMPLETE).write_note(str(_read_cost(folder)))
+        rows.to(self._schema).write.parquet((folder / _SNAPSHOT).uri)
+        (folder / _CHANGES).make_folder()
+        (folder / _COMPLETE).write_note(str(_read_cost(folder / _SNAPSHOT)))
 
     def append(self, changes: DataFrame) -> None:
         """Record changes, matching columns by name."""
@@ -71,14 +87,17 @@ class ChangeLog:
         if folder is None:
             self.replace(changes)
             return
-        changes.to(self._schema).write.parquet(folder.uri, mode="append")
+        changes.to(self._schema).write.parquet((folder / _CHANGES).uri, mode="append")
         snapshot_cost = int((folder / _COMPLETE).read_note() or 0)
-        if _read_cost(folder) > 2 * snapshot_cost + _SMALLEST_COMPACTION:
+        if _read_cost(folder / _CHANGES) > snapshot_cost + _SMALLEST_COMPACTION:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot."""
-        self.replace(self.read())
+        """Fold the changes into a new snapshot, sorted by key so that lookups skip most of it."""
+        self.replace(self._merge(self.entries()).orderBy(self._key))
+
+    def _scan(self, *paths: SharedPath) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(path.uri for path in paths))
 
     def _generations(self) -> list[int]:
         names = (name for name in self._root.child_names() if name.startswith(_GENERATION))
@@ -100,6 +119,11 @@ def latest_batch_wins(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
+def _change_files(generation: SharedPath) -> list[SharedPath]:
+    """Named one by one, since Spark takes two reads of a folder as equal even if it has grown."""
+    return [file for file, _ in (generation / _CHANGES).data_files()]
+
+
 def _read_cost(folder: SharedPath) -> int:
     files, size = folder.usage()
     return size + files * _FILE_COST

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tipsight.functions.periods import period_start
 from tipsight.operators.baskets import summarise_baskets
-from tipsight.operators.joins import broadcast_if_small, join_large
-from tipsight.operators.labels import dated, labelled_orders
+from tipsight.operators.joins import KeySet, join_large
+from tipsight.operators.labels import dated, with_tips
 from tipsight.operators.rates import COUNTS
 from tipsight.operators.tip_history import lag_names, latest_tips
 from tipsight.plans.forecasts import HOURLY_FLOOR
@@ -19,6 +19,11 @@ from tipsight.streaming.runner import Pace, RunningStream, for_each_batch, upser
 
 REMEMBERED_TIPS = 2
 
+_HOURS_TABLE = "hourly_tip_share"
+_HOURS_SCHEMA = (
+    "ts timestamp_ntz, n_orders bigint, n_labelled bigint, n_tips bigint, "
+    f"tip_share double, is_stable boolean, {BATCH_COLUMN} bigint"
+)
 _USER_STATE_TABLE = "user_tip_state"
 _USER_STATE_SCHEMA = (
     "user_id bigint, n_orders bigint, n_labelled bigint, n_tips bigint, "
@@ -33,20 +38,32 @@ def track_hourly_shares(
 ) -> RunningStream:
     """Keep the table `hourly_tip_share` current from a stream of orders and the stored tips."""
     orders = dated(inputs.stream("orders", pace.files_per_batch))
-    by_hour = _events(orders, inputs.tips).groupBy(period_start("order_date", "H").alias("ts"))
-    hours = by_hour.agg(*_event_counts()).select(
-        "ts",
-        F.col("n_orders").alias("num_orders"),
-        (F.col("n_tips") / F.col("n_orders")).alias("tip_share"),
-        (F.col("n_orders") >= min_orders).alias("is_stable"),
-    )
-    return upsert_into_table(hours, ["ts"], output, "hourly_tip_share", pace)
+    location, tips = child(output, _HOURS_TABLE), inputs.tips
+    log = ChangeLog(inputs.spark, location, _HOURS_SCHEMA, latest_batch_wins(["ts"]))
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.withColumn("ts", period_start("order_date", "H"))
+        news = _with_stored_tips(timed, tips).groupBy("ts").agg(*_counts())
+        if log.exists():
+            news = _added_to_stored(news, log.read(only=KeySet.of(timed, "ts")), batch_id)
+        derived = {
+            "tip_share": F.col("n_tips") / F.col("n_orders"),
+            "is_stable": F.col("n_orders") >= min_orders,
+            BATCH_COLUMN: F.lit(batch_id),
+        }
+        log.append(news.withColumns(derived))
+
+    def read() -> DataFrame:
+        hours = log.read().withColumnRenamed("n_orders", "num_orders")
+        return hours.select("ts", "num_orders", "tip_share", "is_stable")
+
+    return RunningStream([for_each_batch(orders, add_batch, output, _HOURS_TABLE, pace)], read)
 
 
 def track_baskets(inputs: Inputs, output: str, pace: Pace = Pace()) -> RunningStream:
     """Keep the table `basket_features` current while an order's lines arrive in pieces."""
     baskets = summarise_baskets(inputs.stream("lines", pace.files_per_batch))
-    return upsert_into_table(baskets, ["order_id"], output, "basket_features", pace)
+    return upsert_into_table(baskets, output, "basket_features", pace)
 
 
 def track_users(inputs: Inputs, output: str, pace: Pace = Pace()) -> RunningStream:
@@ -60,10 +77,16 @@ def track_users(inputs: Inputs, output: str, pace: Pace = Pace()) -> RunningStre
     tips = inputs.tips
 
     def add_batch(orders: DataFrame, batch_id: int) -> None:
-        news = _summarise_users(_events(orders, tips))
+        news = _summarise_users(_with_stored_tips(orders, tips))
         if log.exists():
-            users = broadcast_if_small(orders.select("user_id"))
-            news = _added_to_stored(news, log.read(only=users), batch_id)
+            newest_first = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
+            news = _added_to_stored(
+                news,
+                log.read(only=KeySet.of(orders, "user_id")),
+                batch_id,
+                F.max("last_order_date").alias("last_order_date"),
+                F.slice(newest_first, 1, REMEMBERED_TIPS).alias("latest"),
+            )
         log.append(news.withColumn(BATCH_COLUMN, F.lit(batch_id)))
 
     def read() -> DataFrame:
@@ -75,39 +98,32 @@ def track_users(inputs: Inputs, output: str, pace: Pace = Pace()) -> RunningStre
     return RunningStream([for_each_batch(orders, add_batch, output, _USER_STATE_TABLE, pace)], read)
 
 
-def _events(orders: DataFrame, tips: DataFrame) -> DataFrame:
-    """Each order once without a tip, and each labelled order once more with it.
-
-    A left join would shuffle all stored tips for every batch. For this inner join Spark can
-    broadcast the batch instead, whenever its files are small enough.
-    """
-    return orders.unionByName(labelled_orders(orders, tips), allowMissingColumns=True)
+def _with_stored_tips(batch: DataFrame, tips: DataFrame) -> DataFrame:
+    """A plain left join would read and shuffle all stored tips for every batch."""
+    return with_tips(batch, KeySet.of(batch, "order_id").rows_in(tips))
 
 
-def _event_counts() -> list[Column]:
+def _counts() -> list[Column]:
     return [
-        F.count_if(F.col("tip").isNull()).alias("n_orders"),
+        F.count("*").alias("n_orders"),
         F.count("tip").alias("n_labelled"),
         F.count_if(F.col("tip") == 1).alias("n_tips"),
     ]
 
 
-def _summarise_users(events: DataFrame) -> DataFrame:
-    last_date = F.max("order_date").alias("last_order_date")
-    totals = events.groupBy("user_id").agg(*_event_counts(), last_date)
-    return join_large(totals, latest_tips(events, REMEMBERED_TIPS), "user_id", "left")
+def _summarise_users(tipped: DataFrame) -> DataFrame:
+    totals = tipped.groupBy("user_id").agg(*_counts(), F.max("order_date").alias("last_order_date"))
+    return join_large(totals, latest_tips(tipped, REMEMBERED_TIPS), "user_id", "left")
 
 
-def _added_to_stored(news: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
-    """The new state of a batch's users. Those whose row already holds this batch are left out."""
-    newest_first = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
+def _added_to_stored(news: DataFrame, stored: DataFrame, batch_id: int, *more: Column) -> DataFrame:
+    """The new state of a batch's keys. Those whose row already holds this batch are left out."""
     return (
         news.unionByName(stored, allowMissingColumns=True)
-        .groupBy("user_id")
+        .groupBy(stored.columns[0])
         .agg(
             *(F.sum(name).alias(name) for name in COUNTS),
-            F.max("last_order_date").alias("last_order_date"),
-            F.slice(newest_first, 1, REMEMBERED_TIPS).alias("latest"),
+            *more,
             F.count_if(F.col(BATCH_COLUMN) >= batch_id).alias("replays"),
         )
         .where(F.col("replays") == 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tipsight.sources.change_log import BATCH_COLUMN, ChangeLog, latest_batch_wins
-from tipsight.sources.storage import child
+from tipsight.sources.storage import SharedPath, child
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # State never expires here, so unless the session names a store it is kept on disk, not the heap.
@@ -65,12 +66,37 @@ def append_to_table(rows: DataFrame, output: str, table: str, pace: Pace) -> Run
     return RunningStream([query], lambda: reader.parquet(location))
 
 
-def upsert_into_table(
-    aggregate: DataFrame, keys: Sequence[str], output: str, table: str, pace: Pace
+def append_per_batch(
+    rows: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    schema: str,
+    output: str,
+    table: str,
+    pace: Pace,
 ) -> RunningStream:
-    """Keep the latest values of a streaming aggregate in a table, writing only changed keys."""
+    """Append what `transform` makes of each batch to a Parquet table, exactly once.
+
+    A batch is written under a hidden name and then renamed to its partition, unless that is there.
+    """
+    folder = SharedPath(rows.sparkSession, output) / table
+    folder.make_folder()
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        partition, hidden = folder / f"{BATCH_COLUMN}={batch_id}", folder / f"_{uuid.uuid4().hex}"
+        if not partition.exists():
+            transform(batch).write.parquet(hidden.uri)
+            hidden.rename(partition)
+
+    query = for_each_batch(rows, append, output, table, pace)
+    reader = rows.sparkSession.read.schema(schema)
+    return RunningStream([query], lambda: reader.parquet(folder.uri).drop(BATCH_COLUMN))
+
+
+def upsert_into_table(aggregate: DataFrame, output: str, table: str, pace: Pace) -> RunningStream:
+    """Keep the latest values of an aggregate by its first column, writing only changed keys."""
     schema = f"{aggregate.schema.toDDL()}, {BATCH_COLUMN} bigint"
-    log = ChangeLog(aggregate.sparkSession, child(output, table), schema, latest_batch_wins(keys))
+    merge = latest_batch_wins(aggregate.columns[:1])
+    log = ChangeLog(aggregate.sparkSession, child(output, table), schema, merge)
 
     def record(changed: DataFrame, batch_id: int) -> None:
         log.append(changed.withColumn(BATCH_COLUMN, F.lit(batch_id)))

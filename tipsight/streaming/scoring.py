@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tipsight.models.autoregression import TipFiller
 from tipsight.models.logistic import LogisticModel
-from tipsight.operators.labels import predicted_tip
+from tipsight.operators.joins import KeySet
+from tipsight.operators.labels import predicted_tip, with_tips
 from tipsight.sources.inputs import Inputs
-from tipsight.sources.storage import SharedPath, store
-from tipsight.streaming.runner import Pace, RunningStream, append_to_table
+from tipsight.sources.storage import SharedPath, Workspace, store
+from tipsight.streaming.runner import Pace, RunningStream, append_per_batch
+
+_ANSWERS = "row_index bigint, order_id bigint, tip_proba double, tip int"
 
 
 def score_requests(
@@ -24,15 +27,19 @@ def score_requests(
     Labelled and unknown orders are answered with nulls. The autoregression is trained on the first
     start and stored with the features of the open orders, so a restart gives the same answers.
     """
-    model, open_orders = _load_or_train(inputs, SharedPath(inputs.spark, output) / "scorer", lags)
     requests = inputs.stream("template", pace.files_per_batch)
-    answers = requests.join(open_orders, "order_id", "left").select(
-        "row_index",
-        "order_id",
-        model.probability().alias("tip_proba"),
-        predicted_tip(model.probability()).alias("tip"),
-    )
-    return append_to_table(answers, output, "scored_requests", pace)
+    model, open_orders = _load_or_train(inputs, SharedPath(inputs.spark, output) / "scorer", lags)
+
+    def answer(batch: DataFrame) -> DataFrame:
+        asked_for = KeySet.of(batch, "order_id").rows_in(open_orders)
+        return batch.join(asked_for, "order_id", "left").select(
+            "row_index",
+            "order_id",
+            model.probability().alias("tip_proba"),
+            predicted_tip(model.probability()).alias("tip"),
+        )
+
+    return append_per_batch(requests, answer, _ANSWERS, output, "scored_requests", pace)
 
 
 def _load_or_train(
@@ -42,8 +49,11 @@ def _load_or_train(
     model_file, features_table = folder / "model.json", folder / "open_orders"
     if saved := model_file.read_note():
         return LogisticModel(**json.loads(saved)), inputs.spark.read.parquet(features_table.uri)
-    filler = TipFiller.train(inputs.orders, inputs.tips, lags)
-    unlabelled = filler.with_features(inputs.orders, inputs.tips).where(F.col("tip").isNull())
-    open_orders = store(unlabelled.select("order_id", *filler.model.weights), features_table.uri)
+    with Workspace(inputs.spark) as work:
+        tipped = work.materialize(with_tips(inputs.orders, inputs.tips))
+        filler = TipFiller.train(tipped, lags)
+        unlabelled = filler.with_features(tipped).where(F.col("tip").isNull())
+        by_id = unlabelled.select("order_id", *filler.model.weights).orderBy("order_id")
+        open_orders = store(by_id, features_table.uri)
     model_file.write_note(json.dumps(asdict(filler.model)))
     return filler.model, open_orders
