@@ -3,10 +3,12 @@ from __future__ import annotations
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, read_saved_csv, rows_of, run_sql
+from tests.event_log import recording
+from tests.support import assert_same_table, read_saved_csv, rows_of, run_sql, settings, write_as
 from tipsight import CheckFailed, InputError, Inputs, NotEnoughData
 from tipsight.operators.feature_table import FEATURE_TABLE_COLUMNS, feature_table
 from tipsight.operators.line_history import prior_order_rates
@@ -87,6 +89,30 @@ def test_csv_inputs_give_the_same_features(spark, awkward_folder, tmp_path, outp
     assert_same_table(table.toArrow(), run_sql(awkward_folder, FEATURE_TABLE_JOB_SQL))
 
 
+@pytest.mark.parametrize(
+    "time_type, session_zone",
+    [(pa.timestamp("ns"), "UTC"), (pa.timestamp("us", "UTC"), "America/New_York")],
+)
+def test_foreign_timestamps_give_the_same_features(
+    spark, awkward_folder, tmp_path, output, time_type, session_zone
+):
+    inputs = Inputs(spark, awkward_folder, orders=write_as(awkward_folder, tmp_path, time_type))
+    with settings(spark, {"spark.sql.session.timeZone": session_zone}):
+        table = build_features(inputs, output).toArrow()
+    assert_same_table(table, run_sql(awkward_folder, FEATURE_TABLE_JOB_SQL))
+
+
+def test_the_job_makes_few_passes_and_leaves_only_its_result(
+    spark, medium_folder, output, no_broadcasts, shared_tables
+):
+    before = shared_tables()
+    with recording(spark) as run:
+        build_features(Inputs(spark, medium_folder), output)
+    assert 0 < run.scans_of("order_lines") <= 5
+    assert len(run.steps("Window", "lag(order_date")) == 1
+    assert len(shared_tables() - before) == 1
+
+
 def test_text_ids_and_other_constants(make_inputs, tiny_blocks):
     inputs = make_inputs(orders=ORDERS, lines=LINES, tips=TIPS)
 

@@ -16,13 +16,14 @@ from tests.support import physical_plan, rows_of, settings
 from tipsight.operators import sequences
 from tipsight.operators.blocks import (
     BLOCK,
-    MAX_BLOCKS,
+    MAX_BLOCK_ROWS_SETTING,
     Blocks,
+    BlockSample,
     hot_key_blocks,
     range_blocks,
     tie_blocks,
 )
-from tipsight.operators.joins import broadcast_if_small, join_many_to_one
+from tipsight.operators.joins import KeySet, broadcast_if_small, join_many_to_one
 from tipsight.operators.median import exact_median
 
 ORDER = ["moment", "id"]
@@ -101,17 +102,17 @@ def test_a_key_with_few_rows_but_a_third_of_the_children_is_cut(spark):
     lines = spark.range(600_000).select(parent.alias("id"))
     assert not hot_key_blocks(orders, "key", ["id"]).cuts
 
-    blocks = hot_key_blocks(orders, "key", ["id"], children=lines)
+    blocks = BlockSample.of(lines).of_parents(orders, "id").hot_keys("key", ["id"])
     sizes = lines.join(blocks.assign(orders), "id").groupBy("key", BLOCK).count()
     assert sizes.agg(F.max("count")).first()[0] < 2 * 600_000 / 32
 
 
-def test_the_most_blocks_that_a_cluster_can_ask_for(spark, tiny_blocks):
+def test_the_number_of_blocks_follows_the_data_without_a_ceiling(spark, tiny_blocks):
     numbers = spark.range(200_000)
-    with settings(spark, {"spark.sql.shuffle.partitions": "100000"}):
+    with settings(spark, {MAX_BLOCK_ROWS_SETTING: "8"}):
         blocks = range_blocks(numbers, ["id"])
     assigned = [block for _, block in rows_of(blocks.assign(numbers))]
-    assert len(blocks.cuts) == pytest.approx(MAX_BLOCKS, rel=0.01)
+    assert len(blocks.cuts) == pytest.approx(25_000, rel=0.01)
     assert assigned == sorted(assigned)
     assert set(assigned) == set(range(len(blocks.cuts) + 1))
 
@@ -132,6 +133,16 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, width, is_broadcast):
         assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
 
+def test_a_key_set_pushes_ranges_around_its_outliers_to_the_scan(spark, output):
+    spark.range(-100, 1000).write.parquet(output)
+    ids = [-(2**63), -7, 5, 5, 6, None, 2**63 - 1]
+    keys = KeySet.of(spark.createDataFrame([(i,) for i in ids], "id long"), "id")
+    found = keys.rows_in(spark.read.parquet(output))
+    assert rows_of(found) == [(-7,), (5,), (6,)]
+    assert "And(GreaterThanOrEqual(id,5),LessThanOrEqual(id,6))" in physical_plan(found)
+    assert keys.other_rows_in(spark.read.parquet(output)).count() == 1097
+
+
 CLUSTERED = st.integers(0, 40).map(lambda step: 10**12 + 977 * step)
 
 

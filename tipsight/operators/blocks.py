@@ -15,23 +15,25 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import groupby
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tipsight.session import shuffle_partitions
+from tipsight.session import BROADCAST_BYTES, shuffle_partitions
+from tipsight.sources.storage import Workspace
 
 BLOCK = "_block"
 
 BLOCK_ROWS_SETTING = "spark.tipsight.minBlockRows"
 DEFAULT_BLOCK_ROWS = 16_384
+MAX_BLOCK_ROWS_SETTING = "spark.tipsight.maxBlockRows"
+DEFAULT_MAX_BLOCK_ROWS = 8_000_000
 BLOCKS_PER_PARTITION = 4
-MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 32
 
 # A place in a sort order, by column name. Absent columns are null.
@@ -96,32 +98,59 @@ class Blocks:
         return numbered.repartition(*keys)
 
 
-def range_blocks(
-    frame: DataFrame, order: Sequence[str], children: DataFrame | None = None
-) -> Blocks:
-    """Blocks that cut `frame` into even ranges of `order`.
+@dataclass(frozen=True)
+class BlockSample:
+    """Sampled `rows`, of which `stride` stand for one block. It is 0 if one block holds all.
 
-    If `children` refer to the frame by the order's last column, it is they that are spread evenly.
+    One sample serves any number of sort orders.
     """
-    return Blocks(order, _cuts(frame, order, children))
 
+    rows: DataFrame
+    stride: int = 0
+    blocks: int = 1
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> BlockSample:
+        """Aim at a few blocks per shuffle partition, within the least and greatest block size."""
+        return _draw_sample(frame, _block_limits(frame))
+
+    def of_parents(self, parents: DataFrame, key: str) -> BlockSample:
+        """Each sampled row's parent instead, so that it is the children that are spread evenly."""
+        keys = self.rows.select(key)
+        fits = 8 * self.stride * self.blocks <= BROADCAST_BYTES
+        return replace(self, rows=parents.join(F.broadcast(keys) if fits else keys, key))
+
+    def stored(self, work: Workspace) -> BlockSample:
+        return replace(self, rows=work.materialize(self.rows)) if self.stride else self
+
+    def ranges(self, order: Sequence[str]) -> Blocks:
+        """Blocks that are even ranges of `order`."""
+        return Blocks(order, _cuts(self, tuple(order)))
+
+    def hot_keys(self, key: str, order: Sequence[str] = ()) -> Blocks:
+        """Like `ranges`, but only keys with more than a block's worth of rows are cut."""
+        cuts = _cuts(self, (key, *order))
+        cuts_per_key = Counter(cut[key] for cut in cuts if key in cut)
+        hot_keys = {value for value, count in cuts_per_key.items() if count > 1}
+        hot_cuts = [cut for cut in cuts if cut.get(key) in hot_keys]
+        return Blocks([key, *order], hot_cuts, sorted(hot_keys))
+
+
+def range_blocks(frame: DataFrame, order: Sequence[str]) -> Blocks:
+    """Blocks that cut `frame` into even ranges of `order`."""
+    return BlockSample.of(frame).ranges(order)
 
-def hot_key_blocks(
-    frame: DataFrame, key: str, order: Sequence[str] = (), children: DataFrame | None = None
-) -> Blocks:
-    """Like `range_blocks`, but only keys with more than a block's worth of rows are cut."""
-    cuts = _cuts(frame, [key, *order], children)
-    cuts_per_key = Counter(cut[key] for cut in cuts if key in cut)
-    hot_keys = {value for value, count in cuts_per_key.items() if count > 1}
-    hot_cuts = [cut for cut in cuts if cut.get(key) in hot_keys]
-    return Blocks([key, *order], hot_cuts, sorted(hot_keys))
+
+def hot_key_blocks(frame: DataFrame, key: str, order: Sequence[str] = ()) -> Blocks:
+    """Blocks that cut only the keys with more than a block's worth of rows."""
+    return BlockSample.of(frame).hot_keys(key, order)
 
 
 def tie_blocks(frame: DataFrame, moment: str, row_id: str) -> Blocks:
     """Range blocks in which an integer moment that spans several shares none with other moments."""
     order = [moment, row_id]
     cuts: list[Cut] = []
-    for value, group in groupby(_cuts(frame, order), key=lambda cut: cut.get(moment)):
+    for value, group in groupby(range_blocks(frame, order).cuts, key=lambda cut: cut.get(moment)):
         tied = list(group)
         # A cut without an id lies just behind all rows of its moment.
         if value is None:
@@ -133,43 +162,36 @@ def tie_blocks(frame: DataFrame, moment: str, row_id: str) -> Blocks:
     return Blocks(order, cuts)
 
 
-def _cuts(
-    frame: DataFrame, order: Sequence[str], children: DataFrame | None = None
-) -> Sequence[Cut]:
+def _block_limits(frame: DataFrame) -> tuple[int, int, int]:
+    """The least and the most rows of a block, and the number of blocks that fills the cluster."""
     spark = frame.sparkSession
-    min_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    most_blocks = min(BLOCKS_PER_PARTITION * shuffle_partitions(spark), MAX_BLOCKS)
-    return _sample_cuts(frame, tuple(order), children, min_rows, most_blocks)
+    return (
+        int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))),
+        int(spark.conf.get(MAX_BLOCK_ROWS_SETTING, str(DEFAULT_MAX_BLOCK_ROWS))),
+        BLOCKS_PER_PARTITION * shuffle_partitions(spark),
+    )
 
 
+# The steps of a job often cut the same frame the same way, so the latest results are remembered.
 @lru_cache(maxsize=8)
-def _sample_cuts(
-    frame: DataFrame,
-    order: tuple[str, ...],
-    children: DataFrame | None,
-    min_rows: int,
-    most_blocks: int,
-) -> Sequence[Cut]:
-    """Evenly spaced positions in the sort order, from about `SAMPLES_PER_BLOCK` rows per block.
-
-    The steps of a job often cut the same frame the same way, so the latest results are remembered.
-    """
-    population = frame if children is None else children.select(order[-1])
-    row_count = population.count()
-    blocks = min(row_count // min_rows, most_blocks)
+def _draw_sample(frame: DataFrame, limits: tuple[int, int, int]) -> BlockSample:
+    min_rows, max_rows, wanted = limits
+    row_count = frame.count()
+    blocks = max(min(row_count // min_rows, wanted), -(-row_count // max_rows))
     if blocks < 2:
-        return []
+        return BlockSample(frame)
     stride = min(SAMPLES_PER_BLOCK, row_count // blocks)
-    sample = population.sample(blocks * stride / row_count, seed=0)
-    if children is not None:
-        sample = frame.join(F.broadcast(sample), order[-1])
-    in_order = F.sort_array(F.collect_list(_position(order)))
-    cuts = F.filter(in_order, lambda _, index: (index + 1) % stride == 0)
-    to_microseconds = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return json.loads(sample.agg(F.to_json(cuts, to_microseconds)).first()[0])
+    return BlockSample(frame.sample(blocks * stride / row_count, seed=0), stride, blocks)
 
 
-def _position(order: Sequence[str]) -> Column:
-    """A struct that compares like the sort order, with nulls last."""
-    pairs = ((F.col(name).isNull(), F.col(name)) for name in order)
-    return F.struct(*(part for pair in pairs for part in pair))
+@lru_cache(maxsize=8)
+def _cuts(sample: BlockSample, order: tuple[str, ...]) -> Sequence[Cut]:
+    """Every `stride`-th sampled position in the sort order."""
+    if not sample.stride:
+        return []
+    place = F.row_number().over(Window.orderBy(*map(F.asc_nulls_last, order)))
+    placed = sample.rows.select(place.alias("place"), F.struct(*order).alias("cut"))
+    cuts = F.sort_array(F.collect_list(F.struct("place", "cut")))["cut"]
+    to_microseconds = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    spaced = placed.where(F.col("place") % sample.stride == 0)
+    return json.loads(spaced.agg(F.to_json(cuts, to_microseconds)).first()[0])

@@ -9,13 +9,13 @@ from tipsight.concurrency import side_by_side
 from tipsight.operators.baskets import ALCOHOL, basket_columns, calendar_columns
 from tipsight.operators.blocks import BLOCK
 from tipsight.operators.frames import named
-from tipsight.operators.gaps import gap_hours, median_gap, with_gap_micros
+from tipsight.operators.gaps import gap_hours, median_of_stored_gaps, with_gap_micros
 from tipsight.operators.joins import join_large
 from tipsight.operators.labels import DEFAULT_TIP_RATE, with_tips
-from tipsight.operators.line_history import category_history, product_history
+from tipsight.operators.line_history import LineBlocks, category_history, product_history
 from tipsight.operators.tip_history import user_blocks
 from tipsight.operators.users import habit_aggregates, purchase_columns
-from tipsight.sources.storage import materialize
+from tipsight.sources.storage import Keep, Workspace, materialize
 
 # The feature columns, in the order of the saved table.
 FEATURES = (
@@ -61,38 +61,42 @@ def feature_table(
     *,
     default_rate: float = DEFAULT_TIP_RATE,
     alcohol: str = ALCOHOL,
+    keep: Keep = materialize,
 ) -> DataFrame:
-    """Every order with its basket, calendar, user and tip-history features and its label.
+    """Every order with its basket, calendar, user and tip-history features and its label, stored.
 
-    The lines, by far the largest input, are reduced to one stored row per order. Everything about
-    users is then derived from those rows.
+    The lines, by far the largest input, are reduced to one row per order. Everything about users
+    is then derived from those rows.
     """
     spark = orders.sparkSession
+    with Workspace(spark) as work:
 
-    def reduce_lines() -> DataFrame:
-        categories, products = side_by_side(
-            spark,
-            lambda: category_history(orders, lines, tips, default_rate, alcohol),
-            lambda: product_history(orders, lines, tips, default_rate).drop("n_rated"),
-        )
-        baskets = join_large(categories, products, "order_id")
-        return materialize(join_large(with_tips(orders, tips), baskets, "order_id", "left"))
+        def place_orders() -> DataFrame:
+            blocks = user_blocks(orders)
+            return work.materialize(with_gap_micros(blocks.assign(with_tips(orders, tips)), blocks))
 
-    per_order, median_hours = side_by_side(
-        spark, reduce_lines, lambda: median_gap(orders).first().median_hours
-    )
-    blocks = user_blocks(orders)
-    per_order = blocks.assign(per_order)
-    users = _users_by_block(per_order, median_hours)
-    joined = join_large(with_gap_micros(per_order, blocks), users, ["user_id", BLOCK])
-    counts = map(F.col, ("n_lines", "n_alcohol", "n_departments", "n_aisles"))
-    order_features = {
-        **basket_columns(*counts),
-        **calendar_columns(),
-        "order_time_since_last_hours": gap_hours(median_hours),
-        "user_product_tip_prob": F.coalesce("user_product_tip_prob", F.lit(default_rate)),
-    }
-    return joined.withColumns(order_features).select(*FEATURE_TABLE_COLUMNS)
+        timeline, blocks = side_by_side(spark, place_orders, lambda: LineBlocks.of(orders, lines))
+
+        def reduce_lines() -> DataFrame:
+            tipped = timeline.drop(BLOCK, "gap_micros")
+            categories = category_history(tipped, lines, blocks, default_rate, alcohol)
+            products = product_history(tipped, lines, blocks, default_rate).drop("n_rated")
+            baskets = join_large(categories, products, "order_id")
+            return work.materialize(join_large(timeline, baskets, "order_id", "left"))
+
+        per_order, median = side_by_side(
+            spark, reduce_lines, lambda: median_of_stored_gaps(timeline)
+        )
+        users = _users_by_block(per_order, median.median_hours)
+        counts = map(F.col, ("n_lines", "n_alcohol", "n_departments", "n_aisles"))
+        order_features = {
+            **basket_columns(*counts),
+            **calendar_columns(),
+            "order_time_since_last_hours": gap_hours(median.median_hours),
+            "user_product_tip_prob": F.coalesce("user_product_tip_prob", F.lit(default_rate)),
+        }
+        joined = join_large(per_order, users, ["user_id", BLOCK])
+        return keep(joined.withColumns(order_features).select(*FEATURE_TABLE_COLUMNS))
 
 
 def _users_by_block(per_order: DataFrame, median_hours: float | None) -> DataFrame:

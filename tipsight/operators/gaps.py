@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tipsight.functions.calendar import MICROS_PER_HOUR, micros_between
 from tipsight.operators.blocks import Blocks
+from tipsight.operators.frames import literal_rows
 from tipsight.operators.median import exact_median
 from tipsight.operators.sequences import with_lags
 from tipsight.operators.tip_history import TIME_ORDER, user_blocks
+from tipsight.sources.storage import Workspace
 
 # The typical gap assumed when there are no orders at all.
 FALLBACK_GAP_HOURS = 24.0
@@ -31,8 +33,16 @@ def gap_hours(default_hours: float | None) -> Column:
 
 def median_gap(orders: DataFrame) -> DataFrame:
     """One row with `n_gaps` and their exact `median_hours`, over all users."""
-    gaps = with_gap_micros(orders, user_blocks(orders))
-    return _in_hours(exact_median(gaps, "gap_micros"), orders)
+    with Workspace(orders.sparkSession) as work:
+        gaps = with_gap_micros(orders, user_blocks(orders)).select("gap_micros")
+        median = median_of_stored_gaps(work.materialize(gaps))
+    columns = {"n_gaps": "bigint", "median_hours": "double"}
+    return literal_rows(orders.sparkSession, [median], columns)
+
+
+def median_of_stored_gaps(gaps: DataFrame) -> Row:
+    """The row of `median_gap`, from a stored result of `with_gap_micros`."""
+    return _in_hours(exact_median(gaps, "gap_micros"), gaps).first()
 
 
 def approximate_median_gap(orders: DataFrame, rank_error: float = 1e-4) -> DataFrame:

@@ -9,25 +9,54 @@ the later ones see their own order's tip, and the rates flatter a model that is
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipsight.concurrency import side_by_side
 from tipsight.functions.calendar import epoch_micros
 from tipsight.functions.numeric import ratio_or_zero, reciprocal_sum
 from tipsight.operators.baskets import ALCOHOL
-from tipsight.operators.blocks import BLOCK, Blocks, hot_key_blocks, range_blocks, tie_blocks
+from tipsight.operators.blocks import BLOCK, Blocks, BlockSample, tie_blocks
 from tipsight.operators.frames import one_row_each
 from tipsight.operators.joins import join_large
 from tipsight.operators.labels import DEFAULT_TIP_RATE, with_tips
 from tipsight.operators.sequences import with_running_totals_per_item, with_totals_before_moment
 from tipsight.operators.tip_history import TIME_ORDER
+from tipsight.sources.storage import Workspace
+
+PRIOR_RATES = {"department": "prior_dept_tip_rate", "aisle": "prior_aisle_tip_rate"}
+
+
+@dataclass(frozen=True)
+class LineBlocks:
+    """Even shares of the lines: in time, within very active users, and within outsized orders."""
+
+    by_time: Blocks
+    by_user: Blocks
+    by_order: Blocks
+
+    @classmethod
+    def of(cls, orders: DataFrame, lines: DataFrame) -> LineBlocks:
+        """All three from one count and one sample of the lines."""
+        with Workspace(lines.sparkSession) as work:
+            sample = BlockSample.of(lines.select("order_id")).stored(work)
+            placed = sample.of_parents(orders, "order_id").stored(work)
+            return cls(
+                *side_by_side(
+                    lines.sparkSession,
+                    lambda: placed.ranges(TIME_ORDER),
+                    lambda: placed.hot_keys("user_id", TIME_ORDER),
+                    lambda: sample.hot_keys("order_id"),
+                )
+            )
 
 
 def category_history(
-    orders: DataFrame,
+    tipped_orders: DataFrame,
     lines: DataFrame,
-    tips: DataFrame,
+    blocks: LineBlocks,
     default_rate: float = DEFAULT_TIP_RATE,
     alcohol: str = ALCOHOL,
 ) -> DataFrame:
@@ -39,8 +68,8 @@ def category_history(
     def count_distinct(item: str) -> Column:
         return F.count_if(F.col(item).isNotNull() & ~F.col(f"{item}_repeated"))
 
-    blocks = range_blocks(orders, TIME_ORDER, children=lines)
-    history = _history(with_tips(orders, tips), lines, ["department", "aisle"], [], blocks)
+    counted = _counted(lines, blocks.by_order)
+    history = _history(tipped_orders, counted, ["department", "aisle"], [], blocks.by_time)
     per_order = history.groupBy(BLOCK, "order_id").agg(
         _mean_rate("department", default_rate).alias("order_dept_tip_rate"),
         _mean_rate("aisle", default_rate).alias("order_aisle_tip_rate"),
@@ -53,14 +82,17 @@ def category_history(
 
 
 def product_history(
-    orders: DataFrame, lines: DataFrame, tips: DataFrame, default_rate: float = DEFAULT_TIP_RATE
+    tipped_orders: DataFrame,
+    lines: DataFrame,
+    blocks: LineBlocks,
+    default_rate: float = DEFAULT_TIP_RATE,
 ) -> DataFrame:
     """For each order with lines, its user's mean rate for its products.
 
     `n_rated` counts the lines behind that mean, and `n_new_products` the first purchases.
     """
-    blocks = hot_key_blocks(orders, "user_id", TIME_ORDER, children=lines)
-    history = _history(with_tips(orders, tips), lines, ["product_id"], ["user_id"], blocks)
+    counted = _counted(lines, blocks.by_order)
+    history = _history(tipped_orders, counted, ["product_id"], ["user_id"], blocks.by_user)
     per_order = history.groupBy("user_id", BLOCK, "order_id").agg(
         _rated_lines("product_id").alias("n_rated"),
         _mean_rate("product_id", default_rate).alias("user_product_tip_prob"),
@@ -73,7 +105,7 @@ def prior_order_rates(
     orders: DataFrame, lines: DataFrame, tips: DataFrame, default_rate: float = DEFAULT_TIP_RATE
 ) -> DataFrame:
     """Department and aisle tip rates of every order, from strictly earlier orders, each once."""
-    rates = {"department": "prior_dept_tip_rate", "aisle": "prior_aisle_tip_rate"}
+    rates = PRIOR_RATES
     names = lines.groupBy("order_id").agg(*(F.collect_set(kind).alias(kind) for kind in rates))
     timed = orders.withColumn("moment", epoch_micros(F.col("order_date")))
     blocks = tie_blocks(timed, "moment", "order_id")
@@ -102,7 +134,7 @@ def prior_order_rates(
 
 def _history(
     tipped_orders: DataFrame,
-    lines: DataFrame,
+    counted_lines: DataFrame,
     items: Sequence[str],
     keys: Sequence[str],
     blocks: Blocks,
@@ -110,7 +142,7 @@ def _history(
     """The lines with their items' earlier lines and tips. Each order stays in one partition."""
     placed = blocks.assign(tipped_orders.fillna({"tip": 0}))
     return with_running_totals_per_item(
-        join_large(_counted(lines), placed, "order_id"),
+        join_large(counted_lines, placed, "order_id"),
         {"lines": F.col("n_lines"), "tips": F.col("n_lines") * F.col("tip")},
         items,
         keys=keys,
@@ -119,13 +151,13 @@ def _history(
     )
 
 
-def _counted(lines: DataFrame) -> DataFrame:
+def _counted(lines: DataFrame, by_order: Blocks) -> DataFrame:
     """The lines in a form whose orders each fit one task. A row stands for `n_lines` lines.
 
     Only in an outsized order are equal lines merged, which leaves it no more rows than the
     catalogue has entries. Without such an order this costs no shuffle.
     """
-    is_outsized = hot_key_blocks(lines, "order_id").is_cut()
+    is_outsized = by_order.is_cut()
     lines = lines.select("order_id", "product_id", "department", "aisle")
     ordinary = lines.where(~is_outsized).withColumn("n_lines", F.lit(1).cast("bigint"))
     merged = lines.where(is_outsized).groupBy(lines.columns).agg(F.count("*").alias("n_lines"))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipsight.functions.numeric import clip
-from tipsight.sources.storage import materialize
 
 # Histogram buckets per factor of e in the first pass: at most 45,000 for all of bigint.
 _LOG_RESOLUTION = 1024
@@ -14,14 +13,14 @@ MAX_BUCKETS = 65_536
 
 
 def exact_median(frame: DataFrame, column: str, max_buckets: int = MAX_BUCKETS) -> DataFrame:
-    """One row with `n_values` and `median` of a non-negative bigint column, ignoring nulls.
+    """One row with `n_values` and `median` of a stored non-negative bigint column, ignoring nulls.
 
     The built-in `median` gathers every distinct value in one buffer. Here histograms narrow down
     the range that holds the middle until its values are few enough to be counted one by one.
     Clamping the other values to the ends of that range leaves the median where it is.
     """
     value = F.col("value")
-    values = materialize(frame.select(F.col(column).alias("value")).dropna())
+    values = frame.select(F.col(column).alias("value")).dropna()
     middle = _middle_buckets(values, F.floor(F.log1p(value) * _LOG_RESOLUTION)).first()
     while middle.n_values:
         values = values.select(clip(value, middle.low, middle.high).alias("value"))

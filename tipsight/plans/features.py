@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tipsight.errors import CheckFailed
 from tipsight.operators.feature_table import FEATURE_TABLE_COLUMNS, feature_table
 from tipsight.operators.labels import DEFAULT_TIP_RATE
+from tipsight.operators.point_in_time import point_in_time_features
 from tipsight.plans.checks import require_usable, warn_of_orphan_lines
 from tipsight.sources.csv_files import write_csv
 from tipsight.sources.inputs import Inputs
 from tipsight.sources.schemas import require_columns
-from tipsight.sources.storage import child, materialize
+from tipsight.sources.storage import Workspace, child, store
 
 FEATURES_FILE = "features.csv"
+POINT_IN_TIME_TABLE = "point_in_time_features"
 
 
 def build_features(
@@ -25,9 +27,7 @@ def build_features(
     An earlier file is replaced only once the new table has all its columns and a row per order.
     """
     row_counts = require_usable(inputs)
-    table = materialize(
-        feature_table(inputs.orders, inputs.lines, inputs.tips, default_rate=default_rate)
-    )
+    table = feature_table(inputs.orders, inputs.lines, inputs.tips, default_rate=default_rate)
 
     require_columns(table, FEATURE_TABLE_COLUMNS, "the feature table")
     rows, lines_used = table.agg(F.count("*"), F.sum("order_product_count")).first()
@@ -37,3 +37,16 @@ def build_features(
 
     write_csv(table, child(output, FEATURES_FILE))
     return table
+
+
+def build_point_in_time_features(inputs: Inputs, output: str) -> DataFrame:
+    """Store what was known of each order's user before it, as `point_in_time_features`.
+
+    An earlier table is replaced only once the new one has a row per order.
+    """
+    orders = require_usable(inputs)["orders"]
+    with Workspace(inputs.spark) as work:
+        table = point_in_time_features(inputs.orders, inputs.lines, inputs.tips, work)
+        if (rows := table.count()) != orders:
+            raise CheckFailed(f"The point-in-time features have {rows} rows for {orders} orders")
+        return store(table, child(output, POINT_IN_TIME_TABLE))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tipsight.functions import calendar
 from tipsight.operators import baskets, gaps, line_history, users
 from tipsight.operators.frames import named
+from tipsight.operators.labels import with_tips
 from tipsight.plans.checks import count_orphan_lines, warn_of_orphan_lines
-from tipsight.plans.features import build_features
+from tipsight.plans.features import build_features, build_point_in_time_features
 from tipsight.queries.sql_parts import EARLIER_ROWS, GAPS, ORDERS_WITH_TIPS
 from tipsight.sources.inputs import Inputs
 from tipsight.sources.storage import scratch_folder
@@ -147,11 +148,15 @@ FROM habits
 
 def order_category_tip_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How all earlier lines from each order's departments and aisles were tipped."""
-    inputs = Inputs(spark, folder)
-    history = line_history.category_history(inputs.orders, inputs.lines, inputs.tips)
+    history = line_history.category_history(*_tipped_lines(Inputs(spark, folder)))
     return history.select("order_id", "order_dept_tip_rate", "order_aisle_tip_rate")
 
 
+def _tipped_lines(inputs: Inputs) -> tuple[DataFrame, DataFrame, line_history.LineBlocks]:
+    blocks = line_history.LineBlocks.of(inputs.orders, inputs.lines)
+    return with_tips(inputs.orders, inputs.tips), inputs.lines, blocks
+
+
 def _line_rate(kind: str) -> str:
     return f"""avg(coalesce(tip, 0)) OVER (
             PARTITION BY {kind} ORDER BY order_date NULLS LAST, order_id {EARLIER_ROWS})"""
@@ -174,7 +179,7 @@ def user_product_tip_probability(spark: SparkSession, folder: str) -> DataFrame:
     """How each order's user tipped when buying its products before."""
     inputs = Inputs(spark, folder)
     warn_of_orphan_lines(count_orphan_lines(inputs))
-    history = line_history.product_history(inputs.orders, inputs.lines, inputs.tips)
+    history = line_history.product_history(*_tipped_lines(inputs))
     return history.select("order_id", "n_rated", "user_product_tip_prob")
 
 
@@ -237,3 +242,44 @@ LEFT JOIN ({ORDER_CATEGORY_TIP_RATES_SQL}) USING (order_id)
 LEFT JOIN ({USER_PRODUCT_TIP_PROBABILITY_SQL}) USING (order_id)
 LEFT JOIN order_tips USING (order_id)
 """
+
+
+def point_in_time_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, check and store what was known of each order's user just before it was placed."""
+    return build_point_in_time_features(Inputs(spark, folder), scratch_folder(spark, "features"))
+
+
+def _commonest(part: str, default: int) -> str:
+    counts = f"map_entries(list_histogram(list({part}) OVER history))"
+    ranked = f"list_transform({counts}, lambda e: [-e.value::INT, e.key])"
+    return f"coalesce(list_min({ranked})[2], {default})::INT"
+
+
+POINT_IN_TIME_FEATURES_JOB_SQL = f"""
+WITH {ORDERS_WITH_TIPS},
+baskets AS (
+    SELECT order_id, list(product_id) AS products,
+        count(*) FILTER (department = 'alcohol') AS alcohol
+    FROM order_lines GROUP BY order_id
+),
+known AS (
+    SELECT order_id, user_id, tip, count(*) OVER history AS prior_orders,
+        coalesce(flatten(list(products) OVER history), []) AS bought,
+        coalesce(sum(alcohol) OVER history, 0)::BIGINT AS prior_alcohol_lines,
+        {_commonest("hour(order_date)", 12)} AS prior_frequent_hour,
+        {_commonest("isodow(order_date) - 1", 0)} AS prior_frequent_dow,
+        {_commonest("month(order_date)", 1)} AS prior_frequent_month,
+        epoch_us(max(order_date) OVER history) - epoch_us(min(order_date) OVER history) AS span,
+        coalesce(avg(tip) OVER history, 0.500111) AS prior_tip_rate
+    FROM tipped LEFT JOIN baskets USING (order_id)
+    WINDOW history AS (
+        PARTITION BY user_id, order_date IS NULL ORDER BY coalesce(epoch_us(order_date), 0)
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT order_id, user_id, prior_orders, len(bought) AS prior_lines, prior_alcohol_lines,
+    len(list_distinct(bought)) AS prior_unique_products,
+    prior_unique_products / nullif(prior_lines, 0) AS prior_unique_ratio,
+    prior_frequent_hour, prior_frequent_dow, prior_frequent_month,
+    span / 3.6e9 / nullif(prior_orders - 1, 0) AS prior_interval_hours, prior_tip_rate, tip
+FROM known
+"""
