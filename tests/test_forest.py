@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -8,17 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import orders_in_sequence
-from tests.support import read_saved_csv, rows_of, run_sql
+from tests.support import read_saved_csv, rows_of, run_sql, settings
 from tipsight import InputError, Inputs, NotEnoughData
 from tipsight.models.forest import Forest, ForestSettings
 from tipsight.operators.feature_table import feature_table
 from tipsight.operators.labels import with_subset, with_tips
 from tipsight.plans import prediction
+from tipsight.plans.chosen_features import train_stored_forest
 from tipsight.plans.features import FEATURES_FILE
 from tipsight.plans.full_run import run_everything
 from tipsight.queries import models
 from tipsight.queries.features import FEATURE_TABLE_JOB_SQL
-from tipsight.sources.storage import materialize
 
 # Enough for the tests of what a job reads and writes; accuracy is tested with the full forest.
 SMALL_FOREST = ForestSettings(trees=5, depth=4)
@@ -27,7 +29,7 @@ SMALL_FOREST = ForestSettings(trees=5, depth=4)
 @pytest.fixture(scope="module")
 def features(spark, awkward_folder):
     inputs = Inputs(spark, awkward_folder)
-    return materialize(feature_table(inputs.orders, inputs.lines, inputs.tips))
+    return feature_table(inputs.orders, inputs.lines, inputs.tips)
 
 
 def open_template_rows(folder):
@@ -63,15 +65,90 @@ def test_the_forest_beats_its_best_single_feature_on_held_out_orders(spark, medi
     assert "row_name=macro" in job_log.text
 
 
-def test_training_does_not_depend_on_the_layout_of_the_rows(features):
-    first, second = (
-        rows_of(Forest.train(rows, SMALL_FOREST).score(features), "order_id", "tip_proba")
-        for rows in (features, features.repartition(7))
-    )
-    assert first == second
+@pytest.fixture(scope="module")
+def many_orders(spark):
+    """Enough orders for several tasks, whose tips follow one of two features with some noise."""
+    orders = spark.range(30_000).toDF("order_id")
+    draws = {name: F.pmod(F.xxhash64(F.lit(name), "order_id"), F.lit(100)) for name in "xyz"}
+    return orders.withColumns(draws).selectExpr("order_id", "x", "y", "int(2 * x + z > 150) AS tip")
+
+
+def test_training_depends_on_neither_the_layout_nor_the_session(spark, many_orders):
+    chosen = replace(SMALL_FOREST, feature_columns=("x", "y"))
+
+    def scores(partitions):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            forest = Forest.train(many_orders.repartition(partitions), chosen)
+            return rows_of(forest.score(many_orders), "order_id", "tip_proba")
+
+    first = scores(1)
+    assert first == scores(7)
     assert all(probability is not None for _, probability in first)
 
 
+def test_a_bounded_fit_still_scores_every_order_and_can_be_stored(
+    spark, many_orders, output, job_log
+):
+    bounded = replace(SMALL_FOREST, feature_columns=("x", "y"), max_training_rows=1000)
+    trained = Forest.train(many_orders, bounded)
+    used = int(re.search(r"fitted on (\d+) of 30000", job_log.text)[1])
+    assert used == pytest.approx(1000, rel=0.1)
+
+    trained.save(output)
+    stored = Forest.load(spark, output)
+    scores = stored.score(many_orders)
+    assert rows_of(scores) == rows_of(trained.score(many_orders))
+    assert scores.where("predicted = tip").count() > 0.8 * 30_000
+    with pytest.raises(InputError, match=": y"):
+        stored.score(many_orders.drop("y"))
+
+
+def test_forests_on_chosen_features(spark, medium_folder, job_log):
+    scores = models.chosen_features_forest_job(spark, medium_folder).toPandas()
+    orders = orders_in_sequence(medium_folder)
+    for lag in (1, 2):
+        orders[f"lag{lag}"] = orders.groupby("user_id").tip.shift(lag).fillna(-1)
+    by_list = dict(list(scores.merge(orders.drop(columns="tip")).groupby("feature_set")))
+    areas = {}
+    for name, rows in by_list.items():
+        assert sorted(rows.order_id) == sorted(orders.order_id)
+        assert rows.tip_proba.between(0, 1).all()
+        test, training = rows[rows.is_test], rows[~rows.is_test].dropna(subset="tip")
+        assert np.mean(test.predicted == test.tip) >= np.mean((test.lag1 == 1) == test.tip) - 0.05
+        ranks = training.tip_proba.rank()
+        areas[name] = ranks[training.tip == 1].mean()
+    assert areas["leak_free"] > areas["history"]
+    assert by_list["history"].groupby(["lag1", "lag2"]).tip_proba.nunique().max() == 1
+    assert job_log.text.count("row_name=macro") == 2
+
+
+def test_any_offered_feature_can_be_chosen_and_others_are_named(spark, small_folder, output):
+    inputs = Inputs(spark, small_folder)
+    names = ("tip_lag3", "prior_tip_rate", "user_product_tip_prob", "order_placed_dow")
+    scores = train_stored_forest(inputs, output, replace(SMALL_FOREST, feature_columns=names))
+    assert Forest.load(spark, f"{output}/forest").feature_columns == names
+    saved = read_saved_csv(Path(output) / prediction.PREDICTIONS_FILE).sort_values("order_id")
+    unlabelled = scores.where("tip IS NULL")
+    np.testing.assert_array_equal(saved, rows_of(unlabelled, "order_id", "predicted"))
+    with pytest.raises(InputError, match="weather, tip$"):
+        train_stored_forest(inputs, output, ForestSettings(feature_columns=("weather", "tip")))
+
+
+def test_both_models_come_close_to_the_previous_tip_on_hidden_orders(spark, medium_folder):
+    comparison = models.last_order_model_comparison(spark, medium_folder)
+    results = {row.model_name: row for row in comparison.collect()}
+    assert results["forest"].n_test >= 1000
+    assert min(row.accuracy for row in results.values()) >= results["previous_tip"].accuracy - 0.1
+
+
+def test_the_template_carries_the_holdout_accuracy(spark, medium_folder, job_log):
+    template = models.tip_prediction_job(spark, medium_folder)
+    (accuracy,) = {row.holdout_accuracy for row in template.collect()}
+    table = run_sql(medium_folder, FEATURE_TABLE_JOB_SQL).to_pandas().dropna(subset="tip")
+    assert np.mean((table.user_product_tip_prob > 0.5) == table.tip) - 0.05 <= accuracy < 1
+    assert f"Holdout accuracy: {accuracy}" in job_log.text
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_forest_that_saw_one_class_predicts_it(features, label):
     forest = Forest.train(features.where(F.col("tip") == label), SMALL_FOREST)

@@ -7,7 +7,8 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from tipsight.errors import CheckFailed, InputError, NotEnoughData
 from tipsight.plans import (
     autoregression,
     checks,
+    chosen_features,
     features,
     forecasts,
     full_run,
@@ -42,6 +44,8 @@ JOBS: dict[str, Callable[..., Any]] = {
     "ingest-orders": ingestion.ingest_order_texts,
     "ingest-lines": ingestion.ingest_line_records,
     "features": features.build_features,
+    "point-in-time-features": features.build_point_in_time_features,
+    "train-forest": chosen_features.train_stored_forest,
     "predict": prediction.predict_template,
     "submit": prediction.submit_predictions,
     "compare-models": prediction.compare_on_latest_orders,
@@ -82,12 +86,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        result, is_stored = _run(options)
-        for name, table in _tables(result).items():
-            if options.output and not is_stored:
-                table = store(table, child(options.output, name))
-            print(f"{name}:")
-            table.show()
+        with _run(options) as (result, is_stored):
+            for name, table in _tables(result).items():
+                if options.output and not is_stored:
+                    table = store(table, child(options.output, name))
+                print(f"{name}:")
+                table.show()
     except (InputError, CheckFailed, NotEnoughData) as refusal:
         raise SystemExit(f"tipsight: {refusal}") from refusal
 
@@ -100,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data", help="folder with the inputs under their usual names")
         command.add_argument("--output", required=_stores_output(job), help="folder for results")
+        command.add_argument("--zone", default="UTC", help="for times stored as instants (UTC)")
         for table in INPUT_TABLES:
             command.add_argument(_flag(table), metavar="PATH", help="if it is not in --data")
         _add_options(command, job)
@@ -116,42 +121,46 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, function: Callable[..., Any]) -> None:
-    """An option for each parameter with a default, and for each field of a settings object."""
-    hints = typing.get_type_hints(function)
-    for name, default in _defaults(function).items():
+def _add_options(command: argparse.ArgumentParser, source: Any) -> None:
+    """An option for each of a job's defaults, and for each field of a settings object."""
+    hints = typing.get_type_hints(type(source) if dataclasses.is_dataclass(source) else source)
+    for name, default in _defaults(source).items():
         if dataclasses.is_dataclass(default):
-            _add_options(command, type(default))
+            _add_options(command, default)
         elif isinstance(default, bool):
             command.add_argument(_flag(name), action="store_true")
+        elif isinstance(default, tuple):
+            command.add_argument(_flag(name), nargs="+", default=default, metavar="NAME")
         else:
             kind = (typing.get_args(hints[name]) or [hints[name]])[0]
             command.add_argument(_flag(name), type=kind, default=default, help="(%(default)s)")
 
 
-def _chosen(options: argparse.Namespace, function: Callable[..., Any]) -> dict[str, Any]:
-    """The values of the options that `_add_options` made for a function."""
+def _chosen(options: argparse.Namespace, source: Any) -> dict[str, Any]:
+    """The values of the options that `_add_options` made for a job or a settings object."""
     return {
         name: (
-            dataclasses.replace(default, **_chosen(options, type(default)))
+            dataclasses.replace(default, **_chosen(options, default))
             if dataclasses.is_dataclass(default)
             else getattr(options, name)
         )
-        for name, default in _defaults(function).items()
+        for name, default in _defaults(source).items()
     }
 
 
-def _run(options: argparse.Namespace) -> tuple[Any, bool]:
+@contextmanager
+def _run(options: argparse.Namespace) -> Iterator[tuple[Any, bool]]:
+    """The result of a command, and whether the command has stored it."""
     spark = build_session()
     mute_single_window_warnings(spark)
     if options.command == "query":
-        return all_queries()[options.name](spark, options.data), False
+        yield all_queries()[options.name](spark, options.data), False
+        return
     job = JOBS[options.command]
     locations = {name: getattr(options, name) for name in INPUT_TABLES if getattr(options, name)}
-    inputs = Inputs(spark, options.data, **locations)
-    if _stores_output(job):
-        return job(inputs, options.output, **_chosen(options, job)), True
-    return job(inputs, **_chosen(options, job)), False
+    output = [options.output] if _stores_output(job) else []
+    with Inputs(spark, options.data, options.zone, **locations) as inputs:
+        yield job(inputs, *output, **_chosen(options, job)), bool(output)
 
 
 def _tables(result: Any) -> Mapping[str, DataFrame]:
@@ -160,8 +169,10 @@ def _tables(result: Any) -> Mapping[str, DataFrame]:
     return {"result": result} if isinstance(result, DataFrame) else vars(result)
 
 
-def _defaults(function: Callable[..., Any]) -> dict[str, Any]:
-    parameters = inspect.signature(function).parameters.values()
+def _defaults(source: Any) -> dict[str, Any]:
+    if dataclasses.is_dataclass(source):
+        return vars(source)
+    parameters = inspect.signature(source).parameters.values()
     return {one.name: one.default for one in parameters if one.default is not one.empty}
 
 

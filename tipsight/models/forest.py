@@ -1,55 +1,70 @@
-"""The random forest on the feature table."""
+"""The random forest on numeric features of orders."""
 
 from __future__ import annotations
 
+import json
+import math
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipsight.errors import NotEnoughData
+from tipsight.errors import InputError, NotEnoughData
 from tipsight.operators.feature_table import FEATURES, RATE_FEATURES
-from tipsight.operators.labels import DEFAULT_TIP_RATE, SEED, predicted_tip
-from tipsight.session import shuffle_partitions
+from tipsight.operators.labels import DEFAULT_TIP_RATE, SEED, only_labelled, predicted_tip
+from tipsight.reporting import log
 from tipsight.sources.schemas import require_columns
+from tipsight.sources.storage import SharedPath
 
-# Fewer orders than this are not worth a task, which has to report statistics for every tree node.
-_MIN_ROWS_PER_TASK = 10_000
+# A task reports statistics for every tree node, which costs about as much as scanning this many
+# orders. Scanning and reporting then take least time with the square root of their ratio as tasks.
+_ROWS_WORTH_A_TASK = 3_000
+_DESCRIPTION = "forest.json"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the forest. Each level of depth costs a pass over the training orders."""
+    """The size of the forest, and the numeric columns that it learns from.
+
+    Each level of depth costs a pass over the training orders. If there are more of them than
+    `max_training_rows`, about that many are picked for the fit by a seeded hash of their ids.
+    """
 
     trees: int = 100
     depth: int = 10
     seed: int = SEED
+    max_training_rows: int = 10_000_000
+    feature_columns: tuple[str, ...] = FEATURES
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest. `model` is the MLlib model, which can be saved and loaded as usual."""
+    """A trained MLlib `model` and the columns that it reads."""
 
     model: RandomForestClassificationModel
+    feature_columns: tuple[str, ...]
 
     @classmethod
     def train(cls, features: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
-        """Train on the labelled rows of a stored feature table."""
-        require_columns(features, ["order_id", *FEATURES, "tip"], "the feature table")
-        labelled = features.where(F.col("tip").isNotNull())
-        row_count = labelled.count()
-        if not row_count:
-            raise NotEnoughData("There is no labelled order to train the forest on")
-        tasks = min(row_count // _MIN_ROWS_PER_TASK + 1, shuffle_partitions(features.sparkSession))
+        """Train on the labelled rows of a stored table. Its layout does not affect the model."""
+        names = tuple(settings.feature_columns)
+        require_columns(features, ["order_id", *names, "tip"], "the feature table")
+        labelled, row_count = _training_rows(features, settings)
+        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         # Bootstrap samples are drawn by position, so a fixed layout makes training repeatable,
         # also when a lost partition is recomputed.
-        laid_out = labelled.repartition(tasks, "order_id").sortWithinPartitions("order_id")
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        training = laid_out.select(
-            _feature_vector().alias("features"),
-            F.col("tip").cast("double").alias("label", metadata=two_classes),
+        training = (
+            labelled.select("order_id", _feature_array(names).alias("values"), "tip")
+            .repartition(math.isqrt(row_count // _ROWS_WORTH_A_TASK) + 1, "order_id")
+            .sortWithinPartitions("order_id")
+            .select(
+                array_to_vector("values").alias("features"),
+                F.col("tip").cast("double").alias("label", metadata=two_classes),
+            )
         )
         classifier = RandomForestClassifier(
             numTrees=settings.trees,
@@ -59,29 +74,57 @@ class Forest:
             # Remember each order's node between levels, instead of walking down every tree again.
             cacheNodeIds=True,
         )
-        laid_out.persist()
-        try:
-            return cls(classifier.fit(training).setRawPredictionCol("").setPredictionCol(""))
-        finally:
-            laid_out.unpersist()
+        return cls(classifier.fit(training).setRawPredictionCol("").setPredictionCol(""), names)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Forest:
+        folder = SharedPath(spark, location)
+        description = json.loads((folder / _DESCRIPTION).read_note() or "null")
+        if description is None:
+            raise InputError(f"No forest is stored in {location}")
+        model = RandomForestClassificationModel.load((folder / description["model"]).uri)
+        return cls(model, tuple(description["feature_columns"]))
+
+    def save(self, location: str) -> None:
+        """Store the forest with its columns. An earlier one counts until this one is complete."""
+        folder, name = SharedPath(SparkSession.active(), location), f"model-{uuid.uuid4().hex}"
+        self.model.save((folder / name).uri)
+        description = {"model": name, "feature_columns": self.feature_columns}
+        (folder / _DESCRIPTION).write_note(json.dumps(description))
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add `tip_proba`, the probability of a tip, and the `predicted` tip."""
-        require_columns(features, FEATURES, "the feature table")
-        scored = self.model.transform(features.withColumn("features", _feature_vector()))
+        require_columns(features, self.feature_columns, "the feature table")
+        vector = array_to_vector(_feature_array(self.feature_columns))
+        scored = self.model.transform(features.withColumn("features", vector))
         with_probability = scored.select(
             *features.columns, vector_to_array("probability")[1].alias("tip_proba")
         )
         return with_probability.withColumn("predicted", predicted_tip("tip_proba"))
 
 
-def _feature_vector() -> Column:
-    """The features, with the default for missing rates and 0 for other missing values.
+def _training_rows(features: DataFrame, settings: ForestSettings) -> tuple[DataFrame, int]:
+    rows = only_labelled(features)
+    count = rows.count()
+    if count > settings.max_training_rows:
+        draw = F.xxhash64(F.lit(settings.seed), F.lit("training"), "order_id") / 2.0**64 + 0.5
+        rows, available = rows.where(draw < settings.max_training_rows / count), count
+        count = rows.count()
+        log.info("The forest is fitted on %d of %d labelled orders", count, available)
+    if not count:
+        raise NotEnoughData("There is no labelled order to train the forest on")
+    return rows, count
+
+
+def _feature_array(names: Sequence[str]) -> Column:
+    """The features, in single precision to hide the last bits of sums, which depend on their order.
 
-    Single precision hides the last bits of a sum, which depend on the order of its terms.
+    Where the feature table has no value, that is the default rate or 0. Other features get -1, so
+    that a tree can tell an unknown earlier tip from none.
     """
-    filled = (
-        f"float(coalesce({name}, {DEFAULT_TIP_RATE if name in RATE_FEATURES else 0}))"
-        for name in FEATURES
-    )
-    return array_to_vector(F.expr(f"array({', '.join(filled)})"))
+
+    def filled(name: str) -> str:
+        missing = DEFAULT_TIP_RATE if name in RATE_FEATURES else 0 if name in FEATURES else -1
+        return f"float(nanvl(coalesce(double(`{name}`), {missing}), {missing}))"
+
+    return F.expr(f"array({', '.join(map(filled, names))})")

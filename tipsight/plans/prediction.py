@@ -22,7 +22,7 @@ from tipsight.reporting import log, report
 from tipsight.sources.csv_files import read_csv, write_csv
 from tipsight.sources.inputs import Inputs
 from tipsight.sources.schemas import require_columns
-from tipsight.sources.storage import child, materialize
+from tipsight.sources.storage import Workspace, child, materialize
 
 PREDICTIONS_FILE = "predictions.csv"
 
@@ -39,7 +39,7 @@ class ForestRun:
     def scores(self) -> DataFrame:
         """The labelled orders with `is_test`, `tip_proba` and the `predicted` tip."""
         is_test = F.col("subset") == "test"
-        scored = _score(self.forest, self.training).unionByName(self.unseen.where(is_test))
+        scored = score_subsets(self.forest, self.training).unionByName(self.unseen.where(is_test))
         return scored.select("order_id", "tip", is_test.alias("is_test"), "tip_proba", "predicted")
 
     def predictions(self) -> DataFrame:
@@ -66,13 +66,22 @@ def train_and_evaluate(features: DataFrame, forest: ForestSettings = ForestSetti
     features = with_subset(features, seed=forest.seed)
     training = features.where(F.col("subset") == "train")
     trained = Forest.train(training, forest)
-    unseen = materialize(_score(trained, features.where(F.col("subset") != "train")))
+    unseen = materialize(score_subsets(trained, features.where(F.col("subset") != "train")))
+    return ForestRun(trained, training, unseen, report_holdout(unseen))
 
-    outcomes = confusion_counts(unseen.where(F.col("subset") == "test"))
+
+def score_subsets(forest: Forest, features: DataFrame) -> DataFrame:
+    """Each order's `tip` and `subset`, with the forest's `tip_proba` and `predicted` tip."""
+    return forest.score(features).select("order_id", "tip", "subset", "tip_proba", "predicted")
+
+
+def report_holdout(scores: DataFrame, title: str = "Holdout") -> float | None:
+    """Report each class's precision, recall and F1 on the test orders, and return the accuracy."""
+    outcomes = confusion_counts(scores.where(F.col("subset") == "test"))
     holdout_accuracy = outcomes.select(accuracy()).first()[0]
-    log.info("Holdout accuracy: %s", holdout_accuracy)
-    report("Holdout", classification_report(outcomes))
-    return ForestRun(trained, training, unseen, holdout_accuracy)
+    log.info("%s accuracy: %s", title, holdout_accuracy)
+    report(title, classification_report(outcomes))
+    return holdout_accuracy
 
 
 def predict_template(
@@ -106,9 +115,9 @@ def submit_predictions(
     run = train_and_evaluate(build_features(inputs, output), forest)
     write_csv(run.predictions(), location)
 
-    saved = read_csv(spark, location, {"order_id": "bigint", "tip": "int"})
-    # The rows must be safe elsewhere before the file that they come from is replaced.
-    wanted = materialize(join_many_to_one(template, saved, "order_id"))
+    with Workspace(spark) as work:
+        saved = read_csv(spark, location, {"order_id": "bigint", "tip": "int"}, work.materialize)
+        wanted = materialize(join_many_to_one(template, saved, "order_id"))
     _save_in_template_order(wanted, output)
     return Submission(wanted.select("row_index", "order_id", "tip"), save_forecast(inputs, output))
 
@@ -121,9 +130,14 @@ def compare_on_latest_orders(
     The hidden labels reach neither training nor any feature. `previous_tip` is the baseline that
     repeats the tip before.
     """
+    with Workspace(inputs.spark) as work:
+        return materialize(_count_correct(_predict_latest_orders(inputs, forest, work)))
+
+
+def _predict_latest_orders(inputs: Inputs, forest: ForestSettings, work: Workspace) -> DataFrame:
     orders, lines = inputs.orders, inputs.lines
     latest = F.col("latest")
-    hidden = materialize(
+    hidden = work.materialize(
         latest_tips(with_tips(orders, inputs.tips), 2)
         .where(F.size(latest) == 2)
         .select(
@@ -133,26 +147,22 @@ def compare_on_latest_orders(
         )
     )
     if hidden.isEmpty():
-        return _count_correct(hidden.withColumns({"forest": F.lit(0), "autoregression": F.lit(0)}))
-    remaining = materialize(join_large(inputs.tips, hidden, "order_id", "left_anti"))
+        return hidden.withColumns({"forest": F.lit(0), "autoregression": F.lit(0)})
+    remaining = work.materialize(join_large(inputs.tips, hidden, "order_id", "left_anti"))
 
     def by_forest() -> DataFrame:
-        features = materialize(feature_table(orders, lines, remaining))
+        features = feature_table(orders, lines, remaining, keep=work.materialize)
         scored = Forest.train(features, forest).score(features.where(F.col("tip").isNull()))
         return scored.select("order_id", F.col("predicted").alias("forest"))
 
     def by_autoregression() -> DataFrame:
-        filled = TipFiller.train(orders, remaining).fill(orders, remaining)
-        scored = filled.dropna(subset="tip_proba")
+        tipped = work.materialize(with_tips(orders, remaining))
+        scored = TipFiller.train(tipped).fill(tipped).dropna(subset="tip_proba")
         return scored.select("order_id", F.col("tip").alias("autoregression"))
 
     for predictions in side_by_side(inputs.spark, by_forest, by_autoregression):
         hidden = join_large(hidden, predictions, "order_id")
-    return _count_correct(hidden)
-
-
-def _score(forest: Forest, features: DataFrame) -> DataFrame:
-    return forest.score(features).select("order_id", "tip", "subset", "tip_proba", "predicted")
+    return hidden
 
 
 def _count_correct(predicted: DataFrame) -> DataFrame:

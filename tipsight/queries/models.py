@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tipsight.concurrency import side_by_side
 from tipsight.models.autoregression import two_lag_models_per
+from tipsight.models.forest import ForestSettings
 from tipsight.operators.feature_table import feature_table
 from tipsight.operators.labels import with_subset, with_tips
-from tipsight.plans import autoregression, prediction
+from tipsight.plans import autoregression, chosen_features, prediction
 from tipsight.plans.full_run import run_everything
 from tipsight.queries.sql_parts import NORMALISED_TABLES
 from tipsight.sources.inputs import Inputs
-from tipsight.sources.storage import materialize, scratch_folder
+from tipsight.sources.storage import child, scratch_folder
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +26,7 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
 def forest_holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The forest's probabilities for the orders that it was trained on and for those held out."""
     inputs = Inputs(spark, folder)
-    features = materialize(feature_table(inputs.orders, inputs.lines, inputs.tips))
+    features = feature_table(inputs.orders, inputs.lines, inputs.tips)
     return prediction.train_and_evaluate(features).scores()
 
 
@@ -38,6 +41,23 @@ def tip_submission_job(spark: SparkSession, folder: str) -> DataFrame:
     return prediction.submit_predictions(Inputs(spark, folder), output).predictions
 
 
+def chosen_features_forest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order scored by two stored forests: on the last two tips, and on leak-free features."""
+    inputs, output = Inputs(spark, folder), scratch_folder(spark, "forests")
+
+    def scores(name: str, columns: tuple[str, ...]) -> DataFrame:
+        settings = ForestSettings(feature_columns=columns)
+        scored = chosen_features.train_stored_forest(inputs, child(output, name), settings)
+        return scored.select(F.lit(name).alias("feature_set"), "*")
+
+    history, leak_free = side_by_side(
+        spark,
+        lambda: scores("history", chosen_features.HISTORY_FEATURES),
+        lambda: scores("leak_free", chosen_features.LEAK_FREE_FEATURES),
+    )
+    return history.unionByName(leak_free)
+
+
 def last_order_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Forest, autoregression and a naive baseline on each user's latest, hidden, label."""
     return prediction.compare_on_latest_orders(Inputs(spark, folder))
