@@ -11,7 +11,7 @@ from tests.support import rows_of, run_sql, series_frame
 from tipsight import Inputs, NotEnoughData
 from tipsight.models import sarima
 from tipsight.operators.forecasting import backtest, forecast_hours, unfitted_series
-from tipsight.plans.forecasts import forecast_tip_share
+from tipsight.plans.forecasts import forecast_tip_share, stable_hours_per
 from tipsight.queries import forecasts
 
 HOUR = timedelta(hours=1)
@@ -38,6 +38,18 @@ def test_each_series_has_its_own_fate(spark):
     assert rows_of(others, "forecast", "coefficients") == [(None, None)] * 96
 
 
+def test_a_search_that_gives_up_is_marked(spark, monkeypatch):
+    monkeypatch.setattr(sarima, "fit", lambda *_: np.zeros(4))
+    noise = series_frame(spark, {"noise": np.random.default_rng(3).normal(50, 5, 50)})
+    assert rows_of(unfitted_series(backtest(noise, ["name"]), ["name"])) == [("noise", "unsettled")]
+
+
+def test_every_series_below_the_floor_is_delivered_and_named(spark, awkward_folder, job_log):
+    result = stable_hours_per(Inputs(spark, awkward_folder), "product_id", min_orders=10_000)
+    assert rows_of(result.too_quiet, "product_id") == [(product,) for product in range(60)]
+    assert all(f"product_id={product}," in job_log.text for product in range(60))
+
+
 def test_test_days_never_reach_the_coefficients(spark):
     values = np.random.default_rng(2).normal(50, 5, 50)
     shapes = {"plain": values, "changed": [*values[:40], *[0] * 10], "short": values[:34]}
@@ -130,6 +142,8 @@ def test_the_daily_backtest(spark, folder, job_log):
 
     assert list(result.order_day) == list(days.index)
     assert f"orders_removed={len(orders) - days['size'].sum()}," in job_log.text
+    all_removed = len(orders_in_sequence(folder)) - days["size"].sum()
+    assert f"counting the unlabelled ones: {all_removed}" in job_log.text
     np.testing.assert_allclose(result.trend, trend)
     np.testing.assert_allclose(result.seasonal, seasonal)
     np.testing.assert_allclose(result.residual, y - trend - seasonal)

@@ -42,15 +42,28 @@ def fit(values: np.ndarray, season: int, bounded: bool) -> np.ndarray:
     if not bounded:
         best = minimise(errors, best)[0]
     # Short series have narrow local minima, so look around and go on from any better point.
-    probes = _PROBE_STEP * np.vstack([np.eye(4), -np.eye(4)])
     for _ in range(_MAX_RESTARTS):
-        neighbour = min(np.clip(best + probes, -limit, limit), key=loss)
-        if loss(neighbour) >= loss(best):
+        neighbour = better_neighbour(values, best, season, bounded)
+        if neighbour is None:
             break
         best = minimise(errors, neighbour, -limit, limit)[0]
     return best
 
 
+def better_neighbour(
+    values: np.ndarray, coefficients: np.ndarray, season: int, bounded: bool
+) -> np.ndarray | None:
+    """A better point one probe step away. After `fit` there is one only if it ran out of tries."""
+    limit = 1.0 if bounded else np.inf
+
+    def loss(point: np.ndarray) -> float:
+        return squared_error(one_step_errors(values, point, season))
+
+    probes = _PROBE_STEP * np.vstack([np.eye(4), -np.eye(4)])
+    neighbour = min(np.clip(coefficients + probes, -limit, limit), key=loss)
+    return neighbour if loss(neighbour) < loss(coefficients) else None
+
+
 def forecast(values: np.ndarray, coefficients: np.ndarray, season: int, steps: int) -> np.ndarray:
     """The next `steps` values, expecting all future errors to be zero."""
     ar, ma, seasonal_ar, seasonal_ma = coefficients

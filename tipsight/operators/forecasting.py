@@ -1,7 +1,7 @@
 """Seasonal ARIMA forecasts and backtests, with a model of its own for each series.
 
-Results carry a `status` of `fitted`, `too_short` or `failed`. The last two come with nulls, so one
-bad series does not stop the others.
+Results carry a `status` of `fitted`, `unsettled` (the best model found before the search gave up),
+`too_short` or `failed`. The last two come with nulls, so one bad series does not stop the others.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def backtest(
 
 
 def unfitted_series(results: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The series that got no model, each with its `status`."""
+    """The series that got no settled model, each with its `status`."""
     return results.where(F.col("status") != FITTED).select(*keys, "status").distinct()
 
 
@@ -97,6 +97,7 @@ def _predict(
     with np.errstate(all="ignore"):
         coefficients = sarima.fit(history, season, bounded)
         path = sarima.forecast(history, coefficients, season, steps)
+        is_settled = sarima.better_neighbour(history, coefficients, season, bounded) is None
     if not np.isfinite(path).all():
         return no_forecast, None, "failed"
-    return path, coefficients, FITTED
+    return path, coefficients, FITTED if is_settled else "unsettled"

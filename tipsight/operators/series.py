@@ -13,6 +13,8 @@ from tipsight.operators.rates import COUNTS
 
 TRAIN_SHARE = 0.8
 
+_STRETCH_HOURS = 1000
+
 
 def whole_series(keys: Sequence[str]) -> WindowSpec:
     """A window over all periods of a series."""
@@ -46,12 +48,18 @@ def fill_empty_hours(hourly_counts: DataFrame, keys: Sequence[str] = ()) -> Data
     """Insert zero counts for the hours between a series' first and last that have no orders."""
     hour = F.col("period_start")
     until = F.coalesce(add_hours(F.lead(hour).over(in_time(keys)), -1), hour)
-    hours = F.sequence(hour, "until", F.expr("INTERVAL 1 HOUR"))
-    spread = hourly_counts.withColumn("until", until).select(
-        *keys, F.posexplode(hours).alias("offset", "period_start"), *COUNTS
+    # First by stretches and then by hours, so that a gap of centuries never becomes one array.
+    stretches = F.sequence(hour, "until", F.expr(f"INTERVAL {_STRETCH_HOURS} HOURS"))
+    stretch_end = F.least(add_hours(F.col("stretch"), _STRETCH_HOURS - 1), "until")
+    hours = F.sequence("stretch", stretch_end, F.expr("INTERVAL 1 HOUR"))
+    spread = (
+        hourly_counts.withColumn("until", until)
+        .withColumn("stretch", F.explode(stretches))
+        .withColumn("hour", F.explode(hours))
     )
-    counts = {name: F.when(F.col("offset") == 0, F.col(name)).otherwise(0) for name in COUNTS}
-    return spread.withColumns(counts).drop("offset")
+    is_observed = F.col("hour") == hour
+    counts = (F.when(is_observed, F.col(name)).otherwise(0).alias(name) for name in COUNTS)
+    return spread.select(*keys, F.col("hour").alias("period_start"), *counts)
 
 
 def trim_quiet_ends(counts: DataFrame, min_orders: int, keys: Sequence[str] = ()) -> DataFrame:

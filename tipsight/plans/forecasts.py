@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,12 @@ from tipsight.errors import NotEnoughData
 from tipsight.functions.calendar import DAYS_PER_WEEK, HOURS_PER_DAY
 from tipsight.operators.decomposition import decompose
 from tipsight.operators.forecasting import backtest, forecast_hours, unfitted_series
-from tipsight.operators.labels import labelled_orders, once_per, with_tips
+from tipsight.operators.labels import once_per, with_tips
 from tipsight.operators.rates import period_counts, tip_percentages
 from tipsight.operators.series import TRAIN_SHARE, never_busy, stable_shares
 from tipsight.operators.volume import report_floor
 from tipsight.plans.trends import rates_per
-from tipsight.reporting import warn_about
+from tipsight.reporting import log, warn_about
 from tipsight.sources.inputs import Inputs
 from tipsight.sources.storage import child, materialize, store
 
@@ -27,6 +29,14 @@ CATEGORY_HOURLY_FLOOR = 20
 DAILY_FLOOR = 10
 
 
+@dataclass(frozen=True)
+class CategoryHours:
+    """The `hours` of the categories that reach the floor, and every one that is `too_quiet`."""
+
+    hours: DataFrame
+    too_quiet: DataFrame
+
+
 def forecast_tip_share(
     inputs: Inputs, min_orders: int = HOURLY_FLOOR, horizon: int = DAYS_PER_WEEK * HOURS_PER_DAY
 ) -> DataFrame:
@@ -35,7 +45,9 @@ def forecast_tip_share(
     history = materialize(stable_shares(counts, min_orders))
     if history.isEmpty():
         raise NotEnoughData(f"No hour has {min_orders} or more orders")
-    future = forecast_hours(history, horizon).withColumnRenamed("forecast", "tip_share")
+    future = materialize(forecast_hours(history, horizon))
+    warn_about("Series without a settled forecast", unfitted_series(future, []))
+    future = future.withColumnRenamed("forecast", "tip_share")
     return (
         history.withColumn("is_forecast", F.lit(False))
         .unionByName(future.withColumn("is_forecast", F.lit(True)), allowMissingColumns=True)
@@ -51,13 +63,13 @@ def save_forecast(inputs: Inputs, output: str) -> DataFrame:
 
 def stable_hours_per(
     inputs: Inputs, category: str = "department_id", min_orders: int = CATEGORY_HOURLY_FLOOR
-) -> DataFrame:
+) -> CategoryHours:
     """Each category's hourly shares, ready for forecasting. Those too quiet are reported."""
     members = once_per(with_tips(inputs.orders, inputs.tips), inputs.lines, category)
     counts = materialize(period_counts(members, "H", [category]))
     quiet = never_busy(counts, min_orders, [category])
     warn_about(f"Series in which no hour has {min_orders} orders", quiet)
-    return stable_shares(counts, min_orders, [category])
+    return CategoryHours(stable_shares(counts, min_orders, [category]), quiet)
 
 
 def forecast_per(
@@ -65,12 +77,12 @@ def forecast_per(
     category: str = "department_id",
     min_orders: int = CATEGORY_HOURLY_FLOOR,
     horizon: int = HOURS_PER_DAY,
-) -> DataFrame:
+) -> CategoryHours:
     """Forecast each category's hourly tip share. Short and failed series are reported."""
     shares = stable_hours_per(inputs, category, min_orders)
-    forecasts = materialize(forecast_hours(shares, horizon, [category]))
-    warn_about("Series without a forecast", unfitted_series(forecasts, [category]))
-    return forecasts
+    forecasts = materialize(forecast_hours(shares.hours, horizon, [category]))
+    warn_about("Series without a settled forecast", unfitted_series(forecasts, [category]))
+    return CategoryHours(forecasts, shares.too_quiet)
 
 
 def backtest_daily_rate(
@@ -80,11 +92,17 @@ def backtest_daily_rate(
     train_share: float = TRAIN_SHARE,
 ) -> DataFrame:
     """Decompose the rate of the days with enough labels, and backtest a forecast of its end."""
-    labelled = labelled_orders(inputs.orders, inputs.tips)
-    counts = materialize(period_counts(labelled, "D", keep_undated=True))
-    report_floor("Daily floor on labelled orders", counts, min_orders)
-    rates = tip_percentages(counts.dropna(subset="period_start"), min_orders)
-    return backtest(decompose(rates, season), season=season, train_share=train_share).select(
+    orders = with_tips(inputs.orders, inputs.tips)
+    counts = materialize(period_counts(orders, "D", keep_undated=True))
+    labelled = counts.where("n_labelled > 0").withColumn("n_orders", F.col("n_labelled"))
+    kept = report_floor("Daily floor on labelled orders", labelled, min_orders).orders_kept
+    total = counts.agg(F.sum("n_orders")).first()[0] or 0
+    log.info("Orders removed, counting the unlabelled ones: %d", total - kept)
+
+    rates = tip_percentages(labelled.dropna(subset="period_start"), min_orders)
+    tested = materialize(backtest(decompose(rates, season), season=season, train_share=train_share))
+    warn_about("Series without a settled backtest", unfitted_series(tested, []))
+    return tested.select(
         F.to_date("period_start").alias("order_day"),
         "tip_percentage",
         "trend",
@@ -116,5 +134,5 @@ def backtest_per(
             *(F.first(name).alias(name) for name in ("coefficients", "rmse", "status")),
         )
     )
-    warn_about("Series without a backtest", unfitted_series(summary, keys))
+    warn_about("Series without a settled backtest", unfitted_series(summary, keys))
     return summary

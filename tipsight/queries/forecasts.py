@@ -53,7 +53,8 @@ FROM hours LEFT JOIN placed USING (department_id, ts) GROUP BY department_id, ts
 
 def department_stable_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Each department's hourly share without its thin ends, differenced and carried forward."""
-    return forecasts.stable_hours_per(Inputs(spark, folder)).withColumnRenamed("period_start", "ts")
+    hours = forecasts.stable_hours_per(Inputs(spark, folder)).hours
+    return hours.withColumnRenamed("period_start", "ts")
 
 
 DEPARTMENT_STABLE_HOURS_SQL = f"""
@@ -75,7 +76,7 @@ def tip_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def department_sarima_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The next 24 hours of each department's tip share."""
-    return forecasts.forecast_per(Inputs(spark, folder)).select(
+    return forecasts.forecast_per(Inputs(spark, folder)).hours.select(
         "department_id", F.col("period_start").alias("ts"), "n_hours", "forecast", "coefficients"
     )
 
