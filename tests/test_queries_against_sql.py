@@ -1,4 +1,7 @@
-"""Every query that has an SQL statement returns exactly what the statement does."""
+"""Every query that has an SQL statement returns exactly what the statement does.
+
+The plans of all actions that it runs on the way are checked too.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,8 @@ import sys
 
 import pytest
 
-from tests.support import assert_same_table, physical_plan, run_sql, settings, write_inputs
+from tests.event_log import recording
+from tests.support import assert_same_table, run_sql, settings, write_inputs
 from tipsight import InputError, NotEnoughData
 from tipsight.queries import all_queries
 
@@ -17,11 +21,13 @@ STATEMENTS = {
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 REFUSALS_OF_EMPTY_INPUTS = {
+    "chosen_features_forest_job": NotEnoughData,
     "complete_tip_histories": NotEnoughData,
     "feature_table_job": InputError,
     "fill_missing_tips_job": NotEnoughData,
     "forest_holdout_scores": NotEnoughData,
     "full_run_job": InputError,
+    "point_in_time_features_job": InputError,
     "stream_tip_scoring": NotEnoughData,
     "tip_forecast_job": NotEnoughData,
     "tip_history": NotEnoughData,
@@ -38,10 +44,10 @@ def empty_folder(tmp_path_factory):
 
 
 def check(spark, name, folder):
-    result = QUERIES[name](spark, folder)
-    assert_same_table(result.toArrow(), run_sql(folder, STATEMENTS[name]))
-    plan = physical_plan(result)
-    assert not [step for step in FORBIDDEN_STEPS if step in plan]
+    with recording(spark) as run:
+        result = QUERIES[name](spark, folder).toArrow()
+    assert_same_table(result, run_sql(folder, STATEMENTS[name]))
+    assert run.plans and not [step for step in FORBIDDEN_STEPS if run.steps(step)]
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
