@@ -15,6 +15,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 LABELS = "doc_id long, quality int"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ODD_CHARACTERS = "ÉCOLE\u00a0école\u2003😀 \x00 \x1c\x85 ▁ <s> </s> 語 #*$%&|<>  x   y "
 _SYLLABLES = "an be co de en fa gi ho in ja ke lo mu ne or pa qui re so tu".split()
 
 
@@ -50,7 +51,7 @@ def odd_documents() -> list[tuple]:
         (5, "Two WORDS", "de", "web"),
         (6, "two words", "de", "books"),
         (7, "a b c a b c a b c d\nsame line\n\n \nsame line\nsame line\r\n", "en", "books"),
-        (8, "ÉCOLE\u00a0école\u2003😀 \x00 \x1c\x85 ▁ <s> </s> 語 #*$%&|<>  x   y ", "fr", "Éditions"),
+        (8, _ODD_CHARACTERS, "fr", "Éditions"),
         (9, prose(9, 40_000), "en", "books"),
         (10, "x" * 70_000, "en", "web"),
         (11, "la " * 200, "fr", "web"),

@@ -64,6 +64,21 @@ def test_the_shuffle_is_exact_even_and_independent_of_the_layout(spark):
     assert len(set(rows_of(reseeded, "id", "shard", "slot")) & set(placed)) < 10
 
 
+def test_a_flood_of_equal_rows_is_spread_over_the_source_blocks(spark, monkeypatch):
+    largest = []
+
+    def watched(sizes, *others):
+        largest.append(sizes.agg(F.max("rows")).first()[0])
+        return communication_matrix(sizes, *others)
+
+    monkeypatch.setattr("tipsight.llm.sharding.communication_matrix", watched)
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, null, id) AS id")
+    placed = shuffle_into_shards(with_clashes(rows, "row", "copy"), 2, block_rows=400).collect()
+    assert largest[0] < 40
+    assert Counter(row.id for row in placed) == Counter(row.id for row in rows.collect())
+    assert sorted((row.shard, row.slot) for row in placed) == all_places(3000, 2)
+
+
 def test_odd_rows_each_get_a_slot(odd_docs, odd_rows, no_docs):
     docs = with_clashes(odd_docs, "shard", "slot", "_source", "_TARGET")
     docs = docs.withColumn("tags", F.create_map(F.lit("a"), "lang"))

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from tipsight.llm.columns import let, record, row_hash, spare_name, unit_hash
 from tipsight.session import shuffle_partitions
-from tipsight.sources.storage import materialize
+from tipsight.sources.storage import Workspace, materialize
 
 MIN_SOURCE_BLOCKS = 256
 
+_COPIES_AT_ONCE = 100_000
+
 
 @dataclass(frozen=True)
 class ShardLayout:
@@ -60,10 +62,11 @@ def shuffle_into_shards(
 
     The first `rows % shards` shards hold one row more than the others, and with fewer rows than
     shards the last ones stay empty. The result depends on the rows and the arguments, never on how
-    the input is partitioned. Nulls are values like any other, and repeated rows get a slot each.
+    the input is partitioned. Nulls are values like any other, repeated rows get a slot each, and an
+    empty table stays empty. Columns called `shard` or `slot` are replaced, and all others kept.
 
-    No task sorts much more than `block_rows` rows at a time, however few the shards. Source blocks
-    go by a hash of the whole row, so copies of a text spread out as long as they carry an id.
+    No task sorts much more than `block_rows` rows at a time, however few the shards and however
+    often a row is repeated.
     """
     if shards < 1 or block_rows < 1:
         raise ValueError("shards and block_rows must be at least 1")
@@ -78,8 +81,14 @@ def shuffle_into_shards(
             ticket: row_hash(frame, seed, "ticket"),
         }
     )
-    sizes = dealt.groupBy(F.col(source).alias("source")).agg(F.count("*").alias("rows"))
-    routes = _routes(communication_matrix(sizes, sources, layout, seed)).toDF(source, ends)
+    with Workspace(frame.sparkSession) as work:
+        sizes = work.materialize(dealt.groupBy(source).count().toDF("source", "rows"))
+        if crowded := sizes.where(F.col("rows") > 2 * block_rows).collect():
+            is_crowded = F.col(source).isin([row.source for row in crowded])
+            apart = _copies_apart(dealt.where(is_crowded), source, ticket, sources)
+            dealt = dealt.where(~is_crowded).union(apart)
+            sizes = dealt.groupBy(source).count().toDF("source", "rows")
+        routes = _routes(communication_matrix(sizes, sources, layout, seed)).toDF(source, ends)
 
     in_source = Window.partitionBy(source).orderBy(ticket)
     permuted = dealt.withColumn(rank, F.row_number().over(in_source))
@@ -159,6 +168,22 @@ def hypergeometric(pool: Column, marked: Column, drawn: Column, *seed: Any) -> C
     return F.aggregate(F.sequence(least, most), start, visit)["best"]["outcome"]
 
 
+def _copies_apart(rows: DataFrame, source: str, ticket: str, sources: int) -> DataFrame:
+    """Deal out rows again, telling equal ones apart: they are counted and remade with a number."""
+    counted = rows.groupBy(source, ticket).agg(F.any_value(F.struct("*")), F.count("*"))
+    last, first = F.col("copies") - 1, F.col("first")
+    own_numbers = F.sequence(first, F.least(first + _COPIES_AT_ONCE - 1, last))
+    numbered = (
+        counted.toDF("source", "ticket", "row", "copies")
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
+        .repartition(shuffle_partitions(rows.sparkSession), "ticket", "first")
+        .withColumn("copy", F.explode(own_numbers))
+    )
+    anew = F.xxhash64("source", "ticket", "copy")
+    moved = F.col("row").withField(source, F.pmod(F.xxhash64(anew), F.lit(sources)))
+    return numbered.select(moved.withField(ticket, anew).alias("row")).select("row.*")
+
+
 def _draw_from_stock(stock: Column, pool: Column, wanted: Column, *seed: Any) -> Column:
     """How many of `wanted` rows come from each source, given their `stock` of `pool` in all."""
 

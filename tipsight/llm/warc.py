@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tipsight.errors import InputError
 from tipsight.llm.batches import map_slices, share
-from tipsight.llm.columns import record, unit_hash, utf8_of
+from tipsight.llm.columns import record, text_of, unit_hash, utf8_of
 from tipsight.llm.warc_records import Page, info_record, page_record, read_pages
 from tipsight.operators.joins import join_many_to_one
 from tipsight.session import shuffle_partitions
@@ -109,9 +109,9 @@ def write_archives(
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8("url").alias("url"),
-        F.unhex(F.sha2(utf8_of("html"), 256)).alias("content"),
+        F.base64(F.unhex(F.sha2(utf8_of("html"), 256))).alias("content"),
         utf8_of("html").alias("payload"),
-    ).withColumn("content", F.base64("content"))
+    )
     with Workspace(spark) as work:
         listing = work.materialize(rows.withColumn("size", F.length("payload")).drop("payload"))
         cuts = _range_cuts(listing, settings)
@@ -166,10 +166,11 @@ def _is_committed(folder: SharedPath) -> bool:
 
 
 def _sort_key() -> Column:
-    return record(url=F.coalesce("url", F.lit("")), id=F.coalesce("page_id", F.lit(_LEAST_ID)))
+    page_id = F.coalesce("page_id", F.lit(_LEAST_ID))
+    return record(url=text_of("url"), id=page_id, content=F.col("content"))
 
 
-def _range_cuts(listing: DataFrame, settings: ArchiveSettings) -> list[tuple[str, int]]:
+def _range_cuts(listing: DataFrame, settings: ArchiveSettings) -> list[tuple]:
     """Keys that cut the pages into ranges of similar weight, from a sample picked by hash.
 
     Spark's own range partitioning samples anew on every run, and so would move the files' borders.
@@ -178,12 +179,12 @@ def _range_cuts(listing: DataFrame, settings: ArchiveSettings) -> list[tuple[str
     total = listing.agg(F.sum(weight)).first()[0] or 1
     ranges = max(settings.min_ranges, -(-total // settings.range_bytes))
     chance = weight * (ranges * _SAMPLES_PER_RANGE / total)
-    drawn = listing.where(unit_hash(F.col("url"), F.col("page_id")) < chance)
+    drawn = listing.where(unit_hash(_sort_key()) < chance)
     sample = sorted(tuple(key) for (key,) in drawn.select(_sort_key()).distinct().collect())
     return sorted({sample[cut * len(sample) // ranges] for cut in range(1, ranges) if sample})
 
 
-def _range_of(spark: SparkSession, cuts: list[tuple[str, int]]) -> Column:
+def _range_of(spark: SparkSession, cuts: list[tuple]) -> Column:
     shared = share(spark, cuts)
 
     def locate(keys: pa.StructArray) -> pa.Array:
