@@ -213,7 +213,8 @@ def scan_licenses(
     `reworded` or, if a name, version or negation differs, `conflicting`, which confirms nothing.
 
     Findings do not overlap: the closest wording wins, then the greater saving, then the earlier
-    template. A null or empty text has none. Each row is scanned by itself, where it lies.
+    template. A null or empty text has none. Each row is scanned by itself, where it lies, so an
+    empty table stays empty. Columns with the two names are replaced, and all others kept.
     """
     shared = share(docs.sparkSession, scanner or LicenseScanner())
 

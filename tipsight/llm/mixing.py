@@ -68,7 +68,8 @@ def plan_mix(
 
     Null is a source of its own. One without tokens or a positive weight gets no copies. A null or
     negative size is 0. Rows that agree in source, id and size, null ids included, are rounded
-    alike. An empty table stays empty. Only sizes are aggregated: documents stay where they are.
+    alike. An empty table stays empty, and columns that have the added names are replaced. Only
+    sizes are aggregated: the documents stay where they are.
     """
     size = F.greatest(F.col(size_col).cast("long"), F.lit(0))
     luck = unit_hash(settings.seed, F.col(id_col), size)

@@ -104,7 +104,7 @@ def usable_vectors(
 
     Left out are null ids, and vectors that are null, empty or zero or have a null or non-finite
     component. Rows that share an id are one item, with the least of their vectors. A vector that is
-    shorter than another counts as padded with zeros.
+    shorter than another counts as padded with zeros. Other columns are ignored.
     """
     rows = frame.select(
         F.col(id_col).cast("long").alias("id"),

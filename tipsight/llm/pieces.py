@@ -198,7 +198,8 @@ def encode_texts(
 ) -> DataFrame:
     """Add the `ids` of each whole text. A null or empty text has only its start and end ids.
 
-    Rows are encoded where they lie and each by itself, so repeated rows stay repeated.
+    Rows are encoded where they lie and each by itself, so repeated rows stay repeated and an empty
+    table stays empty. A column called `ids` is replaced, and all others are kept.
     """
 
     def encode(own: PieceTokenizer, texts: pa.Array) -> pa.Array:

@@ -146,7 +146,8 @@ def score_quality(
     """Add `score`, the chance that a whole text is good, and `predicted`: 1 from `threshold` on.
 
     Only the text enters a score, so equal texts tie. One that is null or has no word gets the score
-    of the zero vector, which stays close to the share of good examples. Nothing is shuffled.
+    of the zero vector, which stays close to the share of good examples. Nothing is shuffled, and an
+    empty table stays empty. Columns with the two names are replaced, and all others kept.
     """
     settings, bias = model.settings, float(model.bias[1] - model.bias[0])
     # Averaging and the output layer are linear, so each bucket needs only its log odds.

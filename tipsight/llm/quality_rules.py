@@ -168,7 +168,8 @@ def apply_rules(
     """Add the columns of `with_text_counts`, the `failed_rules` and whether a document is `kept`.
 
     Every row is judged by itself, and a signal equal to its cutoff passes. In a stratum without
-    cutoffs only the base rules apply. Texts are not shuffled while the cutoffs fit a broadcast.
+    cutoffs only the base rules apply. An empty table stays empty, and columns that have the added
+    names are replaced. Texts are not shuffled while the cutoffs fit a broadcast.
     """
     by_stratum = cutoffs.groupBy("stratum").agg(
         *(F.max(F.when(F.col("rule") == r.name, F.col("cutoff"))).alias(r.name) for r in rules)

@@ -26,11 +26,23 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 SOURCE_WEIGHTS = (5, 2, 1)
 
+_BYTES_WORTH_A_TASK = 2 << 20
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(child(folder, f"{name}.parquet"))
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents. A single small file is dealt out, as it would keep only one core busy."""
+    file = SharedPath(spark, folder) / "documents.parquet"
+    docs = spark.read.parquet(file.uri)
+    size = file.usage()[1] if file.is_file() else 0
+    tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    return docs.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else docs
+
+
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 largest inner products found for each embedding whose id is divisible by 20."""
     vectors = usable_vectors(read_table(spark, sf_dir, "embeddings"))
@@ -40,13 +52,13 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that each document declares, with the place and wording of every notice."""
-    scanned = scan_licenses(read_table(spark, sf_dir, "documents"))
+    scanned = scan_licenses(read_documents(spark, sf_dir))
     return scanned.select("doc_id", "licenses", "findings")
 
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
-    return tokenise(read_table(spark, sf_dir, "documents")).drop("ids")
+    return tokenise(read_documents(spark, sf_dir)).drop("ids")
 
 
 def tokenise(docs: DataFrame) -> DataFrame:
@@ -85,7 +97,7 @@ def quality_model(spark: SparkSession, sf_dir: str) -> SubwordModel:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of being good, and whether that reaches 0.7."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     scored = score_quality(docs, quality_model(spark, sf_dir), QUALITY_THRESHOLD)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
@@ -100,14 +112,14 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id in its group of near duplicates."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     groups = near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the rules as calibrated for its language."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     judged = apply_rules(docs, select_cutoffs(docs, read_table(spark, sf_dir, "labels")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
@@ -143,7 +155,7 @@ FROM texts LEFT JOIN covered USING (row_id)
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words taken from each document for a mix whose sources weigh 5, 2 and 1 in turn."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
     planned = plan_mix(sized, cyclic_weights(sized, SOURCE_WEIGHTS))
     taken = (F.col("size") * F.col("copies")).alias("taken")

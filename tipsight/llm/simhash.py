@@ -62,7 +62,7 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most `max_distance` bits, and no link is missed. Texts
     that are null or have no word share the fingerprint 0, which links like any other. Rows are
     linked by text alone, so repeated and null ids each keep their row; `component_id` is null only
-    if the whole group has no id. An empty table stays empty.
+    if the whole group has no id. An empty table stays empty, and other columns are ignored.
     """
     prints = fingerprint_column(text_col, shingle_words)
     rows = materialize(docs.select(id_col, prints).toDF("member", "fingerprint"))
