@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each result is stored as Parquet for the next to read."""
-    docs, previous = queries.read_table(spark, sf_dir, "documents"), Workspace(spark)
+    docs, previous = queries.read_documents(spark, sf_dir), Workspace(spark)
     for _, stage in STAGES:
         with previous:
             current = Workspace(spark)
