@@ -15,7 +15,7 @@ from tipsight.llm.quality_rules import apply_rules, select_cutoffs
 from tipsight.llm.sharding import shuffle_into_shards
 from tipsight.llm.simhash import near_duplicate_groups
 from tipsight.llm.warc import read_archives, write_archives
-from tipsight.sources.storage import child, materialize, scratch_folder
+from tipsight.sources.storage import SharedPath, child, materialize, scratch_folder
 
 NEIGHBOURS = 20
 QUERY_ID_STEP = 20
