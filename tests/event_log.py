@@ -58,8 +58,9 @@ def recording(spark: SparkSession) -> Iterator[Run]:
             context.listenerBus().waitUntilEmpty(60_000)
             context.removeSparkListener(listener)
             listener.stop()
-        for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
-            if "sparkPlanInfo" in event:
-                run.plans[event["executionId"]] = event["sparkPlanInfo"]
-            elif metrics := event.get("Task Metrics"):
-                run.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        with open(Path(folder, "events"), "rb") as lines:
+            for event in map(json.loads, lines):
+                if "sparkPlanInfo" in event:
+                    run.plans[event["executionId"]] = event["sparkPlanInfo"]
+                elif metrics := event.get("Task Metrics"):
+                    run.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]

@@ -6,12 +6,15 @@ The plans of all actions that it runs on the way are checked too.
 from __future__ import annotations
 
 import sys
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pytest
 
-from tests.event_log import recording
+from tests.event_log import Run, recording
 from tests.support import assert_same_table, run_sql, settings, write_inputs
 from tipsight import InputError, NotEnoughData
+from tipsight.operators.blocks import BLOCK_ROWS_SETTING
 from tipsight.queries import all_queries
 
 QUERIES = all_queries()
@@ -38,40 +41,81 @@ REFUSALS_OF_EMPTY_INPUTS = {
 FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@dataclass(frozen=True)
+class Outcomes:
+    """What queries returned or raised on the inputs in a folder, and what Spark ran for them."""
+
+    folder: str
+    results: dict[str, Future]
+    run: Run
+
+    def check(self, name: str) -> None:
+        assert_same_table(self.results[name].result(), run_sql(self.folder, STATEMENTS[name]))
+
+
+@pytest.fixture(scope="module")
+def run_all(spark, request):
+    """Run the selected queries of a test side by side, as one alone leaves most cores idle."""
+
+    def run(test, folder: str, values: dict[str, str]) -> Outcomes:
+        def result_of(name: str):
+            session = spark.newSession()
+            with settings(session, values):
+                return QUERIES[name](session, folder).toArrow()
+
+        cases = [item for item in request.session.items if item.function is test]
+        names = [case.callspec.params["name"] for case in cases]
+        with recording(spark) as recorded, ThreadPoolExecutor(5) as pool:
+            results = {name: pool.submit(result_of, name) for name in names}
+        return Outcomes(folder, results, recorded)
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def on_samples(run_all, medium_folder):
+    return run_all(test_on_the_sample_tables, medium_folder, {})
+
+
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+def on_awkward_rows(run_all, awkward_folder):
+    as_if_large = {BLOCK_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    return run_all(test_on_awkward_rows_as_if_they_were_large, awkward_folder, as_if_large)
 
 
-def check(spark, name, folder):
-    with recording(spark) as run:
-        result = QUERIES[name](spark, folder).toArrow()
-    assert_same_table(result, run_sql(folder, STATEMENTS[name]))
-    assert run.plans and not [step for step in FORBIDDEN_STEPS if run.steps(step)]
+@pytest.fixture(scope="module")
+def on_nothing(run_all, tmp_path_factory):
+    return run_all(test_on_empty_inputs, write_inputs(tmp_path_factory.mktemp("empty")), {})
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, medium_folder, name):
-    check(spark, name, medium_folder)
+def test_on_the_sample_tables(on_samples, name):
+    on_samples.check(name)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_as_if_they_were_large(spark, awkward_folder, tiny_blocks, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        check(spark, name, awkward_folder)
+def test_on_awkward_rows_as_if_they_were_large(on_awkward_rows, name):
+    on_awkward_rows.check(name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_inputs(spark, empty_folder, name):
+def test_on_empty_inputs(on_nothing, name):
     if name in REFUSALS_OF_EMPTY_INPUTS:
         with pytest.raises(REFUSALS_OF_EMPTY_INPUTS[name]):
-            QUERIES[name](spark, empty_folder)
+            on_nothing.results[name].result()
     elif name in STATEMENTS:
-        check(spark, name, empty_folder)
+        on_nothing.check(name)
     else:
         fixed_rows = {
             "approx_order_gap_median": 1,
             "ar_comparison_job": 2,
             "last_order_model_comparison": 3,
         }
-        assert len(QUERIES[name](spark, empty_folder).collect()) == fixed_rows.get(name, 0)
+        assert on_nothing.results[name].result().num_rows == fixed_rows.get(name, 0)
+
+
+def test_no_action_of_any_query_has_a_forbidden_step(on_samples, on_awkward_rows, on_nothing):
+    for outcomes in (on_samples, on_awkward_rows, on_nothing):
+        assert len(outcomes.run.plans) >= len(outcomes.results)
+        for kind in FORBIDDEN_STEPS:
+            assert [step["simpleString"] for step in outcomes.run.steps(kind)] == []
