@@ -156,6 +156,12 @@ def test_bad_csv_fails_instead_of_being_guessed(spark, text_file, tmp_path, file
         Inputs(spark, tips=str(tmp_path / "tips")).tips.collect()
 
 
+def test_a_column_may_be_a_partition(spark, small_folder, output):
+    lines = Inputs(spark, small_folder).lines
+    lines.write.partitionBy("department_id").parquet(output)
+    assert rows_of(Inputs(spark, lines=output).lines) == rows_of(lines)
+
+
 def test_filters_and_column_choices_reach_the_parquet_scan(spark, small_folder):
     cohort = Inputs(spark, small_folder).orders.where("user_id <= 80000").select("order_id")
     plan = physical_plan(cohort)

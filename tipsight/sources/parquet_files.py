@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
@@ -43,9 +44,12 @@ def read_parquet(path: SharedPath, columns: Mapping[str, str], zone: str) -> Dat
         raise InputError(f"No Parquet file in {path.uri}")
     if all(form == _INSTANT for _, form in _time_forms(first[0], columns)):
         return path.spark.read.parquet(path.uri)
+    groups = _files_by_time_forms(path, columns)
+    if len(groups) == 1:
+        groups = dict.fromkeys(groups, [path.uri])
     return union_all(
         _converted(path.spark.read.schema(_schema(columns, forms)).parquet(*files), forms, zone)
-        for forms, files in _files_by_time_forms(path, columns).items()
+        for forms, files in groups.items()
     )
 
 
@@ -89,12 +93,13 @@ def _time_forms(file: SharedPath, columns: Mapping[str, str]) -> TimeForms:
     stored = file.parquet_columns()
     if stored is None:
         raise InputError(f"{file.uri} is not a Parquet file")
-    require_columns(stored, columns, file.uri)
-    times = {name: stored[name] for name, kind in columns.items() if kind == "timestamp_ntz"}
+    partition_columns = re.findall(r"/(\w+)=", file.uri)
+    require_columns([*stored, *partition_columns], columns, file.uri)
+    times = {name: kind for name, kind in stored.items() if columns.get(name) == "timestamp_ntz"}
     return frozenset(
         (name, kind if kind in _READ_AS else _INSTANT)
         for name, kind in times.items()
-        if kind in (_NANOS, "INT96") or kind.startswith("TIMESTAMP") and kind.endswith("true)")
+        if kind in (_NANOS, "INT96") or re.fullmatch(r"TIMESTAMP\(\w+,true\)", kind)
     )
 
 
