@@ -56,14 +56,14 @@ def page_record(page: Page, payload: bytes, date: str, repeat: int, original: Pa
     block = _head(b"HTTP/1.1 200 OK", http)
     if not original:
         return _record(headers, block + payload)
-    reference = {
+    of_original = {
         "WARC-Profile": _SAME_PAYLOAD,
         "WARC-Refers-To": _record_id(*original, digest, date, 0),
         "WARC-Refers-To-Target-URI": original.target,
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original.page_id,
     }
-    return _record(headers | reference, block)
+    return _record(headers | of_original, block)
 
 
 def read_pages(archive: BinaryIO) -> Iterator[dict[str, Any]]:
