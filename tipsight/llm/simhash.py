@@ -14,7 +14,7 @@ from tipsight.llm.batches import map_slices
 from tipsight.llm.columns import record, row_hash, spare_name, utf8_of
 from tipsight.llm.components import component_roots
 from tipsight.llm.vantage_tree import spanning_links
-from tipsight.operators.joins import join_large, join_many_to_one
+from tipsight.operators.joins import broadcast_if_small, join_large, join_many_to_one
 from tipsight.sources.storage import Workspace, materialize
 
 _HASH_SEED = 42
@@ -85,22 +85,34 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the `near_duplicate_groups`.
 
-    That is the row with the smallest id, or one with a null id if there is no other.
+    That is the row with the smallest id, or one with a null id if there is no other. While the
+    list of rows to drop fits a broadcast, the texts are not shuffled.
     """
     key, place = spare_name(docs, "key"), spare_name(docs, "place")
     doc_id = F.col(id_col)
     # Ids may be null or repeated, so a row is recognised by its id together with its text.
-    keyed = docs.withColumn(
-        key, record(last=doc_id.isNull(), id=doc_id, text=F.xxhash64(utf8_of(text_col)))
-    )
+    keyed = docs.withColumn(key, F.concat_ws(" ", F.hex(F.xxhash64(utf8_of(text_col))), doc_id))
+    member = record(last=doc_id.isNull(), id=doc_id, key=F.col(key))
     prints = fingerprint_column(text_col, shingle_words)
     with Workspace(docs.sparkSession) as work:
-        rows = keyed.select(key, prints).toDF("member", "fingerprint")
+        rows = work.materialize(keyed.select(member, prints).toDF("member", "fingerprint"))
         groups = group_fingerprints(rows, max_distance, work).groupBy("root")
-        keepers = materialize(groups.agg(F.min("member").alias(key)).drop("root"))
-    first = F.row_number().over(Window.partitionBy(key).orderBy(row_hash(docs)))
-    unique = keyed.withColumn(place, first).where(F.col(place) == 1)
-    return join_large(unique, keepers, key, "left_semi").drop(key, place)
+        leaders = groups.agg(F.min("member")["key"].alias("key"), F.lit(True).alias("stays"))
+        verdicts = (
+            rows.select("member.key", F.lit(False).alias("stays"))
+            .unionByName(leaders.drop("root"))
+            .groupBy("key")
+            .agg(F.max("stays").alias("stays"), F.count_if(~F.col("stays")).alias("rows"))
+        )
+        surplus = materialize(verdicts.where("NOT stays OR rows > 1").withColumnRenamed("key", key))
+
+    kept = keyed.join(broadcast_if_small(surplus.select(key)), key, "left_anti")
+    repeated_leaders = surplus.where("stays").select(key)
+    if not repeated_leaders.isEmpty():
+        repeats = keyed.join(broadcast_if_small(repeated_leaders), key, "left_semi")
+        first = F.row_number().over(Window.partitionBy(key).orderBy(row_hash(docs)))
+        kept = kept.union(repeats.withColumn(place, first).where(F.col(place) == 1).drop(place))
+    return kept.drop(key)
 
 
 def group_fingerprints(
