@@ -25,12 +25,14 @@ from tipsight.llm.batches import map_slices, share
 from tipsight.llm.columns import unit_hash
 from tipsight.operators.joins import broadcast_if_small
 from tipsight.reporting import log
+from tipsight.session import shuffle_partitions
 from tipsight.sources.storage import Workspace, materialize
 
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _VISITS = pa.list_(pa.struct({"shard": pa.int64(), "cells": pa.list_(pa.int32())}))
 _BLOCK_SCORES = 1 << 21
 _LLOYD_STEPS = 15
+_MIN_SHARD_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class IndexSettings:
 
     Each codebook has up to `max_centroids`, as many as give cells of about `cell_rows` entries.
     Queries visit as many cells as it takes to reach `target_recall` against brute force on up to
-    `probe_queries` of them. A task holds about `shard_rows` entries and `query_rows` queries.
+    `probe_queries` of them. A task holds up to `shard_rows` entries and `query_rows` queries.
     """
 
     sample_rows: int = 32_768
@@ -96,6 +98,11 @@ class MultiIndex:
     cell_sizes: np.ndarray
     entries: DataFrame
 
+    def shard_rows(self) -> int:
+        """Fewer than the settings allow if the cluster would idle. Only the plan changes."""
+        even_share = int(self.cell_sizes.sum()) // shuffle_partitions(self.entries.sparkSession)
+        return min(max(even_share, _MIN_SHARD_ROWS), self.settings.shard_rows)
+
 
 def usable_vectors(
     frame: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding"
@@ -157,7 +164,10 @@ def search(index: MultiIndex, queries: DataFrame, k: int, depth: int | None = No
     def rerank(asking: pa.Table, held: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_best_matches(asking, held, dimensions, k), _MATCHES)
 
-    asking, holding = (side.drop("copies").groupBy("shard", "copy") for side in (askers, holders))
+    asking, holding = (
+        _spread(side.drop("copies"), "shard", "copy").groupBy("shard", "copy")
+        for side in (askers, holders)
+    )
     return _top(asking.cogroup(holding).applyInArrow(rerank, from_arrow_schema(_MATCHES)), k)
 
 
@@ -213,19 +223,24 @@ def _sample(vectors: DataFrame, rows: int, limit: int, seed: int) -> pa.Table:
     return vectors.where(draw * rows <= limit).orderBy(draw, "id").limit(limit).toArrow()
 
 
+def _spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Few bytes mean much work here, so a fixed count keeps partitions from being merged."""
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
+
+
 def _sharded_entries(index: MultiIndex) -> DataFrame:
     """Lay the cells end to end and cut them into shards. A crowded cell spans several, by hash."""
     spark, sizes = index.entries.sparkSession, index.cell_sizes
     extents = {"cell": np.arange(len(sizes)), "start": np.cumsum(sizes) - sizes, "size": sizes}
     placed = index.entries.join(F.broadcast(spark.createDataFrame(pa.table(extents))), "cell")
     position = F.col("start") + F.pmod(F.xxhash64("id"), "size")
-    shard = F.floor(position / index.settings.shard_rows)
+    shard = F.floor(position / index.shard_rows())
     return placed.select("id", "vector", "cell", shard.alias("shard"))
 
 
 def _visits(index: MultiIndex, queries: DataFrame, k: int, depth: int) -> DataFrame:
     """One row per query and `shard`, with the `cells` that it visits there."""
-    shard_rows = index.settings.shard_rows
+    shard_rows = index.shard_rows()
     bounds = [0, *np.cumsum(index.cell_sizes).tolist()]
     shared = share(queries.sparkSession, (index.codebooks, bounds))
 
@@ -247,7 +262,7 @@ def _visits(index: MultiIndex, queries: DataFrame, k: int, depth: int) -> DataFr
         return pa.concat_arrays([pa.array([route(vector)], _VISITS) for vector in vectors])
 
     routes = map_slices(F.col("vector"), route_all, _VISITS, max_rows=_BLOCK_SCORES // depth)
-    return queries.select("id", "vector", F.inline(routes))
+    return _spread(queries, "id").select("id", "vector", F.inline(routes))
 
 
 def _best_matches(
