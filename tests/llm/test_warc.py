@@ -96,14 +96,18 @@ def test_a_broken_off_run_is_unreadable_and_its_rerun_gives_the_same_bytes(
         write_archives(pages, str(tmp_path))
 
 
-@pytest.mark.parametrize("damage", ["flip", "cut"])
+@pytest.mark.parametrize("damage", ["flip", "cut", "readdress"])
 def test_damage_is_noticed(spark, written, tmp_path, damage):
     folder = shutil.copytree(written, tmp_path / "copy")
     victim = min(folder.glob("*.warc.gz"))
     plain = gzip.decompress(victim.read_bytes())
     # The archive is deliberately corrupted for the test.
-    flipped, cut = plain.replace(b"200 OK", b"200 KO"), plain[: plain.rindex(b"WARC/1.1")]
-    victim.write_bytes(gzip.compress(flipped if damage == "flip" else cut))
+    damaged = {
+        "flip": plain.replace(b"200 OK", b"200 KO"),
+        "cut": plain[: plain.rindex(b"WARC/1.1")],
+        "readdress": plain.replace(b"example.org", b"example.net"),
+    }
+    victim.write_bytes(gzip.compress(damaged[damage]))
     with pytest.raises(Exception, match="damaged"):
         read_archives(spark, str(folder)).collect()
 

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, groupby
 from operator import itemgetter
-from typing import Any
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 import pyarrow.fs
@@ -137,8 +137,9 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
-    """One row per page in the archives that the manifest lists. A damaged file fails the job.
+    """One row per page in the archives that the manifest lists.
 
+    A file that is damaged, or differs from the manifest's checksum, fails the job.
     `payload_bytes` and `payload_digest` (base32 SHA-1) describe the full payload, also for a
     revisit, whose `payload` is null and whose `refers_to` is the `page_id` of its response.
     """
@@ -252,12 +253,28 @@ def _read_file(uri: str, entry: dict[str, Any]) -> Iterator[dict[str, Any]]:
     name, records = entry["file"], 0
     try:
         with files.open_input_stream(f"{folder}/{name}", None, buffer_size=1 << 20) as stream:
-            for records, page in enumerate(read_pages(stream), 1):
+            archive = _ChecksumReader(stream)
+            for records, page in enumerate(read_pages(archive), 1):
                 yield page | {"file": name}
     except (EOFError, zlib.error) as error:
         raise InputError(f"{name} is damaged: {error}") from error
     if records != entry["records"]:
         raise InputError(f"{name} is damaged: it holds {records} of {entry['records']} records")
+    if archive.checksum.hexdigest() != entry["sha256"]:
+        raise InputError(f"{name} is damaged: its checksum is not the one in the manifest")
+
+
+class _ChecksumReader:
+    """Hashes a file as it is read. Record digests do not cover headers, such as the address."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream = stream
+        self.checksum = hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        data = self._stream.read(size)
+        self.checksum.update(data)
+        return data
 
 
 def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
