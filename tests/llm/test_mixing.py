@@ -6,11 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.event_log import Run, recording
 from tests.llm.corpus import frame_of, with_clashes
 from tests.support import physical_plan, rows_of, settings
 from tipsight.llm import queries
 from tipsight.llm.columns import word_count
 from tipsight.llm.mixing import MixSettings, cyclic_weights, mix_documents, plan_mix
+from tipsight.operators.blocks import BLOCK
 
 SIZED = "doc_id long, source string, size long"
 WEIGHTS = "source string, weight double"
@@ -89,6 +91,22 @@ def test_odd_rows_with_a_null_source(odd_docs, odd_rows):
     assert_balanced(planned.fillna({"source": "null"}), weights)
 
 
+def test_of_many_sources_only_samples_and_block_totals_meet_in_one_task(spark, tiny_blocks):
+    sources = [f"{'aZé😀'[number % 4]}{number}" for number in range(300)]
+    sizes = np.random.default_rng(1).lognormal(4, 2, 1200).astype(int) + 1
+    rows = [(i, sources[i % 300], size) for i, size in enumerate(sizes.tolist())]
+    docs = frame_of(spark, [*rows, (-1, None, 70)], SIZED)
+    with recording(spark) as run:
+        planned = plan_mix(docs, cyclic_weights(docs, (5, 2, 1))).toPandas()
+    weights = {source: (5, 2, 1)[i % 3] for i, source in enumerate([*sorted(sources), "null"])}
+    assert_balanced(planned.fillna({"source": "null"}), weights)
+    windows = Run(dict(enumerate(run.steps("Window"))))
+    assert windows.plans
+    for gathering in windows.steps("Exchange", "SinglePartition"):
+        below = Run({0: gathering})
+        assert below.steps("Sample") or below.steps("HashAggregate", f"keys=[{BLOCK}")
+
+
 def test_sources_without_tokens_or_weight_get_nothing(spark):
     rows = [(1, "empty", 0), (2, "empty", None), (3, "unlisted", 50), (4, "zero", 50), (5, "a", 10)]
     weights = [("empty", 1.0), ("zero", 0.0), ("a", 1.0), ("absent", 1.0), ("zero", None)]

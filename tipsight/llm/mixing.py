@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tipsight.errors import CheckFailed
 from tipsight.llm.columns import keeping_columns, look_up, spare_name, unit_hash
+from tipsight.operators.blocks import range_blocks
+from tipsight.operators.sequences import with_running_totals
 from tipsight.sources.storage import Workspace, materialize
 
 _TOLERANCE = 1e-4
@@ -76,7 +78,8 @@ def plan_mix(
     with Workspace(docs.sparkSession) as work:
         sizes = work.materialize(docs.select(source_col, size, luck).toDF("source", "size", "luck"))
         histogram = work.materialize(sizes.groupBy("source", "size").count())
-        tilts = _solve_tilts(histogram, _targets(histogram, weights, settings), settings, work)
+        targets = _targets(histogram, weights, settings, work)
+        tilts = _solve_tilts(histogram, targets, settings, work)
         plans = materialize(_with_queue_ends(sizes, tilts, settings))
 
     own = spare_name(docs, "plan")
@@ -112,17 +115,26 @@ def mix_documents(
 def cyclic_weights(
     docs: DataFrame, cycle: Sequence[float], source_col: str = "source"
 ) -> DataFrame:
-    """Weights that repeat `cycle` over the sources in the order of their code points, null last."""
-    sources = docs.select(F.col(source_col).alias("source")).distinct()
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", F.lit([float(w) for w in cycle])[place % len(cycle)])
+    """Weights that repeat `cycle` over the sources in the order of their code points, null last.
+
+    Sources are numbered in blocks, so there may be as many of them as there are web hosts.
+    """
+    sources = materialize(docs.select(F.col(source_col).alias("source")).distinct())
+    order = ["source"]
+    numbered = with_running_totals(
+        sources, {"place": F.lit(1)}, keys=[], order=order, blocks=range_blocks(sources, order)
+    )
+    weight = F.lit([float(w) for w in cycle])[F.col("place") % len(cycle)]
+    return numbered.select("source", weight.alias("weight"))
 
 
-def _targets(histogram: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
+def _targets(
+    histogram: DataFrame, weights: DataFrame, settings: MixSettings, work: Workspace
+) -> DataFrame:
     """Fill all sources to one level of tokens per weight, or to their ceiling if that is lower."""
     size, count, weight = F.col("size"), F.col("count"), F.col("weight")
     usable = F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0))
-    sources = (
+    sources = work.materialize(
         histogram.unionByName(weights.select("source", usable.alias("weight")), True)
         .groupBy("source")
         .agg(
@@ -133,18 +145,27 @@ def _targets(histogram: DataFrame, weights: DataFrame, settings: MixSettings) ->
         .where(F.col("source_size").isNotNull())
     )
     ceiling = F.when(weight > 0, F.col("source_size") * float(settings.max_copies)).otherwise(0.0)
-    filling = Window.orderBy(F.try_divide(ceiling, weight), "source")
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # The level if just the sources before this one were full. No such guess exceeds the true level.
-    given, given_weight = (F.coalesce(F.sum(x).over(before), F.lit(0.0)) for x in (ceiling, weight))
-    level = F.try_divide(
-        settings.budget * F.sum("source_size").over(everyone) - given,
-        F.sum(weight).over(everyone) - given_weight,
-    )
-    target = F.least(ceiling, weight * F.max("level").over(everyone))
-    levelled = sources.withColumn("level", level)
-    return levelled.select("source", "source_size", target.alias("target"), "mean_lever")
+    target = F.least(ceiling, weight * _fill_level(sources, ceiling, settings.budget))
+    return sources.select("source", "source_size", target.alias("target"), "mean_lever")
+
+
+def _fill_level(sources: DataFrame, ceiling: Column, budget: float) -> float:
+    """Share what the full sources leave among the others, until no further one fills up.
+
+    This is Newton's method on a concave function, so it takes few passes, each a plain aggregation.
+    """
+    level, weight, full_before = 0.0, F.col("weight"), None
+    while True:
+        is_full = ceiling <= weight * level
+        full, tokens, given, open_weight = sources.agg(
+            F.count_if(is_full),
+            F.sum("source_size"),
+            F.sum(F.when(is_full, ceiling).otherwise(0.0)),
+            F.sum(F.when(~is_full, weight)),
+        ).first()
+        if full == full_before or not open_weight:
+            return level
+        level, full_before = max(level, (budget * tokens - given) / open_weight), full
 
 
 def _solve_tilts(
