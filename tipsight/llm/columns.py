@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ from tipsight.operators.joins import broadcast_if_small
 # In Spark's regular expressions white space is the blank and the codes from 9 to 13, no more.
 WORD = r"\S+"
 
+# A full sieve is 16 MB of numbers, and lets about 5% of strangers through at ten million keys.
+SIEVE_SLOTS = 1 << 20
+
 
 def text_of(name: str) -> Column:
     """A text column with null as the empty text."""
@@ -91,3 +95,21 @@ def look_up(frame: DataFrame, key: Column, table: DataFrame, name: str) -> DataF
     """
     packed = broadcast_if_small(table).select(F.struct("*").alias(name))
     return frame.join(packed, key.eqNullSafe(F.col(name)[table.columns[0]]), "left")
+
+
+def sieve(frame: DataFrame, wanted: DataFrame, key: str, slots: int = SIEVE_SLOTS) -> DataFrame:
+    """All rows whose `key` is in `wanted`, and a few others, without moving the frame.
+
+    This is a blocked Bloom filter: each key sets three bits in one of `slots` 64-bit masks, so the
+    broadcast never has more rows than that. The more keys there are, the more other rows pass,
+    which an exact join must then remove. The key must have the same type in both frames.
+    """
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63) for shift in (46, 52, 58))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    own_slot, own_bits = F.pmod(hashed, F.lit(slots)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    slot, mask = spare_name(frame, "slot"), spare_name(frame, "mask")
+    masks = wanted.groupBy(own_slot.alias(slot)).agg(F.bit_or(own_bits).alias(mask))
+    passes = (own_slot == F.col(slot)) & (F.col(mask).bitwiseAND(own_bits) == own_bits)
+    return frame.join(F.broadcast(masks), passes, "left_semi")

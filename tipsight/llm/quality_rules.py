@@ -19,12 +19,13 @@ from tipsight.llm.columns import (
     let,
     look_up,
     record,
+    sieve,
     spare_name,
     text_of,
     with_fields,
 )
 from tipsight.operators.frames import one_row_each
-from tipsight.operators.joins import broadcast_if_small
+from tipsight.operators.joins import join_large
 from tipsight.sources.storage import materialize
 
 MIN_WORDS = 50
@@ -118,6 +119,7 @@ def select_cutoffs(
 
     Label 1 is good and 0 is bad; other labels and null ids are ignored, and a document labelled
     both ways is good. Rows that repeat an id in a stratum count once. Null is a stratum of its own.
+    No text is shuffled, however many labels there are.
     """
     if not (0 < max_false_rejection < 1 and 0.5 < confidence < 1):
         raise ValueError("max_false_rejection must lie in (0, 1) and confidence in (0.5, 1)")
@@ -227,18 +229,19 @@ def _holdout(
     text_col: str,
     label_col: str,
 ) -> DataFrame:
-    """The signals of each labelled document that passes the base rules."""
-    verdicts = (
-        labels.select(F.col(id_col).alias("id"), F.col(label_col).try_cast("double").alias("label"))
-        .where(F.col("label").isin(0, 1))
-        .groupBy("id")
-        .agg((F.max("label") == 1).alias("good"))
-    )
+    """The signals of each labelled document that passes the base rules.
+
+    Texts that may have a label are counted where they lie, and only their signals meet the labels.
+    """
     texts = docs.select(id_col, stratum_col, text_col).toDF("id", "stratum", "text")
-    counted = with_text_counts(texts.join(broadcast_if_small(verdicts), "id"))
+    label_id = F.col(id_col).try_cast(texts.schema["id"].dataType)
+    known = labels.select(label_id.alias("id"), F.col(label_col).try_cast("double").alias("label"))
+    known = known.where(F.col("label").isin(0, 1))
+    verdicts = known.groupBy("id").agg((F.max("label") == 1).alias("good"))
+
+    passed = with_text_counts(sieve(texts, known, "id")).where(~F.col("base_failed"))
     steps = F.array(*(F.max(rule.step()) for rule in rules)).alias("steps")
-    passed = counted.where(~F.col("base_failed"))
-    return passed.groupBy("id", "stratum", "good").agg(steps).drop("id")
+    return join_large(passed.groupBy("id", "stratum").agg(steps), verdicts, "id").drop("id")
 
 
 def _repeated_words(words: Column) -> Column:
