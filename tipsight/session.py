@@ -17,6 +17,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job's plans need more than the default hundred classes, which would be compiled repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The forest exchanges its node statistics as objects, which Java serialises slowly.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "512m",
 }
 
 
