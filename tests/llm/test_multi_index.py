@@ -62,6 +62,19 @@ def test_clusters_are_pruned_and_a_crowded_cell_is_split_without_loss(spark):
     assert recall(found, brute_force(vectors, range(0, 1500, 10), 10)) >= 0.95
 
 
+def test_groups_of_copies_are_ranked_once_and_give_the_result_of_brute_force(spark):
+    points = np.random.default_rng(2).normal(0, 9, size=(300, 6)).round()
+    points[::3], points[1::30] = 3 * points[0], 2 * points[1]
+    vectors = dict(enumerate(points.tolist(), -100))
+    usable = usable_vectors(frame_of(spark, list(vectors.items()), EMBEDDINGS))
+    index = build_index(usable)
+
+    assert index.entries.count() == 300
+    assert multi_index._with_ties_settled(index, 4).cell_sizes.sum() == 190 + 2 * 5
+    found = search(index, usable, 4, depth=len(index.cell_sizes))
+    assert rows_of(found) == brute_force(vectors, vectors, 4)
+
+
 def test_odd_vectors_ties_and_too_few_candidates(spark):
     nan, inf = float("nan"), float("inf")
     sound = {0: [1.0, 0.0], 1: [2.0, 1.0], 2: [2.0, 1.0], 3: [-1.0, 5.0], -20: [3.0, 0.0]}

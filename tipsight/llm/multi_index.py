@@ -98,6 +98,14 @@ class MultiIndex:
     cell_sizes: np.ndarray
     entries: DataFrame
 
+    @classmethod
+    def store(cls, settings: IndexSettings, codebooks: Codebooks, entries: DataFrame) -> MultiIndex:
+        entries = materialize(entries)
+        counts = entries.groupBy("cell").count().toArrow()
+        cell_sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
+        cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+        return cls(settings, codebooks, cell_sizes, entries)
+
     def shard_rows(self) -> int:
         """Fewer than the settings allow if the cluster would idle. Only the plan changes."""
         even_share = int(self.cell_sizes.sum()) // shuffle_partitions(self.entries.sparkSession)
@@ -133,22 +141,20 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
             return pa.array(shared.value.cells_of(_matrix(batch, dimensions)), pa.int32())
 
         cells = map_slices(F.col("vector"), quantise, pa.int32())
-        entries = materialize(vectors.withColumn("cell", cells))
-    counts = entries.groupBy("cell").count().toArrow()
-    cell_sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
-    cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    return MultiIndex(settings, codebooks, cell_sizes, entries)
+        return MultiIndex.store(settings, codebooks, vectors.withColumn("cell", cells))
 
 
 def search(index: MultiIndex, queries: DataFrame, k: int, depth: int | None = None) -> DataFrame:
     """The `k` best entries found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     `queries` come from `usable_vectors`. A query never finds its own id, gets all other entries if
-    there are fewer than `k`, and breaks ties in favour of the smaller id. Every entry of its
-    `depth` nearest occupied cells is scored, however full they are. `calibrate` is the default.
+    there are fewer than `k`, and breaks ties in favour of the smaller id. Every distinct vector
+    in its `depth` nearest occupied cells is scored, however full they are. The default depth is
+    that of `calibrate`.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    index = _with_ties_settled(index, k)
     settings, dimensions = index.settings, index.codebooks.dimensions
     visits = materialize(_visits(index, queries, k, depth or calibrate(index, queries, k)))
     # A shard that many queries visit is copied, and each copy serves a part of them.
@@ -228,6 +234,28 @@ def _spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
 
 
+def _with_ties_settled(index: MultiIndex, k: int) -> MultiIndex:
+    """Rank equal vectors once for all queries, which would otherwise each score every copy.
+
+    Copies share their cell and every score, and ties go to the smaller id. So whatever the query,
+    only the first `k + 1` of them can be among its best, one being perhaps the query itself.
+    """
+    entries = index.entries.withColumn("hash", F.xxhash64("vector"))
+    with Workspace(entries.sparkSession) as work:
+        groups = entries.groupBy("hash").count().where(F.col("count") > k + 1)
+        crowded = work.materialize(groups.drop("count"))
+        if crowded.isEmpty():
+            return index
+        crowded = broadcast_if_small(crowded)
+        copies, others = (entries.join(crowded, "hash", how) for how in ("semi", "anti"))
+        # A group is ranked in salted parts first, so that only their leaders meet in one task.
+        salt = F.pmod(F.xxhash64("id"), F.lit(math.isqrt(shuffle_partitions(entries.sparkSession))))
+        for rivals in (Window.partitionBy("vector", salt), Window.partitionBy("vector")):
+            ranked = copies.withColumn("place", F.row_number().over(rivals.orderBy("id")))
+            copies = ranked.where(F.col("place") <= k + 1).drop("place")
+        return MultiIndex.store(index.settings, index.codebooks, others.union(copies).drop("hash"))
+
+
 def _sharded_entries(index: MultiIndex) -> DataFrame:
     """Lay the cells end to end and cut them into shards. A crowded cell spans several, by hash."""
     spark, sizes = index.entries.sparkSession, index.cell_sizes
