@@ -5,7 +5,7 @@ import pytest
 from tests.llm.corpus import prose, with_clashes
 from tests.support import physical_plan, rows_of
 from tipsight.llm import queries
-from tipsight.llm.license_templates import TEMPLATES, LicenseTemplate
+from tipsight.llm.license_templates import TEMPLATES, WHOLE_TEXTS, LicenseTemplate
 from tipsight.llm.licenses import LicenseScanner, scan_licenses
 
 SCANNER = LicenseScanner()
@@ -71,6 +71,15 @@ def test_changed_words_are_reported():
     assert finding["verdict"] == "conflicting"
 
 
+@pytest.mark.parametrize("name", WHOLE_TEXTS)
+def test_a_restriction_between_grant_and_disclaimer_is_a_conflict(name):
+    # The restriction is made up for the test.
+    restricted = WHOLE_TEXTS[name].replace("\n\n", "\n\nIt must never train models.\n\n")
+    (finding,) = SCANNER.scan(restricted)
+    assert (finding["license"], finding["verdict"]) == (name, "conflicting")
+    assert finding["added_words"] == ["it", "must", "never", "train", "models"]
+
+
 def test_all_notices_of_a_long_run_at_the_end_of_a_long_text_are_found():
     notices = [TEMPLATES[0], TEMPLATES[11], TEMPLATES[3], TEMPLATES[7]] * 4
     text = prose(0, 30_000) + "\n".join(notice.wording for notice in notices)

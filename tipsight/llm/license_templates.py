@@ -46,6 +46,17 @@ _GNU_HEADER = (
     "the GNU {kind}General Public License as published by the Free Software Foundation, either "
     "version {version} of the License, or (at your option) any later version."
 )
+_MIT_PERMISSION = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    'software and associated documentation files (the "Software"), to deal in the Software '
+    "without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
+    "to whom the Software is furnished to do so"
+)
+_ISC_PERMISSION = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+    "without fee is hereby granted"
+)
 _BSD_CLAUSES = (
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met: Redistributions of source code "
@@ -58,13 +69,9 @@ _BSD_CLAUSES = (
 # The granting clauses and standard headers of public licences, as their stewards publish them.
 _GRANTS = {
     "MIT": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction, including without limitation the rights to use, copy, modify, "
-        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
-        "permit persons to whom the Software is furnished to do so, subject to the following "
-        "conditions: The above copyright notice and this permission notice shall be included in "
-        "all copies or substantial portions of the Software."
+        f"{_MIT_PERMISSION}, subject to the following conditions: The above copyright notice and "
+        "this permission notice shall be included in all copies or substantial portions of the "
+        "Software."
     ),
     "Apache-2.0": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
@@ -77,9 +84,8 @@ _GRANTS = {
         "without specific prior written permission."
     ),
     "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this "
-        "permission notice appear in all copies."
+        f"{_ISC_PERMISSION}, provided that the above copyright notice and this permission notice "
+        "appear in all copies."
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
@@ -92,6 +98,46 @@ _GRANTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# The disclaimers of warranty that close the short public licences.
+_MIT_DISCLAIMER = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, '
+    "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR "
+    "PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE "
+    "LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT "
+    "OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR "
+    "OTHER DEALINGS IN THE SOFTWARE."
+)
+_ISC_DISCLAIMER = (
+    'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO '
+    "THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO "
+    "EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL "
+    "DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER "
+    "IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
+    "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
+    "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF "
+    "SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+    "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR "
+    "TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, "
+    "EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+# Restricted variants put their extra terms between grant and disclaimer, where only a whole text
+# shows them as added words.
+WHOLE_TEXTS = {
+    "MIT": f"{_GRANTS['MIT']}\n\n{_MIT_DISCLAIMER}",
+    "MIT-0": f"{_MIT_PERMISSION}.\n\n{_MIT_DISCLAIMER}",
+    "BSD-2-Clause": f"{_GRANTS['BSD-2-Clause']}\n\n{_BSD_DISCLAIMER}",
+    "BSD-3-Clause": f"{_GRANTS['BSD-3-Clause']}\n\n{_BSD_DISCLAIMER}",
+    "ISC": f"{_GRANTS['ISC']}\n\n{_ISC_DISCLAIMER}",
+    "0BSD": f"{_ISC_PERMISSION}.\n\n{_ISC_DISCLAIMER}",
+}
+
 TEMPLATES = (
     *(LicenseTemplate(license, wording) for license, wording in _GRANTS.items()),
     *(LicenseTemplate(license, f"SPDX-License-Identifier: {license}") for license in _NAMES),
@@ -101,6 +147,7 @@ TEMPLATES = (
         for name in names
         for verb in ("Licensed", "Released")
     ),
+    *(LicenseTemplate(license, wording) for license, wording in WHOLE_TEXTS.items()),
 )
 
 # Every template holds one of these, so a text without any needs no closer look.
