@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import junk, prose
+from tests.llm.corpus import junk, prose, with_clashes
 
 
 @pytest.fixture
@@ -59,3 +59,14 @@ def test_every_stage_takes_effect(run_on, odd_rows):
 
 def test_no_documents_pass_through_every_stage(run_on):
     assert [table.num_rows for table in run_on([], [])] == [0] * 6
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_each_stage_alone_leaves_odd_rows_and_clashing_columns_intact(
+    spark, small_folder, odd_docs, name
+):
+    taken = ["kept", "n_words", "score", "predicted", "fingerprint", "_key", "_size", "copies"]
+    docs = with_clashes(odd_docs, *taken, "_row", "size", "id", "weight")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, small_folder)
+    assert result.dtypes == docs.dtypes
+    assert set() < set(result.collect()) <= set(docs.collect())
