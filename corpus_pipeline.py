@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter twice, deduplicate, mix and tokenise.
 
 Each stage takes a session, the documents that its predecessor kept and the folder of the input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names. Texts of any
+length are read whole, a null text counts as empty, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,25 +19,39 @@ from tipsight.sources.storage import Workspace
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a base rule or a cutoff certified for their language."""
+    """Drop the documents that fail a base rule or a cutoff certified for their language.
+
+    Empty texts go, for having too few words. A signal equal to its cutoff passes, repeated rows
+    fare alike, null is a language of its own, and a row without an id is judged like any other.
+    """
     return keep_passing(docs, select_cutoffs(docs, queries.read_table(spark, sf_dir, "labels")))
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects.
 
-    It learns from the unfiltered corpus, because the rules leave too few bad examples.
+    It learns from the unfiltered corpus, because the rules leave too few bad examples. Only the
+    text is scored, an empty one by the share of good examples, so repeated rows fare alike and
+    other nulls do not matter. A score equal to the threshold passes.
     """
     return keep_good(docs, queries.quality_model(spark, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without a word form one group. Of repeated rows one stays, and a row without an id stays
+    only if its whole group has none.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words."""
+    """Drop and repeat documents until each source has its share of the words.
+
+    Null is a source of its own, and the last in turn for a weight. An empty text adds no words.
+    Rows that agree in source, id and number of words, nulls included, are taken equally often.
+    """
     size = spare_name(docs, "size")
     sized = docs.withColumn(size, word_count("text"))
     weights = cyclic_weights(docs, queries.SOURCE_WEIGHTS)
@@ -44,7 +59,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row of the mix, and decode it again as a check."""
+    """Encode every row of the mix, and decode it again as a check.
+
+    Repeated rows and null ids each keep their row, and an empty text has only the end id. Of the
+    given columns only `doc_id` is returned.
+    """
     return queries.tokenise(docs)
 
 
