@@ -92,8 +92,18 @@ def test_without_labels_only_the_base_rules_apply(spark, odd_docs, odd_rows, no_
 def test_the_sample_documents(spark, medium_folder, sample_table):
     judged = queries.quality_verdicts(spark, medium_folder)
     assert_counts_match_sql(judged, sample_table("documents"))
-    plan = physical_plan(judged)
-    assert "Python" not in plan and plan.count("xxhash64") == 1
+    assert "Python" not in physical_plan(judged)
     labelled = judged.where("NOT base_failed").toPandas().merge(sample_table("labels").to_pandas())
     kept_share = labelled.groupby("quality").kept.mean()
     assert kept_share[1] == pytest.approx(1, abs=0.01) and kept_share[0] < 0.7
+
+
+def test_texts_are_counted_once_and_judged_like_their_stored_counts(spark, medium_folder):
+    from_counts = queries.quality_verdicts(spark, medium_folder)
+    docs = queries.read_documents(spark, medium_folder)
+    cutoffs = select_cutoffs(docs, queries.read_table(spark, medium_folder, "labels"))
+    from_texts = apply_rules(docs, cutoffs).select(from_counts.columns)
+    plan = physical_plan(from_texts)
+    assert "Python" not in plan and plan.count("xxhash64") == 1
+    assert "documents.parquet" not in physical_plan(from_counts)
+    assert not cutoffs.isEmpty() and rows_of(from_texts) == rows_of(from_counts)

@@ -31,6 +31,15 @@ from tipsight.sources.storage import materialize
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOL = "[#*$%&|<>]"
+COUNT_COLUMNS = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_lines",
+    "n_dup_lines",
+    "n_repeat_words",
+    "base_failed",
+)
 
 # Signals are compared in hundredths, from -100 to 100, which bounds the size of their histograms.
 _STEPS_PER_UNIT = 100
@@ -70,6 +79,9 @@ def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     - `n_lines` that hold a word, and `n_dup_lines`, those of them that equal an earlier one;
     - `n_repeat_words`, the words in three-word windows that occur twice or more;
     - `base_failed`, for fewer than `MIN_WORDS` words or over `MAX_REPEAT_PERCENT` repeated ones.
+
+    Counting is most of the work. Once the counts are stored, `select_cutoffs` and `apply_rules`
+    take them in place of the texts if given `text_col=None`.
     """
     text = text_of(text_col)
 
@@ -103,7 +115,7 @@ def select_cutoffs(
     rules: Sequence[Rule] = RULES,
     stratum_col: str = "lang",
     id_col: str = "doc_id",
-    text_col: str = "text",
+    text_col: str | None = "text",
     label_col: str = "quality",
 ) -> DataFrame:
     """Choose a `cutoff` per `stratum` and `rule`, returned with the counts that certify it.
@@ -165,7 +177,7 @@ def apply_rules(
     cutoffs: DataFrame,
     rules: Sequence[Rule] = RULES,
     stratum_col: str = "lang",
-    text_col: str = "text",
+    text_col: str | None = "text",
 ) -> DataFrame:
     """Add the columns of `with_text_counts`, the `failed_rules` and whether a document is `kept`.
 
@@ -177,7 +189,8 @@ def apply_rules(
         *(F.max(F.when(F.col("rule") == r.name, F.col("cutoff"))).alias(r.name) for r in rules)
     )
     own = spare_name(docs, "cutoffs")
-    counted = with_text_counts(look_up(docs, F.col(stratum_col), by_stratum, own), text_col)
+    rows = look_up(docs, F.col(stratum_col), by_stratum, own)
+    counted = rows if text_col is None else with_text_counts(rows, text_col)
     failures = [
         F.when(rule.step() / _STEPS_PER_UNIT > F.col(own)[rule.name], rule.name) for rule in rules
     ]
@@ -226,20 +239,23 @@ def _holdout(
     rules: Sequence[Rule],
     stratum_col: str,
     id_col: str,
-    text_col: str,
+    text_col: str | None,
     label_col: str,
 ) -> DataFrame:
     """The signals of each labelled document that passes the base rules.
 
     Texts that may have a label are counted where they lie, and only their signals meet the labels.
     """
-    texts = docs.select(id_col, stratum_col, text_col).toDF("id", "stratum", "text")
-    label_id = F.col(id_col).try_cast(texts.schema["id"].dataType)
+    content = COUNT_COLUMNS if text_col is None else [F.col(text_col).alias("text")]
+    rows = docs.select(F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"), *content)
+    label_id = F.col(id_col).try_cast(rows.schema["id"].dataType)
     known = labels.select(label_id.alias("id"), F.col(label_col).try_cast("double").alias("label"))
     known = known.where(F.col("label").isin(0, 1))
     verdicts = known.groupBy("id").agg((F.max("label") == 1).alias("good"))
 
-    passed = with_text_counts(sieve(texts, known, "id")).where(~F.col("base_failed"))
+    sieved = sieve(rows, known, "id")
+    counted = sieved if text_col is None else with_text_counts(sieved)
+    passed = counted.where(~F.col("base_failed"))
     steps = F.array(*(F.max(rule.step()) for rule in rules)).alias("steps")
     return join_large(passed.groupBy("id", "stratum").agg(steps), verdicts, "id").drop("id")
 

@@ -11,7 +11,7 @@ from tipsight.llm.mixing import cyclic_weights, plan_mix
 from tipsight.llm.multi_index import build_index, search, usable_vectors
 from tipsight.llm.pieces import PieceTokenizer, encode_and_decode
 from tipsight.llm.quality_classifier import SubwordModel, score_quality, train_classifier
-from tipsight.llm.quality_rules import apply_rules, select_cutoffs
+from tipsight.llm.quality_rules import COUNT_COLUMNS, apply_rules, select_cutoffs, with_text_counts
 from tipsight.llm.sharding import shuffle_into_shards
 from tipsight.llm.simhash import near_duplicate_groups
 from tipsight.llm.warc import read_archives, write_archives
@@ -119,8 +119,10 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the rules as calibrated for its language."""
-    docs = read_documents(spark, sf_dir)
-    judged = apply_rules(docs, select_cutoffs(docs, read_table(spark, sf_dir, "labels")))
+    docs = with_text_counts(read_documents(spark, sf_dir))
+    counted = materialize(docs.select("doc_id", "lang", *COUNT_COLUMNS))
+    cutoffs = select_cutoffs(counted, read_table(spark, sf_dir, "labels"), text_col=None)
+    judged = apply_rules(counted, cutoffs, text_col=None)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
