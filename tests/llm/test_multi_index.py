@@ -7,6 +7,7 @@ from tests.llm.corpus import frame_of, with_clashes
 from tests.support import rows_of
 from tipsight.llm import multi_index, queries
 from tipsight.llm.multi_index import Codebooks, IndexSettings, build_index, search, usable_vectors
+from tipsight.session import shuffle_partitions
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
@@ -75,6 +76,13 @@ def test_groups_of_copies_are_ranked_once_and_give_the_result_of_brute_force(spa
     assert rows_of(found) == brute_force(vectors, vectors, 4)
 
 
+def test_all_tasks_share_the_traversal_of_even_a_few_queries(spark):
+    points = np.random.default_rng(3).normal(size=(200, 4))
+    usable = usable_vectors(frame_of(spark, list(enumerate(points.tolist())), EMBEDDINGS))
+    visits = multi_index._visits(build_index(usable), usable, k=3, depth=2)
+    assert visits.rdd.getNumPartitions() == shuffle_partitions(spark)
+
+
 def test_odd_vectors_ties_and_too_few_candidates(spark):
     nan, inf = float("nan"), float("inf")
     sound = {0: [1.0, 0.0], 1: [2.0, 1.0], 2: [2.0, 1.0], 3: [-1.0, 5.0], -20: [3.0, 0.0]}

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -229,7 +229,7 @@ def _sample(vectors: DataFrame, rows: int, limit: int, seed: int) -> pa.Table:
     return vectors.where(draw * rows <= limit).orderBy(draw, "id").limit(limit).toArrow()
 
 
-def _spread(frame: DataFrame, *keys: str) -> DataFrame:
+def _spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     """Few bytes mean much work here, so a fixed count keeps partitions from being merged."""
     return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
 
@@ -290,7 +290,8 @@ def _visits(index: MultiIndex, queries: DataFrame, k: int, depth: int) -> DataFr
         return pa.concat_arrays([pa.array([route(vector)], _VISITS) for vector in vectors])
 
     routes = map_slices(F.col("vector"), route_all, _VISITS, max_rows=_BLOCK_SCORES // depth)
-    return _spread(queries, "id").select("id", "vector", F.inline(routes))
+    # Queries arrive grouped by id, so Spark would skip a shuffle on it and merge the partitions.
+    return _spread(queries, F.xxhash64("id")).select("id", "vector", F.inline(routes))
 
 
 def _best_matches(
