@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipsight.errors import InputError, NotEnoughData
+from tipsight.models.binned_forest import BinnedForest
 from tipsight.operators.feature_table import FEATURES, RATE_FEATURES
 from tipsight.operators.labels import DEFAULT_TIP_RATE, SEED, only_labelled, predicted_tip
 from tipsight.reporting import log
@@ -30,22 +31,25 @@ _DESCRIPTION = "forest.json"
 class ForestSettings:
     """The size of the forest, and the numeric columns that it learns from.
 
-    Each level of depth costs a pass over the training orders. If there are more of them than
-    `max_training_rows`, about that many are picked for the fit by a seeded hash of their ids.
+    Each level of depth costs a pass over the training orders. Up to `max_cached_rows` of them are
+    fitted by MLlib, which caches each order's state in every tree. More are fitted as a
+    `BinnedForest`, which caches nothing. All orders take part, unless `max_training_rows` asks for
+    about that many to be picked by a seeded hash of their ids.
     """
 
     trees: int = 100
     depth: int = 10
     seed: int = SEED
-    max_training_rows: int = 10_000_000
+    max_training_rows: int | None = None
     feature_columns: tuple[str, ...] = FEATURES
+    max_cached_rows: int = 500_000
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A trained MLlib `model` and the columns that it reads."""
+    """A trained `model` and the columns that it reads."""
 
-    model: RandomForestClassificationModel
+    model: RandomForestClassificationModel | BinnedForest
     feature_columns: tuple[str, ...]
 
     @classmethod
@@ -54,12 +58,15 @@ class Forest:
         names = tuple(settings.feature_columns)
         require_columns(features, ["order_id", *names, "tip"], "the feature table")
         labelled, row_count = _training_rows(features, settings)
+        rows = labelled.select("order_id", _feature_array(names).alias("values"), "tip")
+        if row_count > settings.max_cached_rows:
+            model = BinnedForest.fit(rows, row_count, settings.trees, settings.depth, settings.seed)
+            return cls(model, names)
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         # Bootstrap samples are drawn by position, so a fixed layout makes training repeatable,
         # also when a lost partition is recomputed.
         training = (
-            labelled.select("order_id", _feature_array(names).alias("values"), "tip")
-            .repartition(math.isqrt(row_count // _ROWS_WORTH_A_TASK) + 1, "order_id")
+            rows.repartition(math.isqrt(row_count // _ROWS_WORTH_A_TASK) + 1, "order_id")
             .sortWithinPartitions("order_id")
             .select(
                 array_to_vector("values").alias("features"),
@@ -82,31 +89,42 @@ class Forest:
         description = json.loads((folder / _DESCRIPTION).read_note() or "null")
         if description is None:
             raise InputError(f"No forest is stored in {location}")
-        model = RandomForestClassificationModel.load((folder / description["model"]).uri)
+        stored = folder / description["model"]
+        if description.get("binned"):
+            model = BinnedForest.from_json(stored.read_note())
+        else:
+            model = RandomForestClassificationModel.load(stored.uri)
         return cls(model, tuple(description["feature_columns"]))
 
     def save(self, location: str) -> None:
         """Store the forest with its columns. An earlier one counts until this one is complete."""
         folder, name = SharedPath(SparkSession.active(), location), f"model-{uuid.uuid4().hex}"
-        self.model.save((folder / name).uri)
         description = {"model": name, "feature_columns": self.feature_columns}
+        if isinstance(self.model, BinnedForest):
+            (folder / name).write_note(self.model.to_json())
+            description["binned"] = True
+        else:
+            self.model.save((folder / name).uri)
         (folder / _DESCRIPTION).write_note(json.dumps(description))
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add `tip_proba`, the probability of a tip, and the `predicted` tip."""
         require_columns(features, self.feature_columns, "the feature table")
-        vector = array_to_vector(_feature_array(self.feature_columns))
-        scored = self.model.transform(features.withColumn("features", vector))
-        with_probability = scored.select(
-            *features.columns, vector_to_array("probability")[1].alias("tip_proba")
-        )
+        values = _feature_array(self.feature_columns)
+        if isinstance(self.model, BinnedForest):
+            with_probability = features.withColumn("tip_proba", self.model.probability(values))
+        else:
+            scored = self.model.transform(features.withColumn("features", array_to_vector(values)))
+            with_probability = scored.select(
+                *features.columns, vector_to_array("probability")[1].alias("tip_proba")
+            )
         return with_probability.withColumn("predicted", predicted_tip("tip_proba"))
 
 
 def _training_rows(features: DataFrame, settings: ForestSettings) -> tuple[DataFrame, int]:
     rows = only_labelled(features)
     count = rows.count()
-    if count > settings.max_training_rows:
+    if settings.max_training_rows is not None and count > settings.max_training_rows:
         draw = F.xxhash64(F.lit(settings.seed), F.lit("training"), "order_id") / 2.0**64 + 0.5
         rows, available = rows.where(draw < settings.max_training_rows / count), count
         count = rows.count()
