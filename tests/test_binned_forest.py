@@ -14,6 +14,7 @@ from tipsight import Inputs
 from tipsight.models import binned_forest
 from tipsight.models.binned_forest import BinnedForest, Bootstrap
 from tipsight.models.forest import Forest, ForestSettings
+from tipsight.plans import prediction
 from tipsight.plans.full_run import run_everything
 from tipsight.queries.models import FULL_RUN_JOB_SQL
 
@@ -91,3 +92,8 @@ def habits(spark, habits_folder, monkeypatch):
 def test_the_full_run_needs_no_cache(habits, habits_folder, output):
     counts = run_everything(habits, output, forest=UNCACHED)
     assert_same_table(counts.toArrow(), run_sql(habits_folder, FULL_RUN_JOB_SQL))
+
+
+def test_comparing_the_models_needs_no_cache(habits):
+    comparison = prediction.compare_on_latest_orders(habits, UNCACHED)
+    assert ("forest", 20, sum(TIPS[560:580]), 20, 1.0) in rows_of(comparison)
