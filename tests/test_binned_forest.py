@@ -97,3 +97,9 @@ def test_the_full_run_needs_no_cache(habits, habits_folder, output):
 def test_comparing_the_models_needs_no_cache(habits):
     comparison = prediction.compare_on_latest_orders(habits, UNCACHED)
     assert ("forest", 20, sum(TIPS[560:580]), 20, 1.0) in rows_of(comparison)
+
+
+def test_filling_the_template_needs_no_cache(habits, output):
+    template = prediction.predict_template(habits, output, ForestSettings(max_cached_rows=0))
+    expected = [(n, TIPS[n] if n >= 580 else None, 1.0) for n in range(578, 600)]
+    assert rows_of(template, "order_id", "tip", "holdout_accuracy") == expected
