@@ -103,3 +103,8 @@ def test_filling_the_template_needs_no_cache(habits, output):
     template = prediction.predict_template(habits, output, ForestSettings(max_cached_rows=0))
     expected = [(n, TIPS[n] if n >= 580 else None, 1.0) for n in range(578, 600)]
     assert rows_of(template, "order_id", "tip", "holdout_accuracy") == expected
+
+
+def test_the_submission_needs_no_cache(habits, output):
+    saved = prediction.submit_predictions(habits, output, UNCACHED).predictions
+    assert rows_of(saved) == [(n - 578, n, TIPS[n]) for n in range(580, 600)]
