@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tests.event_log import recording
 from tests.support import physical_plan, rows_of, settings
 from tipsight import InputError, Inputs
+from tipsight.operators import joins
 from tipsight.plans.ingestion import ingest_line_records, load_flat_lines
 from tipsight.sources import change_log
 from tipsight.sources.change_log import ChangeLog, latest_batch_wins
-from tipsight.sources.csv_files import read_csv, write_csv
+from tipsight.sources.csv_files import PLAIN_ROWS_SETTING, read_csv, write_csv
 from tipsight.sources.storage import SHARED_FOLDER_SETTING, Workspace, materialize, scratch_folder
 
 # Made up for the test: the pieces of text that CSV readers tend to get wrong.
@@ -231,3 +232,32 @@ class TestChangeLog:
         assert rows_of(table.read()) == [(1, "7", 7)]
         assert table.entries().count() < 4
         assert 1 < len(list(Path(output).iterdir())) < 8
+
+
+def test_only_records_of_several_lines_are_shuffled(spark, text_file):
+    location = text_file("rare.csv", "id,name\n" + ("1,milk\n" * 5000 + '2,"a\nb\nc"\n') * 2)
+    with settings(spark, SMALL_SPLITS), recording(spark) as run:
+        read = read_csv(spark, location, {"id": "int", "name": "string"})
+    assert rows_of(read) == [(1, "milk")] * 10_000 + [(2, "a\nb\nc")] * 2
+    assert run.shuffled_rows < 100
+
+
+@pytest.mark.parametrize("most_plain, suffix", [("3", ".csv"), ("2", ".gz")])
+def test_only_large_exports_are_gzipped(spark, output, most_plain, suffix):
+    rows = [(1, 'a "b",\r\nc'), (2, None), (3, " é ")]
+    with settings(spark, {PLAIN_ROWS_SETTING: most_plain}):
+        write_csv(spark.createDataFrame(rows, "id int, name string"), output, len(rows))
+    assert {part.suffix for part in Path(output).glob("part-*")} == {suffix}
+    assert rows_of(read_csv(spark, output, {"id": "int", "name": "string"})) == rows
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_a_small_catalogue_is_broadcast_around_the_join_of_the_lines(
+    make_inputs, no_broadcasts, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    milk, unnamed = (1, 5, 1, "milk", 1, "dairy", 1, "chilled"), (2, 5, 1, None, None, "", 1, None)
+    inputs = make_inputs(orders=[(1, 7, None)], lines=[milk, milk, unnamed], tips=[(2, True)])
+    flat = load_flat_lines(inputs)
+    assert ("BroadcastHashJoin" in physical_plan(flat)) == (broadcast_bytes > 0)
+    assert rows_of(flat) == [(*milk, 7, None, None)] * 2 + [(*unnamed, None, None, 1)]

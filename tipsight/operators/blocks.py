@@ -20,7 +20,7 @@ from functools import lru_cache
 from itertools import groupby
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -33,6 +33,8 @@ BLOCK_ROWS_SETTING = "spark.tipsight.minBlockRows"
 DEFAULT_BLOCK_ROWS = 16_384
 MAX_BLOCK_ROWS_SETTING = "spark.tipsight.maxBlockRows"
 DEFAULT_MAX_BLOCK_ROWS = 8_000_000
+TASK_ROWS_SETTING = "spark.tipsight.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
 BLOCKS_PER_PARTITION = 4
 SAMPLES_PER_BLOCK = 32
 
@@ -45,11 +47,13 @@ class Blocks:
     """Ascending `cuts` in a sort `order` (nulls last). Without any, all rows are in one block.
 
     If there are `hot_keys`, only the rows that have one of them in the first column are cut.
+    `row_count` is the size of the table that was sampled for the cuts.
     """
 
     order: Sequence[str] = ()
     cuts: Sequence[Cut] = ()
     hot_keys: Sequence[Any] = ()
+    row_count: int = 0
 
     def is_cut(self) -> Column:
         """True for the rows whose sequence may span several blocks."""
@@ -92,10 +96,29 @@ class Blocks:
     def distribute(self, numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Bring the rows of each key and block together, in evenly filled partitions."""
         if self.hot_keys:
-            return numbered.repartition(*keys, BLOCK)
+            return self.gather(numbered, *keys, BLOCK)
         if self.cuts or not keys:
             return numbered.repartitionById(len(self.cuts) + 1, BLOCK)
-        return numbered.repartition(*keys)
+        return self.gather(numbered, *keys)
+
+    def gather(self, frame: DataFrame, *keys: str) -> DataFrame:
+        """Bring the rows of each key together, in as many partitions as the table's size takes."""
+        partitions = self._partitions(frame.sparkSession)
+        return frame.repartition(partitions, *keys) if partitions else frame.repartition(*keys)
+
+    def spread(self, frame: DataFrame, *keys: str) -> DataFrame:
+        """`gather` ahead of a join, unless the table is small enough to be left to Spark."""
+        return self.gather(frame, *keys) if self._partitions(frame.sparkSession) else frame
+
+    def _partitions(self, spark: SparkSession) -> int | None:
+        """How many partitions keep a task's rows bounded; None if one task can take them all.
+
+        Spark has a fixed number of partitions and merges them by their compressed size. Ids
+        compress so well that it would give a task many millions of rows to sort or to hash.
+        """
+        task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+        needed = -(-self.row_count // task_rows)
+        return max(needed, shuffle_partitions(spark)) if needed > 1 else None
 
 
 @dataclass(frozen=True)
@@ -108,6 +131,7 @@ class BlockSample:
     rows: DataFrame
     stride: int = 0
     blocks: int = 1
+    row_count: int = 0
 
     @classmethod
     def of(cls, frame: DataFrame) -> BlockSample:
@@ -125,7 +149,7 @@ class BlockSample:
 
     def ranges(self, order: Sequence[str]) -> Blocks:
         """Blocks that are even ranges of `order`."""
-        return Blocks(order, _cuts(self, tuple(order)))
+        return Blocks(order, _cuts(self, tuple(order)), row_count=self.row_count)
 
     def hot_keys(self, key: str, order: Sequence[str] = ()) -> Blocks:
         """Like `ranges`, but only keys with more than a block's worth of rows are cut."""
@@ -133,7 +157,7 @@ class BlockSample:
         cuts_per_key = Counter(cut[key] for cut in cuts if key in cut)
         hot_keys = {value for value, count in cuts_per_key.items() if count > 1}
         hot_cuts = [cut for cut in cuts if cut.get(key) in hot_keys]
-        return Blocks([key, *order], hot_cuts, sorted(hot_keys))
+        return Blocks([key, *order], hot_cuts, sorted(hot_keys), self.row_count)
 
 
 def range_blocks(frame: DataFrame, order: Sequence[str]) -> Blocks:
@@ -179,9 +203,9 @@ def _draw_sample(frame: DataFrame, limits: tuple[int, int, int]) -> BlockSample:
     row_count = frame.count()
     blocks = max(min(row_count // min_rows, wanted), -(-row_count // max_rows))
     if blocks < 2:
-        return BlockSample(frame)
+        return BlockSample(frame, row_count=row_count)
     stride = min(SAMPLES_PER_BLOCK, row_count // blocks)
-    return BlockSample(frame.sample(blocks * stride / row_count, seed=0), stride, blocks)
+    return BlockSample(frame.sample(blocks * stride / row_count, seed=0), stride, blocks, row_count)
 
 
 @lru_cache(maxsize=8)

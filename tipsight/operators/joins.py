@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add, or_
@@ -9,10 +10,12 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipsight.operators.blocks import hot_key_blocks
+from tipsight.operators.blocks import Blocks, hot_key_blocks
 from tipsight.session import BROADCAST_BYTES
+from tipsight.sources.storage import materialize
 
 _PUSHED_RANGES = 32
+_ENTRY = "_entry"
 
 
 def join_large(
@@ -26,19 +29,46 @@ def join_large(
     return left.join(right.hint("merge"), on, how)
 
 
-def join_many_to_one(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_many_to_one(
+    many: DataFrame, one: DataFrame, key: str, how: str = "inner", blocks: Blocks | None = None
+) -> DataFrame:
     """Inner or left join onto a large table with one row per key, however skewed `many` is.
 
     The rows of hot keys are not shuffled. Their partners are broadcast instead, and those are few:
-    one per hot key, and there cannot be more hot keys than blocks.
+    one per hot key, and there cannot be more hot keys than `blocks`, which are cut here unless given.
     """
-    blocks = hot_key_blocks(many, key)
+    blocks = blocks or hot_key_blocks(many, key)
+    partners = blocks.spread(one, key)
     if not blocks.hot_keys:
-        return join_large(many, one, key, how)
+        return join_large(blocks.spread(many, key), partners, key, how)
     is_hot = blocks.is_cut()
     in_place = many.where(is_hot).join(F.broadcast(one.where(is_hot)), key, how)
     others = many.where(~is_hot | F.col(key).isNull())
-    return join_large(others, one, key, how).unionByName(in_place)
+    return join_large(blocks.spread(others, key), partners, key, how).unionByName(in_place)
+
+
+def join_described(
+    many: DataFrame, one: DataFrame, key: str, description: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_many_to_one` for rows that repeat wide `description` columns, such as a catalogue's.
+
+    If the different descriptions fit a broadcast, only a number for each crosses the shuffle.
+    """
+    different = many.select(*description).distinct()
+    entries = materialize(different.withColumn(_ENTRY, F.monotonically_increasing_id()))
+    if not _fits_broadcast(entries):
+        return join_many_to_one(many, one, key, how)
+    narrow = look_up(many, F.broadcast(entries), description).drop(*description)
+    joined = join_many_to_one(narrow, one, key, how, hot_key_blocks(many, key))
+    columns = dict.fromkeys([key, *many.columns, *one.columns])
+    return joined.join(F.broadcast(entries), _ENTRY).select(*columns)
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add the other columns of a lookup table to the rows. A null matches a null."""
+    copies = {name: f"_known_{name}" for name in on}
+    matches = [F.col(name).eqNullSafe(F.col(copy)) for name, copy in copies.items()]
+    return rows.join(lookup.withColumnsRenamed(copies), matches, "left").drop(*copies.values())
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -46,12 +76,15 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     A larger table is left to an ordinary join, which adaptive execution splits under skew.
     """
+    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
+
+
+def _fits_broadcast(lookup: DataFrame) -> bool:
     sizes = (
         F.coalesce(F.octet_length(name), F.lit(0)) + 16 if kind == "string" else F.lit(8)
         for name, kind in lookup.dtypes
     )
-    size = lookup.agg(F.sum(reduce(add, sizes))).first()[0] or 0
-    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+    return (lookup.agg(F.sum(reduce(add, sizes))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 @dataclass(frozen=True)

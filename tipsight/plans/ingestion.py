@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tipsight.operators.baskets import calendar_columns
 from tipsight.operators.ingest import ACCEPTED, parse_line_records, type_order_texts
-from tipsight.operators.joins import join_large, join_many_to_one
+from tipsight.operators.joins import join_described, join_large
 from tipsight.plans.checks import require_usable
 from tipsight.reporting import warn_of_stored
 from tipsight.sources.inputs import Inputs
@@ -28,7 +28,8 @@ def load_flat_lines(inputs: Inputs) -> DataFrame:
     """Check the three core inputs and return every line with its order and its tip, if known."""
     require_usable(inputs, allow_empty=True)
     known = join_large(inputs.orders, inputs.tips, "order_id", "full")
-    return join_many_to_one(inputs.lines, known, "order_id", "left")
+    catalogue = inputs.lines.drop("order_id", "add_to_cart_order").columns
+    return join_described(inputs.lines, known, "order_id", catalogue, "left")
 
 
 def load_timed_orders(inputs: Inputs) -> DataFrame:

@@ -19,16 +19,24 @@ INDEX_COLUMN = "row_index"
 # Headers under which exports carry their unnamed index.
 INDEX_HEADERS = ("", "Unnamed: 0")
 
+PLAIN_ROWS_SETTING = "spark.tipsight.maxPlainCsvRows"
+DEFAULT_PLAIN_ROWS = 2_000_000
+
+_GZIPPED = {"compression": "gzip", "maxRecordsPerFile": 500_000}
 _DIALECT = {"encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def write_csv(frame: DataFrame, location: str) -> None:
+def write_csv(frame: DataFrame, location: str, row_count: int = 0) -> None:
     """Replace the CSV folder at `location`.
 
-    Every part file has a header, and the parts of a sorted frame follow each other by name.
+    Every part file has a header, and the parts of a sorted frame follow each other by name. If the
+    frame is known to have a large `row_count`, the parts are gzipped, and kept short enough for one
+    task to read each.
     """
+    most_plain = int(frame.sparkSession.conf.get(PLAIN_ROWS_SETTING, str(DEFAULT_PLAIN_ROWS)))
     frame.write.options(
         **_DIALECT,
+        **(_GZIPPED if row_count > most_plain else {}),
         header=True,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
@@ -79,13 +87,14 @@ def _parse_files(
 
     parsed = []
     if by_quotes:
-        lines = work.materialize(csv_records.numbered_lines(spark, by_quotes))
+        lines = csv_records.lines_by_split(spark, by_quotes)
+        splits = work.materialize(csv_records.summarise_splits(lines))
         schema = ", ".join(f"{name} string" for name in fields)
         as_header = F.struct(*(F.lit(heading or None).cast("string") for heading in headings))
         is_header = F.from_csv(F.rtrim("text", F.lit("\r")), schema, _DIALECT) == as_header
-        irregular = csv_records.irregular_files(lines, is_header)
+        irregular = csv_records.irregular_files(lines, splits, is_header)
         by_quotes = [file for file in by_quotes if file not in irregular]
-        records = csv_records.data_records(lines.where(~F.col("file").isin(irregular)))
+        records = csv_records.data_records(lines, splits.where(~F.col("file").isin(irregular)))
         values = F.from_csv("text", schema, _DIALECT | {"mode": "FAILFAST"})
         parsed.append(records.select(F.inline(F.array(values))))
 

@@ -3,16 +3,20 @@
 Spark can split such a file into lines but not into records. Inner quotes are doubled, so a line
 starts inside a field just if an odd number of the lines before it have an odd number of quotes.
 Each split counts such *toggles*, and the counts of the earlier splits tell it where it stands. A
-record of several lines begins with one toggle and ends with the next.
+record of several lines begins with one toggle and ends with the next. Only the lines of such
+records are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _FIELD = r'(?:"(?:[^"\uFFFF]++|"")*+"|[^",\r\uFFFF]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 
@@ -21,68 +25,101 @@ def split_files_with_breaks(spark: SparkSession, files: Sequence[str]) -> dict[s
     """For each file that has a line ending inside quotes, whether Spark splits it."""
     toggles = spark.read.text(list(files)).where(_is_toggle(F.col("value")))
     is_split = F.col("_metadata.file_block_length") < F.col("_metadata.file_size")
-    return dict(toggles.select(_file(), is_split).distinct().collect())
+    return dict(toggles.select(_file("_metadata.file_path"), is_split).distinct().collect())
 
 
-def numbered_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Each `text` with its `file`, `split` and rising `line` number. Store it before any use."""
-    return spark.read.text(list(files), lineSep="\n").select(
-        _file().alias("file"),
+def lines_by_split(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Each `text` with the `path` of its file and the start of its `split`, in the file's order."""
+    # The lines are read several times, and must be split alike even if executors come or go.
+    pinned = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    if not pinned.conf.get(_LEAST_SPLITS, None):
+        pinned.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+    return DataFrame(pinned.read.text(list(files), lineSep="\n")._jdf, spark).select(
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
         _is_toggle(F.col("value")).alias("is_toggle"),
     )
 
 
-def irregular_files(lines: DataFrame, is_header: Column) -> list[str]:
+def summarise_splits(lines: DataFrame) -> DataFrame:
+    """Each split's `file`, that file's number, and the toggles `carried` in from earlier splits."""
+    per_split = lines.groupBy("path", "split").agg(F.count_if("is_toggle").alias("toggles"))
+    through_split = F.sum("toggles").over(Window.partitionBy("path").orderBy("split"))
+    return per_split.select(
+        "path",
+        "split",
+        _file("path").alias("file"),
+        F.dense_rank().over(Window.orderBy("path")).alias("file_number"),
+        (through_split - F.col("toggles")).alias("carried"),
+    )
+
+
+def irregular_files(lines: DataFrame, splits: DataFrame, is_header: Column) -> list[str]:
     """The files that do not open with the header, or whose quotes, such as a stray one, mislead.
 
     U+FFFF counts as irregular too, because `from_csv` takes it for the end of a line.
     """
-    doubtful = _placed(lines.where(F.col("is_toggle") | F.col("text").rlike(r"\r(?!\z)|\uFFFF")))
+    is_doubtful = F.col("is_toggle") | F.col("text").rlike(r"\r(?!\z)|\uFFFF")
+    doubtful = _placed(lines.where(is_doubtful), splits)
     starts_inside = F.col("toggles_before") % 2 == 1
     ends_inside = starts_inside != F.col("is_toggle")
     closed = F.concat_ws("", F.when(starts_inside, '"'), "text", F.when(ends_inside, '"'))
-    firsts = lines.where("split = 0").groupBy("file").agg(F.min_by("text", "line").alias("text"))
-    irregular = doubtful.where(~closed.rlike(_RECORD)).select("file")
-    irregular = irregular.union(firsts.where(~is_header).select("file"))
-    return [row.file for row in irregular.distinct().collect()]
+    firsts = _placed(lines.where("split = 0"), splits).where("line = 0")
+    irregular = doubtful.where(~closed.rlike(_RECORD)).union(firsts.where(~is_header))
+    named = splits.join(irregular.select("file_number").distinct(), "file_number")
+    return [row.file for row in named.select("file").distinct().collect()]
 
 
-def data_records(lines: DataFrame) -> DataFrame:
-    """The `text` of every record, without each file's first line and without blank lines."""
-    placed = _placed(lines).where(~F.col("is_first"))
+def data_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The `text` of every record in the splits, without each file's first line and blank lines."""
+    placed = _placed(lines, splits).where("split > 0 OR line > 0")
     is_whole = (F.col("toggles_before") % 2 == 0) & ~F.col("is_toggle")
     pieces = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]
     glued = (
         placed.where(~is_whole)
-        .groupBy("file", F.shiftright("toggles_before", 1))
+        .groupBy("file_number", F.shiftright("toggles_before", 1))
         .agg(F.array_join(pieces, "\n").alias("text"))
     )
     records = placed.where(is_whole).select("text").union(glued.select("text"))
     return records.withColumn("text", F.rtrim("text", F.lit("\r"))).where("text != ''")
 
 
-def _file() -> Column:
+def _file(path: str) -> Column:
     """The location of a row's file as Hadoop spells it, without the escapes of a URI."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def _is_toggle(line: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
-def _placed(lines: DataFrame) -> DataFrame:
-    """Add `toggles_before` a line in its file, and whether it `is_first` there."""
-    per_split = lines.groupBy("file", "split").agg(F.count_if("is_toggle").alias("toggles"))
-    through_split = F.sum("toggles").over(Window.partitionBy("file").orderBy("split"))
-    carried = per_split.select("file", "split", (through_split - F.col("toggles")).alias("carried"))
-    in_split = Window.partitionBy("file", "split").orderBy("line")
-    earlier = F.count_if("is_toggle").over(in_split.rowsBetween(Window.unboundedPreceding, -1))
-    return lines.join(carried, ["file", "split"]).withColumns(
-        {
-            "toggles_before": F.col("carried") + earlier,
-            "is_first": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
-        }
+def _placed(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Number each `line` within its split, and count the `toggles_before` it in its file.
+
+    A task reads a split from start to end, so both are counted on the way.
+    """
+    known = F.broadcast(splits.select("path", "split", "file_number", "carried"))
+    columns = (
+        "file_number int, split bigint, text string, is_toggle boolean, "
+        "line bigint, toggles_before bigint"
     )
+    return lines.join(known, ["path", "split"]).drop("path").mapInArrow(_count_along, columns)
+
+
+def _count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current, line, toggles = None, 0, 0
+    for batch in batches:
+        files, splits = batch["file_number"].to_numpy(), batch["split"].to_numpy()
+        starts = np.flatnonzero(np.diff(files, prepend=-1) | np.diff(splits, prepend=-1))
+        for start, stop in zip(starts, [*starts[1:], len(batch)]):
+            run, split = batch[start:stop], (files[start], splits[start])
+            if split != current:
+                current, line, toggles = split, 0, run["carried"][0].as_py()
+            is_toggle = run["is_toggle"].to_numpy(zero_copy_only=False)
+            yield (
+                run.select(["file_number", "split", "text", "is_toggle"])
+                .append_column("line", pa.array(line + np.arange(len(run))))
+                .append_column("toggles_before", pa.array(toggles + is_toggle.cumsum() - is_toggle))
+            )
+            line, toggles = line + len(run), toggles + is_toggle.sum()

@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCRATCH_CODEC = "zstd"
 
 # How a function stores its result: `materialize`, or that method of a `Workspace`.
 Keep = Callable[[DataFrame], DataFrame]
@@ -140,7 +141,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a cache the table outlives lost executors, and each reader prunes it to its own columns.
     It lasts as long as the application. Tables that a job needs for a while go in a `Workspace`.
     """
-    return store(frame, child(scratch_folder(frame.sparkSession, "table"), "rows"))
+    return store(frame, child(scratch_folder(frame.sparkSession, "table"), "rows"), _SCRATCH_CODEC)
 
 
 class Workspace:
@@ -157,7 +158,7 @@ class Workspace:
 
     def materialize(self, frame: DataFrame) -> DataFrame:
         """Compute a frame once. The result can be read until the workspace is closed."""
-        return store(frame, (self._folder / uuid.uuid4().hex).uri)
+        return store(frame, (self._folder / uuid.uuid4().hex).uri, _SCRATCH_CODEC)
 
     def close(self) -> None:
         files, path = self._folder._hadoop()
@@ -165,9 +166,9 @@ class Workspace:
         files.cancelDeleteOnExit(path)
 
 
-def store(frame: DataFrame, location: str) -> DataFrame:
+def store(frame: DataFrame, location: str, codec: str | None = None) -> DataFrame:
     """Save a frame as the Parquet table at `location`, and read it from there."""
-    frame.write.parquet(location, mode="overwrite")
+    frame.write.parquet(location, mode="overwrite", compression=codec)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
