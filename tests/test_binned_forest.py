@@ -108,3 +108,14 @@ def test_filling_the_template_needs_no_cache(habits, output):
 def test_the_submission_needs_no_cache(habits, output):
     saved = prediction.submit_predictions(habits, output, UNCACHED).predictions
     assert rows_of(saved) == [(n - 578, n, TIPS[n]) for n in range(580, 600)]
+
+
+def test_holdout_scores_agree_with_those_of_the_cached_forest(orders):
+    tipped = orders.withColumn("tip", F.expr("int(z < if(x < 6, 10, 60) + if(y < 3, 0, 30))"))
+
+    def scores(settings):
+        run = prediction.train_and_evaluate(tipped, settings)
+        return rows_of(run.scores(), "order_id", "is_test", "predicted", "tip_proba")
+
+    cached = replace(ON_TWO_FEATURES, max_cached_rows=40_000)
+    np.testing.assert_allclose(scores(ON_TWO_FEATURES), scores(cached), rtol=0, atol=0.02)
