@@ -3,12 +3,21 @@ from __future__ import annotations
 from datetime import datetime
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.event_log import recording
-from tests.support import assert_same_table, read_saved_csv, rows_of, run_sql, settings, write_as
+from tests.support import (
+    assert_same_table,
+    read_saved_csv,
+    rows_of,
+    run_sql,
+    settings,
+    write_as,
+    write_inputs,
+)
 from tipsight import CheckFailed, InputError, Inputs, NotEnoughData
 from tipsight.operators.feature_table import FEATURE_TABLE_COLUMNS, feature_table
 from tipsight.operators.line_history import prior_order_rates
@@ -17,7 +26,7 @@ from tipsight.plans.features import FEATURES_FILE, build_features
 from tipsight.queries import users
 from tipsight.queries.features import FEATURE_TABLE_JOB_SQL, USER_PURCHASE_FEATURES_SQL
 from tipsight.queries.sql_parts import GAPS
-from tipsight.sources.csv_files import write_csv
+from tipsight.sources.csv_files import PLAIN_ROWS_SETTING, write_csv
 
 ORDERS = [
     (1, 1, datetime(2024, 1, 1, 9)),
@@ -159,3 +168,32 @@ def test_estimates_are_close(spark, folder):
     count, median = users.approx_order_gap_median(spark, folder).first()
     assert count == len(gaps)
     assert max((gaps < median).sum(), (gaps > median).sum()) <= 0.501 * count + 1
+
+
+@pytest.fixture(scope="module")
+def full_baskets(tmp_path_factory):
+    """200 orders of 100 lines each, in which users seldom buy a product twice."""
+    products = ((n, (n * 37 + place) % 3000) for n in range(200) for place in range(100))
+    return write_inputs(
+        tmp_path_factory.mktemp("baskets"),
+        orders=[(n, n % 50, datetime(2024, 1, 1 + n % 28)) for n in range(200)],
+        lines=[(n, p, 1, "food", 1, f"aisle {p % 20}", 1, f"dept {p % 3}") for n, p in products],
+        tips=[(n, n % 3 == 0) for n in range(180)],
+    )
+
+
+def test_the_feature_job_shuffles_each_line_once_and_gzips_a_large_file(
+    spark, full_baskets, output, no_broadcasts
+):
+    with settings(spark, {PLAIN_ROWS_SETTING: "199"}), recording(spark) as run:
+        table = build_features(Inputs(spark, full_baskets), output)
+    assert run.shuffled_rows < 1.2 * 20_000
+    assert_same_table(table.toArrow(), run_sql(full_baskets, FEATURE_TABLE_JOB_SQL))
+    saved = pd.concat(map(pd.read_csv, (Path(output) / FEATURES_FILE).glob("part-*.csv.gz")))
+    assert sorted(saved.order_id) == list(range(200))
+
+
+def test_rates_run_on_from_batch_to_batch(spark, awkward_folder, output, tiny_blocks):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        table = build_features(Inputs(spark, awkward_folder), output)
+    assert_same_table(table.toArrow(), run_sql(awkward_folder, FEATURE_TABLE_JOB_SQL))

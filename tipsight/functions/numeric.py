@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,12 +47,22 @@ def reciprocal_sum(start: Column, stop: Column) -> Column:
     def looked_up(n: Column) -> Column:
         return F.element_at(harmonic, F.least(n, bound).cast("int"))
 
-    def below_logarithm(n: Column) -> Column:
-        """ln(n) minus digamma(n), by the Euler-Maclaurin formula."""
-        inverse_square = 1.0 / (n * n)
-        series = 1 / 12 - inverse_square * (1 / 120 - inverse_square / 252)
-        return 0.5 / n + inverse_square * series
-
     low, high = (F.greatest(n, bound).cast("double") for n in (start, stop))
-    expanded = F.log1p((high - low) / low) + (below_logarithm(low) - below_logarithm(high))
+    expanded = F.log1p((high - low) / low) + (_below_logarithm(low) - _below_logarithm(high))
     return (looked_up(stop) - looked_up(start)) + expanded
+
+
+def reciprocal_sums(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """`reciprocal_sum` for arrays."""
+    ends = np.stack([start, stop])
+    first, last = np.take(_HARMONIC_NUMBERS, np.minimum(ends, _SERIES_FROM) - 1)
+    low, high = np.maximum(ends, _SERIES_FROM).astype(float)
+    expanded = np.log1p((high - low) / low) + (_below_logarithm(low) - _below_logarithm(high))
+    return (last - first) + expanded
+
+
+def _below_logarithm(n: Column | np.ndarray) -> Column | np.ndarray:
+    """ln(n) minus digamma(n), by the Euler-Maclaurin formula."""
+    inverse_square = 1.0 / (n * n)
+    series = 1 / 12 - inverse_square * (1 / 120 - inverse_square / 252)
+    return 0.5 / n + inverse_square * series

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipsight.concurrency import side_by_side
+from tipsight.operators.basket_sequences import REPEATS, order_baskets
 from tipsight.operators.baskets import ALCOHOL, basket_columns, calendar_columns
 from tipsight.operators.blocks import BLOCK
 from tipsight.operators.frames import named
 from tipsight.operators.gaps import gap_hours, median_of_stored_gaps, with_gap_micros
 from tipsight.operators.joins import join_large
 from tipsight.operators.labels import DEFAULT_TIP_RATE, with_tips
-from tipsight.operators.line_history import LineBlocks, category_history, product_history
+from tipsight.operators.line_history import (
+    LineBlocks,
+    category_history,
+    product_history,
+    with_shelves,
+)
 from tipsight.operators.tip_history import user_blocks
 from tipsight.operators.users import habit_aggregates, purchase_columns
 from tipsight.sources.storage import Keep, Workspace, materialize
@@ -65,46 +71,52 @@ def feature_table(
 ) -> DataFrame:
     """Every order with its basket, calendar, user and tip-history features and its label, stored.
 
-    The lines, by far the largest input, are reduced to one row per order. Everything about users
-    is then derived from those rows.
+    The lines, by far the largest input, are gathered into one row per order. That row is sorted
+    into time for the category rates, and then into its user's history for everything else.
     """
     spark = orders.sparkSession
     with Workspace(spark) as work:
+        shelved, blocks, by_user = side_by_side(
+            spark,
+            lambda: with_shelves(lines, alcohol, work.materialize),
+            lambda: LineBlocks.of(orders, lines),
+            lambda: user_blocks(orders),
+        )
+        tipped = with_tips(orders, tips).select("order_id", "user_id", "order_date", "tip")
+        entries = shelved.select("order_id", "product_id", "shelf")
+        baskets = work.materialize(order_baskets(tipped, entries, blocks.by_order))
+        categories = category_history(baskets, blocks, default_rate)
+        filled = product_history(categories, blocks, default_rate, baskets).drop(REPEATS, "n_rated")
+        empty = baskets.where(F.col("shelf").isNull()).select(tipped.columns)
+        every_order = filled.unionByName(empty, allowMissingColumns=True)
+        per_order = work.materialize(by_user.assign(every_order))
 
-        def place_orders() -> DataFrame:
-            blocks = user_blocks(orders)
-            return work.materialize(with_gap_micros(blocks.assign(with_tips(orders, tips)), blocks))
-
-        timeline, blocks = side_by_side(spark, place_orders, lambda: LineBlocks.of(orders, lines))
-
-        def reduce_lines() -> DataFrame:
-            tipped = timeline.drop(BLOCK, "gap_micros")
-            categories = category_history(tipped, lines, blocks, default_rate, alcohol)
-            products = product_history(tipped, lines, blocks, default_rate).drop("n_rated")
-            baskets = join_large(categories, products, "order_id")
-            return work.materialize(join_large(timeline, baskets, "order_id", "left"))
+        # Joining on just what the gaps are partitioned by leaves the orders where they are.
+        timeline, users = with_gap_micros(per_order, by_user), _users_by_block(per_order)
+        joined = join_large(timeline, users, ["user_id", BLOCK] if by_user.hot_keys else "user_id")
+        table = keep(joined.drop(BLOCK, "n_new_products"))
 
-        per_order, median = side_by_side(
-            spark, reduce_lines, lambda: median_of_stored_gaps(timeline)
-        )
-        users = _users_by_block(per_order, median.median_hours)
-        counts = map(F.col, ("n_lines", "n_alcohol", "n_departments", "n_aisles"))
-        order_features = {
-            **basket_columns(*counts),
-            **calendar_columns(),
-            "order_time_since_last_hours": gap_hours(median.median_hours),
-            "user_product_tip_prob": F.coalesce("user_product_tip_prob", F.lit(default_rate)),
-        }
-        joined = join_large(per_order, users, ["user_id", BLOCK])
-        return keep(joined.withColumns(order_features).select(*FEATURE_TABLE_COLUMNS))
+    median_hours = median_of_stored_gaps(table).median_hours
+    counts = map(F.col, ("n_lines", "n_alcohol", "n_departments", "n_aisles"))
+    defaults = {
+        "user_product_tip_prob": default_rate,
+        "user_avg_order_interval_hours": median_hours,
+    }
+    features = {
+        **basket_columns(*counts),
+        **calendar_columns(),
+        "order_time_since_last_hours": gap_hours(median_hours),
+        **{name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()},
+    }
+    return table.withColumns(features).select(*FEATURE_TABLE_COLUMNS)
 
 
-def _users_by_block(per_order: DataFrame, median_hours: float | None) -> DataFrame:
+def _users_by_block(per_order: DataFrame) -> DataFrame:
     """The user features, once for each of a user's blocks, which spreads the join back."""
     # Each of a user's products is new exactly once, so the new ones add up to a distinct count.
     features = {
         **purchase_columns(F.sum("n_lines"), F.sum("n_alcohol"), F.sum("n_new_products")),
-        **habit_aggregates(median_hours),
+        **habit_aggregates(default_gap_hours=None),
         BLOCK: F.sequence(F.min(BLOCK), F.max(BLOCK)),
     }
     return per_order.groupBy("user_id").agg(*named(features)).withColumn(BLOCK, F.explode(BLOCK))

@@ -8,26 +8,31 @@ the later ones see their own order's tip, and the rates flatter a model that is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipsight.concurrency import side_by_side
 from tipsight.functions.calendar import epoch_micros
-from tipsight.functions.numeric import ratio_or_zero, reciprocal_sum
+from tipsight.operators.basket_sequences import Entries, with_item_history
 from tipsight.operators.baskets import ALCOHOL
 from tipsight.operators.blocks import BLOCK, Blocks, BlockSample, tie_blocks
 from tipsight.operators.frames import one_row_each
-from tipsight.operators.joins import join_large
+from tipsight.operators.joins import broadcast_if_small, join_large, look_up
 from tipsight.operators.labels import DEFAULT_TIP_RATE, with_tips
-from tipsight.operators.sequences import with_running_totals_per_item, with_totals_before_moment
+from tipsight.operators.sequences import with_totals_before_moment
 from tipsight.operators.tip_history import TIME_ORDER
-from tipsight.sources.storage import Workspace
+from tipsight.sources.storage import Keep, Workspace, materialize
 
 PRIOR_RATES = {"department": "prior_dept_tip_rate", "aisle": "prior_aisle_tip_rate"}
 
+# From its lowest bit up, a shelf is the number of its aisle, whether it holds alcohol, and the
+# number of its department.
+_ALCOHOL_BIT = 1 << 32
+_AISLE_BITS = _ALCOHOL_BIT - 1
+
 
 @dataclass(frozen=True)
 class LineBlocks:
@@ -53,52 +58,78 @@ class LineBlocks:
             )
 
 
+def with_shelves(lines: DataFrame, alcohol: str = ALCOHOL, keep: Keep = materialize) -> DataFrame:
+    """Add `shelf`, one number for the names of a line's department and aisle."""
+
+    def number(name: str) -> Column:
+        rank = F.dense_rank().over(Window.orderBy(name))
+        return F.when(F.col(name).isNotNull(), rank).otherwise(0).cast("bigint")
+
+    names = ["department", "aisle"]
+    holds_alcohol = F.col("department").eqNullSafe(alcohol).cast("bigint")
+    shelf = (2 * number("department") + holds_alcohol) * _ALCOHOL_BIT + number("aisle")
+    shelves = keep(lines.select(names).distinct().withColumn("shelf", shelf))
+    return look_up(lines, broadcast_if_small(shelves), names)
+
+
 def category_history(
-    tipped_orders: DataFrame,
-    lines: DataFrame,
-    blocks: LineBlocks,
-    default_rate: float = DEFAULT_TIP_RATE,
-    alcohol: str = ALCOHOL,
+    baskets: DataFrame, blocks: LineBlocks, default_rate: float = DEFAULT_TIP_RATE
 ) -> DataFrame:
     """The mean department rate and aisle rate of each order with lines.
 
-    The counts of its lines, alcohol lines, departments and aisles come from the same pass.
+    It takes stored `order_baskets` of tipped orders, with the `shelf` of each line. The counts of
+    an order's lines, alcohol lines, departments and aisles come from the same pass.
     """
 
-    def count_distinct(item: str) -> Column:
-        return F.count_if(F.col(item).isNotNull() & ~F.col(f"{item}_repeated"))
-
-    counted = _counted(lines, blocks.by_order)
-    history = _history(tipped_orders, counted, ["department", "aisle"], [], blocks.by_time)
-    per_order = history.groupBy(BLOCK, "order_id").agg(
-        _mean_rate("department", default_rate).alias("order_dept_tip_rate"),
-        _mean_rate("aisle", default_rate).alias("order_aisle_tip_rate"),
-        F.sum("n_lines").alias("n_lines"),
-        F.sum(F.when(F.col("department") == alcohol, F.col("n_lines"))).alias("n_alcohol"),
-        count_distinct("department").alias("n_departments"),
-        count_distinct("aisle").alias("n_aisles"),
+    def summarise(departments: Entries, aisles: Entries) -> list[np.ndarray]:
+        is_alcohol = (departments.items.fill_null(0).to_numpy() & _ALCOHOL_BIT) > 0
+        return [
+            departments.mean_rate(default_rate),
+            aisles.mean_rate(default_rate),
+            departments.total(departments.size),
+            departments.total(departments.size * is_alcohol),
+            departments.distinct_items(),
+            aisles.distinct_items(),
+        ]
+
+    return with_item_history(
+        baskets,
+        "shelf",
+        summarise,
+        "order_dept_tip_rate double, order_aisle_tip_rate double, "
+        "n_lines bigint, n_alcohol bigint, n_departments bigint, n_aisles bigint",
+        keys=[],
+        blocks=blocks.by_time,
+        stored=baskets,
+        masks=(~_AISLE_BITS, _AISLE_BITS),
     )
-    return per_order.drop(BLOCK)
 
 
 def product_history(
-    tipped_orders: DataFrame,
-    lines: DataFrame,
+    baskets: DataFrame,
     blocks: LineBlocks,
     default_rate: float = DEFAULT_TIP_RATE,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """For each order with lines, its user's mean rate for its products.
 
+    It takes `order_baskets` of tipped orders, which are stored or derived from `stored` ones.
     `n_rated` counts the lines behind that mean, and `n_new_products` the first purchases.
     """
-    counted = _counted(lines, blocks.by_order)
-    history = _history(tipped_orders, counted, ["product_id"], ["user_id"], blocks.by_user)
-    per_order = history.groupBy("user_id", BLOCK, "order_id").agg(
-        _rated_lines("product_id").alias("n_rated"),
-        _mean_rate("product_id", default_rate).alias("user_product_tip_prob"),
-        F.count_if(F.col("product_id_lines") == 0).alias("n_new_products"),
+
+    def summarise(products: Entries) -> list[np.ndarray]:
+        is_new = products.lines == 0
+        return [products.rated_lines(), products.mean_rate(default_rate), products.total(is_new)]
+
+    return with_item_history(
+        baskets,
+        "product_id",
+        summarise,
+        "n_rated bigint, user_product_tip_prob double, n_new_products bigint",
+        keys=["user_id"],
+        blocks=blocks.by_user,
+        stored=baskets if stored is None else stored,
     )
-    return per_order.drop("user_id", BLOCK)
 
 
 def prior_order_rates(
@@ -130,54 +161,3 @@ def prior_order_rates(
         for k, name in enumerate(rates.values())
     )
     return history.groupBy(BLOCK, "order_id").agg(*means).drop(BLOCK)
-
-
-def _history(
-    tipped_orders: DataFrame,
-    counted_lines: DataFrame,
-    items: Sequence[str],
-    keys: Sequence[str],
-    blocks: Blocks,
-) -> DataFrame:
-    """The lines with their items' earlier lines and tips. Each order stays in one partition."""
-    placed = blocks.assign(tipped_orders.fillna({"tip": 0}))
-    return with_running_totals_per_item(
-        join_large(counted_lines, placed, "order_id"),
-        {"lines": F.col("n_lines"), "tips": F.col("n_lines") * F.col("tip")},
-        items,
-        keys=keys,
-        order=TIME_ORDER,
-        blocks=blocks,
-    )
-
-
-def _counted(lines: DataFrame, by_order: Blocks) -> DataFrame:
-    """The lines in a form whose orders each fit one task. A row stands for `n_lines` lines.
-
-    Only in an outsized order are equal lines merged, which leaves it no more rows than the
-    catalogue has entries. Without such an order this costs no shuffle.
-    """
-    is_outsized = by_order.is_cut()
-    lines = lines.select("order_id", "product_id", "department", "aisle")
-    ordinary = lines.where(~is_outsized).withColumn("n_lines", F.lit(1).cast("bigint"))
-    merged = lines.where(is_outsized).groupBy(lines.columns).agg(F.count("*").alias("n_lines"))
-    return ordinary.unionByName(merged)
-
-
-def _rated_lines(item: str) -> Column:
-    """All lines with an item have a rate, except its very first."""
-    rated = F.col("n_lines") - (F.col(f"{item}_lines") == 0).cast("int")
-    return F.sum(F.when(F.col(item).isNotNull(), rated))
-
-
-def _mean_rate(item: str, default_rate: float) -> Column:
-    """The mean of an order's line rates, without visiting each of the lines that a row stands for.
-
-    After `lines` lines with `tips` tips, a row's j-th further line has the rate
-    (tips + j * tip) / (lines + j), which equals tip + (tips - lines * tip) / (lines + j).
-    """
-    size, tip, lines, tips = map(F.col, ("n_lines", "tip", f"{item}_lines", f"{item}_tips"))
-    further = (size - 1) * tip + (tips - lines * tip) * reciprocal_sum(lines + 1, lines + size)
-    rates = ratio_or_zero(tips, lines) + F.when(size > 1, further).otherwise(0.0)
-    mean = F.try_divide(F.sum(F.when(F.col(item).isNotNull(), rates)), _rated_lines(item))
-    return F.coalesce(mean, F.lit(default_rate))

@@ -35,7 +35,7 @@ def build_features(
         raise CheckFailed(f"The feature table has {rows} rows for {row_counts['orders']} orders")
     warn_of_orphan_lines(row_counts["lines"] - (lines_used or 0))
 
-    write_csv(table, child(output, FEATURES_FILE))
+    write_csv(table, child(output, FEATURES_FILE), rows)
     return table
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tipsight.functions import calendar
 from tipsight.operators import baskets, gaps, line_history, users
+from tipsight.operators.basket_sequences import order_baskets
 from tipsight.operators.frames import named
 from tipsight.operators.labels import with_tips
 from tipsight.plans.checks import count_orphan_lines, warn_of_orphan_lines
 from tipsight.plans.features import build_features, build_point_in_time_features
 from tipsight.queries.sql_parts import EARLIER_ROWS, GAPS, ORDERS_WITH_TIPS
 from tipsight.sources.inputs import Inputs
-from tipsight.sources.storage import scratch_folder
+from tipsight.sources.storage import materialize, scratch_folder
 
 
 def order_basket_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,13 +149,16 @@ FROM habits
 
 def order_category_tip_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How all earlier lines from each order's departments and aisles were tipped."""
-    history = line_history.category_history(*_tipped_lines(Inputs(spark, folder)))
+    inputs = Inputs(spark, folder)
+    shelves = line_history.with_shelves(inputs.lines).select("order_id", "shelf")
+    history = line_history.category_history(*_tipped_baskets(inputs, shelves))
     return history.select("order_id", "order_dept_tip_rate", "order_aisle_tip_rate")
 
 
-def _tipped_lines(inputs: Inputs) -> tuple[DataFrame, DataFrame, line_history.LineBlocks]:
+def _tipped_baskets(inputs: Inputs, lines: DataFrame) -> tuple[DataFrame, line_history.LineBlocks]:
     blocks = line_history.LineBlocks.of(inputs.orders, inputs.lines)
-    return with_tips(inputs.orders, inputs.tips), inputs.lines, blocks
+    baskets = order_baskets(with_tips(inputs.orders, inputs.tips), lines, blocks.by_order)
+    return materialize(baskets), blocks
 
 
 def _line_rate(kind: str) -> str:
@@ -179,7 +183,8 @@ def user_product_tip_probability(spark: SparkSession, folder: str) -> DataFrame:
     """How each order's user tipped when buying its products before."""
     inputs = Inputs(spark, folder)
     warn_of_orphan_lines(count_orphan_lines(inputs))
-    history = line_history.product_history(*_tipped_lines(inputs))
+    products = inputs.lines.select("order_id", "product_id")
+    history = line_history.product_history(*_tipped_baskets(inputs, products))
     return history.select("order_id", "n_rated", "user_product_tip_prob")
 
 
