@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.event_log import recording
 from tests.support import assert_same_table, rows_of, run_sql, write_inputs
 from tipsight import Inputs
 from tipsight.models import binned_forest
@@ -119,3 +120,9 @@ def test_holdout_scores_agree_with_those_of_the_cached_forest(orders):
 
     cached = replace(ON_TWO_FEATURES, max_cached_rows=40_000)
     np.testing.assert_allclose(scores(ON_TWO_FEATURES), scores(cached), rtol=0, atol=0.02)
+
+
+def test_orders_with_equal_features_are_merged_before_any_shuffle(spark, orders):
+    with recording(spark) as run:
+        Forest.train(orders.coalesce(4), ON_TWO_FEATURES)
+    assert 0 < run.shuffled_rows < 40_000 / 10
