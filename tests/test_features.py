@@ -22,9 +22,13 @@ from tipsight import CheckFailed, InputError, Inputs, NotEnoughData
 from tipsight.operators.feature_table import FEATURE_TABLE_COLUMNS, feature_table
 from tipsight.operators.line_history import prior_order_rates
 from tipsight.operators.tip_history import tip_history
-from tipsight.plans.features import FEATURES_FILE, build_features
+from tipsight.plans.features import FEATURES_FILE, build_features, build_point_in_time_features
 from tipsight.queries import users
-from tipsight.queries.features import FEATURE_TABLE_JOB_SQL, USER_PURCHASE_FEATURES_SQL
+from tipsight.queries.features import (
+    FEATURE_TABLE_JOB_SQL,
+    POINT_IN_TIME_FEATURES_JOB_SQL,
+    USER_PURCHASE_FEATURES_SQL,
+)
 from tipsight.queries.sql_parts import GAPS
 from tipsight.sources.csv_files import PLAIN_ROWS_SETTING, write_csv
 
@@ -197,3 +201,10 @@ def test_rates_run_on_from_batch_to_batch(spark, awkward_folder, output, tiny_bl
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         table = build_features(Inputs(spark, awkward_folder), output)
     assert_same_table(table.toArrow(), run_sql(awkward_folder, FEATURE_TABLE_JOB_SQL))
+
+
+def test_point_in_time_features_shuffle_each_line_once(spark, full_baskets, output, no_broadcasts):
+    with recording(spark) as run:
+        table = build_point_in_time_features(Inputs(spark, full_baskets), output)
+    assert run.shuffled_rows < 1.2 * 20_000
+    assert_same_table(table.toArrow(), run_sql(full_baskets, POINT_IN_TIME_FEATURES_JOB_SQL))

@@ -170,20 +170,24 @@ def hot_key_blocks(frame: DataFrame, key: str, order: Sequence[str] = ()) -> Blo
     return BlockSample.of(frame).hot_keys(key, order)
 
 
-def tie_blocks(frame: DataFrame, moment: str, row_id: str) -> Blocks:
-    """Range blocks in which an integer moment that spans several shares none with other moments."""
+def tie_blocks(frame: DataFrame, moment: str, row_id: str, key: str | None = None) -> Blocks:
+    """Range blocks in which an integer moment that spans several shares none with other moments.
+
+    With a `key`, only its values with more than a block's worth of rows are cut.
+    """
     order = [moment, row_id]
+    blocks = hot_key_blocks(frame, key, order) if key else range_blocks(frame, order)
     cuts: list[Cut] = []
-    for value, group in groupby(range_blocks(frame, order).cuts, key=lambda cut: cut.get(moment)):
-        tied = list(group)
+    for (owner, value), group in groupby(blocks.cuts, lambda cut: (cut.get(key), cut.get(moment))):
+        tied, within = list(group), {key: owner} if key else {}
         # A cut without an id lies just behind all rows of its moment.
         if value is None:
             cuts += tied
         elif len(tied) == 1:
-            cuts += [{moment: value}]
+            cuts += [within | {moment: value}]
         else:
-            cuts += [{moment: value - 1}, *tied, {moment: value}]
-    return Blocks(order, cuts)
+            cuts += [within | {moment: value - 1}, *tied, within | {moment: value}]
+    return replace(blocks, cuts=cuts)
 
 
 def _block_limits(frame: DataFrame) -> tuple[int, int, int]:

@@ -1,12 +1,14 @@
 """What was known of a user before each order, so that no feature sees the future.
 
 An order's history is its user's orders with a strictly earlier date. Undated orders have none and
-belong to none. Everything is first summed per user and moment, which makes ties a single step, and
-the features are then running totals over a user's moments.
+belong to none. The lines are first reduced to what each order adds, and the features are then
+running totals over the user's earlier moments.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +17,15 @@ from tipsight.functions.calendar import (
     HOURS_PER_DAY,
     MICROS_PER_HOUR,
     MONTHS_PER_YEAR,
-    micros_between,
+    epoch_micros,
 )
+from tipsight.operators.basket_sequences import REPEATS, order_baskets
 from tipsight.operators.baskets import ALCOHOL
-from tipsight.operators.blocks import hot_key_blocks
+from tipsight.operators.blocks import tie_blocks
 from tipsight.operators.frames import named
-from tipsight.operators.joins import join_large, join_many_to_one
 from tipsight.operators.labels import DEFAULT_TIP_RATE, dated, with_tips
-from tipsight.operators.sequences import with_lags, with_running_totals
+from tipsight.operators.line_history import LineBlocks, product_history
+from tipsight.operators.sequences import with_lags, with_totals_before_moment
 from tipsight.operators.users import DEFAULT_HOUR, DEFAULT_MONTH, DEFAULT_WEEKDAY
 from tipsight.sources.storage import Workspace
 
@@ -40,7 +43,7 @@ PRIOR_FEATURES = {
     "prior_tip_rate": DEFAULT_TIP_RATE,
 }
 
-_MOMENT = ["user_id", "order_date"]
+_ORDER = ["order_id", "user_id", "order_date", "tip"]
 _CALENDAR_LEVELS = {
     "hour": range(HOURS_PER_DAY),
     "weekday": range(DAYS_PER_WEEK),
@@ -52,46 +55,59 @@ def point_in_time_features(
     orders: DataFrame, lines: DataFrame, tips: DataFrame, work: Workspace, alcohol: str = ALCOHOL
 ) -> DataFrame:
     """Every order with its user, the `PRIOR_FEATURES` and its tip, while `work` is open."""
-    tipped = with_tips(orders, tips)
-    moments = work.materialize(_per_moment(dated(orders), dated(tipped), lines, alcohol))
-    known = work.materialize(_before_each_moment(moments))
+    per_order = work.materialize(_per_order(orders, lines, tips, work, alcohol))
+    undated = per_order.where(F.col("order_date").isNull()).select(_ORDER)
+    known = _before_each_order(dated(per_order)).unionByName(undated, allowMissingColumns=True)
     features = {name: F.coalesce(name, F.lit(empty)) for name, empty in PRIOR_FEATURES.items()}
-    joined = join_large(tipped, known, _MOMENT, "left")
-    return joined.select("order_id", "user_id", *named(features), "tip")
+    return work.materialize(known.select("order_id", "user_id", *named(features), "tip"))
 
 
-def _per_moment(orders: DataFrame, tipped: DataFrame, lines: DataFrame, alcohol: str) -> DataFrame:
-    """What each user's moments add. A product counts at the moment when it is first bought."""
-    is_alcohol = (F.col("department") == alcohol).cast("int").alias("alcohol")
+def _per_order(
+    orders: DataFrame, lines: DataFrame, tips: DataFrame, work: Workspace, alcohol: str
+) -> DataFrame:
+    """What each order adds. A product counts in the order in which its user first buys it."""
+    blocks = LineBlocks.of(orders, lines)
+    is_alcohol = F.col("department").eqNullSafe(alcohol).alias("is_alcohol")
     flagged = lines.select("order_id", "product_id", is_alcohol)
-    bought = join_many_to_one(flagged, orders, "order_id")
-    firsts = bought.groupBy("user_id", "product_id").agg(F.min("order_date").alias("order_date"))
-    one = F.lit(1)
-    events = (
-        tipped.select(*_MOMENT, one.alias("order"), "tip")
-        .unionByName(bought.select(*_MOMENT, one.alias("line"), "alcohol"), True)
-        .unionByName(firsts.select(*_MOMENT, one.alias("new_product")), True)
-    )
-    return events.groupBy(*_MOMENT).agg(
-        F.count("order").alias("prior_orders"),
-        F.count("line").alias("prior_lines"),
-        F.sum("alcohol").alias("prior_alcohol_lines"),
-        F.count("new_product").alias("prior_unique_products"),
-        F.count("tip").alias("labelled"),
-        F.sum("tip").alias("tipped"),
-    )
-
-
-def _before_each_moment(moments: DataFrame) -> DataFrame:
-    blocks = hot_key_blocks(moments, "user_id", ["order_date"])
-    sequence = {"keys": ["user_id"], "order": ["order_date"], "blocks": blocks}
-    totals = {name: F.col(name) for name in moments.columns if name not in _MOMENT}
-    totals["span"] = micros_between(F.col("previous_date"), F.col("order_date"))
+    baskets = order_baskets(with_tips(orders, tips).select(_ORDER), flagged, blocks.by_order)
+
+    def count_lines(counts: Callable[[Column], Column]) -> Column:
+        def size(flag: Column, place: Column) -> Column:
+            return F.when(counts(flag), F.coalesce(F.get(REPEATS, place), F.lit(1))).otherwise(0)
+
+        sizes = F.transform("is_alcohol", size)
+        return F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, more: total + more)
+
+    sizes = {
+        "n_lines": count_lines(lambda flag: F.lit(True)),
+        "n_alcohol": count_lines(lambda flag: flag),
+    }
+    baskets = work.materialize(baskets.withColumns(sizes).drop("is_alcohol"))
+    filled = product_history(baskets, blocks).select(*_ORDER, *sizes, "n_new_products")
+    empty = baskets.where(F.col("product_id").isNull()).select(_ORDER)
+    return filled.unionByName(empty, allowMissingColumns=True)
+
+
+def _before_each_order(per_order: DataFrame) -> DataFrame:
+    timed = per_order.withColumn("moment", epoch_micros(F.col("order_date")))
+    blocks = tie_blocks(timed, "moment", "order_id", key="user_id")
+    totals = {
+        "prior_orders": F.lit(1),
+        "prior_lines": F.col("n_lines"),
+        "prior_alcohol_lines": F.col("n_alcohol"),
+        "prior_unique_products": F.col("n_new_products"),
+        "labelled": F.col("tip").isNotNull().cast("int"),
+        "tipped": F.col("tip"),
+        "span": F.col("moment") - F.col("previous"),
+    }
     for part, levels in _CALENDAR_LEVELS.items():
         for level in levels:
-            totals[f"{part}_{level}"] = F.expr(f"if({part}(order_date) = {level}, prior_orders, 0)")
-    lagged = with_lags(blocks.assign(moments), "order_date", ["previous_date"], **sequence)
-    summed = with_running_totals(lagged, totals, **sequence).where("prior_orders > 0")
+            totals[f"{part}_{level}"] = F.expr(f"int({part} = {level})")
+    parts = {part: F.expr(f"{part}(order_date)") for part in _CALENDAR_LEVELS}
+    placed = blocks.assign(timed.withColumns(parts).drop("order_date"))
+    by_user = {"keys": ["user_id"], "blocks": blocks}
+    lagged = with_lags(placed, "moment", ["previous"], order=["moment", "order_id"], **by_user)
+    summed = with_totals_before_moment(lagged, totals, moment="moment", **by_user)
 
     def commonest(part: str) -> Column:
         levels = _CALENDAR_LEVELS[part]
@@ -106,4 +122,5 @@ def _before_each_moment(moments: DataFrame) -> DataFrame:
         "prior_interval_hours": F.try_divide("span", F.col("prior_orders") - 1) / MICROS_PER_HOUR,
         "prior_tip_rate": F.try_divide("tipped", "labelled"),
     }
-    return summed.withColumns(derived).select(*_MOMENT, *PRIOR_FEATURES)
+    known = {name: F.when(F.col("prior_orders") > 0, value) for name, value in derived.items()}
+    return summed.withColumns(known).select("order_id", "user_id", *PRIOR_FEATURES, "tip")
