@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.event_log import recording
 from tests.support import (
     assert_same_table,
+    physical_plan,
     read_saved_csv,
     rows_of,
     run_sql,
@@ -19,6 +21,7 @@ from tests.support import (
     write_inputs,
 )
 from tipsight import CheckFailed, InputError, Inputs, NotEnoughData
+from tipsight.operators.blocks import TASK_ROWS_SETTING
 from tipsight.operators.feature_table import FEATURE_TABLE_COLUMNS, feature_table
 from tipsight.operators.line_history import prior_order_rates
 from tipsight.operators.tip_history import tip_history
@@ -28,6 +31,7 @@ from tipsight.queries.features import (
     FEATURE_TABLE_JOB_SQL,
     POINT_IN_TIME_FEATURES_JOB_SQL,
     USER_PURCHASE_FEATURES_SQL,
+    user_purchase_features,
 )
 from tipsight.queries.sql_parts import GAPS
 from tipsight.sources.csv_files import PLAIN_ROWS_SETTING, write_csv
@@ -208,3 +212,14 @@ def test_point_in_time_features_shuffle_each_line_once(spark, full_baskets, outp
         table = build_point_in_time_features(Inputs(spark, full_baskets), output)
     assert run.shuffled_rows < 1.2 * 20_000
     assert_same_table(table.toArrow(), run_sql(full_baskets, POINT_IN_TIME_FEATURES_JOB_SQL))
+
+
+def shuffle_widths(frame):
+    return set(re.findall(r"hashpartitioning\((\w+)#\w+, (\d+)\)", physical_plan(frame)))
+
+
+def test_purchase_features_take_more_tasks_for_more_lines(spark, full_baskets):
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        result = user_purchase_features(spark, full_baskets)
+    assert shuffle_widths(result) >= {("order_id", "20"), ("user_id", "20")}
+    assert_same_table(result.toArrow(), run_sql(full_baskets, USER_PURCHASE_FEATURES_SQL))

@@ -1,12 +1,12 @@
 """What each user buys, when they order and how they tip.
 
-Every aggregate here has a buffer of fixed size that is merged before the shuffle, so a very active
-user costs no more than any other.
+Every aggregate here has a buffer of fixed size, and a very active user's rows are merged before the
+shuffle, so such a user costs no more than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tipsight.functions.calendar import HOURS_PER_DAY, MONTHS_PER_YEAR, cyclic, hours_between
 from tipsight.functions.numeric import clip
 from tipsight.operators.baskets import ALCOHOL
+from tipsight.operators.blocks import BlockSample
 from tipsight.operators.frames import named, one_row_each
 from tipsight.operators.gaps import median_gap
 from tipsight.operators.joins import join_large, join_many_to_one
@@ -39,6 +40,27 @@ def product_purchase_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return by_product.agg(F.count("*").alias("user_product_purchase_count"))
 
 
+def _count_per_product(
+    orders: DataFrame, lines: DataFrame, conditions: Mapping[str, Column]
+) -> DataFrame:
+    """How many lines of each user and product meet each condition, partitioned by user.
+
+    There are almost as many pairs as lines, so the partitions are sized by the number of lines.
+    """
+    sample = BlockSample.of(lines.select("order_id"))
+    blocks = sample.of_parents(orders, "order_id").hot_keys("user_id")
+    counts = {name: met.eqNullSafe(True).cast("bigint") for name, met in conditions.items()}
+    counted = lines.select("order_id", "product_id", *named(counts))
+    bought = purchases(orders, counted).drop("order_id")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", "product_id").agg(*(F.sum(n).alias(n) for n in counts))
+
+    is_very_active = blocks.is_cut().eqNullSafe(True)
+    rows = bought.where(~is_very_active).unionByName(summed(bought.where(is_very_active)))
+    return summed(blocks.gather(rows, "user_id"))
+
+
 def purchase_columns(n_lines: Column, n_alcohol: Column, n_products: Column) -> dict[str, Column]:
     """The purchase features, from a user's counts, which are null for a user without lines."""
     return {
@@ -52,14 +74,14 @@ def purchase_columns(n_lines: Column, n_alcohol: Column, n_products: Column) ->
 
 def purchase_features(orders: DataFrame, lines: DataFrame, alcohol: str = ALCOHOL) -> DataFrame:
     """How much, how variedly and how much alcohol every user has bought."""
-    flagged = lines.withColumn("is_alcohol", F.col("department") == alcohol)
+    conditions = {"n_lines": F.lit(True), "n_alcohol": F.col("department") == alcohol}
     per_user = (
-        purchases(orders, flagged)
+        _count_per_product(orders, lines, conditions)
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if("is_alcohol").alias("n_alcohol"),
-            F.count_distinct("product_id").alias("n_products"),
+            F.sum("n_lines").alias("n_lines"),
+            F.sum("n_alcohol").alias("n_alcohol"),
+            F.count("product_id").alias("n_products"),
         )
     )
     everyone = join_large(orders.select("user_id").distinct(), per_user, "user_id", "left")
