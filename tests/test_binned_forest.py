@@ -78,7 +78,8 @@ def habits_folder(tmp_path_factory):
         tmp_path_factory.mktemp("habits"),
         orders=[(n, n % 20, datetime(2024, 1, 1) + timedelta(minutes=n)) for n in range(600)],
         lines=[(n, *shelves[TIPS[n]]) for n in range(600)],
-        tips=[(n, TIPS[n] == 1) for n in range(580)],
+        # The very first order has only default rates, so no forest can be held to its tip.
+        tips=[(n, TIPS[n] == 1) for n in range(1, 580)],
         template=list(enumerate(range(578, 600))),
     )
 

@@ -223,3 +223,11 @@ def test_purchase_features_take_more_tasks_for_more_lines(spark, full_baskets):
         result = user_purchase_features(spark, full_baskets)
     assert shuffle_widths(result) >= {("order_id", "20"), ("user_id", "20")}
     assert_same_table(result.toArrow(), run_sql(full_baskets, USER_PURCHASE_FEATURES_SQL))
+
+
+def test_purchase_counts_take_more_tasks_for_more_lines(spark, full_baskets):
+    with settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        result = users.user_product_purchase_counts(spark, full_baskets)
+    assert shuffle_widths(result) == {("order_id", "20"), ("user_id", "20")}
+    expected = run_sql(full_baskets, users.USER_PRODUCT_PURCHASE_COUNTS_SQL)
+    assert_same_table(result.toArrow(), expected)

@@ -36,8 +36,7 @@ def purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def product_purchase_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """How many lines each user has of each product."""
-    by_product = purchases(orders, lines).groupBy("user_id", "product_id")
-    return by_product.agg(F.count("*").alias("user_product_purchase_count"))
+    return _count_per_product(orders, lines, {"user_product_purchase_count": F.lit(True)})
 
 
 def _count_per_product(
