@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +129,34 @@ def test_orders_with_equal_features_are_merged_before_any_shuffle(spark, orders)
     with recording(spark) as run:
         Forest.train(orders.coalesce(4), ON_TWO_FEATURES)
     assert 0 < run.shuffled_rows < 40_000 / 10
+
+
+def columns_stored_in(folders):
+    files = (file for folder in folders for file in folder.rglob("part-*.parquet"))
+    return {name for file in files for name in pq.read_schema(file).names}
+
+
+def test_each_compared_model_keeps_only_its_predictions(habits, shared_tables, monkeypatch):
+    before, held, count_correct = shared_tables(), set(), prediction._count_correct
+
+    def look_and_count(predicted):
+        held.update(columns_stored_in(shared_tables() - before))
+        return count_correct(predicted)
+
+    monkeypatch.setattr(prediction, "_count_correct", look_and_count)
+    prediction.compare_on_latest_orders(habits, UNCACHED)
+    assert {"forest", "autoregression"} <= held
+    assert "user_id" not in held
+
+
+def test_the_shuffles_behind_the_features_are_freed(spark, habits):
+    def shuffles():
+        known = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+        return set(known.keys().mkString(" ").split())
+
+    before, deadline = shuffles(), time.monotonic() + 20
+    prediction.feature_table(habits.orders, habits.lines, habits.tips)
+    # Python may not yet have let go of the median's two histograms, which take two shuffles each.
+    while len(shuffles() - before) > 4 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert len(shuffles() - before) <= 4

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipsight.sources.storage import Workspace
+from tipsight.sources.storage import Workspace, release_shuffles
 
 BINS = 32
 # Only the edges of the bins come from a sample, as in MLlib.
@@ -128,6 +128,7 @@ class BinnedForest:
             cells = work.materialize(_merged_cells(rows, row_count, edges))
             cells = cells.withColumn("key", F.xxhash64(F.lit(seed), "cell"))
             while any(waiting):
+                release_shuffles(rows.sparkSession)
                 fronts = {}
                 for number, queue in enumerate(waiting):
                     if nodes := queue[:at_once]:

@@ -21,7 +21,7 @@ from tipsight.operators.line_history import (
 )
 from tipsight.operators.tip_history import user_blocks
 from tipsight.operators.users import habit_aggregates, purchase_columns
-from tipsight.sources.storage import Keep, Workspace, materialize
+from tipsight.sources.storage import Keep, Workspace, materialize, release_shuffles
 
 # The feature columns, in the order of the saved table.
 FEATURES = (
@@ -85,11 +85,13 @@ def feature_table(
         tipped = with_tips(orders, tips).select("order_id", "user_id", "order_date", "tip")
         entries = shelved.select("order_id", "product_id", "shelf")
         baskets = work.materialize(order_baskets(tipped, entries, blocks.by_order))
+        release_shuffles(spark)
         categories = category_history(baskets, blocks, default_rate)
         filled = product_history(categories, blocks, default_rate, baskets).drop(REPEATS, "n_rated")
         empty = baskets.where(F.col("shelf").isNull()).select(tipped.columns)
         every_order = filled.unionByName(empty, allowMissingColumns=True)
         per_order = work.materialize(by_user.assign(every_order))
+        release_shuffles(spark)
 
         # Joining on just what the gaps are partitioned by leaves the orders where they are.
         timeline, users = with_gap_micros(per_order, by_user), _users_by_block(per_order)
@@ -97,6 +99,7 @@ def feature_table(
         table = keep(joined.drop(BLOCK, "n_new_products"))
 
     median_hours = median_of_stored_gaps(table).median_hours
+    release_shuffles(spark)
     counts = map(F.col, ("n_lines", "n_alcohol", "n_departments", "n_aisles"))
     defaults = {
         "user_product_tip_prob": default_rate,

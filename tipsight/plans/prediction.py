@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipsight.concurrency import side_by_side
 from tipsight.models.autoregression import TipFiller
 from tipsight.models.forest import Forest, ForestSettings
 from tipsight.operators.feature_table import feature_table
@@ -22,7 +21,7 @@ from tipsight.reporting import log, report
 from tipsight.sources.csv_files import read_csv, write_csv
 from tipsight.sources.inputs import Inputs
 from tipsight.sources.schemas import require_columns
-from tipsight.sources.storage import Workspace, child, materialize
+from tipsight.sources.storage import Keep, Workspace, child, materialize, release_shuffles
 
 PREDICTIONS_FILE = "predictions.csv"
 
@@ -150,18 +149,22 @@ def _predict_latest_orders(inputs: Inputs, forest: ForestSettings, work: Workspa
         return hidden.withColumns({"forest": F.lit(0), "autoregression": F.lit(0)})
     remaining = work.materialize(join_large(inputs.tips, hidden, "order_id", "left_anti"))
 
-    def by_forest() -> DataFrame:
-        features = feature_table(orders, lines, remaining, keep=work.materialize)
+    def by_forest(keep: Keep) -> DataFrame:
+        features = feature_table(orders, lines, remaining, keep=keep)
         scored = Forest.train(features, forest).score(features.where(F.col("tip").isNull()))
         return scored.select("order_id", F.col("predicted").alias("forest"))
 
-    def by_autoregression() -> DataFrame:
-        tipped = work.materialize(with_tips(orders, remaining))
+    def by_autoregression(keep: Keep) -> DataFrame:
+        tipped = keep(with_tips(orders, remaining))
         scored = TipFiller.train(tipped).fill(tipped).dropna(subset="tip_proba")
         return scored.select("order_id", F.col("tip").alias("autoregression"))
 
-    for predictions in side_by_side(inputs.spark, by_forest, by_autoregression):
+    # The models take turns, so the disk holds the tables and shuffles of only one at a time.
+    for predict in (by_autoregression, by_forest):
+        with Workspace(inputs.spark) as model_work:
+            predictions = work.materialize(predict(model_work.materialize))
         hidden = join_large(hidden, predictions, "order_id")
+        release_shuffles(inputs.spark)
     return hidden
 
 

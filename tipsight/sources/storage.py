@@ -172,6 +172,15 @@ def store(frame: DataFrame, location: str, codec: str | None = None) -> DataFram
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the shuffle files that no frame can read any more.
+
+    It does so only after the JVM has collected their plans as garbage, which may take half an hour.
+    A job of many steps would meanwhile need the disk for the shuffles of all of them.
+    """
+    spark._jvm.System.gc()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
