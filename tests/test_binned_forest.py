@@ -160,3 +160,10 @@ def test_the_shuffles_behind_the_features_are_freed(spark, habits):
     while len(shuffles() - before) > 4 and time.monotonic() < deadline:
         time.sleep(0.1)
     assert len(shuffles() - before) <= 4
+
+
+def test_filling_the_template_leaves_only_the_template_behind(habits, output, shared_tables):
+    before = shared_tables()
+    template = prediction.predict_template(habits, output, UNCACHED)
+    assert columns_stored_in(shared_tables() - before) == {"row_index", "order_id", "tip"}
+    assert template.where("scored").count() == 20

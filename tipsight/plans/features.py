@@ -13,7 +13,7 @@ from tipsight.plans.checks import require_usable, warn_of_orphan_lines
 from tipsight.sources.csv_files import write_csv
 from tipsight.sources.inputs import Inputs
 from tipsight.sources.schemas import require_columns
-from tipsight.sources.storage import Workspace, child, store
+from tipsight.sources.storage import Keep, Workspace, child, materialize, store
 
 FEATURES_FILE = "features.csv"
 POINT_IN_TIME_TABLE = "point_in_time_features"
@@ -26,8 +26,17 @@ def build_features(
 
     An earlier file is replaced only once the new table has all its columns and a row per order.
     """
+    return build_kept_features(inputs, output, materialize, default_rate)
+
+
+def build_kept_features(
+    inputs: Inputs, output: str, keep: Keep, default_rate: float = DEFAULT_TIP_RATE
+) -> DataFrame:
+    """`build_features` for a job that chooses where to `keep` the table."""
     row_counts = require_usable(inputs)
-    table = feature_table(inputs.orders, inputs.lines, inputs.tips, default_rate=default_rate)
+    table = feature_table(
+        inputs.orders, inputs.lines, inputs.tips, default_rate=default_rate, keep=keep
+    )
 
     require_columns(table, FEATURE_TABLE_COLUMNS, "the feature table")
     rows, lines_used = table.agg(F.count("*"), F.sum("order_product_count")).first()

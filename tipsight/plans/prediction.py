@@ -15,7 +15,7 @@ from tipsight.operators.joins import join_large, join_many_to_one
 from tipsight.operators.labels import with_subset, with_tips
 from tipsight.operators.metrics import accuracy, classification_report, confusion_counts
 from tipsight.operators.tip_history import latest_tips
-from tipsight.plans.features import build_features
+from tipsight.plans.features import build_kept_features
 from tipsight.plans.forecasts import save_forecast
 from tipsight.reporting import log, report
 from tipsight.sources.csv_files import read_csv, write_csv
@@ -55,7 +55,9 @@ class Submission:
     forecast: DataFrame
 
 
-def train_and_evaluate(features: DataFrame, forest: ForestSettings = ForestSettings()) -> ForestRun:
+def train_and_evaluate(
+    features: DataFrame, forest: ForestSettings = ForestSettings(), keep: Keep = materialize
+) -> ForestRun:
     """Train on a stored feature table, and report the quality on the held-out orders.
 
     User features span all time and the split is random, so the figures are optimistic.
@@ -65,7 +67,7 @@ def train_and_evaluate(features: DataFrame, forest: ForestSettings = ForestSetti
     features = with_subset(features, seed=forest.seed)
     training = features.where(F.col("subset") == "train")
     trained = Forest.train(training, forest)
-    unseen = materialize(score_subsets(trained, features.where(F.col("subset") != "train")))
+    unseen = keep(score_subsets(trained, features.where(F.col("subset") != "train")))
     return ForestRun(trained, training, unseen, report_holdout(unseen))
 
 
@@ -91,8 +93,9 @@ def predict_template(
     A template row whose order is unknown or already labelled stays, with no tip.
     """
     template = inputs.template
-    run = train_and_evaluate(build_features(inputs, output), forest)
-    filled = materialize(join_many_to_one(template, run.predictions(), "order_id", "left"))
+    with Workspace(inputs.spark) as work:
+        run = _build_and_train(inputs, output, forest, work)
+        filled = materialize(join_many_to_one(template, run.predictions(), "order_id", "left"))
     if filled.dropna(subset="tip").isEmpty():
         log.warning("The template names no unlabelled order, so it is saved without predictions")
     _save_in_template_order(filled, output)
@@ -133,6 +136,13 @@ def compare_on_latest_orders(
         return materialize(_count_correct(_predict_latest_orders(inputs, forest, work)))
 
 
+def _build_and_train(
+    inputs: Inputs, output: str, forest: ForestSettings, work: Workspace
+) -> ForestRun:
+    features = build_kept_features(inputs, output, work.materialize)
+    return train_and_evaluate(features, forest, work.materialize)
+
+
 def _predict_latest_orders(inputs: Inputs, forest: ForestSettings, work: Workspace) -> DataFrame:
     orders, lines = inputs.orders, inputs.lines
     latest = F.col("latest")
