@@ -167,3 +167,10 @@ def test_filling_the_template_leaves_only_the_template_behind(habits, output, sh
     template = prediction.predict_template(habits, output, UNCACHED)
     assert columns_stored_in(shared_tables() - before) == {"row_index", "order_id", "tip"}
     assert template.where("scored").count() == 20
+
+
+def test_the_submission_leaves_neither_features_nor_scores_behind(habits, output, shared_tables):
+    before = shared_tables()
+    submission = prediction.submit_predictions(habits, output, UNCACHED)
+    assert not columns_stored_in(shared_tables() - before) & {"user_id", "tip_proba"}
+    assert submission.predictions.count() == 20

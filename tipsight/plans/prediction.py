@@ -114,8 +114,8 @@ def submit_predictions(
     """Save all predictions, cut that file down to the scored template rows, and forecast."""
     spark, template = inputs.spark, inputs.template
     location = child(output, PREDICTIONS_FILE)
-    run = train_and_evaluate(build_features(inputs, output), forest)
-    write_csv(run.predictions(), location)
+    with Workspace(spark) as work:
+        write_csv(_build_and_train(inputs, output, forest, work).predictions(), location)
 
     with Workspace(spark) as work:
         saved = read_csv(spark, location, {"order_id": "bigint", "tip": "int"}, work.materialize)
