@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -174,3 +175,24 @@ def test_the_submission_leaves_neither_features_nor_scores_behind(habits, output
     submission = prediction.submit_predictions(habits, output, UNCACHED)
     assert not columns_stored_in(shared_tables() - before) & {"user_id", "tip_proba"}
     assert submission.predictions.count() == 20
+
+
+@pytest.mark.parametrize("depth", [0, 3, 8, 11])
+def test_sets_of_cells_reach_the_same_leaves_as_single_cells(depth):
+    dice, tree, level = np.random.default_rng(depth), binned_forest.Tree.leaf(), [0]
+    for _ in range(depth):
+        splits = [(node, dice.integers(5), 2 * dice.integers(31) + 1) for node in level]
+        level = [child for split in splits for child in tree.split(*split, (0, 1))]
+        level = level[:2] + [node for node in level[2:] if dice.random() < 0.9]
+    cells = dice.integers(64, size=(1001, 5), dtype=np.uint8)
+
+    def leaf_of(cell, node=0):
+        while tree.left[node] != node:
+            node = tree.left[node] + int(cell[tree.feature[node]] > tree.limit[node])
+        return node
+
+    batch = binned_forest._Batch(pa.array([cell.tobytes() for cell in cells]), 5)
+    router, some = binned_forest._Router(tree), np.arange(0, 1001, 2)
+    assert router.steps == max(depth - 8, 0)
+    found = router.look_up(np.arange(len(tree.left)), batch, some)
+    assert found.tolist() == [leaf_of(cell) for cell in cells[some]]

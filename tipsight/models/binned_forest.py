@@ -17,6 +17,7 @@ import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice
 from statistics import NormalDist
 
@@ -37,6 +38,8 @@ _COUNTS_PER_PASS = 20_000_000
 _DRAW_BITS = 16
 _LARGEST_TABULATED_MEAN = 16
 _LEAF = 255
+# Further down, a level has so many nodes that it is cheaper to follow each cell than each node.
+_SET_LEVELS = 8
 
 
 @dataclass(frozen=True)
@@ -84,24 +87,65 @@ class Tree:
         return tree
 
 
+class _Batch:
+    """Cells as a row of `codes` per feature, and as the set `above` each bin, a bit per cell."""
+
+    def __init__(self, cells: pa.Array, width: int) -> None:
+        cells, self.size = cells.cast(pa.binary(width)), len(cells)
+        codes = np.frombuffer(cells.buffers()[1] or b"", np.uint8)[cells.offset * width :]
+        self.codes = np.zeros((width, -(-self.size // 64) * 64), np.uint8)
+        self.codes[:, : self.size] = codes[: self.size * width].reshape(self.size, width).T
+        above = [np.packbits(self.codes > limit, axis=1) for limit in range(1, 2 * BINS, 2)]
+        self.above = np.concatenate(np.stack(above, axis=1)).view(np.uint64)
+
+    def starts(self, features: np.ndarray) -> np.ndarray:
+        """Where the codes of each feature begin."""
+        return features * self.codes.shape[1]
+
+
 class _Router:
-    """A tree as arrays, which sends many cells down at once."""
+    """A tree as arrays, which sends many cells down at once.
+
+    In the top levels a split divides a set of cells, 64 of them in a step. That gives each cell a
+    *path*, with a bit per level that is set if it went right.
+    """
 
     def __init__(self, tree: Tree) -> None:
         self.feature, self.left = np.array(tree.feature), np.array(tree.left)
         self.limit, self.rate = np.array(tree.limit, np.uint8), np.array(tree.rate)
-        self.steps = tree.depth[-1]
-
-    def leaves(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The leaf of each cell, whose bytes begin at `starts` in `codes`."""
-        node = self.left[0] + (codes[self.feature[0] :].take(starts) > self.limit[0])
-        for _ in range(self.steps - 1):
-            place = self.feature.take(node)
-            place += starts
-            goes_right = codes.take(place) > self.limit.take(node)
+        self.splits_by_path, nodes = [], np.array([0])
+        for _ in range(min(tree.depth[-1], _SET_LEVELS)):
+            bins, left = np.minimum(self.limit[nodes] // 2, BINS - 1), self.left[nodes]
+            self.splits_by_path.append(self.feature[nodes] * BINS + bins)
+            nodes = np.concatenate([left, left + (left != nodes)])
+        self.nodes_by_path, self.steps = nodes, tree.depth[-1] - len(self.splits_by_path)
+
+    def look_up(self, by_node: np.ndarray, batch: _Batch, cells: np.ndarray) -> np.ndarray:
+        """For these cells of the batch, the value in `by_node` of the leaf that each reaches."""
+        paths = self._paths(batch).take(cells)
+        if not self.steps:
+            return by_node[self.nodes_by_path].take(paths)
+        node, starts = self.nodes_by_path.take(paths), batch.starts(self.feature)
+        for _ in range(self.steps):
+            place = starts.take(node)
+            place += cells
+            goes_right = batch.codes.take(place) > self.limit.take(node)
             node = self.left.take(node)
             node += goes_right
-        return node
+        return by_node.take(node)
+
+    def _paths(self, batch: _Batch) -> np.ndarray:
+        sets = np.empty((len(self.nodes_by_path), batch.above.shape[1]), np.uint64)
+        sets[0], paths = ~np.uint64(0), np.zeros(batch.size, np.uint8)
+        for splits in self.splits_by_path:
+            bit = len(splits)
+            # Unlike the default mode, this one writes straight to `out`.
+            right = batch.above.take(splits, axis=0, out=sets[bit : 2 * bit], mode="clip")
+            right &= sets[:bit]
+            sets[:bit] ^= right
+            went_right = np.bitwise_or.reduce(right).view(np.uint8)
+            paths += np.unpackbits(went_right, count=batch.size) * np.uint8(bit)
+        return paths
 
 
 @dataclass(frozen=True)
@@ -158,10 +202,11 @@ class BinnedForest:
         """The mean over the trees of the tip rate in the leaf that an array of features reaches."""
         edges, routers = self.edges, [_Router(tree) for tree in self.trees]
 
-        def mean_rate(batch):
-            cells = _cells(batch, edges).dictionary_encode()
-            codes, starts = _unpack(cells.dictionary, len(edges))
-            total = sum(router.rate.take(router.leaves(codes, starts)) for router in routers)
+        def mean_rate(features):
+            cells = _cells(features, edges).dictionary_encode()
+            batch = _Batch(cells.dictionary, len(edges))
+            every_cell = np.arange(batch.size)
+            total = sum(router.look_up(router.rate, batch, every_cell) for router in routers)
             return pa.array(total / len(routers)).take(cells.indices)
 
         return F.arrow_udf(mean_rate, "double")(values)
@@ -180,19 +225,22 @@ class _Front:
         """A row per tried feature. It ends with a spare node for the cells in other leaves."""
         return np.zeros((len(self.features), (len(self.nodes) + 1) * 2 * BINS), kind)
 
-    def count(
-        self, counts: np.ndarray, codes: np.ndarray, starts: np.ndarray, weights: np.ndarray
-    ) -> None:
+    def count(self, counts: np.ndarray, batch: _Batch, weights: np.ndarray) -> None:
         drawn = np.flatnonzero(weights > 0)
-        starts, weights = starts.take(drawn), weights.take(drawn).astype(counts.dtype)
+        weights = weights.take(drawn).astype(counts.dtype)
+        rank = self.router.look_up(self._ranks, batch, drawn)
+        first_count = rank * (2 * BINS)
+        for row, starts in zip(counts, batch.starts(self.features)):
+            place = starts.take(rank, mode="clip")
+            place += drawn
+            np.add(first_count, batch.codes.take(place, mode="wrap"), out=place)
+            np.add.at(row, place, weights)
+
+    @cached_property
+    def _ranks(self) -> np.ndarray:
         ranks = np.full(len(self.router.left), len(self.nodes))
         ranks[self.nodes] = np.arange(len(self.nodes))
-        rank = ranks.take(self.router.leaves(codes, starts))
-        first_count = rank * (2 * BINS)
-        for row, features in zip(counts, self.features):
-            place = features.take(rank, mode="clip")
-            place += starts
-            np.add.at(row, first_count + codes.take(place), weights)
+        return ranks
 
     def best_splits(self, counts: np.ndarray) -> dict[str, np.ndarray]:
         by_bin = counts.reshape(len(self.features), -1, BINS, 2)[:, :-1].swapaxes(0, 1)
@@ -266,13 +314,6 @@ def _cells(values: pa.Array, edges: Sequence[list[float]], tips: np.ndarray | in
     return pa.Array.from_buffers(pa.binary(len(edges)), len(codes), buffers)
 
 
-def _unpack(cells: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all cells, and where each cell starts in them."""
-    cells = cells.cast(pa.binary(width))
-    codes = np.frombuffer(cells.buffers()[1] or b"", np.uint8)
-    return codes, (cells.offset + np.arange(len(cells))) * width
-
-
 def _merged_cells(rows: DataFrame, row_count: int, edges: Sequence[list[float]]) -> DataFrame:
     """Each different `cell` with its number of `orders`, in even shares for the cluster's cores."""
 
@@ -307,10 +348,10 @@ def _best_splits(
         while several := list(islice(batches, _BATCHES_AT_ONCE)):
             counts = counts or {number: front.no_counts(kind) for number, front in fronts.items()}
             table = pa.Table.from_batches(several)
-            codes, starts = _unpack(table["cell"].combine_chunks(), width)
+            batch = _Batch(table["cell"].combine_chunks(), width)
             keys, orders = table["key"].to_numpy(), table["orders"].to_numpy()
             for number, weights in zip(fronts, bootstrap.weights(keys, orders, multipliers)):
-                fronts[number].count(counts[number], codes, starts, weights)
+                fronts[number].count(counts[number], batch, weights)
         for number, found in counts.items():
             narrow = found.astype(np.min_scalar_type(found.max()))
             row = {"tree": number, "kind": narrow.dtype.str, "counts": narrow.tobytes()}
