@@ -30,6 +30,7 @@ from tipsight.queries import users
 from tipsight.queries.features import (
     FEATURE_TABLE_JOB_SQL,
     POINT_IN_TIME_FEATURES_JOB_SQL,
+    PRIOR_ORDER_TIP_RATES_SQL,
     USER_PURCHASE_FEATURES_SQL,
     user_purchase_features,
 )
@@ -231,3 +232,18 @@ def test_purchase_counts_take_more_tasks_for_more_lines(spark, full_baskets):
     assert shuffle_widths(result) == {("order_id", "20"), ("user_id", "20")}
     expected = run_sql(full_baskets, users.USER_PRODUCT_PURCHASE_COUNTS_SQL)
     assert_same_table(result.toArrow(), expected)
+
+
+def test_prior_rates_shuffle_orders_and_not_each_of_their_names(spark, full_baskets, no_broadcasts):
+    inputs = Inputs(spark, full_baskets)
+    with recording(spark) as run:
+        rates = prior_order_rates(inputs.orders, inputs.lines, inputs.tips).toArrow()
+    assert run.shuffled_rows < 10 * 200
+    assert_same_table(rates, run_sql(full_baskets, PRIOR_ORDER_TIP_RATES_SQL))
+
+
+def test_prior_rates_keep_ties_apart_from_batch_to_batch(spark, awkward_folder, tiny_blocks):
+    inputs = Inputs(spark, awkward_folder)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        rates = prior_order_rates(inputs.orders, inputs.lines, inputs.tips).toArrow()
+    assert_same_table(rates, run_sql(awkward_folder, PRIOR_ORDER_TIP_RATES_SQL))

@@ -19,10 +19,9 @@ from tipsight.functions.calendar import epoch_micros
 from tipsight.operators.basket_sequences import Entries, with_item_history
 from tipsight.operators.baskets import ALCOHOL
 from tipsight.operators.blocks import BLOCK, Blocks, BlockSample, tie_blocks
-from tipsight.operators.frames import one_row_each
+from tipsight.operators.earlier_baskets import mean_earlier_rates
 from tipsight.operators.joins import broadcast_if_small, join_large, look_up
 from tipsight.operators.labels import DEFAULT_TIP_RATE, with_tips
-from tipsight.operators.sequences import with_totals_before_moment
 from tipsight.operators.tip_history import TIME_ORDER
 from tipsight.sources.storage import Keep, Workspace, materialize
 
@@ -133,31 +132,25 @@ def product_history(
 
 
 def prior_order_rates(
-    orders: DataFrame, lines: DataFrame, tips: DataFrame, default_rate: float = DEFAULT_TIP_RATE
+    orders: DataFrame,
+    lines: DataFrame,
+    tips: DataFrame,
+    default_rate: float = DEFAULT_TIP_RATE,
+    work: Workspace | None = None,
 ) -> DataFrame:
-    """Department and aisle tip rates of every order, from strictly earlier orders, each once."""
-    rates = PRIOR_RATES
-    names = lines.groupBy("order_id").agg(*(F.collect_set(kind).alias(kind) for kind in rates))
+    """Department and aisle tip rates of every order, from strictly earlier orders, each once.
+
+    The orders' shelves are needed twice. With a workspace they are gathered once and kept there.
+    """
+    shelved = with_shelves(lines, keep=work.materialize if work else materialize)
+    shelves = shelved.groupBy("order_id").agg(F.collect_set("shelf").alias("shelf"))
     timed = orders.withColumn("moment", epoch_micros(F.col("order_date")))
     blocks = tie_blocks(timed, "moment", "order_id")
-    placed = blocks.assign(with_tips(timed, tips).fillna({"tip": 0}))
-    is_dated = F.col("moment").isNotNull()
-    kinds = ({"kind": k, "names": F.when(is_dated, F.col(kind))} for k, kind in enumerate(rates))
-    memberships = (
-        join_large(placed, names, "order_id", "left")
-        .select("order_id", "moment", "tip", BLOCK, one_row_each(kinds))
-        .withColumn("name", F.explode_outer("names"))
-    )
-    history = with_totals_before_moment(
-        memberships,
-        {"orders_before": F.lit(1), "tips_before": F.col("tip")},
-        keys=["name", "kind"],
-        moment="moment",
-        blocks=blocks,
-    )
-    rate = F.when(F.col("name").isNotNull(), F.try_divide("tips_before", "orders_before"))
-    means = (
-        F.coalesce(F.avg(F.when(F.col("kind") == k, rate)), F.lit(default_rate)).alias(name)
-        for k, name in enumerate(rates.values())
-    )
-    return history.groupBy(BLOCK, "order_id").agg(*means).drop(BLOCK)
+    placed = blocks.assign(with_tips(timed, tips).select("order_id", "moment", "tip"))
+    if_dated = F.when(F.col("moment").isNotNull(), F.col("shelf"))
+    baskets = join_large(placed, shelves, "order_id", "left").withColumn("shelf", if_dated)
+    if work:
+        baskets = work.materialize(baskets)
+    masks = {PRIOR_RATES["department"]: ~_AISLE_BITS, PRIOR_RATES["aisle"]: _AISLE_BITS}
+    rates = mean_earlier_rates(baskets, "shelf", masks, blocks)
+    return rates.withColumns({name: F.coalesce(name, F.lit(default_rate)) for name in masks})

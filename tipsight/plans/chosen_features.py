@@ -85,7 +85,7 @@ def order_features(inputs: Inputs, names: Sequence[str], work: Workspace) -> Dat
         if missing.intersection(FEATURES).difference(groups[0].columns):
             groups = [feature_table(orders, lines, tips, keep=work.materialize)]
         if missing.intersection(PRIOR_RATES.values()):
-            groups.append(prior_order_rates(orders, lines, tips))
+            groups.append(prior_order_rates(orders, lines, tips, work=work))
         if missing.intersection(PRIOR_FEATURES):
             groups.append(point_in_time_features(orders, lines, tips, work))
         for group in groups:
